@@ -1,0 +1,169 @@
+"""Vectorised text steps that tasks run on Arrow batches.
+
+Stripping pages and finding skills touch every byte of the corpus. Arrow's RE2 kernels do that
+several times faster than the JVM's backtracking regular expressions, and a page full of unclosed
+tags cannot make them backtrack.
+"""
+
+import re
+import sys
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# The kernels travel with each task, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Unicode white space other than the plain space, as the inside of a character class.
+ODD_SPACE = (
+    r"\t-\r\x1c-\x1f\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
+)
+NOT_WORD = r"[^\p{L}\p{N}_]"
+TAG = r"<[^>]+>"
+SCRIPT_OR_STYLE = r"(?is)<script[^>]*>.*?</script>|<style[^>]*>.*?</style>"
+
+# Any run of tags and white space, except a lone plain space, which needs no rewriting.
+_GAP = rf"(?: ?(?:{TAG}|[{ODD_SPACE}])|  )(?:{TAG}|[ {ODD_SPACE}])*"
+
+
+class Words(NamedTuple):
+    """Every word of a batch in reading order: word ``i`` is ``spellings[codes[i]]``."""
+
+    rows: np.ndarray
+    codes: np.ndarray
+    spellings: pa.Array
+
+
+class Alias(NamedTuple):
+    """An alias ready for searching.
+
+    Every hit begins with ``stem`` at the start of a word. ``pattern`` confirms a hit, and is
+    ``None`` where the stem is the whole alias.
+    """
+
+    source: str
+    stem: str
+    pattern: str | None
+
+
+def strip_html(pages: pa.Array) -> pa.Array:
+    """Drop script and style blocks, then make each run of tags and white space one space."""
+    visible = pc.replace_substring_regex(pages, SCRIPT_OR_STYLE, "")
+    return pc.utf8_trim(pc.replace_substring_regex(visible, _GAP, " "), " ")
+
+
+def split_words(texts: pa.Array) -> Words:
+    """Cut texts into lower-cased runs of letters, numbers and underscores.
+
+    Texts are first cut at ASCII white space, which is cheap. The Unicode-aware work is then done
+    once per distinct chunk and not once per occurrence.
+    """
+    chunks = pc.ascii_split_whitespace(texts)
+    distinct = chunks.flatten().dictionary_encode()
+    pieces = pc.split_pattern_regex(pc.utf8_lower(distinct.dictionary), NOT_WORD + "+")
+    filled = pc.not_equal(pieces.flatten(), "")
+    words = pieces.flatten().filter(filled).dictionary_encode()
+    owners = pc.list_parent_indices(pieces).filter(filled).to_numpy()
+    codes = group_by_row(owners, words.indices, len(pieces)).take(distinct.indices)
+    rows = pc.list_parent_indices(chunks).take(pc.list_parent_indices(codes))
+    return Words(rows.to_numpy(), codes.flatten().to_numpy(), words.dictionary)
+
+
+def group_by_row(rows: np.ndarray, values: pa.Array, size: int) -> pa.Array:
+    """One list for each of ``size`` rows, from values whose row numbers are sorted."""
+    offsets = np.searchsorted(rows, np.arange(size + 1))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def word_lists(texts: pa.Array) -> pa.Array:
+    """The words of each text, in order."""
+    words = split_words(texts)
+    return group_by_row(words.rows, words.spellings.take(words.codes), len(texts))
+
+
+def find_labels(
+    texts: pa.Array, aliases: Sequence[Alias], owners: Sequence[int], labels: Sequence[str]
+) -> pa.Array:
+    """For each text, the labels with an alias that hits it. ``owners`` maps alias to label."""
+    cells = [rows * len(labels) + owner for rows, owner in zip(_hit_rows(texts, aliases), owners)]
+    rows, found = np.divmod(_sorted_distinct(np.concatenate(cells)), len(labels))
+    return group_by_row(rows, pa.array(labels, pa.string()).take(found), len(texts))
+
+
+def count_mentions(texts: pa.Array, aliases: Sequence[Alias]) -> pa.Array:
+    """For each text, the number and the non-overlapping hit count of every alias that hits it."""
+    cells = []
+    for number, (alias, rows) in enumerate(zip(aliases, _hit_rows(texts, aliases))):
+        if alias.pattern and len(rows):
+            # RE2 has no look-around, so it would miss a hit that directly follows another.
+            mention = re.compile(rf"(?<!\w)(?:{alias.source})(?!\w)", re.IGNORECASE)
+            rows = rows.repeat([len(mention.findall(hit)) for hit in texts.take(rows).to_pylist()])
+        cells.append(rows * len(aliases) + number)
+    distinct, mentions = np.unique(np.concatenate(cells), return_counts=True)
+    rows, numbers = np.divmod(distinct, len(aliases))
+    hits = pa.StructArray.from_arrays([numbers, mentions], ["number", "mentions"])
+    return group_by_row(rows, hits, len(texts))
+
+
+def count_neighbours(texts: pa.Array, anchor_pattern: str, reach: int) -> pa.RecordBatch:
+    """Per word that is no anchor: the texts with it, and those with it within reach of an anchor."""
+    rows, codes, spellings = split_words(texts)
+    anchors = pc.match_substring_regex(spellings, anchor_pattern)
+    is_anchor = anchors.to_numpy(zero_copy_only=False)[codes]
+    near = np.zeros(len(codes), bool)
+    for step in range(1, reach + 1):
+        same_text = rows[step:] == rows[:-step]
+        near[step:] |= same_text & is_anchor[:-step]
+        near[:-step] |= same_text & is_anchor[step:]
+
+    def texts_per_word(cells: np.ndarray) -> np.ndarray:
+        return np.bincount(_sorted_distinct(cells) // len(texts), minlength=len(spellings))
+
+    cells = codes.astype(np.int64) * len(texts) + rows
+    counts = [spellings, texts_per_word(cells), texts_per_word(cells[near])]
+    return pa.record_batch(counts, ["word", "texts", "near_texts"]).filter(pc.invert(anchors))
+
+
+def _hit_rows(texts: pa.Array, aliases: Sequence[Alias]) -> Iterator[np.ndarray]:
+    """The rows that each alias hits; a one-word alias repeats the row for each mention.
+
+    The texts are split once. That settles the one-word aliases, and leaves for each of the others
+    only the few texts that hold its stem.
+    """
+    words = split_words(texts)
+    spellings = _fold_case(words.spellings)
+    stems = _fold_case(pa.array([alias.stem for alias in aliases], pa.string())).to_pylist()
+
+    def fits(alias: Alias, stem: str) -> np.ndarray:
+        test = pc.starts_with if alias.pattern else pc.equal
+        return test(spellings, stem).to_numpy(zero_copy_only=False)
+
+    relevant = np.zeros(len(spellings), bool)
+    for alias, stem in zip(aliases, stems):
+        if stem:
+            relevant |= fits(alias, stem)
+    kept = relevant[words.codes]
+    rows, codes = words.rows[kept], words.codes[kept]
+
+    for alias, stem in zip(aliases, stems):
+        hits = rows[fits(alias, stem)[codes]] if stem else np.arange(len(texts))
+        if alias.pattern and len(hits):
+            hits = _sorted_distinct(hits)
+            confirmed = pc.match_substring_regex(texts.take(hits), alias.pattern)
+            hits = hits[confirmed.fill_null(False).to_numpy(zero_copy_only=False)]
+        yield hits
+
+
+def _fold_case(words: pa.Array) -> pa.Array:
+    """Going through upper case also unites letters that have two lower-case forms."""
+    return pc.utf8_lower(pc.utf8_upper(words))
+
+
+def _sorted_distinct(numbers: np.ndarray) -> np.ndarray:
+    """The distinct non-negative numbers, found by sorting, which beats hashing on large arrays."""
+    numbers = np.sort(numbers)
+    return numbers[np.diff(numbers, prepend=-1) > 0]
