@@ -1,0 +1,193 @@
+"""Streams that keep market figures current as sightings land.
+
+Each call processes what has landed since the last one and returns the result table. There are no
+watermarks: late rows count, repeated rows change nothing, and the result does not depend on how
+the rows were cut into batches. A batch writes only the keys that it changes.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from jobgauge import schemas
+from jobgauge.functions.fields import is_identified, pull_week, request_failure
+from jobgauge.operators.lifecycle import listing_spells
+from jobgauge.schemas import DATE, INT, LONG, TEXT, struct
+from jobgauge.session import materialize
+from jobgauge.sources.feeds import FeedLike, stream_feed
+from jobgauge.sources.store import open_store
+from jobgauge.sources.table_set import Table, TableSet
+from jobgauge.streaming.runner import checkpoint_of, drain, upsert
+from jobgauge.vocabulary import DEFAULT_VOCABULARY, Vocabulary
+
+PERIOD_WEEKS = 4
+
+_BACKLOG = struct(url=TEXT, first_seen=DATE, fetches=LONG, first_success=DATE, wait_days=INT)
+_ALERTS = struct(
+    source_id=TEXT, search_query=TEXT, sighting_id=LONG, title=TEXT, company=TEXT, pulled_date=DATE
+)
+
+
+def skill_demand_stream(
+    spark: SparkSession, sightings: FeedLike, output: str, vocabulary: Vocabulary | None = None
+) -> DataFrame:
+    """Keep ``skill_demand``: per week and skill, the distinct adverts whose snippet names it."""
+    vocabulary = vocabulary or DEFAULT_VOCABULARY
+    counts = (
+        stream_feed(spark, sightings, schemas.SIGHTINGS)
+        .where(is_identified())
+        .select("source_id", pull_week(), vocabulary.find_in(F.col("description")).alias("skills"))
+        .select("source_id", "week", F.explode("skills").alias("skill"))
+        .dropDuplicates()
+        .groupBy("week", "skill")
+        .agg(vocabulary.category_of(F.col("skill")).alias("category"), F.count("*").alias("adverts"))
+    )
+    return _keep_current(counts, output, "skill_demand", ["week", "skill"])
+
+
+def active_adverts_stream(spark: SparkSession, sightings: FeedLike, output: str) -> DataFrame:
+    """Keep ``active_adverts``: exact sightings, adverts and employers per role and four weeks.
+
+    Streams cannot count distinct values, so each value is deduplicated per period and then
+    counted. A sighting lies in one week only and is remembered once for its four periods.
+    """
+    week = F.col("week")
+
+    def counted(kind: str, value, weeks_back: int, periods: int):
+        return F.struct(
+            F.lit(kind).alias("kind"),
+            value.alias("value"),
+            F.date_sub(week, 7 * weeks_back).alias("latest_start"),
+            F.lit(periods).alias("periods"),
+        )
+
+    advert = F.when(is_identified(), F.col("source_id"))
+    values = [
+        counted("sightings", F.col("sighting_id").cast("string"), 0, PERIOD_WEEKS),
+        *[counted("adverts", advert, back, 1) for back in range(PERIOD_WEEKS)],
+        *[counted("companies", F.col("company"), back, 1) for back in range(PERIOD_WEEKS)],
+    ]
+    kinds = ("sightings", "adverts", "companies")
+    counts = (
+        stream_feed(spark, sightings, schemas.SIGHTINGS)
+        .select("*", pull_week())
+        .select("search_query", F.inline(F.array(*values)))
+        .dropna()
+        .dropDuplicates()
+        .withColumn("back", F.explode(F.sequence(F.lit(0), F.col("periods") - 1)))
+        .groupBy(F.date_sub("latest_start", 7 * F.col("back")).alias("period_start"), "search_query")
+        .agg(*[F.count_if(F.col("kind") == kind).alias(kind) for kind in kinds])
+    )
+    return _keep_current(counts, output, "active_adverts", ["period_start", "search_query"])
+
+
+def listing_spells_stream(spark: SparkSession, sightings: FeedLike, output: str) -> DataFrame:
+    """Keep ``listing_spells``: every advert's unbroken spells on the market.
+
+    The state is an advert's set of pull days. All its spells are stored in one row, so a late day
+    that merges two spells leaves no stale one behind.
+    """
+    per_advert = (
+        stream_feed(spark, sightings, schemas.SIGHTINGS)
+        .where(is_identified())
+        .groupBy("source_id")
+        .agg(F.sort_array(F.collect_set("pulled_date")).alias("days"))
+        .select("source_id", listing_spells(F.col("days")).alias("spells"))
+    )
+    current = _keep_current(per_advert, output, "listing_spells", ["source_id"])
+    return current.select("source_id", F.inline("spells"))
+
+
+def fetch_backlog_stream(
+    spark: SparkSession, sightings: FeedLike, snapshots: FeedLike, output: str
+) -> DataFrame:
+    """Keep ``fetch_backlog``: per sighted URL, its fetches and first success since first seen.
+
+    The two streams are not joined row by row. Both feed one tally per URL and day, and a batch
+    recomputes the URLs whose tally it changed, so either side may come first.
+    """
+    seen = stream_feed(spark, sightings, schemas.SIGHTINGS).select(
+        F.col("redirect_url").alias("url"), F.col("pulled_date").alias("day")
+    )
+    fetched = (
+        stream_feed(spark, snapshots, schemas.SNAPSHOTS)
+        .withColumns({"day": F.to_date("fetched_at"), "succeeded": request_failure().isNull()})
+        .select("url", "day", "fetch_id", "succeeded")
+        .dropDuplicates(["fetch_id"])
+    )
+    tallies = (
+        seen.unionByName(fetched, allowMissingColumns=True)
+        .where(F.col("url") != "")
+        .groupBy("url", "day")
+        .agg(
+            F.bool_or(F.isnull("fetch_id")).alias("sighted"),
+            F.count("fetch_id").alias("fetches"),
+            F.bool_or("succeeded").alias("succeeded"),
+        )
+    )
+
+    def update(batch: DataFrame) -> None:
+        tables = TableSet(batch.sparkSession, output)
+        changed = materialize(batch)
+        same_urls = tables.read("url_days").join(changed, "url", "left_semi")
+        days = same_urls.join(changed, ["url", "day"], "left_anti").unionByName(changed)
+        upsert(tables, url_days=changed, fetch_backlog=_backlog(days))
+
+    TableSet(spark, output).create(
+        {"url_days": Table(tallies.schema, ["url", "day"]), "fetch_backlog": Table(_BACKLOG, ["url"])}
+    )
+    drain(tallies, checkpoint_of(output, "fetch_backlog"), update)
+    return TableSet(spark, output).read("fetch_backlog")
+
+
+def new_advert_alerts_stream(
+    spark: SparkSession, sightings: FeedLike, location: str, output: str
+) -> DataFrame:
+    """Append to ``alerts``, once per search, each sighted advert that the store lacks."""
+    pair = ["source_id", "search_query"]
+    details = F.struct(*[name for name in _ALERTS.names if name not in pair])
+
+    def raise_alerts(batch: DataFrame) -> None:
+        tables = TableSet(batch.sparkSession, output)
+        stored = open_store(batch.sparkSession, location).postings("source_id")
+        alerts = (
+            batch.groupBy(*pair)
+            .agg(F.min_by(details, "sighting_id").alias("first"))
+            .join(tables.read("alerts"), pair, "left_anti")
+            .join(stored, "source_id", "left_anti")
+        )
+        tables.commit(append={"alerts": alerts.select(*pair, "first.*")})
+
+    TableSet(spark, output).create({"alerts": Table(_ALERTS)})
+    seen = stream_feed(spark, sightings, schemas.SIGHTINGS).select(*_ALERTS.names)
+    searched = seen.where(is_identified() & F.isnotnull("search_query"))
+    drain(searched, checkpoint_of(output, "alerts"), raise_alerts)
+    return TableSet(spark, output).read("alerts")
+
+
+def _keep_current(changes: DataFrame, output: str, name: str, key: Sequence[str]) -> DataFrame:
+    spark = changes.sparkSession
+    TableSet(spark, output).create({name: Table(changes.schema, key)})
+    drain(
+        changes,
+        checkpoint_of(output, name),
+        lambda batch: upsert(TableSet(batch.sparkSession, output), **{name: batch}),
+    )
+    return TableSet(spark, output).read(name)
+
+
+def _backlog(days: DataFrame) -> DataFrame:
+    """Sum each URL's daily tallies from its first sighting on."""
+    day = F.col("day")
+    first_seen = F.min(F.when(F.col("sighted"), day)).over(Window.partitionBy("url"))
+    return (
+        days.withColumn("first_seen", first_seen)
+        .where(day >= F.col("first_seen"))
+        .groupBy("url", "first_seen")
+        .agg(
+            F.sum("fetches").alias("fetches"),
+            F.min(F.when(F.col("succeeded"), day)).alias("first_success"),
+        )
+        .withColumn("wait_days", F.datediff("first_success", "first_seen"))
+    )
