@@ -1,0 +1,183 @@
+"""What the named queries share: their inputs, scratch stores and pieces of DuckDB SQL."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from jobgauge.plans.maintenance import adopt_files
+from jobgauge.session import scratch_location
+from jobgauge.sources.feeds import read_table, table_path
+from jobgauge.vocabulary import Vocabulary
+
+# Defaults of the queries that take a run date or a role.
+RUN_DATE = date(2024, 12, 30)
+ROLE = "entry level data analyst"
+
+
+def read_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "job_postings")
+
+
+def read_skills(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "job_skills")
+
+
+def read_tagged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The tags and the postings, in the order in which the report operators take them."""
+    return read_skills(spark, data_dir), read_postings(spark, data_dir)
+
+
+def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "search_responses")
+
+
+def read_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "sightings")
+
+
+def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "page_snapshots")
+
+
+def read_vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
+    return Vocabulary.from_table(read_table(spark, data_dir, "skill_vocabulary"))
+
+
+def scratch_store(spark: SparkSession, data_dir: str, with_skills: bool = False) -> str:
+    """The location of a new store that starts from the data folder's postings, and maybe tags."""
+    location = scratch_location(spark, "store")
+    skills = [table_path(data_dir, "job_skills")] if with_skills else []
+    adopt_files(spark, location, [table_path(data_dir, "job_postings")], skills)
+    return location
+
+
+SPACE = r"[\s\p{Z}\x0b\x1c-\x1f\x85]"
+SERVED = "(status NOT BETWEEN 400 AND 599)"
+WEEK = "CAST(date_trunc('week', pulled_date) AS DATE)"
+MONTH = "CAST(date_trunc('month', pulled_date) AS DATE)"
+BEST_TEXT = "coalesce(full_description, description)"
+PAY = """CASE WHEN salary_min BETWEEN 10000 AND 500000 AND salary_max BETWEEN 10000 AND 500000
+    THEN (salary_min + salary_max) / 2 END"""
+UNTAGGED = "id NOT IN (SELECT posting_id FROM job_skills WHERE posting_id IS NOT NULL)"
+
+
+def tidy_sql(text: str) -> str:
+    return f"nullif(trim(regexp_replace(lower({text}), '{SPACE}+', ' ', 'g')), '')"
+
+
+def iso_date_sql(text: str) -> str:
+    return rf"""CASE WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d') AND {text} >= '0001'
+        THEN try_cast({text} AS DATE) END"""
+
+
+def searchable_sql(text: str) -> str:
+    """Text or alias in a form for which DuckDB's ASCII-only ``\\s`` and ``\\W`` are right.
+
+    White space becomes plain spaces, and other letters and numbers are wrapped in underscores.
+    """
+    plain = f"regexp_replace(lower({text}), '{SPACE}', ' ', 'g')"
+    return rf"regexp_replace({plain}, '([^\PL\x00-\x7f]|[^\PN\x00-\x7f])', '_\1_', 'g')"
+
+
+def skills_in_sql(texts: str) -> str:
+    """A subquery of ``key, skill, category, ord`` for a subquery of ``key, text``."""
+    return rf"""(
+    SELECT DISTINCT key, skill, category, ord
+    FROM (SELECT key, {searchable_sql("text")} AS text FROM ({texts}) AS texts(key, text))
+    JOIN patterns ON regexp_matches(text, '(?:^|\W)(?:' || pattern || ')(?:$|\W)'))"""
+
+
+def patterns_cte(vocabulary: str = "skill_vocabulary") -> str:
+    """The ``patterns`` that :func:`skills_in_sql` searches for."""
+    return f"""patterns AS (
+    SELECT DISTINCT skill, category, ord, alias, {searchable_sql("alias")} AS pattern
+    FROM (SELECT *, unnest(aliases) AS alias FROM {vocabulary}))"""
+
+
+def _json_number(field: str) -> str:
+    return f"""CASE WHEN json_type(result, '$.{field}') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+        THEN CAST(result ->> '$.{field}' AS DOUBLE) END"""
+
+
+ADVERTS_CTE = f"""bodies AS (
+    SELECT DISTINCT *, CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS reply
+    FROM search_responses
+), verdicts AS (
+    SELECT *, CASE
+        WHEN status IS NULL THEN 'no_reply'
+        WHEN NOT {SERVED} THEN 'http_error'
+        WHEN json_type(reply) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
+        WHEN NOT json_exists(reply, '$.results') THEN 'empty'
+        WHEN json_type(reply, '$.results') IS DISTINCT FROM 'ARRAY' THEN 'malformed'
+        WHEN json_array_length(reply, '$.results') = 0 THEN 'empty'
+        WHEN list_distinct(json_type(reply, '$.results[*]')) = ['OBJECT'] THEN 'ok'
+        ELSE 'malformed' END AS outcome
+    FROM bodies
+), results AS (
+    SELECT response_id, query_ord, pulled_date, search_query, unnest(items) AS result,
+        CAST(generate_subscripts(items, 1) - 1 AS INT) AS result_pos
+    FROM (SELECT *, json_extract(reply, '$.results[*]') AS items FROM verdicts WHERE outcome = 'ok')
+), adverts AS (
+    SELECT response_id, result_pos, query_ord,
+        coalesce(result ->> '$.id', 'None') AS source_id,
+        result ->> '$.title' AS title,
+        result ->> '$.company.display_name' AS company,
+        result ->> '$.location.display_name' AS location,
+        result ->> '$.description' AS description,
+        result ->> '$.redirect_url' AS redirect_url,
+        {_json_number("salary_min")} AS salary_min,
+        {_json_number("salary_max")} AS salary_max,
+        result ->> '$.category.label' AS category,
+        result ->> '$.created' AS posted_date,
+        pulled_date, search_query,
+        row_number() OVER (ORDER BY pulled_date, query_ord, response_id, result_pos) AS arrival
+    FROM results
+), first_adverts AS (
+    SELECT * FROM adverts QUALIFY row_number() OVER (PARTITION BY source_id ORDER BY arrival) = 1
+), new_adverts AS (
+    SELECT * FROM first_adverts WHERE source_id NOT IN (SELECT source_id FROM job_postings))"""
+
+INGESTED_CTE = f"""{ADVERTS_CTE}, first_urls AS (
+    SELECT source_id, arg_min(redirect_url, arrival) AS url, min(pulled_date) AS url_date
+    FROM adverts WHERE redirect_url IS NOT NULL GROUP BY source_id
+), ingested AS (
+    SELECT id, source_id, title, company, location, description, full_description,
+        coalesce(redirect_url, url) AS redirect_url,
+        salary_min, salary_max, category, posted_date, pulled_date, search_query
+    FROM (
+        SELECT * FROM job_postings
+        UNION ALL BY NAME
+        SELECT *, row_number() OVER (ORDER BY arrival)
+            + (SELECT coalesce(max(id), 0) FROM job_postings) AS id
+        FROM new_adverts
+    ) LEFT JOIN first_urls USING (source_id))"""
+
+FETCHES_CTE = f"""stripped AS (
+    SELECT DISTINCT fetch_id, url, fetched_at, status, trim(regexp_replace(regexp_replace(
+        regexp_replace(html, '(?is)<script[^>]*>.*?</script>|<style[^>]*>.*?</style>', '', 'g'),
+        '<[^>]+>', ' ', 'g'), '{SPACE}+', ' ', 'g')) AS text
+    FROM page_snapshots
+), fetches AS (
+    SELECT *, row_number() OVER (ORDER BY fetched_at, fetch_id) AS fetch_order, CASE
+        WHEN status IS NULL THEN 'no_reply'
+        WHEN NOT {SERVED} THEN 'http_error'
+        WHEN length(text) >= 200 THEN 'usable'
+        ELSE 'too_short' END AS outcome
+    FROM stripped
+), usable AS (
+    SELECT * FROM fetches WHERE outcome = 'usable'
+), latest_pages AS (
+    SELECT url, arg_max(fetch_id, fetch_order) AS fetch_id, arg_max(text, fetch_order) AS text,
+        count(*) AS usable_fetches
+    FROM usable GROUP BY url)"""
+
+TAGS_CTE = f"""tags AS (
+    SELECT DISTINCT id, skill, search_query, company, location, pulled_date, {PAY} AS pay
+    FROM job_skills JOIN job_postings ON posting_id = id WHERE skill IS NOT NULL)"""
+
+OPTIONS_CTE = """by_option AS (
+    SELECT 'All roles' AS role, * FROM job_postings
+    UNION ALL
+    SELECT search_query, * FROM job_postings WHERE search_query <> 'All roles'
+), role_choices AS (
+    SELECT 'All roles' AS role UNION SELECT role FROM by_option)"""
