@@ -79,10 +79,20 @@ def group_by_row(rows: np.ndarray, values: pa.Array, size: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def word_lists(texts: pa.Array) -> pa.Array:
-    """The words of each text, in order."""
+def word_lists(texts: pa.Array, among: Sequence[str] | None) -> pa.Array:
+    """The words of each text in order; with ``among``, only the words on that list."""
+    rows, codes, spellings = split_words(texts)
+    if among is not None:
+        listed = pc.is_in(spellings, pa.array(among, spellings.type))
+        kept = listed.to_numpy(zero_copy_only=False)[codes]
+        rows, codes = rows[kept], codes[kept]
+    return group_by_row(rows, spellings.take(codes), len(texts))
+
+
+def count_texts_per_word(texts: pa.Array) -> pa.RecordBatch:
+    """For each word of a batch, the number of texts that hold it."""
     words = split_words(texts)
-    return group_by_row(words.rows, words.spellings.take(words.codes), len(texts))
+    return pa.record_batch([words.spellings, _texts_per_word(words)], ["word", "texts"])
 
 
 def find_labels(
@@ -111,7 +121,7 @@ def count_mentions(texts: pa.Array, aliases: Sequence[Alias]) -> pa.Array:
 
 def count_neighbours(texts: pa.Array, anchor_pattern: str, reach: int) -> pa.RecordBatch:
     """Per word that is no anchor: the texts with it, and those with it within reach of an anchor."""
-    rows, codes, spellings = split_words(texts)
+    rows, codes, spellings = words = split_words(texts)
     anchors = pc.match_substring_regex(spellings, anchor_pattern)
     is_anchor = anchors.to_numpy(zero_copy_only=False)[codes]
     near = np.zeros(len(codes), bool)
@@ -119,13 +129,42 @@ def count_neighbours(texts: pa.Array, anchor_pattern: str, reach: int) -> pa.Rec
         same_text = rows[step:] == rows[:-step]
         near[step:] |= same_text & is_anchor[:-step]
         near[:-step] |= same_text & is_anchor[step:]
+    neighbours = Words(rows[near], codes[near], spellings)
+    counts = [spellings, _texts_per_word(words), _texts_per_word(neighbours)]
+    return pa.record_batch(counts, ["word", "texts", "near_texts"]).filter(pc.invert(anchors))
 
-    def texts_per_word(cells: np.ndarray) -> np.ndarray:
-        return np.bincount(_sorted_distinct(cells) // len(texts), minlength=len(spellings))
 
-    cells = codes.astype(np.int64) * len(texts) + rows
-    counts = [spellings, texts_per_word(cells), texts_per_word(cells[near])]
-    return pa.record_batch(counts, ["word", "texts", "near_texts"]).filter(pc.invert(anchors))
+def merge_aliases(texts: pa.Array, aliases: Sequence[Alias], replacements: Sequence[str]) -> Words:
+    """The words of the texts, with each mention of an alias made into its replacement word."""
+    phrases = {alias: word for alias, word in zip(aliases, replacements) if alias.pattern}
+    for (alias, word), rows in zip(phrases.items(), list(_hit_rows(texts, list(phrases)))):
+        rewritten = pc.replace_substring_regex(texts.take(rows), alias.pattern, f" {word} ")
+        texts = pc.replace_with_mask(texts, np.isin(np.arange(len(texts)), rows), rewritten)
+    rows, codes, spellings = split_words(texts)
+
+    singles = {alias.stem.lower(): word for alias, word in zip(aliases, replacements) if not alias.pattern}
+    places = pc.index_in(spellings, pa.array(singles, spellings.type))
+    renamed = pc.coalesce(pa.array(singles.values(), spellings.type).take(places), spellings)
+    return Words(rows, codes, renamed)
+
+
+def count_contexts(words: Words, reach: int) -> pa.RecordBatch:
+    """How often each word has each other word within ``reach`` on either side."""
+    rows, codes, spellings = words
+    size = np.int64(len(spellings))
+    cells = []
+    for step in range(1, reach + 1):
+        same_text = rows[step:] == rows[:-step]
+        earlier, later = codes[:-step][same_text], codes[step:][same_text]
+        cells += [earlier * size + later, later * size + earlier]
+    distinct, times = np.unique(np.concatenate(cells), return_counts=True)
+    columns = [spellings.take(distinct // size), spellings.take(distinct % size), times]
+    return pa.record_batch(columns, ["word", "context", "times"])
+
+
+def _texts_per_word(words: Words) -> np.ndarray:
+    size = len(words.spellings)
+    return np.bincount(_sorted_distinct(words.rows * size + words.codes) % size, minlength=size)
 
 
 def _hit_rows(texts: pa.Array, aliases: Sequence[Alias]) -> Iterator[np.ndarray]:

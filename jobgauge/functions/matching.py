@@ -28,7 +28,7 @@ _ESCAPE_OR_CLASS = re.compile(r"\\.|\[\^?\]?(?:\\.|[^\]])*\]")
 def matching_labels(text: Column, aliases_by_label: Mapping[str, Sequence[str]]) -> Column:
     """The labels that have an alias in ``text``, in the mapping's order; empty for null text."""
     labels = list(aliases_by_label)
-    aliases = [_prepare(alias) for group in aliases_by_label.values() for alias in group]
+    aliases = [prepare_alias(alias) for group in aliases_by_label.values() for alias in group]
     owners = [place for place, group in enumerate(aliases_by_label.values()) for _ in group]
     if not aliases:
         return F.array().cast(_LABELS)
@@ -41,7 +41,7 @@ def matching_labels(text: Column, aliases_by_label: Mapping[str, Sequence[str]])
 
 def alias_mentions(text: Column, aliases: Sequence[str]) -> Column:
     """For each alias found in ``text``, its ``number`` in ``aliases`` and its ``mentions``."""
-    prepared = [_prepare(alias) for alias in aliases]
+    prepared = [prepare_alias(alias) for alias in aliases]
     if not prepared:
         return F.array().cast(_MENTIONS)
 
@@ -68,7 +68,8 @@ def widen_spaces(alias: str) -> str:
     return _ESCAPE_OR_CLASS.sub(widen, alias)
 
 
-def _prepare(alias: str) -> kernels.Alias:
+def prepare_alias(alias: str) -> kernels.Alias:
+    """Check an alias and find the letters with which each of its hits must begin."""
     stem = "" if "|" in alias else _MANDATORY_START.match(alias)[0]
     if stem and stem == alias:
         return kernels.Alias(alias, stem, None)

@@ -1,14 +1,14 @@
 """Text clean-up: readable page text, words, tidy names and display labels."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from jobgauge.functions import kernels
-from jobgauge.schemas import TEXT
+from jobgauge.schemas import LONG, TEXT, struct
 
 _SPACES = f"[ {kernels.ODD_SPACE}]+"
 _AFTER_UNCASED = r"(?<=[^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}])"
@@ -23,14 +23,37 @@ def batch_function(kernel: Callable[[pa.Array], pa.Array], kind: DataType, text:
     return F.arrow_udf(kernel, kind).asNondeterministic()(text)
 
 
+def summed_counts(
+    texts: DataFrame,
+    kernel: Callable[[pa.Array], pa.RecordBatch],
+    keys: Sequence[str],
+    counts: Sequence[str],
+) -> DataFrame:
+    """Count within each batch of the ``text`` column, and let Spark add the batches up by key.
+
+    Only one row per key and batch leaves the kernel, however many words the texts have.
+    """
+
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (kernel(batch["text"]) for batch in batches)
+
+    schema = struct(**dict.fromkeys(keys, TEXT), **dict.fromkeys(counts, LONG))
+    partial = texts.select("text").mapInArrow(count_batches, schema)
+    return partial.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in counts])
+
+
 def html_text(html: Column) -> Column:
     """The readable text of a page. The passes are purely textual and decode no entities."""
     return batch_function(kernels.strip_html, TEXT, html)
 
 
-def words(text: Column) -> Column:
-    """The lower-cased runs of letters, numbers and underscores; empty for null text."""
-    return batch_function(kernels.word_lists, ArrayType(TEXT), text)
+def words(text: Column, among: Sequence[str] | None = None) -> Column:
+    """The lower-cased runs of letters, numbers and underscores, or only those ``among`` a list."""
+
+    def word_lists(texts: pa.Array) -> pa.Array:
+        return kernels.word_lists(texts, among)
+
+    return batch_function(word_lists, ArrayType(TEXT), text)
 
 
 def without_tags(text: Column) -> Column:

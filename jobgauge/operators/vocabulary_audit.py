@@ -1,8 +1,7 @@
 """Evidence for maintaining the vocabulary: what aliases hit, what is missed, what to add."""
 
-from collections.abc import Iterator
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +9,11 @@ from jobgauge.functions import kernels
 from jobgauge.functions.fields import best_text
 from jobgauge.functions.literals import literal, literal_table
 from jobgauge.functions.matching import alias_mentions, whole_word_pattern
+from jobgauge.functions.text import summed_counts
 from jobgauge.operators.ordering import top_per_group
 from jobgauge.operators.skew import broadcast_if_small
 from jobgauge.operators.skill_sets import stored_skill_sets, tagged_postings
+from jobgauge.operators.tagging import best_description
 from jobgauge.schemas import LONG, TEXT, struct
 from jobgauge.session import materialize
 from jobgauge.vocabulary import Vocabulary
@@ -84,22 +85,13 @@ def candidate_skill_terms(
     reach: int = 2,
     min_near_postings: int = 5,
 ) -> DataFrame:
-    """The words that most reliably stand within ``reach`` words of a one-word skill alias.
-
-    Each task counts its own batches, so only one row per term and batch reaches Spark's aggregate.
-    """
+    """The words that most reliably stand within ``reach`` words of a one-word skill alias."""
     skill_word = whole_word_pattern([alias for skill in vocabulary for alias in skill.aliases])
-
-    def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield kernels.count_neighbours(batch["text"], skill_word, reach)
-
+    count = partial(kernels.count_neighbours, anchor_pattern=skill_word, reach=reach)
     scored = (
-        postings.select(best_text().alias("text"))
-        .mapInArrow(count_terms, struct(word=TEXT, texts=LONG, near_texts=LONG))
-        .where(F.length("word") >= MIN_TERM_CHARS)
-        .groupBy(F.col("word").alias("term"))
-        .agg(F.sum("texts").alias("postings"), F.sum("near_texts").alias("near_postings"))
+        summed_counts(best_description(postings), count, ["word"], ["texts", "near_texts"])
+        .toDF("term", "postings", "near_postings")
+        .where(F.length("term") >= MIN_TERM_CHARS)
         .where(F.col("near_postings") >= min_near_postings)
         .withColumn("score", F.col("near_postings") / F.col("postings"))
     )

@@ -17,6 +17,7 @@ from jobgauge.queries import (
     enrichment,
     ingest,
     market,
+    models,
     refresh,
     reports,
     sightings,
@@ -24,7 +25,18 @@ from jobgauge.queries import (
     tagging,
 )
 
-_MODULES = (ingest, enrichment, tagging, refresh, reports, market, sightings, associations, streams)
+_MODULES = (
+    ingest,
+    enrichment,
+    tagging,
+    refresh,
+    reports,
+    market,
+    sightings,
+    associations,
+    streams,
+    models,
+)
 
 
 class Query(NamedTuple):
