@@ -149,17 +149,17 @@ def merge_aliases(texts: pa.Array, aliases: Sequence[Alias], replacements: Seque
 
 
 def count_contexts(words: Words, reach: int) -> pa.RecordBatch:
-    """How often each word has each other word within ``reach`` on either side."""
+    """How often each word is followed by each other word within ``reach``."""
     rows, codes, spellings = words
     size = np.int64(len(spellings))
     cells = []
     for step in range(1, reach + 1):
         same_text = rows[step:] == rows[:-step]
         earlier, later = codes[:-step][same_text], codes[step:][same_text]
-        cells += [earlier * size + later, later * size + earlier]
+        cells.append(earlier * size + later)
     distinct, times = np.unique(np.concatenate(cells), return_counts=True)
     columns = [spellings.take(distinct // size), spellings.take(distinct % size), times]
-    return pa.record_batch(columns, ["word", "context", "times"])
+    return pa.record_batch(columns, ["earlier", "later", "times"])
 
 
 def _texts_per_word(words: Words) -> np.ndarray:

@@ -82,11 +82,12 @@ def _ranker(counts: Sequence[Row], skills: list[str], limit: int) -> Column:
     base_rate = (hidden[everyone] + 0.5) / (chances[everyone] + 1)
     rate = (hidden + _PRIOR_POSTINGS * base_rate) / (chances + _PRIOR_POSTINGS)
     evidence = np.log(rate / base_rate)
-    # A skill in the snippet rules itself out.
+    # A skill in the snippet rules itself out, and a role that training never saw says nothing.
+    evidence[everyone] = 0
     np.fill_diagonal(evidence, -np.inf)
 
     def rank(given: pa.Array) -> pa.Array:
-        found = pc.index_in(given.flatten(), pa.array(clues)).to_numpy()
+        found = pc.index_in(given.flatten(), pa.array(clues)).fill_null(everyone).to_numpy()
         sizes = given.value_lengths().to_numpy()
         summed = np.add.reduceat(evidence[found], sizes.cumsum() - sizes)
         # Clues overlap, so their evidence grows with the root of their number and not in full.

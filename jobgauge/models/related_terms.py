@@ -7,7 +7,7 @@ joins, so it is repeatable and no machine has to hold the model.
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobgauge.functions import kernels
@@ -49,7 +49,11 @@ def related_skill_terms(postings: DataFrame, vocabulary: Vocabulary, limit: int
 
 
 def _context_counts(postings: DataFrame, vocabulary: Vocabulary, stand_ins: list[str]) -> DataFrame:
-    """How many ``times`` each ``word`` has each ``context``. All of a skill's aliases are one word."""
+    """How many ``times`` each ``word`` has each ``context``; a skill's aliases are all one word.
+
+    A context says on which side the other word stands. Similar words are then those that could
+    replace each other, and not merely those of the same sentences.
+    """
     aliases = [prepare_alias(alias) for skill in vocabulary for alias in skill.aliases]
     replacements = [word for skill, word in zip(vocabulary, stand_ins) for _ in skill.aliases]
 
@@ -57,19 +61,23 @@ def _context_counts(postings: DataFrame, vocabulary: Vocabulary, stand_ins: list
         merged = kernels.merge_aliases(texts, aliases, replacements)
         return kernels.count_contexts(merged, CONTEXT_REACH)
 
-    texts = best_description(postings)
-    return materialize(summed_counts(texts, count, ["word", "context"], ["times"]))
+    def seen_from(word: str, side: str, other: str) -> Column:
+        return F.struct(F.col(word).alias("word"), F.concat(F.lit(side), other).alias("context"))
+
+    pairs = summed_counts(best_description(postings), count, ["earlier", "later"], ["times"])
+    sides = F.array(seen_from("earlier", ">", "later"), seen_from("later", "<", "earlier"))
+    return materialize(pairs).select(F.inline(sides), "times")
 
 
 def _meanings(counts: DataFrame) -> DataFrame:
     """Each frequent word as a vector of length one: a ``weight`` for each telling ``context``."""
-    totals = counts.groupBy("word").agg(F.sum("times").alias("total"))
-    frequent = totals.where(F.col("total") >= MIN_CONTEXTS)
-    cells = lookup_join(counts, frequent, ["word"])
-    cells = lookup_join(cells, frequent.toDF("context", "context_total"), ["context"])
+    cells = counts
+    for side in ("word", "context"):
+        totals = counts.groupBy(side).agg(F.sum("times").alias(f"{side}_total"))
+        cells = lookup_join(cells, totals.where(F.col(f"{side}_total") >= MIN_CONTEXTS), [side])
 
     context_share = F.col("context_total") / counts.agg(F.sum("times")).scalar()
-    information = F.log(F.col("times") / F.col("total") / context_share)
+    information = F.log(F.col("times") / F.col("word_total") / context_share)
     telling = materialize(
         cells.select("word", "context", information.alias("weight")).where(F.col("weight") > 0)
     )

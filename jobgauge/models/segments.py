@@ -1,6 +1,7 @@
 """Clustering postings by the skills they ask for."""
 
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
@@ -30,12 +31,9 @@ def posting_segments(
     names = collect_bounded(sets.select(F.explode("skills")).distinct(), MAX_SKILLS, "skills")
     if not names:
         return literal_table(postings.sparkSession, [], _SEGMENTS)
-    axes = sorted(name for (name,) in names)
-
-    clustering = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, weightCol="postings")
-    vectors = with_features(sets, axes, "skills")
-    model = clustering.fit(vectors)
-    clustered = model.transform(vectors)
+    segments = min(segments, sets.count())
+    assign = _fit(sets, sorted(name for (name,) in names), segments, seed)
+    clustered = assign(sets)
 
     segment = F.col("prediction")
     means = _segment_means(clustered.withColumn("segment", segment), segments)
@@ -50,13 +48,27 @@ def posting_segments(
     start = literal(lengths, "array<double>")[F.col("segment")]
     distance = F.aggregate("skills", start, lambda total, skill: total + 1 - 2 * mean[skill])
     return (
-        model.transform(with_features(tagged, axes, "skills"))
+        assign(tagged)
         .withColumns({"skill_count": F.size("skills"), "segment": segment})
         .withColumn("distance", F.greatest(distance, F.lit(0.0)))
         .select(*_SEGMENTS.names)
     )
 
 
+def _fit(
+    sets: DataFrame, axes: list[str], segments: int, seed: int
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that adds the nearest centre as ``prediction`` to rows with ``skills``."""
+    if segments == 1:
+        return lambda rows: rows.withColumn("prediction", F.lit(0))
+    # Starting from far-apart sets would spend segments on the few postings that list everything.
+    clustering = KMeans(
+        k=segments, initMode="random", seed=seed, maxIter=_MAX_ITERATIONS, weightCol="postings"
+    )
+    model = clustering.fit(with_features(sets, axes, "skills"))
+    return lambda rows: model.transform(with_features(rows, axes, "skills"))
+
+
 def _segment_means(sets: DataFrame, segments: int) -> dict[int, dict[str, float]]:
     """Per non-empty segment, the share of its postings that have each skill."""
     totals = skill_totals(sets, ["segment"], postings=F.sum("postings"))

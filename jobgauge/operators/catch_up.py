@@ -65,9 +65,11 @@ def tagging_timeline(
     that found nothing, because tags freeze at the first match.
     """
     stored = postings.join(tagged_ids(skills), "id", "left_anti").select(
-        "id", "description", "full_description", F.lit(first_run).alias("present_from")
+        "id", "source_id", "description", "full_description", F.lit(first_run).alias("present_from")
+    )
+    arriving = changes.where("is_new").select(
+        "id", "source_id", "description", F.lit(None), "pulled_date"
     )
-    arriving = changes.where("is_new").select("id", "description", F.lit(None), "pulled_date")
     gained = enrichment.where(F.isnotnull("text")).select("id", "enriched_on", "text")
 
     present_from, page_from = F.col("present_from"), F.col("page_from")
@@ -84,6 +86,7 @@ def tagging_timeline(
     )
     return matched.select(
         "id",
+        "source_id",
         F.when(snippet_first, present_from).otherwise(page_from).alias("readable_from"),
         F.when(by_snippet, present_from).when(F.size("in_page") > 0, page_from).alias("tagged_on"),
         F.when(by_snippet, "snippet").otherwise("page").alias("text_source"),

@@ -69,8 +69,10 @@ def approx_heavy_companies(sightings: DataFrame, min_share: float = 0.003) -> Da
     )
     most = min(math.ceil(2 / min_share), _TRACKED_COMPANIES)
     merged = f"approx_top_k_combine(sketch, {_TRACKED_COMPANIES})"
+    # Grouping by a constant gives no row for an empty feed, whose sketch could not be merged.
     return (
-        partial.agg(F.expr(merged).alias("sketch"), F.sum("rows").alias("rows"))
+        partial.groupBy(F.lit("all"))
+        .agg(F.expr(merged).alias("sketch"), F.sum("rows").alias("rows"))
         .select("rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {most})")))
         .select(
             F.col("item").alias("company"),

@@ -13,7 +13,7 @@ from jobgauge.plans.maintenance import prepare_store
 from jobgauge.session import materialize
 from jobgauge.sources import store as tables
 from jobgauge.sources.feeds import FeedLike, read_feed
-from jobgauge.sources.store import Store
+from jobgauge.sources.store import Store, open_store
 
 log = logging.getLogger(__name__)
 
@@ -46,8 +46,9 @@ def enrich_postings(store: Store, snapshots: DataFrame) -> EnrichmentReport:
     return report_attempts(attempts)
 
 
-def skipped_postings(store: Store) -> DataFrame:
-    """The postings that a run has skipped and that still wait, with the latest reason."""
+def list_skipped_postings(spark: SparkSession, location: str) -> DataFrame:
+    """List the postings that a run has skipped and that still wait, with the latest reason."""
+    store = open_store(spark, location)
     pending = pending_enrichment(store.postings(*PAGE_COLUMNS))
     return store.read(tables.SKIPPED_PAGES).join(pending, "id", "left_semi")
 
@@ -62,7 +63,12 @@ def run_description_updates(spark: SparkSession, updates: FeedLike, location: st
     """Overwrite page texts by posting id; return the number of postings that the feed names."""
     store = prepare_store(spark, location)
     latest = last_updates(read_feed(spark, updates, schemas.DESCRIPTION_UPDATES))
-    known = latest.join(store.postings("id"), "id", "left_semi")
-    updated = store.commit(append={tables.PAGE_TEXTS: known})[tables.PAGE_TEXTS]
+    written = store.stage(tables.PAGE_TEXTS, latest.join(store.postings("id"), "id", "left_semi"))
+    # These texts no longer stem from a fetch, so the page stream must leave them alone.
+    sources = {}
+    if store.parts(tables.PAGE_SOURCES):
+        streamed = store.read(tables.PAGE_SOURCES)
+        sources[tables.PAGE_SOURCES] = streamed.join(written, "id", "left_anti")
+    updated = store.commit(replace=sources)[tables.PAGE_TEXTS]
     log.info("set the page text of %d postings", updated)
     return updated

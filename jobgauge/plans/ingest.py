@@ -15,7 +15,7 @@ from jobgauge.operators.responses import (
     response_verdicts,
 )
 from jobgauge.plans.maintenance import prepare_store
-from jobgauge.session import MAX_SEARCHES, collect_bounded, materialize
+from jobgauge.session import MAX_SEARCHES, collect_bounded, in_parallel, materialize
 from jobgauge.sources import store as tables
 from jobgauge.sources.feeds import FeedLike, read_feed
 from jobgauge.sources.store import Store
@@ -51,6 +51,15 @@ def plan_changes(store: Store, adverts: DataFrame) -> DataFrame:
     return merge_changes(adverts, stored, store.last_used_id())
 
 
+def plan_load(store: Store, responses: DataFrame) -> list[DataFrame]:
+    """The inspected responses and the changes that their adverts mean, both materialised."""
+    return in_parallel(
+        store.spark,
+        lambda: materialize(inspect_responses(responses)),
+        lambda: plan_changes(store, response_adverts(responses)),
+    )
+
+
 def change_rows(changes: DataFrame) -> dict[str, DataFrame]:
     """Planned changes as rows to append to the store's tables."""
     is_new = F.col("is_new")
@@ -65,10 +74,20 @@ def quarantine_rows(store: Store, inspected: DataFrame) -> dict[str, DataFrame]:
     return {tables.QUARANTINE: failed_responses(inspected).join(held, is_held, "left_anti")}
 
 
-def append_postings(store: Store, adverts: DataFrame) -> UpsertReport:
-    """Insert the unseen adverts and fill missing URLs, all or none. A repeat changes nothing."""
-    changes = plan_changes(store, adverts)
-    written = store.commit(append=change_rows(changes))
+def append_postings(store: Store, sightings: DataFrame) -> UpsertReport:
+    """Insert the unseen adverts and fill missing URLs, all or none. A repeat changes nothing.
+
+    A sighting without a source id cannot be recognised among the postings, so its own id is noted.
+    """
+    if store.parts(tables.ANONYMOUS_SIGHTINGS):
+        noted = store.read(tables.ANONYMOUS_SIGHTINGS)
+        anonymous = sightings.where(F.isnull("source_id")).dropDuplicates(["sighting_id"])
+        unseen = anonymous.join(noted, "sighting_id", "left_anti")
+        sightings = sightings.where(F.isnotnull("source_id")).unionByName(unseen)
+
+    changes = plan_changes(store, sighting_adverts(sightings))
+    to_note = changes.where(F.isnull("source_id")).withColumnRenamed("arrival", "sighting_id")
+    written = store.commit(append={**change_rows(changes), tables.ANONYMOUS_SIGHTINGS: to_note})
     report = UpsertReport(written[tables.POSTINGS], written[tables.URL_FILLS], changes)
     log.info("%s", report)
     return report
@@ -76,12 +95,14 @@ def append_postings(store: Store, adverts: DataFrame) -> UpsertReport:
 
 def ingest_responses(store: Store, responses: DataFrame) -> IngestReport:
     """Store the adverts of the accepted responses and quarantine the failed ones, all or none."""
-    inspected = materialize(inspect_responses(responses))
-    changes = plan_changes(store, response_adverts(responses))
-    tally = collect_bounded(tally_load(inspected, changes.where("is_new")), MAX_SEARCHES, "searches")
-    written = store.commit(append=change_rows(changes) | quarantine_rows(store, inspected))
-
-    counts = {search: LoadCounts(*figures) for search, *figures in tally}
+    inspected, changes = plan_load(store, responses)
+    tally = tally_load(inspected, changes.where("is_new"))
+    lines, written = in_parallel(
+        store.spark,
+        lambda: collect_bounded(tally, MAX_SEARCHES, "searches"),
+        lambda: store.commit(append=change_rows(changes) | quarantine_rows(store, inspected)),
+    )
+    counts = {search: LoadCounts(*figures) for search, *figures in lines}
     total = counts.pop(None, LoadCounts())
     report = IngestReport(total, dict(sorted(counts.items())), written[tables.URL_FILLS])
     log.info("%s", report)
@@ -105,8 +126,8 @@ def run_validation(spark: SparkSession, responses: FeedLike, location: str) -> D
 
 def run_upsert(spark: SparkSession, sightings: FeedLike, location: str) -> UpsertReport:
     """Merge a feed of flat sightings into the store at ``location``."""
-    adverts = sighting_adverts(read_feed(spark, sightings, schemas.SIGHTINGS))
-    return append_postings(prepare_store(spark, location), adverts)
+    seen = read_feed(spark, sightings, schemas.SIGHTINGS)
+    return append_postings(prepare_store(spark, location), seen)
 
 
 def run_url_backfill(spark: SparkSession, sightings: FeedLike, location: str) -> DataFrame:

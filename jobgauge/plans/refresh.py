@@ -9,19 +9,12 @@ from pyspark.sql import functions as F
 
 from jobgauge import schemas
 from jobgauge.operators.catch_up import enrichment_timeline, run_counters, tagging_timeline
-from jobgauge.operators.responses import inspect_responses, response_adverts
 from jobgauge.operators.tagging import extract_skill_rows
 from jobgauge.plans.enrichment import PAGE_COLUMNS, EnrichmentReport, run_enrichment
-from jobgauge.plans.ingest import (
-    IngestReport,
-    change_rows,
-    plan_changes,
-    quarantine_rows,
-    run_ingest,
-)
+from jobgauge.plans.ingest import IngestReport, change_rows, plan_load, quarantine_rows, run_ingest
 from jobgauge.plans.maintenance import prepare_store
 from jobgauge.plans.tagging import TEXT_COLUMNS, TaggingReport, run_tagging
-from jobgauge.session import collect_bounded, materialize
+from jobgauge.session import distinct_days, materialize
 from jobgauge.sources import store as tables
 from jobgauge.sources.feeds import FeedLike, read_feed
 from jobgauge.sources.store import Store
@@ -29,9 +22,6 @@ from jobgauge.vocabulary import Vocabulary
 
 log = logging.getLogger(__name__)
 
-# A pull on every day for a century.
-MAX_RUNS = 36_500
-
 
 @dataclass(frozen=True)
 class RefreshReport:
@@ -60,12 +50,6 @@ def run_weekly_refresh(
     )
 
 
-def pull_dates(rows: DataFrame) -> set[date]:
-    """The distinct pull dates of a table."""
-    days = collect_bounded(rows.select("pulled_date").dropna().distinct(), MAX_RUNS, "pull dates")
-    return {day for (day,) in days}
-
-
 def apply_runs(
     store: Store,
     responses: DataFrame,
@@ -83,15 +67,13 @@ def apply_runs(
     vocabulary = vocabulary or store.vocabulary()
     responses = responses.where(F.col("pulled_date").isin(runs))
 
-    inspected = materialize(inspect_responses(responses))
-    changes = plan_changes(store, response_adverts(responses))
+    inspected, changes = plan_load(store, responses)
     enrichment = materialize(
         enrichment_timeline(store.postings(*PAGE_COLUMNS), changes, snapshots, runs)
     )
+    texts = store.postings("source_id", *TEXT_COLUMNS)
     tagging = materialize(
-        tagging_timeline(
-            store.postings(*TEXT_COLUMNS), store.skills(), changes, enrichment, vocabulary, runs[0]
-        )
+        tagging_timeline(texts, store.skills(), changes, enrichment, vocabulary, runs[0])
     )
     enriched = enrichment.where(F.isnotnull("enriched_on"))
     written = store.commit(
@@ -118,6 +100,6 @@ def run_catch_up(
     store = prepare_store(spark, location)
     landed = read_feed(spark, responses, schemas.RESPONSES)
     fetched = read_feed(spark, snapshots, schemas.SNAPSHOTS)
-    missed = pull_dates(landed) - pull_dates(store.read(tables.RUNS))
+    missed = distinct_days(landed) - distinct_days(store.read(tables.RUNS))
     apply_runs(store, landed, fetched, missed, vocabulary)
     return store.read(tables.RUNS).orderBy("pulled_date")

@@ -15,8 +15,8 @@ from jobgauge.queries.common import (
 from jobgauge.queries.refresh import RUN_STATES_CTE
 from jobgauge.session import scratch_location
 from jobgauge.sources.feeds import table_path
-from jobgauge.sources.store import PAGE_SOURCES, PAGE_TEXTS, TAG_SOURCES, open_store
-from jobgauge.streaming import market, store_feeds
+from jobgauge.sources.store import open_store
+from jobgauge.streaming import adverts, store_feeds, weekly_counts
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,14 +39,7 @@ def stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         location,
         read_vocabulary(spark, data_dir),
     )
-    store = open_store(spark, location)
-    return (
-        store.skills()
-        .withColumnRenamed("posting_id", "id")
-        .join(store.read(TAG_SOURCES), "id")
-        .join(store.postings("id", "source_id"), "id")
-        .select("source_id", "skill", "category", "extracted_date", "text_source")
-    )
+    return open_store(spark, location).run_tags()
 
 
 STREAM_REFRESH_SQL = f"""
@@ -59,8 +52,7 @@ def stream_page_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The texts that streamed page fetches give to waiting postings; the first success counts."""
     location = scratch_store(spark, data_dir)
     store_feeds.page_stream(spark, table_path(data_dir, "page_snapshots"), location)
-    store = open_store(spark, location)
-    return store.read(PAGE_SOURCES).drop("fetched_at").join(store.read(PAGE_TEXTS), "id")
+    return open_store(spark, location).streamed_pages()
 
 
 STREAM_PAGE_ENRICHMENT_SQL = f"""
@@ -74,7 +66,8 @@ WHERE job_postings.full_description IS NULL GROUP BY id
 def stream_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly skill demand, kept current by tagging the snippets of streamed sightings."""
     sightings, output = table_path(data_dir, "sightings"), scratch_location(spark, "demand")
-    return market.skill_demand_stream(spark, sightings, output, read_vocabulary(spark, data_dir))
+    vocabulary = read_vocabulary(spark, data_dir)
+    return weekly_counts.skill_demand_stream(spark, sightings, output, vocabulary)
 
 
 STREAM_SKILL_DEMAND_SQL = f"""
@@ -90,7 +83,7 @@ WHERE source_id <> 'None' GROUP BY ALL
 def stream_active_adverts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rolling four-week counts of sightings, adverts and employers per role, kept by a stream."""
     sightings = table_path(data_dir, "sightings")
-    return market.active_adverts_stream(spark, sightings, scratch_location(spark, "active"))
+    return weekly_counts.active_adverts_stream(spark, sightings, scratch_location(spark, "active"))
 
 
 STREAM_ACTIVE_ADVERTS_SQL = f"""
@@ -104,7 +97,7 @@ WHERE search_query IS NOT NULL GROUP BY ALL
 def stream_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each advert's unbroken spells on the market, kept by a stream, so that relistings show."""
     sightings = table_path(data_dir, "sightings")
-    return market.listing_spells_stream(spark, sightings, scratch_location(spark, "spells"))
+    return adverts.listing_spells_stream(spark, sightings, scratch_location(spark, "spells"))
 
 
 STREAM_LISTING_SPELLS_SQL = """
@@ -123,7 +116,7 @@ def stream_fetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sighted pages still await a successful fetch, from the two streams."""
     sightings, snapshots = table_path(data_dir, "sightings"), table_path(data_dir, "page_snapshots")
     output = scratch_location(spark, "backlog")
-    return market.fetch_backlog_stream(spark, sightings, snapshots, output)
+    return adverts.fetch_backlog_stream(spark, sightings, snapshots, output)
 
 
 STREAM_FETCH_BACKLOG_SQL = f"""
@@ -142,7 +135,7 @@ GROUP BY redirect_url, first_seen
 def stream_new_advert_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per search for each streamed advert that is not stored yet."""
     sightings, output = table_path(data_dir, "sightings"), scratch_location(spark, "alerts")
-    return market.new_advert_alerts_stream(spark, sightings, scratch_store(spark, data_dir), output)
+    return adverts.new_advert_alerts_stream(spark, sightings, scratch_store(spark, data_dir), output)
 
 
 STREAM_NEW_ADVERT_ALERTS_SQL = """

@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+from typing import Any
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -14,6 +18,9 @@ MAX_SEARCHES = 50_000
 MAX_SKILLS = 50_000
 MAX_KEYWORDS = 50_000
 
+# A pull on every day for a century.
+MAX_PULL_DAYS = 36_500
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -57,6 +64,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps as concurrent Spark jobs and return their results in order."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that is small by nature, such as a skill list.
 
@@ -66,3 +80,9 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     if len(found) > limit:
         raise ValueError(f"expected at most {limit:,} {what}")
     return found
+
+
+def distinct_days(rows: DataFrame, day: Column | str = "pulled_date") -> set[date]:
+    """The days that occur in a table. Their number is bounded by the calendar."""
+    days = collect_bounded(rows.select(day).dropna().distinct(), MAX_PULL_DAYS, "pull dates")
+    return {found for (found,) in days}

@@ -25,6 +25,7 @@ SKIPPED_PAGES = "skipped_pages"
 PAGE_SOURCES = "page_sources"
 TAG_SOURCES = "tag_sources"
 ACCEPTED_BATCHES = "accepted_batches"
+ANONYMOUS_SIGHTINGS = "anonymous_sightings"
 RUNS = "runs"
 
 TABLES = {
@@ -45,8 +46,9 @@ TABLES = {
     ),
     SKIPPED_PAGES: Table(struct(id=LONG, redirect_url=TEXT, outcome=TEXT), key=["id"]),
     PAGE_SOURCES: Table(struct(id=LONG, fetched_at=UTC_TIME, fetch_id=LONG), key=["id"]),
-    TAG_SOURCES: Table(struct(id=LONG, text_source=TEXT), key=["id"]),
+    TAG_SOURCES: Table(struct(id=LONG, source_id=TEXT, text_source=TEXT), key=["id"]),
     ACCEPTED_BATCHES: Table(struct(batch_id=LONG)),
+    ANONYMOUS_SIGHTINGS: Table(struct(sighting_id=LONG)),
     RUNS: Table(
         struct(
             pulled_date=DATE,
@@ -95,6 +97,20 @@ class Store(TableSet):
     def skills(self) -> DataFrame:
         return self.read(SKILLS)
 
+    def run_tags(self) -> DataFrame:
+        """The tags that dated runs appended, by ``source_id`` and with their ``text_source``."""
+        return (
+            self.skills()
+            .withColumnRenamed("posting_id", "id")
+            .join(self.read(TAG_SOURCES), "id")
+            .select("source_id", "skill", "category", "extracted_date", "text_source")
+        )
+
+    def streamed_pages(self) -> DataFrame:
+        """The page texts that the page stream has filled in, each with its ``fetch_id``."""
+        sources = self.read(PAGE_SOURCES).select("id", "fetch_id")
+        return sources.join(self.postings("id", "full_description"), "id")
+
     def last_used_id(self) -> int:
         """The id after which new postings start.
 

@@ -10,15 +10,16 @@ import copy
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import Any, NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from jobgauge.functions.literals import literal_table
 from jobgauge.schemas import LONG
+from jobgauge.session import in_parallel
 from jobgauge.sources.files import Folder
 
 _COMMIT_COLUMN = "_commit"
@@ -31,6 +32,11 @@ class Table(NamedTuple):
     key: Sequence[str] = ()
 
 
+class _Part(NamedTuple):
+    folders: list[str]
+    rows: int
+
+
 class TableSet:
     """The tables at one location, as of the latest commit when it was opened or written to."""
 
@@ -38,7 +44,8 @@ class TableSet:
         self.spark = spark
         self._folder = Folder(spark, location)
         commits = [name for name in self._folder.names("commits") if name.endswith(".json")]
-        self._state: dict[str, Any] = {"version": 0, "tables": {}, "marks": {}}
+        self._state: dict[str, Any] = {"version": 0, "tables": {}, "linked": []}
+        self._staged: list[tuple[str, _Part]] = []
         if commits:
             self._state = json.loads(self._folder.read_text(f"commits/{max(commits)}"))
 
@@ -51,36 +58,30 @@ class TableSet:
     def names(self) -> list[str]:
         return list(self._state["tables"])
 
-    def mark(self, name: str, default: Any = None) -> Any:
-        """A note of progress that an earlier commit left."""
-        return self._state["marks"].get(name, default)
+    def key(self, name: str) -> Sequence[str]:
+        """The columns by which a table's later rows supersede earlier ones, if any."""
+        return self._definition(name).key
 
     def parts(self, name: str) -> list[str]:
         """The Parquet locations that make up a table."""
-        return [
-            f"{self._folder.location}/{part}" if part.startswith("data/") else part
-            for part in self._state["tables"][name]["parts"]
-        ]
+        return [self._locate(part) for part in self._state["tables"][name]["parts"]]
 
     def unused_parts(self) -> list[str]:
         """Folders left by replaced tables and stopped jobs, for an administrator to remove."""
         used = {part for name in self.names for part in self.parts(name)}
-        present = {f"{self._folder.location}/data/{name}" for name in self._folder.names("data")}
+        present = {self._locate(f"data/{name}") for name in self._folder.names("data")}
         return sorted(present - used)
 
     def read(self, name: str) -> DataFrame:
         """A table's rows; for a keyed table, the latest row of each key."""
         schema, key = self._definition(name)
         parts = self.parts(name)
-        if not parts:
-            return self.spark.createDataFrame([], schema).limit(0)
-        if not key or len(parts) == 1:
-            return self.spark.read.schema(schema).parquet(*parts)
+        if not key or len(parts) <= 1:
+            return self._scan(schema, parts)
         stamped = StructType([*schema, StructField(_COMMIT_COLUMN, LONG)])
         values = F.struct(*[column for column in schema.names if column not in key])
         return (
-            self.spark.read.schema(stamped)
-            .parquet(*parts)
+            self._scan(stamped, parts)
             .groupBy(*key)
             .agg(F.max_by(values, _COMMIT_COLUMN).alias("latest"))
             .select(*key, "latest.*")
@@ -98,59 +99,74 @@ class TableSet:
         """Make existing Parquet files part of a table where they lie, once per path."""
         path = self._folder.qualify(path)
         state = copy.deepcopy(self._state)
-        linked = state["marks"].setdefault("linked", [])
-        if path not in linked:
-            linked.append(path)
+        if path not in state["linked"]:
+            state["linked"].append(path)
             state["tables"][name]["parts"].append(path)
             self._publish(state)
 
+    def stage(self, name: str, rows: DataFrame) -> DataFrame:
+        """Write rows that the next commit will append, and return them as written.
+
+        Other tables of the same commit can then be derived without computing the rows again.
+        """
+        table = self._definition(name)
+        part = self._write_part(name, table, rows)
+        self._staged.append((name, part))
+        return self._scan(table.schema, [self._locate(folder) for folder in part.folders])
+
     def commit(
         self,
         append: Mapping[str, DataFrame] | None = None,
         replace: Mapping[str, DataFrame] | None = None,
         clear: Sequence[str] = (),
-        marks: Mapping[str, Any] | None = None,
     ) -> dict[str, int]:
         """Add to, replace and empty tables in one step; return the rows written to each.
 
         A new table takes the schema of its rows. Rows for a keyed table must not repeat a key.
         If nothing changes, nothing is published.
         """
-        append, replace = append or {}, replace or {}
+        replace = replace or {}
+        incoming = {**(append or {}), **replace}
+        staged, self._staged = self._staged, []
         state = copy.deepcopy(self._state)
-        state["marks"].update(marks or {})
-        for name in clear:
-            state["tables"][name]["parts"] = []
-        with ThreadPoolExecutor() as pool:
-            writes = {}
-            for name, rows in {**append, **replace}.items():
-                entry = state["tables"].setdefault(name, _entry(Table(rows.schema)))
-                write = inheritable_thread_target(self.spark)(self._write_part)
-                writes[name] = pool.submit(write, name, _table_of(entry), rows)
-        counts = {}
-        for name, write in writes.items():
-            parts, counts[name] = write.result()
-            entry = state["tables"][name]
-            entry["parts"] = parts if name in replace else entry["parts"] + parts
+        entries = state["tables"]
+        writes = []
+        for name, rows in incoming.items():
+            entry = entries.setdefault(name, _entry(Table(rows.schema)))
+            writes.append(partial(self._write_part, name, _table_of(entry), rows))
+        written = [*staged, *zip(incoming, in_parallel(self.spark, *writes))]
+
+        for name in [*replace, *clear]:
+            entries[name]["parts"] = []
+        for name, part in written:
+            entries[name]["parts"] += part.folders
         self._publish(state)
-        return counts
+        return {name: part.rows for name, part in written}
 
     def _definition(self, name: str) -> Table:
         if name not in self._state["tables"]:
             raise KeyError(f"no table {name!r} at {self._folder.location}")
         return _table_of(self._state["tables"][name])
 
-    def _write_part(self, name: str, table: Table, rows: DataFrame) -> tuple[list[str], int]:
-        part = f"data/{name}-{uuid.uuid4().hex}"
-        path = f"{self._folder.location}/{part}"
+    def _locate(self, part: str) -> str:
+        """Own parts are listed by relative path, so the whole location can be moved or copied."""
+        return f"{self._folder.location}/{part}" if part.startswith("data/") else part
+
+    def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return literal_table(self.spark, [], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _write_part(self, name: str, table: Table, rows: DataFrame) -> _Part:
+        folder = f"data/{name}-{uuid.uuid4().hex}"
         rows = rows.select(*table.schema.names).to(table.schema)
         if table.key:
             rows = rows.withColumn(_COMMIT_COLUMN, F.lit(self.version + 1).cast(LONG))
-        rows.write.parquet(path)
-        count = self.spark.read.schema(table.schema).parquet(path).count()
+        rows.write.parquet(self._locate(folder))
+        count = self._scan(table.schema, [self._locate(folder)]).count()
         if count == 0:
-            self._folder.discard(part)
-        return [part] if count else [], count
+            self._folder.discard(folder)
+        return _Part([folder] if count else [], count)
 
     def _publish(self, state: dict[str, Any]) -> None:
         if state != self._state:

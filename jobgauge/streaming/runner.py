@@ -45,10 +45,10 @@ def checkpoint_of(location: str, stream: str) -> str:
     return f"{location.rstrip('/')}/checkpoints/{stream}"
 
 
-def upsert(tables: TableSet, **changes: DataFrame) -> None:
-    """Commit changed rows to keyed tables, and keep those tables to a few parts."""
-    tables.commit(append=changes)
-    crowded = [name for name in changes if len(tables.parts(name)) >= MAX_PARTS]
+def commit_batch(tables: TableSet, **changes: DataFrame) -> None:
+    """Commit a batch's rows, and keep the keyed tables to a few parts."""
+    written = tables.commit(append=changes)
+    crowded = [name for name in written if tables.key(name) and len(tables.parts(name)) >= MAX_PARTS]
     tables.commit(replace={name: tables.read(name) for name in crowded})
 
 

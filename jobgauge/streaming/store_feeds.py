@@ -13,8 +13,8 @@ from jobgauge.operators.skew import lookup_join
 from jobgauge.plans.enrichment import PAGE_COLUMNS
 from jobgauge.plans.ingest import ingest_responses
 from jobgauge.plans.maintenance import prepare_store
-from jobgauge.plans.refresh import apply_runs, pull_dates
-from jobgauge.session import materialize
+from jobgauge.plans.refresh import apply_runs
+from jobgauge.session import distinct_days, materialize
 from jobgauge.sources import store as tables
 from jobgauge.sources.feeds import FeedLike, read_feed, stream_feed
 from jobgauge.sources.store import Store, open_store
@@ -46,7 +46,7 @@ def refresh_stream(
 
     def refresh(batch: DataFrame) -> None:
         store = open_store(batch.sparkSession, location)
-        landed, applied = pull_dates(batch), pull_dates(store.read(tables.RUNS))
+        landed, applied = distinct_days(batch), distinct_days(store.read(tables.RUNS))
         if landed & applied:
             ingest_responses(store, batch.where(F.col("pulled_date").isin(landed & applied)))
         fetched = read_feed(store.spark, snapshots, schemas.SNAPSHOTS)
