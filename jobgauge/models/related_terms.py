@@ -7,7 +7,7 @@ joins, so it is repeatable and no machine has to hold the model.
 """
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobgauge.functions import kernels
@@ -27,7 +27,11 @@ MIN_CONTEXTS = 5 * 2 * CONTEXT_REACH
 
 
 def related_skill_terms(postings: DataFrame, vocabulary: Vocabulary, limit: int = 5) -> DataFrame:
-    """For each skill that the texts use often enough, the closest words outside the vocabulary."""
+    """For each skill that the texts use often enough, the closest words outside the vocabulary.
+
+    ``similarity`` is the cosine. A few common tool names are close to every skill and would fill
+    all lists, so the ranking ``score`` takes off half of a word's mean similarity to all skills.
+    """
     stand_ins = {f"_skill{number}_": name for number, name in enumerate(vocabulary.names)}
     skill = F.try_element_at(literal(stand_ins, "map<string,string>"), "word")
     vectors = _meanings(_context_counts(postings, vocabulary, list(stand_ins)))
@@ -44,8 +48,10 @@ def related_skill_terms(postings: DataFrame, vocabulary: Vocabulary, limit: int
         .groupBy("known.skill", F.col("word").alias("term"))
         .agg(F.sum(F.col("weight") * F.col("known.weight")).alias("similarity"))
     )
-    ranked = top_per_group(similarities, ["skill"], [F.desc("similarity"), "term"], limit)
-    return ranked.select("skill", "rank", "term", "similarity")
+    typical = F.sum("similarity").over(Window.partitionBy("term")) / len(stand_ins)
+    scored = similarities.withColumn("score", F.col("similarity") - typical / 2)
+    ranked = top_per_group(scored, ["skill"], [F.desc("score"), "term"], limit)
+    return ranked.select("skill", "rank", "term", "score", "similarity")
 
 
 def _context_counts(postings: DataFrame, vocabulary: Vocabulary, stand_ins: list[str]) -> DataFrame:
