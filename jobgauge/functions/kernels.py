@@ -7,7 +7,8 @@ tags cannot make them backtrack.
 
 import re
 import sys
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -29,9 +30,11 @@ SCRIPT_OR_STYLE = r"(?is)<script[^>]*>.*?</script>|<style[^>]*>.*?</style>"
 # Any run of tags and white space, except a lone plain space, which needs no rewriting.
 _GAP = rf"(?: ?(?:{TAG}|[{ODD_SPACE}])|  )(?:{TAG}|[ {ODD_SPACE}])*"
 
+_SMALL_ALPHABET = 500
+
 
 class Words(NamedTuple):
-    """Every word of a batch in reading order: word ``i`` is ``spellings[codes[i]]``."""
+    """Words of a batch in reading order: word ``i`` is ``spellings[codes[i]]``."""
 
     rows: np.ndarray
     codes: np.ndarray
@@ -41,8 +44,8 @@ class Words(NamedTuple):
 class Alias(NamedTuple):
     """An alias ready for searching.
 
-    Every hit begins with ``stem`` at the start of a word. ``pattern`` confirms a hit, and is
-    ``None`` where the stem is the whole alias.
+    Every hit begins with ``stem`` at the start of a word. ``pattern`` is the alias in RE2's
+    syntax, or ``None`` where the stem is the whole alias.
     """
 
     source: str
@@ -50,27 +53,44 @@ class Alias(NamedTuple):
     pattern: str | None
 
 
-def strip_html(pages: pa.Array) -> pa.Array:
-    """Drop script and style blocks, then make each run of tags and white space one space."""
-    visible = pc.replace_substring_regex(pages, SCRIPT_OR_STYLE, "")
-    return pc.utf8_trim(pc.replace_substring_regex(visible, _GAP, " "), " ")
-
-
-def split_words(texts: pa.Array) -> Words:
-    """Cut texts into lower-cased runs of letters, numbers and underscores.
+class Lexicon:
+    """A batch of texts cut into lower-cased runs of letters, numbers and underscores.
 
     Texts are first cut at ASCII white space, which is cheap. The Unicode-aware work is then done
     once per distinct chunk and not once per occurrence.
     """
-    chunks = pc.ascii_split_whitespace(texts)
-    distinct = chunks.flatten().dictionary_encode()
-    pieces = pc.split_pattern_regex(pc.utf8_lower(distinct.dictionary), NOT_WORD + "+")
-    filled = pc.not_equal(pieces.flatten(), "")
-    words = pieces.flatten().filter(filled).dictionary_encode()
-    owners = pc.list_parent_indices(pieces).filter(filled).to_numpy()
-    codes = group_by_row(owners, words.indices, len(pieces)).take(distinct.indices)
-    rows = pc.list_parent_indices(chunks).take(pc.list_parent_indices(codes))
-    return Words(rows.to_numpy(), codes.flatten().to_numpy(), words.dictionary)
+
+    def __init__(self, texts: pa.Array):
+        chunks = pc.ascii_split_whitespace(texts)
+        distinct = chunks.flatten().dictionary_encode()
+        pieces = pc.split_pattern_regex(distinct.dictionary, NOT_WORD + "+")
+        words = pc.utf8_lower(pieces.flatten()).dictionary_encode()
+        self._chunk_rows = pc.list_parent_indices(chunks).to_numpy()
+        self._chunk_codes = distinct.indices.to_numpy()
+        self._pieces = pieces
+        self._piece_codes = words.indices.to_numpy()
+        self._separator = _separator_of(pieces.flatten())
+        self.spellings = words.dictionary
+
+    def words(self, wanted: np.ndarray | bool = True) -> Words:
+        """The occurrences of all words, or of those that a mask over ``spellings`` picks."""
+        kept = (wanted & _mask(pc.not_equal(self.spellings, "")))[self._piece_codes]
+        owners = pc.list_parent_indices(self._pieces).to_numpy()[kept]
+        per_chunk = group_by_row(owners, pa.array(self._piece_codes[kept]), len(self._pieces))
+        sizes = per_chunk.value_lengths().to_numpy()[self._chunk_codes]
+        filled = np.flatnonzero(sizes)
+        codes = per_chunk.take(self._chunk_codes[filled]).flatten().to_numpy()
+        return Words(self._chunk_rows[filled].repeat(sizes[filled]), codes, self.spellings)
+
+    def between_words(self, pattern: str) -> str:
+        """The pattern in any case, with no word character of this batch on either side."""
+        return f"(?:^|{self._separator})(?i:{pattern})(?:$|{self._separator})"
+
+
+def strip_html(pages: pa.Array) -> pa.Array:
+    """Drop script and style blocks, then make each run of tags and white space one space."""
+    visible = pc.replace_substring_regex(pages, SCRIPT_OR_STYLE, "")
+    return pc.utf8_trim(pc.replace_substring_regex(visible, _GAP, " "), " ")
 
 
 def group_by_row(rows: np.ndarray, values: pa.Array, size: int) -> pa.Array:
@@ -81,17 +101,15 @@ def group_by_row(rows: np.ndarray, values: pa.Array, size: int) -> pa.Array:
 
 def word_lists(texts: pa.Array, among: Sequence[str] | None) -> pa.Array:
     """The words of each text in order; with ``among``, only the words on that list."""
-    rows, codes, spellings = split_words(texts)
-    if among is not None:
-        listed = pc.is_in(spellings, pa.array(among, spellings.type))
-        kept = listed.to_numpy(zero_copy_only=False)[codes]
-        rows, codes = rows[kept], codes[kept]
+    lexicon = Lexicon(texts)
+    wanted = among is None or _mask(pc.is_in(lexicon.spellings, pa.array(among, texts.type)))
+    rows, codes, spellings = lexicon.words(wanted)
     return group_by_row(rows, spellings.take(codes), len(texts))
 
 
 def count_texts_per_word(texts: pa.Array) -> pa.RecordBatch:
     """For each word of a batch, the number of texts that hold it."""
-    words = split_words(texts)
+    words = Lexicon(texts).words()
     return pa.record_batch([words.spellings, _texts_per_word(words)], ["word", "texts"])
 
 
@@ -99,7 +117,8 @@ def find_labels(
     texts: pa.Array, aliases: Sequence[Alias], owners: Sequence[int], labels: Sequence[str]
 ) -> pa.Array:
     """For each text, the labels with an alias that hits it. ``owners`` maps alias to label."""
-    cells = [rows * len(labels) + owner for rows, owner in zip(_hit_rows(texts, aliases), owners)]
+    hits = _hit_rows(texts, Lexicon(texts), aliases)
+    cells = [rows * len(labels) + owner for rows, owner in zip(hits, owners)]
     rows, found = np.divmod(_sorted_distinct(np.concatenate(cells)), len(labels))
     return group_by_row(rows, pa.array(labels, pa.string()).take(found), len(texts))
 
@@ -107,7 +126,7 @@ def find_labels(
 def count_mentions(texts: pa.Array, aliases: Sequence[Alias]) -> pa.Array:
     """For each text, the number and the non-overlapping hit count of every alias that hits it."""
     cells = []
-    for number, (alias, rows) in enumerate(zip(aliases, _hit_rows(texts, aliases))):
+    for number, (alias, rows) in enumerate(zip(aliases, _hit_rows(texts, Lexicon(texts), aliases))):
         if alias.pattern and len(rows):
             # RE2 has no look-around, so it would miss a hit that directly follows another.
             mention = re.compile(rf"(?<!\w)(?:{alias.source})(?!\w)", re.IGNORECASE)
@@ -121,9 +140,9 @@ def count_mentions(texts: pa.Array, aliases: Sequence[Alias]) -> pa.Array:
 
 def count_neighbours(texts: pa.Array, anchor_pattern: str, reach: int) -> pa.RecordBatch:
     """Per word that is no anchor: the texts with it, and those with it within reach of an anchor."""
-    rows, codes, spellings = words = split_words(texts)
+    rows, codes, spellings = words = Lexicon(texts).words()
     anchors = pc.match_substring_regex(spellings, anchor_pattern)
-    is_anchor = anchors.to_numpy(zero_copy_only=False)[codes]
+    is_anchor = _mask(anchors)[codes]
     near = np.zeros(len(codes), bool)
     for step in range(1, reach + 1):
         same_text = rows[step:] == rows[:-step]
@@ -134,18 +153,20 @@ def count_neighbours(texts: pa.Array, anchor_pattern: str, reach: int) -> pa.Rec
     return pa.record_batch(counts, ["word", "texts", "near_texts"]).filter(pc.invert(anchors))
 
 
-def merge_aliases(texts: pa.Array, aliases: Sequence[Alias], replacements: Sequence[str]) -> Words:
+def merge_aliases(texts: pa.Array, replacements: Mapping[Alias, str]) -> Words:
     """The words of the texts, with each mention of an alias made into its replacement word."""
-    phrases = {alias: word for alias, word in zip(aliases, replacements) if alias.pattern}
-    for (alias, word), rows in zip(phrases.items(), list(_hit_rows(texts, list(phrases)))):
-        rewritten = pc.replace_substring_regex(texts.take(rows), alias.pattern, f" {word} ")
+    lexicon = Lexicon(texts)
+    phrases = [alias for alias in replacements if alias.pattern]
+    for alias, rows in zip(phrases, _hit_rows(texts, lexicon, phrases)):
+        pattern, word = lexicon.between_words(alias.pattern), replacements[alias]
+        rewritten = pc.replace_substring_regex(texts.take(rows), pattern, f" {word} ")
         texts = pc.replace_with_mask(texts, np.isin(np.arange(len(texts)), rows), rewritten)
-    rows, codes, spellings = split_words(texts)
+    rows, codes, spellings = Lexicon(texts).words()
 
-    singles = {alias.stem.lower(): word for alias, word in zip(aliases, replacements) if not alias.pattern}
-    places = pc.index_in(spellings, pa.array(singles, spellings.type))
-    renamed = pc.coalesce(pa.array(singles.values(), spellings.type).take(places), spellings)
-    return Words(rows, codes, renamed)
+    singles = {key.stem.lower(): word for key, word in replacements.items() if not key.pattern}
+    places = pc.index_in(spellings, pa.array(list(singles), spellings.type))
+    renamed = pa.array(list(singles.values()), spellings.type).take(places)
+    return Words(rows, codes, pc.coalesce(renamed, spellings))
 
 
 def count_contexts(words: Words, reach: int) -> pa.RecordBatch:
@@ -167,36 +188,47 @@ def _texts_per_word(words: Words) -> np.ndarray:
     return np.bincount(_sorted_distinct(words.rows * size + words.codes) % size, minlength=size)
 
 
-def _hit_rows(texts: pa.Array, aliases: Sequence[Alias]) -> Iterator[np.ndarray]:
+def _hit_rows(texts: pa.Array, lexicon: Lexicon, aliases: Sequence[Alias]) -> Iterator[np.ndarray]:
     """The rows that each alias hits; a one-word alias repeats the row for each mention.
 
-    The texts are split once. That settles the one-word aliases, and leaves for each of the others
-    only the few texts that hold its stem.
+    The words alone settle the one-word aliases, and leave for each of the others only the few
+    texts that hold its stem.
     """
-    words = split_words(texts)
-    spellings = _fold_case(words.spellings)
+    folded = _fold_case(lexicon.spellings)
+    alphabetical = pc.sort_indices(folded).to_numpy()
+    listed = folded.take(alphabetical).to_pylist()
     stems = _fold_case(pa.array([alias.stem for alias in aliases], pa.string())).to_pylist()
 
-    def fits(alias: Alias, stem: str) -> np.ndarray:
-        test = pc.starts_with if alias.pattern else pc.equal
-        return test(spellings, stem).to_numpy(zero_copy_only=False)
-
-    relevant = np.zeros(len(spellings), bool)
-    for alias, stem in zip(aliases, stems):
-        if stem:
-            relevant |= fits(alias, stem)
-    kept = relevant[words.codes]
-    rows, codes = words.rows[kept], words.codes[kept]
-
+    # In alphabetical order, the words that fit an alias form one range.
+    ranges, wanted = [], np.zeros(len(listed), bool)
     for alias, stem in zip(aliases, stems):
-        hits = rows[fits(alias, stem)[codes]] if stem else np.arange(len(texts))
+        last = stem + chr(sys.maxunicode) if stem and alias.pattern else stem
+        ranges.append((bisect_left(listed, stem), bisect_right(listed, last)))
+        wanted[alphabetical[slice(*ranges[-1])]] = True
+    rows, codes, _ = lexicon.words(wanted)
+    places = np.argsort(alphabetical)[codes]
+    order = np.argsort(places)
+    rows, places = rows[order], places[order]
+
+    for alias, bounds in zip(aliases, ranges):
+        hits = rows[slice(*places.searchsorted(bounds))] if alias.stem else np.arange(len(texts))
         if alias.pattern and len(hits):
             hits = _sorted_distinct(hits)
-            confirmed = pc.match_substring_regex(texts.take(hits), alias.pattern)
-            hits = hits[confirmed.fill_null(False).to_numpy(zero_copy_only=False)]
+            pattern = lexicon.between_words(alias.pattern)
+            hits = hits[_mask(pc.match_substring_regex(texts.take(hits), pattern))]
         yield hits
 
 
+def _separator_of(words: pa.Array) -> str:
+    """A class for all that is not in these words. A short list compiles much faster than ``\\pL``."""
+    letters = set("".join(words.filter(pc.invert(pc.string_is_ascii(words))).to_pylist()))
+    return rf"[^\w{''.join(letters)}]" if len(letters) <= _SMALL_ALPHABET else NOT_WORD
+
+
+def _mask(flags: pa.Array) -> np.ndarray:
+    return flags.fill_null(False).to_numpy(zero_copy_only=False)
+
+
 def _fold_case(words: pa.Array) -> pa.Array:
     """Going through upper case also unites letters that have two lower-case forms."""
     return pc.utf8_lower(pc.utf8_upper(words))

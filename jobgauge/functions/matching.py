@@ -78,5 +78,4 @@ def prepare_alias(alias: str) -> kernels.Alias:
         pc.match_substring_regex(pa.array([""]), body)
     except pa.ArrowInvalid as error:
         raise ValueError(f"alias {alias!r} is not a supported regular expression") from error
-    edge = kernels.NOT_WORD
-    return kernels.Alias(alias, stem, f"(?:^|{edge})(?i:{body})(?:$|{edge})")
+    return kernels.Alias(alias, stem, body)

@@ -60,12 +60,14 @@ def _context_counts(postings: DataFrame, vocabulary: Vocabulary, stand_ins: list
     A context says on which side the other word stands. Similar words are then those that could
     replace each other, and not merely those of the same sentences.
     """
-    aliases = [prepare_alias(alias) for skill in vocabulary for alias in skill.aliases]
-    replacements = [word for skill, word in zip(vocabulary, stand_ins) for _ in skill.aliases]
+    replacements = {
+        prepare_alias(alias): stand_in
+        for skill, stand_in in zip(vocabulary, stand_ins)
+        for alias in skill.aliases
+    }
 
     def count(texts: pa.Array) -> pa.RecordBatch:
-        merged = kernels.merge_aliases(texts, aliases, replacements)
-        return kernels.count_contexts(merged, CONTEXT_REACH)
+        return kernels.count_contexts(kernels.merge_aliases(texts, replacements), CONTEXT_REACH)
 
     def seen_from(word: str, side: str, other: str) -> Column:
         return F.struct(F.col(word).alias("word"), F.concat(F.lit(side), other).alias("context"))

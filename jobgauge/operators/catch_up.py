@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobgauge.functions.literals import literal
-from jobgauge.operators.pages import awaits_page, fetch_order, snapshots_wanted_by, usable_fetches
+from jobgauge.operators.pages import fetch_order, snapshots_wanted_by, usable_fetches
 from jobgauge.operators.skew import lookup_join
 from jobgauge.operators.tagging import tagged_ids
+from jobgauge.session import materialize
 from jobgauge.vocabulary import Vocabulary
 
 
@@ -27,14 +28,19 @@ def enrichment_timeline(
     ``postings`` is the store before the sorted ``runs`` and ``changes`` is what they ingest. A run
     sees the snapshots fetched on or before its day and takes the latest usable one.
     """
-    stored = postings.where(awaits_page()).select("id", "redirect_url", F.lit(runs[0]))
-    with_text = postings.where(F.isnull("redirect_url") & F.isnotnull("full_description"))
-    arriving = (
-        changes.where(F.isnotnull("redirect_url"))
-        .select("id", "redirect_url", "url_arrival.pulled_date")
-        .join(with_text.select("id"), "id", "left_anti")
+    sighted = changes.select(
+        "id", "is_new", F.col("redirect_url").alias("sighted_url"), "url_arrival.pulled_date"
+    )
+    waits_from = F.when(F.isnull("redirect_url"), F.col("pulled_date")).otherwise(runs[0])
+    waiting = materialize(
+        postings.where(F.isnull("full_description"))
+        .select("id", "redirect_url")
+        .join(sighted.where("not is_new"), "id", "left")
+        .unionByName(sighted.where("is_new"), allowMissingColumns=True)
+        .select("id", F.coalesce("redirect_url", "sighted_url"), waits_from)
+        .toDF("id", "redirect_url", "waits_from")
+        .dropna()
     )
-    waiting = stored.union(arriving).toDF("id", "redirect_url", "waits_from")
     pages = _page_versions(snapshots_wanted_by(snapshots, waiting), runs)
 
     # A URL has at most one page version and one waiting day per run, however hot it is.

@@ -4,6 +4,8 @@ All figures derive from two aggregates, :func:`tag_reach` and :func:`posting_cou
 of the whole dashboard shuffles the tags once.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,24 +24,34 @@ NO_TOP_SKILL = "—"
 DATE_LABEL_FORMAT = "MMM dd, yyyy"
 MATRIX_SKILLS = 25
 
+BY_SKILL = ("skill",)
+BY_CATEGORY = ("category",)
+BY_PAIR = ("skill", "category")
+
 
-def tag_reach(skills: DataFrame, postings: DataFrame) -> DataFrame:
-    """Distinct ``postings`` per search query for each skill, each category and each pair of both.
+def tag_reach(skills: DataFrame, postings: DataFrame, *grains: Sequence[str]) -> DataFrame:
+    """Distinct ``postings`` per search query and ``skill``, ``category`` or both.
 
-    A null ``category`` means the skill under any category, and a null ``skill`` the category with
-    any skill.
+    ``grains`` names the ones needed, by default all three. A column outside a row's grain is null,
+    so a null ``category`` means the skill under any category.
     """
-    skill, category, anything = F.col("skill"), F.col("category"), F.lit(None).cast("string")
-    per_posting = skills.groupBy(F.col("posting_id").alias("id")).agg(
-        F.collect_set(F.struct(skill, category)).alias("tags")
-    )
-    any_category = F.transform("tags", lambda tag: F.struct(tag.skill, anything.alias("category")))
-    any_skill = F.transform("tags", lambda tag: F.struct(anything.alias("skill"), tag.category))
-    reached = F.array_distinct(F.concat("tags", any_category, any_skill))
+    sets, entries = [], []
+    for grain in grains or (BY_SKILL, BY_CATEGORY, BY_PAIR):
+        name = "_".join(grain)
+        if grain == BY_PAIR:
+            complete = F.isnotnull("skill") & F.isnotnull("category")
+            sets.append(F.collect_set(F.when(complete, F.struct(*grain))).alias(name))
+            entries.append(F.col(name))
+        else:
+            sets.append(F.collect_set(name).alias(name))
+            nothing = F.array().cast("array<string>")
+            sides = [F.col(side) if side == name else nothing.alias(side) for side in BY_PAIR]
+            entries.append(F.arrays_zip(*sides))
     return (
-        per_posting.join(postings.select("id", "search_query"), "id")
-        .select("search_query", F.inline(reached))
-        .dropna(how="all", subset=["skill", "category"])
+        skills.groupBy(F.col("posting_id").alias("id"))
+        .agg(*sets)
+        .join(postings.select("id", "search_query"), "id")
+        .select("search_query", F.inline(F.concat(*entries)))
         .groupBy("search_query", "skill", "category")
         .agg(F.count("*").alias("postings"))
     )

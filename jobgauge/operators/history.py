@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobgauge.functions.fields import is_identified, request_failure
@@ -51,10 +51,11 @@ def page_as_of_sighting(sightings: DataFrame, snapshots: DataFrame) -> DataFrame
     asked = sightings.select(
         "sighting_id", F.col("redirect_url").alias("url"), F.col("pulled_date").alias("day")
     )
-    hot_keys = find_hot_keys(asked, ["url"])
-    asked, daily, shard = split_hot_keys(asked.distinct(), daily, ["url"], hot_keys)
+    asked, daily, shard = split_hot_keys(asked, daily, ["url"])
 
-    fetches_first = Window.partitionBy(*shard).orderBy("day", F.asc_nulls_last("fetch_id"))
+    # URLs all start alike. A leading hash lets the sort tell them apart by their first bytes.
+    same_page = Window.partitionBy(F.xxhash64(*shard), *shard)
+    fetches_first = same_page.orderBy("day", F.asc_nulls_last("fetch_id"))
     so_far = fetches_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     fetched_on = F.max(F.when(F.isnotnull("fetch_id"), F.col("day"))).over(so_far)
     return (
@@ -65,6 +66,7 @@ def page_as_of_sighting(sightings: DataFrame, snapshots: DataFrame) -> DataFrame
             F.datediff("day", fetched_on).alias("age_days"),
         )
         .where(F.isnotnull("sighting_id"))
+        .distinct()
     )
 
 
@@ -73,7 +75,7 @@ def _runs(seen: DataFrame, keys: Sequence[str]) -> DataFrame:
     in_time = Window.partitionBy(*keys).orderBy(*_TIME_ORDER)
     by_version = Window.partitionBy(*keys).orderBy("version")
 
-    def differs_from_previous(name: str):
+    def differs_from_previous(name: str) -> Column:
         return ~F.col(name).eqNullSafe(F.lag(name).over(in_time))
 
     return (

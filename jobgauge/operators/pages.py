@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from jobgauge.functions.fields import host_of, request_failure
 from jobgauge.functions.text import html_text
 from jobgauge.operators.skew import fits_broadcast, lookup_join
+from jobgauge.session import materialize
 
 # Shorter texts are block pages, consent walls or shells that need a browser.
 MIN_PAGE_CHARS = 200
@@ -88,7 +89,8 @@ def enrichment_attempts(postings: DataFrame, snapshots: DataFrame) -> DataFrame:
     The latest usable fetch decides, and gives ``enriched``. Without one, the latest fetch names
     the failure; without any fetch the outcome is ``not_fetched``.
     """
-    pending = pending_enrichment(postings)
+    # Finding the pending postings reads the widest column of the store, so it is done only once.
+    pending = materialize(pending_enrichment(postings))
     preference = F.struct(_is_usable(), "fetched_at", "fetch_id")
     pages = (
         classify_fetches(snapshots_wanted_by(snapshots, pending))

@@ -52,12 +52,13 @@ def is_hot(hot_keys: Mapping[int, int], keys: Sequence[str]) -> Column:
 
 
 def split_hot_keys(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Mapping[int, int]
+    rows: DataFrame, table: DataFrame, keys: Sequence[str]
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Deal the ``rows`` of each hot key out to shards and copy its ``table`` rows to every shard.
 
     Returns both sides and the keys on which they now meet. Other keys are not copied.
     """
+    hot = find_hot_keys(rows, keys)
     if not hot:
         return rows, table, list(keys)
     sizes = F.map_from_arrays(
@@ -77,7 +78,7 @@ def lookup_join(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
-    rows, table, keys = split_hot_keys(rows, table, keys, find_hot_keys(rows, keys))
+    rows, table, keys = split_hot_keys(rows, table, keys)
     return rows.join(table, keys, how).drop(_SALT)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobgauge.operators import dashboard, demand, roles
+from jobgauge.operators.dashboard import BY_CATEGORY, BY_PAIR, BY_SKILL
 from jobgauge.plans.reports import run_dashboard, run_skill_report
 from jobgauge.queries.common import (
     OPTIONS_CTE,
@@ -18,8 +19,8 @@ from jobgauge.queries.common import (
 from jobgauge.session import materialize, scratch_location
 
 
-def _reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.tag_reach(*read_tagged(spark, data_dir))
+def _reach(spark: SparkSession, data_dir: str, grain: tuple[str, ...] = BY_SKILL) -> DataFrame:
+    return dashboard.tag_reach(*read_tagged(spark, data_dir), grain)
 
 
 def _rank_sql(names: str, per: str = "NULL") -> str:
@@ -137,7 +138,7 @@ FROM role_choices
 
 def skill_demand(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """The skills on most distinct postings, for all roles together and for each role."""
-    return dashboard.skill_demand(_reach(spark, data_dir), limit)
+    return dashboard.skill_demand(_reach(spark, data_dir, BY_PAIR), limit)
 
 
 SKILL_DEMAND_SQL = f"""
@@ -152,7 +153,7 @@ WHERE skill IS NOT NULL AND category IS NOT NULL QUALIFY rank <= 20
 
 def category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct postings that each skill category reaches, per role option."""
-    return dashboard.category_reach(_reach(spark, data_dir))
+    return dashboard.category_reach(_reach(spark, data_dir, BY_CATEGORY))
 
 
 CATEGORY_REACH_SQL = f"""
@@ -165,7 +166,7 @@ WHERE job_skills.category IS NOT NULL GROUP BY ALL
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each skill category's reach and its share of the summed reach, per role option."""
-    return dashboard.category_share(_reach(spark, data_dir))
+    return dashboard.category_share(_reach(spark, data_dir, BY_CATEGORY))
 
 
 CATEGORY_SHARE_SQL = f"""
@@ -197,7 +198,7 @@ SELECT * FROM job_skills SEMI JOIN ({TOP_SKILL_NAMES_SQL}) USING (skill)
 
 def role_skill_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings for each role and each of the top 25 skills, as a complete grid in long form."""
-    return dashboard.role_skill_matrix(materialize(_reach(spark, data_dir)))
+    return dashboard.role_skill_matrix(_reach(spark, data_dir))
 
 
 ROLE_SKILL_MATRIX_SQL = f"""
