@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -135,8 +135,9 @@ def main(argv: Sequence[str] | None = None) -> None:
             result.show(options.rows, truncate=60)
 
 
-def _parameters(job) -> dict[str, inspect.Parameter]:
-    return {name: kind for name, kind in inspect.signature(job).parameters.items() if name != "spark"}
+def _parameters(job: Callable) -> dict[str, inspect.Parameter]:
+    """The parameters of a job, apart from the session."""
+    return dict(list(inspect.signature(job).parameters.items())[1:])
 
 
 def _argument(spark: SparkSession, options: argparse.Namespace, name: str):

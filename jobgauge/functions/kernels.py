@@ -139,7 +139,7 @@ def count_mentions(texts: pa.Array, aliases: Sequence[Alias]) -> pa.Array:
 
 
 def count_neighbours(texts: pa.Array, anchor_pattern: str, reach: int) -> pa.RecordBatch:
-    """Per word that is no anchor: the texts with it, and those with it within reach of an anchor."""
+    """Per word that is no anchor: the texts with it, and those with it in reach of one."""
     rows, codes, spellings = words = Lexicon(texts).words()
     anchors = pc.match_substring_regex(spellings, anchor_pattern)
     is_anchor = _mask(anchors)[codes]
@@ -220,7 +220,7 @@ def _hit_rows(texts: pa.Array, lexicon: Lexicon, aliases: Sequence[Alias]) -> It
 
 
 def _separator_of(words: pa.Array) -> str:
-    """A class for all that is not in these words. A short list compiles much faster than ``\\pL``."""
+    """A class for all that is not in these words. Listing few letters compiles much faster."""
     letters = set("".join(words.filter(pc.invert(pc.string_is_ascii(words))).to_pylist()))
     return rf"[^\w{''.join(letters)}]" if len(letters) <= _SMALL_ALPHABET else NOT_WORD
 

@@ -26,7 +26,9 @@ _PRIOR_POSTINGS = 100
 _EVERY_POSTING = "any"
 
 
-def suggest_missing_skills(postings: DataFrame, vocabulary: Vocabulary, limit: int = 3) -> DataFrame:
+def suggest_missing_skills(
+    postings: DataFrame, vocabulary: Vocabulary, limit: int = 3
+) -> DataFrame:
     """The skills most likely to stand on a posting's page although its snippet lacks them.
 
     Older postings with both texts teach how each clue changes the rate at which a skill is hidden.

@@ -21,6 +21,7 @@ MAX_ROLES = 500
 _HASHED_WORDS = 2**16
 _SMOOTHING = 0.05
 
+_METRIC = "accuracy"
 _PREDICTIONS = struct(id=LONG, search_query=TEXT, predicted_role=TEXT, confidence=DOUBLE)
 
 
@@ -33,7 +34,7 @@ def predict_role(postings: DataFrame) -> Fitted:
     training = postings.where(is_training)
     sizes = dict(collect_bounded(training.groupBy("search_query").count(), MAX_ROLES, "roles"))
     if not sizes:
-        return Fitted(literal_table(postings.sparkSession, [], _PREDICTIONS), Evaluation("accuracy"))
+        return Fitted(literal_table(postings.sparkSession, [], _PREDICTIONS), Evaluation(_METRIC))
     commonest_first = sorted(sizes, key=lambda role: (-sizes[role], role))
     roles = literal(commonest_first, "array<string>")
 
@@ -54,7 +55,7 @@ def predict_role(postings: DataFrame) -> Fitted:
         F.avg((role == F.col("predicted_role")).cast("int")),
         F.avg((role == commonest_first[0]).cast("int")),
     )
-    evaluation = Evaluation("accuracy", *scores.first())
+    evaluation = Evaluation(_METRIC, *scores.first())
     log.info("%s", evaluation)
     return Fitted(predictions, evaluation)
 

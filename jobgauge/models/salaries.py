@@ -66,15 +66,16 @@ def _describe(skills: DataFrame, postings: DataFrame) -> DataFrame:
         "sector": F.col("category"),
         "region": region_of(F.col("location")),
     }
+    named = [F.concat_ws(":", F.lit(name), fact) for name, fact in facts.items()]
     narrow = postings.select(
         "id",
         "pulled_date",
         known_pay().alias("pay"),
-        F.array(*[F.concat_ws(":", F.lit(name), fact) for name, fact in facts.items()]).alias("facts"),
+        F.array(*named).alias("facts"),
         words(F.col("title")).alias("title"),
     )
     tags = F.coalesce("skills", F.array())
-    tokens = F.array_distinct(F.concat("facts", prefixed("title", "title"), prefixed("skill", tags)))
+    tokens = F.concat("facts", prefixed("title", "title"), prefixed("skill", tags))
     return narrow.join(stored_skill_sets(skills), "id", "left").select(
-        "id", "pulled_date", "pay", tokens.alias("tokens")
+        "id", "pulled_date", "pay", F.array_distinct(tokens).alias("tokens")
     )

@@ -80,7 +80,8 @@ def _segment_means(sets: DataFrame, segments: int) -> dict[int, dict[str, float]
 
 def _fill_empty(clustered: DataFrame, empty: list[int]) -> Column:
     """An assignment that gives each empty segment one set from a segment that has several."""
-    ranked = top_per_group(clustered, ["prediction"], [F.desc("postings"), "skills"], len(empty) + 1)
+    largest_first = [F.desc("postings"), "skills"]
+    ranked = top_per_group(clustered, ["prediction"], largest_first, len(empty) + 1)
     spare = ranked.where(F.col("rank") > 1).orderBy("postings", "skills").take(len(empty))
     segment = F.col("prediction")
     for number, row in zip(empty, spare):

@@ -21,21 +21,19 @@ from jobgauge.vocabulary import Vocabulary
 
 
 def enrichment_timeline(
-    postings: DataFrame, changes: DataFrame, snapshots: DataFrame, runs: Sequence[date]
+    without_page: DataFrame, changes: DataFrame, snapshots: DataFrame, runs: Sequence[date]
 ) -> DataFrame:
     """For each posting that ever waits for a page: ``waits_from``, ``enriched_on`` and ``text``.
 
-    ``postings`` is the store before the sorted ``runs`` and ``changes`` is what they ingest. A run
-    sees the snapshots fetched on or before its day and takes the latest usable one.
+    ``without_page`` holds the stored postings that lack one before the sorted ``runs``, and
+    ``changes`` is what those ingest. A run takes the latest usable snapshot fetched by its day.
     """
     sighted = changes.select(
         "id", "is_new", F.col("redirect_url").alias("sighted_url"), "url_arrival.pulled_date"
     )
     waits_from = F.when(F.isnull("redirect_url"), F.col("pulled_date")).otherwise(runs[0])
     waiting = materialize(
-        postings.where(F.isnull("full_description"))
-        .select("id", "redirect_url")
-        .join(sighted.where("not is_new"), "id", "left")
+        without_page.join(sighted.where("not is_new"), "id", "left")
         .unionByName(sighted.where("is_new"), allowMissingColumns=True)
         .select("id", F.coalesce("redirect_url", "sighted_url"), waits_from)
         .toDF("id", "redirect_url", "waits_from")
@@ -145,7 +143,7 @@ def run_counters(
 
 
 def _page_versions(snapshots: DataFrame, runs: Sequence[date]) -> DataFrame:
-    """Per URL, the latest usable text that each run is the first to see, and until when it lasts."""
+    """Per URL, the latest usable text that each run is the first to see, and its end."""
     day = F.to_date("fetched_at")
     next_run = F.array_min(F.filter(literal(list(runs), "array<date>"), lambda run: run >= day))
     history = Window.partitionBy("redirect_url").orderBy("visible_from")

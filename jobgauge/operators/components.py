@@ -45,7 +45,8 @@ def _components(edges: DataFrame, edges_per_task: int, level: int) -> DataFrame:
         edges = moved.drop(end).withColumnRenamed("leader", end)
     above = _components(edges, edges_per_task, level + 1).withColumnRenamed("node", "leader")
     labelled = lookup_join(leaders, above, ["leader"], "left")
-    return materialize(labelled.select("node", F.coalesce("component", "leader").alias("component")))
+    component = F.coalesce("component", "leader").alias("component")
+    return materialize(labelled.select("node", component))
 
 
 def _merge_within_tasks(edges: DataFrame, level: int) -> DataFrame:

@@ -77,9 +77,7 @@ def skill_report(skills: DataFrame, postings: DataFrame) -> DataFrame:
         for section, ranking in zip(SECTIONS, rankings)
     )
     place = F.array_position(F.lit(SECTIONS), F.col("section"))
-    lines = overall.union(by_role).union(by_category)
-    # A few lines per role and category: one sorted partition spares the sampling pass of a sort.
-    return lines.repartition(1).sortWithinPartitions(place, "group_name", "rank")
+    return overall.union(by_role).union(by_category).orderBy(place, "group_name", "rank")
 
 
 def role_skills_from_responses(

@@ -32,8 +32,8 @@ def advert_change_history(sightings: DataFrame) -> DataFrame:
         crowded = seen.where(hot).dropDuplicates(["sighting_id"])
         sliced = in_slices(crowded, ["source_id", *_TIME_ORDER])
         versions = versions.union(_stitch(materialize(_runs(sliced, ["source_id", SLICE]))))
-    return versions.select(
-        "source_id", F.col("version").cast("int"), "content.*", "valid_from", "valid_to", "sightings"
+    return versions.withColumn("version", F.col("version").cast("int")).select(
+        "source_id", "version", "content.*", "valid_from", "valid_to", "sightings"
     )
 
 

@@ -12,6 +12,7 @@ from jobgauge.operators.ordering import number_rows
 from jobgauge.operators.responses import has_failed, stamp_provenance
 
 _IDENTITY = "_identity"
+_PULL_AND_SEARCH = ["pulled_date", "search_query"]
 
 
 def sighting_adverts(sightings: DataFrame) -> DataFrame:
@@ -80,29 +81,31 @@ def ingest_summary(inspected: DataFrame, postings: DataFrame) -> DataFrame:
     # Exploding an expression infers no filter, so both readers share one parse and one shuffle.
     ids = F.transform("ids", lambda advert_id: F.coalesce(advert_id, F.lit(MISSING_ID)))
     results = inspected.select("*", F.posexplode(ids).alias("result_pos", "source_id"))
-    adverts = stamp_provenance(results).select("arrival", "source_id", "pulled_date", "search_query")
-    return tally_load(inspected, new_postings(adverts, postings), "pulled_date")
+    adverts = stamp_provenance(results).select("arrival", "source_id", *_PULL_AND_SEARCH)
+    events = _load_events(inspected, new_postings(adverts, postings))
+    with_totals = events.groupingSets([_PULL_AND_SEARCH, ["pulled_date"]], *_PULL_AND_SEARCH)
+    return with_totals.agg(*_load_sums())
 
 
-def tally_load(inspected: DataFrame, new: DataFrame, *keys: str) -> DataFrame:
-    """Responses, failures, adverts and new postings for each value of ``keys`` and search.
+def tally_load(inspected: DataFrame, new: DataFrame) -> DataFrame:
+    """Responses, failures, adverts and new postings per search, over all pulls."""
+    return _load_events(inspected, new).groupBy("search_query").agg(*_load_sums())
 
-    The row with a null ``search_query`` is the total over the searches.
-    """
-    detail = [*keys, "search_query"]
+
+def _load_events(inspected: DataFrame, new: DataFrame) -> DataFrame:
     received = inspected.select(
-        *detail,
+        *_PULL_AND_SEARCH,
         F.lit(1).alias("responses"),
         has_failed().cast("int").alias("failed"),
         F.size("ids").alias("fetched"),
     )
-    inserted = new.select(*detail, F.lit(1).alias("new_postings"))
-    sums = [
-        F.coalesce(F.sum(name), F.lit(0)).alias(name)
-        for name in ("responses", "failed", "fetched", "new_postings")
-    ]
-    both = received.unionByName(inserted, allowMissingColumns=True)
-    return both.groupingSets([detail, list(keys)], *detail).agg(*sums)
+    inserted = new.select(*_PULL_AND_SEARCH, F.lit(1).alias("new_postings"))
+    return received.unionByName(inserted, allowMissingColumns=True)
+
+
+def _load_sums() -> list[Column]:
+    counters = ("responses", "failed", "fetched", "new_postings")
+    return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counters]
 
 
 def _named_identity() -> Column:

@@ -17,7 +17,7 @@ def orphan_skills(skills: DataFrame, postings: DataFrame) -> DataFrame:
     return lookup_join(named, _stored_ids(postings), ["posting_id"], "left_anti")
 
 
-def judge_batches(batches: DataFrame, postings: DataFrame, stored_rows: int) -> DataFrame:
+def vet_batches(batches: DataFrame, postings: DataFrame, stored_rows: int) -> DataFrame:
     """Accept or reject each handed-in batch of tags; one orphan row rejects its whole batch.
 
     ``table_rows`` is the size of a skills table that starts with ``stored_rows``, after the

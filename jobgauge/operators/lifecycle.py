@@ -93,7 +93,7 @@ def weekly_market_churn(sightings: DataFrame) -> DataFrame:
 
 
 def query_overlap(sightings: DataFrame) -> DataFrame:
-    """For each two searches, the adverts that both return and how many are credited to the first."""
+    """For each two searches, the adverts that both return and which of them gets the credit."""
     adverts = _per_advert(
         sightings.where(F.isnotnull("search_query")),
         F.sort_array(F.collect_set("search_query")).alias("roles"),

@@ -51,8 +51,8 @@ def company_name_groups(postings: DataFrame) -> DataFrame:
     """Each company spelling with the ``canonical``, most used spelling of the same employer."""
     counts = postings.groupBy("company").agg(F.count("*").alias("postings"))
     names = materialize(counts.withColumn("stem", company_stem(F.col("company")))).dropna()
-    typos = _one_edit_links(names.select("stem").where(F.length("stem") >= MIN_TYPO_STEM).distinct())
-    members = connected_components(typos).toDF("stem", "component")
+    long_stems = names.select("stem").where(F.length("stem") >= MIN_TYPO_STEM).distinct()
+    members = connected_components(_one_edit_links(long_stems)).toDF("stem", "component")
     employers = lookup_join(names, members, ["stem"], "left").select(
         "company", "postings", F.coalesce("component", "stem").alias("employer")
     )

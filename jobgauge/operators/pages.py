@@ -61,14 +61,10 @@ def usable_pages(snapshots: DataFrame, min_chars: int = MIN_PAGE_CHARS) -> DataF
     )
 
 
-def awaits_page() -> Column:
-    """Whether a posting has a URL but no page text. Empty strings are values."""
-    return F.isnotnull("redirect_url") & F.isnull("full_description")
-
-
 def pending_enrichment(postings: DataFrame) -> DataFrame:
-    """The ``id`` and ``redirect_url`` of the postings that wait for their page text."""
-    return postings.where(awaits_page()).select("id", "redirect_url")
+    """The ``id`` and ``redirect_url`` of postings with a URL but no page text. Empty is a value."""
+    waiting = F.isnotnull("redirect_url") & F.isnull("full_description")
+    return postings.where(waiting).select("id", "redirect_url")
 
 
 def snapshots_wanted_by(snapshots: DataFrame, pending: DataFrame) -> DataFrame:
@@ -83,20 +79,20 @@ def snapshots_wanted_by(snapshots: DataFrame, pending: DataFrame) -> DataFrame:
     return snapshots.join(F.broadcast(wanted), F.xxhash64("url") == F.col("url_hash"), "left_semi")
 
 
-def enrichment_attempts(postings: DataFrame, snapshots: DataFrame) -> DataFrame:
+def enrichment_attempts(pending: DataFrame, snapshots: DataFrame) -> DataFrame:
     """For each pending posting, the ``outcome`` of its URL's ``fetches``, ``text`` and ``chars``.
 
     The latest usable fetch decides, and gives ``enriched``. Without one, the latest fetch names
     the failure; without any fetch the outcome is ``not_fetched``.
     """
-    # Finding the pending postings reads the widest column of the store, so it is done only once.
-    pending = materialize(pending_enrichment(postings))
-    preference = F.struct(_is_usable(), "fetched_at", "fetch_id")
+    # Finding the pending postings may read the widest column of the store, so it is done once.
+    pending = materialize(pending)
+    priority = F.struct(_is_usable(), "fetched_at", "fetch_id")
     pages = (
         classify_fetches(snapshots_wanted_by(snapshots, pending))
         .groupBy(F.col("url").alias("redirect_url"))
         .agg(
-            *[F.max_by(name, preference).alias(name) for name in ("outcome", "text", "chars")],
+            *[F.max_by(name, priority).alias(name) for name in ("outcome", "text", "chars")],
             F.count_distinct("fetch_id").alias("fetches"),
         )
     )

@@ -35,7 +35,9 @@ def salary_by_role(postings: DataFrame) -> DataFrame:
     )
 
 
-def skill_salary_premium(skills: DataFrame, postings: DataFrame, min_postings: int = 5) -> DataFrame:
+def skill_salary_premium(
+    skills: DataFrame, postings: DataFrame, min_postings: int = 5
+) -> DataFrame:
     """Within each role, the mean pay of tagged postings with a skill against those without it."""
     paid = postings.withColumn("pay", known_pay()).dropna(subset=["pay", "search_query"])
     tagged = tagged_postings(skills, paid, "search_query", "pay")

@@ -2,11 +2,11 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructType, VariantType
+from pyspark.sql.types import ArrayType, StructType, VariantType
 
 from jobgauge import schemas
 from jobgauge.functions.fields import MISSING_ID, request_failure
-from jobgauge.schemas import TEXT, struct
+from jobgauge.schemas import FLAG, TEXT, struct
 
 FAILED_OUTCOMES = ("no_reply", "http_error", "malformed")
 
@@ -128,9 +128,8 @@ def _parse(responses: DataFrame, result: StructType) -> DataFrame:
     # The JSON reader ignores whatever follows the first value. Inside a frame, trailing text is
     # a syntax error or keeps the reader from reaching the closing field.
     framed = F.concat(F.lit('{"replies":['), "body", F.lit('],"closed":true}'))
-    frame = struct(
-        replies=ArrayType(struct(results=ArrayType(result))), closed=BooleanType(), unreadable=TEXT
-    )
+    replies = ArrayType(struct(results=ArrayType(result)))
+    frame = struct(replies=replies, closed=FLAG, unreadable=TEXT)
     # A generator keeps the optimizer from repeating the parse in every filter further down.
     parsed = responses.select("*", F.inline(F.array(F.from_json(framed, frame, _STRICT_JSON))))
 
@@ -147,7 +146,9 @@ def _parse(responses: DataFrame, result: StructType) -> DataFrame:
         .when(F.size(results) == 0, "empty")
         .otherwise("ok")
     )
-    return parsed.withColumn("outcome", F.coalesce(request_failure(), content)).select(
+    damaged_record = F.when(F.isnull("response_id"), "malformed")
+    outcome = F.coalesce(damaged_record, request_failure(), content)
+    return parsed.withColumn("outcome", outcome).select(
         *responses.columns, "outcome", F.when(F.col("outcome") == "ok", results).alias("results")
     )
 

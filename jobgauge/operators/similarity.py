@@ -91,7 +91,8 @@ def _neighbours_by_parts(sets: DataFrame, limit: int, floor: Fraction, longest:
         for size in range(longest + 1)
     ]
     picked = [
-        F.when(F.bit_get("mask", F.lit(place)) == 1, F.get("codes", place)) for place in range(longest)
+        F.when(F.bit_get("mask", F.lit(place)) == 1, F.get("codes", place))
+        for place in range(longest)
     ]
     parts = (
         sets.where(F.col("size") <= longest)

@@ -28,7 +28,7 @@ def approx_market_reach(sightings: DataFrame) -> DataFrame:
         "adverts": F.when(is_identified(), F.xxhash64("source_id")),
         "companies": F.when(F.isnotnull("company"), F.xxhash64("company")),
     }
-    sketches = [F.hll_sketch_agg(value, _REGISTER_BITS).alias(name) for name, value in values.items()]
+    sketches = [F.hll_sketch_agg(values[name], _REGISTER_BITS).alias(name) for name in values]
     return (
         sightings.where(F.isnotnull("search_query"))
         .groupBy(pull_week(), "search_query")

@@ -38,7 +38,8 @@ def skill_totals(tagged: DataFrame, keys: Sequence[str], **measures: Column) ->
     measures = {"postings": F.count("*"), **measures}
     group = Window.partitionBy(*keys)
     overall = {
-        f"all_{name}": F.max(F.when(F.isnull("skill"), F.col(name))).over(group) for name in measures
+        f"all_{name}": F.max(F.when(F.isnull("skill"), F.col(name))).over(group)
+        for name in measures
     }
     return (
         tagged.withColumn("skill", each_skill_and_null())

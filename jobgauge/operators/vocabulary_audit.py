@@ -53,13 +53,13 @@ def enrichment_skill_gain(
 
 
 def alias_hit_audit(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Per alias: the postings it hits, its mentions, and the postings only it wins for its skill."""
+    """Per alias: the postings it hits, its mentions, and those only it wins for its skill."""
     aliases = [(skill.name, alias) for skill in vocabulary for alias in skill.aliases]
     owners = [place for place, skill in enumerate(vocabulary) for _ in skill.aliases]
     owner_of = literal(owners, "array<int>")
 
-    hit = F.col("hit")
-    same_skill = F.filter("hits", lambda other: owner_of[other["number"]] == owner_of[hit["number"]])
+    owner = owner_of[F.col("hit.number")]
+    same_skill = F.filter("hits", lambda other: owner_of[other["number"]] == owner)
     counts = (
         postings.select(alias_mentions(best_text(), [alias for _, alias in aliases]).alias("hits"))
         .withColumn("hit", F.explode("hits"))

@@ -7,18 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobgauge import schemas
-from jobgauge.operators.pages import enrich_summary, enrichment_attempts, pending_enrichment
+from jobgauge.operators.pages import enrich_summary, enrichment_attempts
 from jobgauge.operators.postings import last_updates
 from jobgauge.plans.maintenance import prepare_store
 from jobgauge.session import materialize
 from jobgauge.sources import store as tables
 from jobgauge.sources.feeds import FeedLike, read_feed
-from jobgauge.sources.store import Store, open_store
+from jobgauge.sources.store import Store, open_store, with_page_flag
 
 log = logging.getLogger(__name__)
 
-PAGE_COLUMNS = ("id", "redirect_url", "full_description")
-
 
 @dataclass(frozen=True)
 class EnrichmentReport:
@@ -36,10 +34,9 @@ def report_attempts(attempts: DataFrame) -> EnrichmentReport:
 
 def enrich_postings(store: Store, snapshots: DataFrame) -> EnrichmentReport:
     """Give the pending postings their page text. The others are logged and stay pending."""
-    postings = store.postings(*PAGE_COLUMNS)
-    attempts = materialize(enrichment_attempts(postings, snapshots).drop("fetches", "chars"))
+    attempts = materialize(enrichment_attempts(store.pending_pages(), snapshots).drop("fetches"))
     succeeded = F.col("outcome") == "enriched"
-    texts = attempts.where(succeeded).withColumnRenamed("text", "full_description")
+    texts = with_page_flag(attempts.where(succeeded).withColumnRenamed("text", "full_description"))
     logged = store.read(tables.SKIPPED_PAGES)
     newly_skipped = attempts.where(~succeeded).join(logged, ["id", "outcome"], "left_anti")
     store.commit(append={tables.PAGE_TEXTS: texts, tables.SKIPPED_PAGES: newly_skipped})
@@ -49,8 +46,7 @@ def enrich_postings(store: Store, snapshots: DataFrame) -> EnrichmentReport:
 def list_skipped_postings(spark: SparkSession, location: str) -> DataFrame:
     """List the postings that a run has skipped and that still wait, with the latest reason."""
     store = open_store(spark, location)
-    pending = pending_enrichment(store.postings(*PAGE_COLUMNS))
-    return store.read(tables.SKIPPED_PAGES).join(pending, "id", "left_semi")
+    return store.read(tables.SKIPPED_PAGES).join(store.pending_pages(), "id", "left_semi")
 
 
 def run_enrichment(spark: SparkSession, snapshots: FeedLike, location: str) -> EnrichmentReport:
@@ -62,7 +58,7 @@ def run_enrichment(spark: SparkSession, snapshots: FeedLike, location: str) -> E
 def run_description_updates(spark: SparkSession, updates: FeedLike, location: str) -> int:
     """Overwrite page texts by posting id; return the number of postings that the feed names."""
     store = prepare_store(spark, location)
-    latest = last_updates(read_feed(spark, updates, schemas.DESCRIPTION_UPDATES))
+    latest = with_page_flag(last_updates(read_feed(spark, updates, schemas.DESCRIPTION_UPDATES)))
     written = store.stage(tables.PAGE_TEXTS, latest.join(store.postings("id"), "id", "left_semi"))
     # These texts no longer stem from a fetch, so the page stream must leave them alone.
     sources = {}

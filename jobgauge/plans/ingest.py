@@ -69,9 +69,9 @@ def change_rows(changes: DataFrame) -> dict[str, DataFrame]:
 
 def quarantine_rows(store: Store, inspected: DataFrame) -> dict[str, DataFrame]:
     """The failed responses that the quarantine does not hold yet, as rows to append."""
-    held = store.read(tables.QUARANTINE).select(F.col("response_id").alias("held"))
-    is_held = F.col("response_id").eqNullSafe(F.col("held"))
-    return {tables.QUARANTINE: failed_responses(inspected).join(held, is_held, "left_anti")}
+    held = store.read(tables.QUARANTINE)
+    failed = failed_responses(inspected).select(*held.columns)
+    return {tables.QUARANTINE: failed.subtract(held) if store.parts(tables.QUARANTINE) else failed}
 
 
 def append_postings(store: Store, sightings: DataFrame) -> UpsertReport:
@@ -102,9 +102,11 @@ def ingest_responses(store: Store, responses: DataFrame) -> IngestReport:
         lambda: collect_bounded(tally, MAX_SEARCHES, "searches"),
         lambda: store.commit(append=change_rows(changes) | quarantine_rows(store, inspected)),
     )
-    counts = {search: LoadCounts(*figures) for search, *figures in lines}
-    total = counts.pop(None, LoadCounts())
-    report = IngestReport(total, dict(sorted(counts.items())), written[tables.URL_FILLS])
+    report = IngestReport(
+        total=LoadCounts(*map(sum, zip(*[figures for _, *figures in lines]))),
+        per_search={search: LoadCounts(*figures) for search, *figures in lines},
+        backfilled=written[tables.URL_FILLS],
+    )
     log.info("%s", report)
     return report
 

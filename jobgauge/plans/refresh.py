@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from jobgauge import schemas
 from jobgauge.operators.catch_up import enrichment_timeline, run_counters, tagging_timeline
 from jobgauge.operators.tagging import extract_skill_rows
-from jobgauge.plans.enrichment import PAGE_COLUMNS, EnrichmentReport, run_enrichment
+from jobgauge.plans.enrichment import EnrichmentReport, run_enrichment
 from jobgauge.plans.ingest import IngestReport, change_rows, plan_load, quarantine_rows, run_ingest
 from jobgauge.plans.maintenance import prepare_store
 from jobgauge.plans.tagging import TEXT_COLUMNS, TaggingReport, run_tagging
 from jobgauge.session import distinct_days, materialize
 from jobgauge.sources import store as tables
 from jobgauge.sources.feeds import FeedLike, read_feed
-from jobgauge.sources.store import Store
+from jobgauge.sources.store import Store, with_page_flag
 from jobgauge.vocabulary import Vocabulary
 
 log = logging.getLogger(__name__)
@@ -69,18 +69,18 @@ def apply_runs(
 
     inspected, changes = plan_load(store, responses)
     enrichment = materialize(
-        enrichment_timeline(store.postings(*PAGE_COLUMNS), changes, snapshots, runs)
+        enrichment_timeline(store.postings_without_page(), changes, snapshots, runs)
     )
     texts = store.postings("source_id", *TEXT_COLUMNS)
     tagging = materialize(
         tagging_timeline(texts, store.skills(), changes, enrichment, vocabulary, runs[0])
     )
-    enriched = enrichment.where(F.isnotnull("enriched_on"))
+    gained = enrichment.select("id", F.col("text").alias("full_description")).dropna()
     written = store.commit(
         append={
             **change_rows(changes),
             **quarantine_rows(store, inspected),
-            tables.PAGE_TEXTS: enriched.withColumnRenamed("text", "full_description"),
+            tables.PAGE_TEXTS: with_page_flag(gained),
             tables.SKILLS: extract_skill_rows(tagging, vocabulary, F.col("tagged_on")),
             tables.TAG_SOURCES: tagging.where(F.isnotnull("tagged_on")),
             tables.RUNS: run_counters(inspected, changes, enrichment, tagging),

@@ -46,7 +46,9 @@ def format_skill_report(report: DataFrame) -> Iterator[str]:
             yield ""
 
 
-def run_dashboard(spark: SparkSession, location: str, output: str, top_skills: int = 20) -> TableSet:
+def run_dashboard(
+    spark: SparkSession, location: str, output: str, top_skills: int = 20
+) -> TableSet:
     """Publish every dashboard figure for every role option, replacing the last edition at once."""
     postings, skills = load_report_frames(open_store(spark, location))
     reach = materialize(dashboard.tag_reach(skills, postings))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobgauge import schemas
-from jobgauge.operators.integrity import judge_batches, orphan_skills
+from jobgauge.operators.integrity import orphan_skills, vet_batches
 from jobgauge.operators.skew import lookup_join
 from jobgauge.operators.tagging import (
     best_description,
@@ -82,7 +82,7 @@ def run_skill_batches(spark: SparkSession, batches: FeedLike, location: str) ->
         applied = store.read(tables.ACCEPTED_BATCHES)
         handed_in = lookup_join(handed_in, applied, ["batch_id"], "left_anti")
 
-    verdicts = judge_batches(handed_in, store.postings("id"), store.skills().count())
+    verdicts = vet_batches(handed_in, store.postings("id"), store.skills().count())
     accepted = verdicts.where("accepted").select("batch_id")
     rows = lookup_join(handed_in, accepted, ["batch_id"], "left_semi")
     written = store.commit(append={tables.SKILLS: rows, tables.ACCEPTED_BATCHES: accepted})

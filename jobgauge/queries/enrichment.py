@@ -4,12 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobgauge.operators import pages, postings
-from jobgauge.plans.enrichment import (
-    PAGE_COLUMNS,
-    report_attempts,
-    run_description_updates,
-    run_enrichment,
-)
+from jobgauge.plans.enrichment import report_attempts, run_description_updates, run_enrichment
 from jobgauge.queries.common import FETCHES_CTE, read_postings, read_snapshots, scratch_store
 from jobgauge.session import materialize
 from jobgauge.sources.feeds import read_table, table_path
@@ -58,21 +53,24 @@ def pending_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PENDING_ENRICHMENT_SQL = """
-SELECT id, redirect_url FROM job_postings WHERE redirect_url IS NOT NULL AND full_description IS NULL
+SELECT id, redirect_url FROM job_postings
+WHERE redirect_url IS NOT NULL AND full_description IS NULL
 """
 
 
 def enrichment_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each waiting posting would get its page text and, if not, why."""
-    stored, snapshots = read_postings(spark, data_dir), read_snapshots(spark, data_dir)
-    attempts = materialize(pages.enrichment_attempts(stored, snapshots).drop("redirect_url", "text"))
-    report_attempts(attempts)
-    return attempts
+    pending, snapshots = pending_enrichment(spark, data_dir), read_snapshots(spark, data_dir)
+    attempts = pages.enrichment_attempts(pending, snapshots)
+    outcomes = materialize(attempts.select("id", "outcome", "fetches", "chars"))
+    report_attempts(outcomes)
+    return outcomes
 
 
 ENRICHMENT_ATTEMPTS_SQL = f"""
 WITH {FETCHES_CTE}, tried AS (
-    SELECT url, count(*) AS tries, arg_max(outcome, fetch_order) AS latest FROM fetches GROUP BY url)
+    SELECT url, count(*) AS tries, arg_max(outcome, fetch_order) AS latest
+    FROM fetches GROUP BY url)
 SELECT id,
     CASE WHEN text IS NOT NULL THEN 'enriched' ELSE coalesce(latest, 'not_fetched') END AS outcome,
     coalesce(tries, 0) AS fetches, CAST(length(text) AS INT) AS chars
@@ -84,8 +82,8 @@ LEFT JOIN latest_pages ON latest_pages.url = redirect_url
 
 def enrich_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many postings an enrichment run would attempt, enrich and skip."""
-    stored, snapshots = read_postings(spark, data_dir), read_snapshots(spark, data_dir)
-    return pages.enrich_summary(pages.enrichment_attempts(stored, snapshots))
+    pending, snapshots = pending_enrichment(spark, data_dir), read_snapshots(spark, data_dir)
+    return pages.enrich_summary(pages.enrichment_attempts(pending, snapshots))
 
 
 ENRICH_SUMMARY_SQL = f"""
@@ -100,7 +98,8 @@ def enrich_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     run_enrichment(spark, table_path(data_dir, "page_snapshots"), location)
     store = open_store(spark, location)
     filled = store.read(PAGE_TEXTS).select("id", F.lit(True).alias("enriched_now"))
-    return store.postings(*PAGE_COLUMNS).join(filled, "id", "left").fillna({"enriched_now": False})
+    stored = store.postings("id", "redirect_url", "full_description")
+    return stored.join(filled, "id", "left").fillna({"enriched_now": False})
 
 
 ENRICH_POSTINGS_SQL = f"""

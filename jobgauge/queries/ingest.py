@@ -37,7 +37,7 @@ FROM legacy_postings
 
 
 def coerce_pull_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pull date text of the old postings, the date it becomes and how many postings have it."""
+    """Each pull date text of the old postings, the date it becomes and how often it occurs."""
     legacy = read_table(spark, data_dir, "legacy_postings")
     texts = legacy.groupBy("pulled_date").agg(F.count("*").alias("postings"))
     return postings.coerce_pull_date(texts.select(F.col("pulled_date").alias("saved_as"), "*"))
@@ -168,7 +168,8 @@ def assign_posting_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 ASSIGN_POSTING_IDS_SQL = f"""
 WITH {_FIRST_SIGHTINGS_CTE}
 SELECT sighting_id,
-    (SELECT coalesce(max(id), 0) FROM job_postings) + row_number() OVER (ORDER BY sighting_id) AS id,
+    (SELECT coalesce(max(id), 0) FROM job_postings)
+        + row_number() OVER (ORDER BY sighting_id) AS id,
     source_id, pulled_date, search_query
 FROM unseen
 """

@@ -170,7 +170,8 @@ def skill_salary_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SKILL_SALARY_PREMIUM_SQL = f"""
 WITH {TAGS_CTE}, paid AS (
-    SELECT id, search_query, pay, list(skill) AS skills FROM tags WHERE pay IS NOT NULL GROUP BY ALL)
+    SELECT id, search_query, pay, list(skill) AS skills
+    FROM tags WHERE pay IS NOT NULL GROUP BY ALL)
 SELECT search_query, skill, count(*) FILTER (skill IN skills) AS with_skill,
     count(*) FILTER (skill NOT IN skills) AS without_skill,
     avg(pay) FILTER (skill IN skills) AS mean_with,

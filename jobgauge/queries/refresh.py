@@ -32,7 +32,8 @@ def role_skills_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 ROLE_SKILLS_FROM_RESPONSES_SQL = f"""
 WITH {ADVERTS_CTE}, {patterns_cte()}
 SELECT search_query,
-    CAST(row_number() OVER (PARTITION BY search_query ORDER BY count(*) DESC, skill) AS INT) AS rank,
+    CAST(row_number() OVER (PARTITION BY search_query ORDER BY count(*) DESC, skill) AS INT)
+        AS rank,
     skill, count(*) AS postings
 FROM first_adverts
 JOIN {skills_in_sql("SELECT source_id, description FROM first_adverts")} ON key = source_id

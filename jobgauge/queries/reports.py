@@ -33,7 +33,8 @@ def _role_label_sql(role: str) -> str:
     trimmed = f"regexp_replace({bare}, '^{SPACE}+|{SPACE}+$', '', 'g')"
     return rf"""coalesce(array_to_string([
         upper(piece[1]) || lower(piece[2:])
-        FOR piece IN regexp_extract_all({trimmed}, '(?s)[\p{{Lu}}\p{{Ll}}\p{{Lt}}]+|.')], ''), '')"""
+        FOR piece IN regexp_extract_all({trimmed}, '(?s)[\p{{Lu}}\p{{Ll}}\p{{Lt}}]+|.')
+    ], ''), '')"""
 
 
 def filter_role(spark: SparkSession, data_dir: str, role: str = ROLE) -> DataFrame:
@@ -56,8 +57,9 @@ FROM job_skills JOIN job_postings ON posting_id = id WHERE search_query = '{ROLE
 
 
 def skill_counts_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of stored tags for every role and skill."""
-    return demand.skill_counts_by_role(*read_tagged(spark, data_dir))
+    """The number of stored tags for every role and skill, by role and then by count."""
+    counts = demand.skill_counts_by_role(*read_tagged(spark, data_dir))
+    return counts.orderBy("search_query", *demand.most_postings_first("skill"))
 
 
 SKILL_COUNTS_BY_ROLE_SQL = """
@@ -67,8 +69,9 @@ FROM job_skills JOIN job_postings ON posting_id = id GROUP BY ALL
 
 
 def skill_counts_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of stored tags for every category and skill."""
-    return demand.skill_counts_by_category(read_skills(spark, data_dir))
+    """The number of stored tags for every category and skill, by category and then by count."""
+    counts = demand.skill_counts_by_category(read_skills(spark, data_dir))
+    return counts.orderBy("category", *demand.most_postings_first("skill"))
 
 
 SKILL_COUNTS_BY_CATEGORY_SQL = """

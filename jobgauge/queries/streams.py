@@ -57,7 +57,8 @@ def stream_page_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_PAGE_ENRICHMENT_SQL = f"""
 WITH {FETCHES_CTE}
-SELECT id, arg_min(fetch_id, fetch_order) AS fetch_id, arg_min(text, fetch_order) AS full_description
+SELECT id, arg_min(fetch_id, fetch_order) AS fetch_id,
+    arg_min(text, fetch_order) AS full_description
 FROM job_postings JOIN usable ON url = redirect_url
 WHERE job_postings.full_description IS NULL GROUP BY id
 """
@@ -135,7 +136,8 @@ GROUP BY redirect_url, first_seen
 def stream_new_advert_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per search for each streamed advert that is not stored yet."""
     sightings, output = table_path(data_dir, "sightings"), scratch_location(spark, "alerts")
-    return adverts.new_advert_alerts_stream(spark, sightings, scratch_store(spark, data_dir), output)
+    location = scratch_store(spark, data_dir)
+    return adverts.new_advert_alerts_stream(spark, sightings, location, output)
 
 
 STREAM_NEW_ADVERT_ALERTS_SQL = """

@@ -257,7 +257,9 @@ def candidate_skill_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 CANDIDATE_SKILL_TERMS_SQL = rf"""
 WITH {patterns_cte()}, words AS (
     SELECT id, unnest(found) AS term, generate_subscripts(found, 1) AS place
-    FROM (SELECT id, regexp_extract_all(lower({BEST_TEXT}), '[\pL\pN_]+') AS found FROM job_postings)
+    FROM (
+        SELECT id, regexp_extract_all(lower({BEST_TEXT}), '[\pL\pN_]+') AS found
+        FROM job_postings)
 ), skill_words AS (
     SELECT term FROM (SELECT DISTINCT term FROM words)
     SEMI JOIN patterns ON regexp_full_match(term, '(?i)' || alias)

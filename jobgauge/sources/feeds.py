@@ -3,8 +3,10 @@
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructField, StructType
 
 from jobgauge import schemas
 
@@ -30,17 +32,17 @@ FeedLike = Feed | str
 def read_feed(spark: SparkSession, feed: FeedLike, schema: StructType) -> DataFrame:
     """All landed files as one table. A plain path stands for a Parquet feed."""
     feed = _as_feed(feed)
-    return spark.read.load(feed.path, feed.format, schema)
+    return _load(spark.read, feed.path, feed.format, schema)
 
 
 def stream_feed(spark: SparkSession, feed: FeedLike, schema: StructType) -> DataFrame:
     """The landed files as a stream, oldest file first."""
     feed = _as_feed(feed)
-    reader = spark.readStream
+    # By default Spark skips a file that is a week older than the newest; late files must count.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if feed.files_per_batch:
         reader = reader.option("maxFilesPerTrigger", feed.files_per_batch)
-    # By default Spark skips a file that is a week older than the newest; late files must count.
-    return reader.load(_as_glob(feed.path), feed.format, schema, maxFileAge="36500d")
+    return _load(reader, _as_glob(feed.path), feed.format, schema)
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -53,6 +55,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_feed(spark, table_path(data_dir, name), schemas.BY_TABLE[name])
 
 
+def _load(
+    reader: DataFrameReader | DataStreamReader, path: str, file_format: str, schema: StructType
+) -> DataFrame:
+    """Never lose a damaged JSON line silently.
+
+    Among search responses it becomes a row with nothing but the line as its ``body``, which the
+    load quarantines. In any other feed it fails the job.
+    """
+    if file_format != "json" or schema != schemas.RESPONSES:
+        return reader.load(path, file_format, schema, mode="FAILFAST")
+    with_line = StructType([*schema, StructField("damaged", schemas.TEXT)])
+    records = reader.load(path, file_format, with_line, columnNameOfCorruptRecord="damaged")
+    intact = {name: F.when(F.isnull("damaged"), F.col(name)) for name in schema.names}
+    return records.withColumns(intact | {"body": F.coalesce("damaged", "body")}).drop("damaged")
+
+
 def _as_feed(feed: FeedLike) -> Feed:
     return feed if isinstance(feed, Feed) else Feed(feed)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from jobgauge import schemas
 from jobgauge.operators.postings import evolve_schema, overwrite_column
-from jobgauge.schemas import DATE, INT, LONG, TEXT, UTC_TIME, struct
+from jobgauge.schemas import DATE, FLAG, INT, LONG, TEXT, UTC_TIME, struct
 from jobgauge.sources.table_set import Table, TableSet
 from jobgauge.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
@@ -32,7 +32,7 @@ TABLES = {
     POSTINGS: Table(schemas.POSTINGS),
     OUTDATED_POSTINGS: Table(schemas.LEGACY_POSTINGS),
     URL_FILLS: Table(struct(id=LONG, redirect_url=TEXT)),
-    PAGE_TEXTS: Table(struct(id=LONG, full_description=TEXT), key=["id"]),
+    PAGE_TEXTS: Table(struct(id=LONG, full_description=TEXT, has_page=FLAG), key=["id"]),
     SKILLS: Table(schemas.SKILLS),
     QUARANTINE: Table(
         struct(
@@ -45,7 +45,9 @@ TABLES = {
         )
     ),
     SKIPPED_PAGES: Table(struct(id=LONG, redirect_url=TEXT, outcome=TEXT), key=["id"]),
-    PAGE_SOURCES: Table(struct(id=LONG, fetched_at=UTC_TIME, fetch_id=LONG), key=["id"]),
+    PAGE_SOURCES: Table(
+        struct(id=LONG, redirect_url=TEXT, fetched_at=UTC_TIME, fetch_id=LONG), key=["id"]
+    ),
     TAG_SOURCES: Table(struct(id=LONG, source_id=TEXT, text_source=TEXT), key=["id"]),
     ACCEPTED_BATCHES: Table(struct(batch_id=LONG)),
     ANONYMOUS_SIGHTINGS: Table(struct(sighting_id=LONG)),
@@ -64,7 +66,7 @@ TABLES = {
     ),
 }
 
-_SIDE_TABLES = {"redirect_url": URL_FILLS, "full_description": PAGE_TEXTS}
+_SIDE_TABLES = {"redirect_url": URL_FILLS, "full_description": PAGE_TEXTS, "has_page": PAGE_TEXTS}
 
 # Counting never gets this far, so a stray tag with a higher posting id needs no room.
 _UNREACHABLE_ID = 2**62
@@ -89,11 +91,24 @@ class Store(TableSet):
         postings = self.read(POSTINGS)
         for outdated in self.outdated_postings():
             postings = postings.unionByName(evolve_schema(outdated))
+        postings = with_page_flag(postings)
         for column, table in _SIDE_TABLES.items():
             if column in columns and self.parts(table):
                 postings = overwrite_column(postings, self.read(table), column)
         return postings.select(*columns)
 
+    def postings_without_page(self) -> DataFrame:
+        """The ``id`` and ``redirect_url`` of the postings that have no page text.
+
+        The side table is asked only for its flag, so no page text is shuffled.
+        """
+        flagged = self.postings("id", "redirect_url", "has_page")
+        return flagged.where(~F.col("has_page")).drop("has_page")
+
+    def pending_pages(self) -> DataFrame:
+        """The postings that wait for their page text and have a URL to get it from."""
+        return self.postings_without_page().where(F.isnotnull("redirect_url"))
+
     def skills(self) -> DataFrame:
         return self.read(SKILLS)
 
@@ -126,6 +141,11 @@ class Store(TableSet):
         return DEFAULT_VOCABULARY
 
 
+def with_page_flag(rows: DataFrame) -> DataFrame:
+    """Add ``has_page``, which every row of the page texts carries beside ``full_description``."""
+    return rows.withColumn("has_page", F.isnotnull("full_description"))
+
+
 def create_tables(spark: SparkSession, location: str) -> Store:
     """Open the store for writing, creating the tables it lacks. A second call changes nothing."""
     store = Store(spark, location)

@@ -79,14 +79,9 @@ class TableSet:
         if not key or len(parts) <= 1:
             return self._scan(schema, parts)
         stamped = StructType([*schema, StructField(_COMMIT_COLUMN, LONG)])
-        values = F.struct(*[column for column in schema.names if column not in key])
-        return (
-            self._scan(stamped, parts)
-            .groupBy(*key)
-            .agg(F.max_by(values, _COMMIT_COLUMN).alias("latest"))
-            .select(*key, "latest.*")
-            .select(*schema.names)
-        )
+        values = [column for column in schema.names if column not in key]
+        latest = [F.max_by(column, _COMMIT_COLUMN).alias(column) for column in values]
+        return self._scan(stamped, parts).groupBy(*key).agg(*latest).select(*schema.names)
 
     def create(self, tables: Mapping[str, Table]) -> None:
         """Declare the tables that do not exist yet, empty."""

@@ -48,7 +48,8 @@ def checkpoint_of(location: str, stream: str) -> str:
 def commit_batch(tables: TableSet, **changes: DataFrame) -> None:
     """Commit a batch's rows, and keep the keyed tables to a few parts."""
     written = tables.commit(append=changes)
-    crowded = [name for name in written if tables.key(name) and len(tables.parts(name)) >= MAX_PARTS]
+    keyed = [name for name in written if tables.key(name)]
+    crowded = [name for name in keyed if len(tables.parts(name)) >= MAX_PARTS]
     tables.commit(replace={name: tables.read(name) for name in crowded})
 
 

@@ -8,16 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobgauge import schemas
-from jobgauge.operators.pages import awaits_page, fetch_order, snapshots_wanted_by, usable_fetches
+from jobgauge.operators.pages import fetch_order, snapshots_wanted_by, usable_fetches
 from jobgauge.operators.skew import lookup_join
-from jobgauge.plans.enrichment import PAGE_COLUMNS
 from jobgauge.plans.ingest import ingest_responses
 from jobgauge.plans.maintenance import prepare_store
 from jobgauge.plans.refresh import apply_runs
 from jobgauge.session import distinct_days, materialize
 from jobgauge.sources import store as tables
 from jobgauge.sources.feeds import FeedLike, read_feed, stream_feed
-from jobgauge.sources.store import Store, open_store
+from jobgauge.sources.store import Store, open_store, with_page_flag
 from jobgauge.streaming.runner import checkpoint_of, drain
 from jobgauge.vocabulary import Vocabulary
 
@@ -73,14 +72,9 @@ def apply_first_pages(store: Store, snapshots: DataFrame) -> None:
     A text written here gives way to an earlier fetch that lands later, so the outcome does not
     depend on the order of the batches.
     """
-    sources = store.read(tables.PAGE_SOURCES).select("id", fetch_order().alias("current"))
-    open_postings = (
-        store.postings(*PAGE_COLUMNS)
-        .join(sources, "id", "left")
-        .where(awaits_page() | F.isnotnull("current"))
-        .select("id", "redirect_url", "current")
-    )
-    open_postings = materialize(open_postings)
+    sources = store.read(tables.PAGE_SOURCES)
+    filled = sources.select("id", "redirect_url", fetch_order().alias("current"))
+    open_postings = materialize(filled.unionByName(store.pending_pages(), allowMissingColumns=True))
     earliest = (
         usable_fetches(snapshots_wanted_by(snapshots, open_postings))
         .groupBy(F.col("url").alias("redirect_url"))
@@ -92,6 +86,6 @@ def apply_first_pages(store: Store, snapshots: DataFrame) -> None:
     gains = materialize(
         lookup_join(open_postings, earliest, ["redirect_url"])
         .where(F.isnull("current") | (F.col("offered") < F.col("current")))
-        .select("id", "full_description", "offered.*")
+        .select("id", "redirect_url", "full_description", "offered.*")
     )
-    store.commit(append={tables.PAGE_TEXTS: gains, tables.PAGE_SOURCES: gains})
+    store.commit(append={tables.PAGE_TEXTS: with_page_flag(gains), tables.PAGE_SOURCES: gains})

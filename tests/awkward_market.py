@@ -25,14 +25,14 @@ VOCABULARY = [
     ("Bare", "Tools", []),
 ]
 PHRASES = (
-    "SQL|sql depot|SQLDepot|NoSQL|R&D|r r|R²|résumé|GO|golang|ÉTOILE|etoile,|(dbt)|dbt_core"
+    "SQL|sql\xa0depot|SQLDepot|NoSQL|R&D|r r|R²|résumé|GO|golang|ÉTOILE|etoile,|(dbt)|dbt_core"
     "|AB testing|a/b\ntest|node-js|NodeJS|nodes|rolekit|pipekit|team|friendly|data|work|🚀|and|with"
 ).split("|")
 ROLES = [
     *["entry level data analyst"] * 4,
     "Junior Data Analyst",
     "All roles",
-    " JUNIOR bi/etl  3d ",
+    " JUNIOR bi/etl  3d\xa0",
     "",
     None,
 ]
@@ -53,8 +53,8 @@ COMPANIES = [
     "",
     None,
 ]
-LOCATIONS = ["Ash, North", " ash, NORTH ", "A, B, South", "Remote", "Elm,", ",", " ", "", None]
-TITLES = ["Analyst", "Sr. <b>Data</b>\tAnalyst", "Leadership", "LEAD, 10+ years", "SrX", "<i>", None]
+LOCATIONS = ["Ash, North", " ash,\xa0NORTH ", "A, B, South", "Remote", "Elm,", ",", " ", "", None]
+TITLES = ["Analyst", "Sr. <b>BI</b>\tAnalyst", "Leadership", "LEAD, 10+ years", "SrX", "<i>", None]
 SALARIES = [*range(30_000, 90_000, 5_000), 45_000.5, 10_000, 500_000, 9_999.99, 0, None]
 DAY_TEXTS = [
     "2024-01-03T09:00:00Z",
@@ -179,7 +179,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         }
 
     def page() -> str | None:
-        padded = f"<p>{text(4)}</p><SCRIPT a>dbt\n</script> {'é' * 200}<b"
+        padded = f"<p>{text(4)}</p><SCRIPT a>dbt\n</script>\N{EM SPACE}{'é' * 200}<b"
         short = [f"<p>{'🚀' * 199}</p>", "<style>sql</style>", "", None]
         return pick([padded, padded, padded, f" {'🚀' * 200} ", pick(short), pick(short)])
 

@@ -33,7 +33,8 @@ def test_learning_path(spark, data_dir):
     for role, sets in sets_by(data_dir, "search_query").items():
         demand, learnt, covered = Counter(skill for own in sets for skill in own), set(), 0
         for step in range(1, min(10, len(demand)) + 1):
-            reach = {new: sum(own <= learnt | {new} for own in sets) for new in set(demand) - learnt}
+            left = set(demand) - learnt
+            reach = {new: sum(own <= learnt | {new} for own in sets) for new in left}
             best = min(reach, key=lambda skill: (-reach[skill], -demand[skill], skill))
             gain, covered = reach[best] - covered, reach[best]
             expected.append((role, step, best, gain, covered, covered / len(sets)))

@@ -40,7 +40,8 @@ def test_salary_quantiles(spark, data_dir):
     groups = exact(
         data_dir,
         f"""SELECT week, search_query, list(pay ORDER BY pay)
-        FROM (SELECT DISTINCT sighting_id, {WEEK} AS week, search_query, {PAY} AS pay FROM sightings)
+        FROM (
+            SELECT DISTINCT sighting_id, {WEEK} AS week, search_query, {PAY} AS pay FROM sightings)
         WHERE pay IS NOT NULL AND search_query IS NOT NULL GROUP BY ALL""",
     )
     rows = {row[:2]: row for row in sightings.approx_salary_quantiles(spark, data_dir).collect()}

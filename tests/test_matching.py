@@ -19,7 +19,7 @@ STANDARD_CASES = {
     "postgres, pyspark, sklearn, k8s": ["PostgreSQL", "Spark", "scikit-learn", "Kubernetes"],
     "PowerBI, AB testing, CICD, RESTful": ["Power BI", "A/B Testing", "CI/CD", "REST API"],
     "You excel at R&D": ["R", "Excel"],
-    "Amazon  Web\nServices, machine learning": ["AWS", "Machine Learning"],
+    "Amazon  Web\nServices, machine\xa0learning": ["AWS", "Machine Learning"],
     "JavaScript, GitHub, Python3, scalable, my_sql": [],
     "LLMs, stakeholders, REST APIs, A/B tests": [],
     "machine-learning": [],
@@ -45,7 +45,7 @@ ALIASES = [
     r"r\s+r",
 ]
 PIECES = "r R sql depot a / b test ing node - js c + . net g o the ÉTOILE _ ² é".split()
-TEXTS = st.lists(st.sampled_from([*PIECES, *" " * 8, "\n", " "]), max_size=14).map("".join)
+TEXTS = st.lists(st.sampled_from([*PIECES, *" " * 8, "\n", "\xa0"]), max_size=14).map("".join)
 
 
 def mentions(alias: str, text: str | None) -> int:

@@ -2,7 +2,6 @@
 
 import math
 import random
-import re
 import statistics
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -159,7 +158,7 @@ def test_fewer_suggestions_where_few_skills_are_left(spark):
 
 def test_topics_recover_planted_themes(spark):
     chance = random.Random(4)
-    themes = [[f"{theme}{letter}" for letter in "abcdefghijkl"] for theme in ("ship", "bank", "farm")]
+    themes = [[theme + letter for letter in "abcdefghijkl"] for theme in ("ship", "bank", "farm")]
     texts = [" ".join(chance.choices(themes[key % 3], k=12)) for key in range(600)]
     rows = [{"id": key, "description": f"we are hiring {text}"} for key, text in enumerate(texts)]
     rows += [{"id": -1, "description": ""}, {"id": -2}]

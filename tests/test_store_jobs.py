@@ -29,8 +29,8 @@ OLD_TAG = {"posting_id": 5, "skill": "SQL", "category": "Language", "extracted_d
 @pytest.fixture
 def stored(spark, tmp_path, location):
     """Seeds the store, and returns a function that reads columns of its current postings."""
-    postings, tags = land(tmp_path, "job_postings", POSTINGS), land(tmp_path, "job_skills", [OLD_TAG])
-    adopt_files(spark, location, [postings], [tags])
+    postings = land(tmp_path, "job_postings", POSTINGS)
+    adopt_files(spark, location, [postings], [land(tmp_path, "job_skills", [OLD_TAG])])
     return lambda *columns: rows_of(open_store(spark, location).postings(*columns))
 
 
@@ -103,9 +103,9 @@ def test_only_accepted_batches_reach_the_store_and_only_once(spark, stored, tmp_
     named = [(1, 5), (1, 5), (1, None), (2, 9), (2, 404)]
     rows = [{"batch_id": batch, "posting_id": posting, "skill": "R"} for batch, posting in named]
     feed = land(tmp_path, "skill_batches", rows)
-    for judged in ([1, 2], [2]):
+    for vetted in ([1, 2], [2]):
         verdicts = run_skill_batches(spark, feed, location)
-        assert sorted(row.batch_id for row in verdicts.collect()) == judged
+        assert sorted(row.batch_id for row in verdicts.collect()) == vetted
         assert stored_tags(spark, location) == [(5, "R"), (5, "R"), (5, "SQL"), (None, "R")]
 
 

@@ -60,7 +60,9 @@ def in_arrival_order(data_dir):
 def test_ingest(spark, awkward_data, store_location, rough_ride):
     parts = thirds(in_arrival_order(awkward_data))
     rough_ride(
-        "search_responses", parts, lambda feed: store_feeds.ingest_stream(spark, feed, store_location)
+        "search_responses",
+        parts,
+        lambda feed: store_feeds.ingest_stream(spark, feed, store_location),
     )
     postings = open_store(spark, store_location).postings()
     without_ids = f"SELECT * EXCLUDE (id) FROM ({streams.STREAM_INGEST_SQL})"

@@ -29,26 +29,27 @@ CASES = {
         "<script>x</style>y": "x y",
         "pay < 5 and age > 3": "pay 3",
         "<!-- a > b -->c": "b -->c",
-        " a \t b ": "a b",
+        " a\xa0\t b ": "a b",
         "a<>b": "a<>b",
         "": "",
         None: None,
     },
     text.words: {"Data_1, R²/É  x": ["data_1", "r²", "é", "x"], " – ": [], None: []},
-    text.tidy: {" Ash,  NORTH\t": "ash, north", "Höhe 🚀": "höhe 🚀", "\n": None, None: None},
+    text.tidy: {" Ash,\xa0 NORTH\t": "ash, north", "Höhe 🚀": "höhe 🚀", "\n": None, None: None},
     fields.role_label: {
         "entry level data analyst": "Data Analyst",
         "junior business analyst": "Business Analyst",
         "data analyst intern": "Data Analyst Intern",
         "JUNIOR bi/etl co-op": "Bi/Etl Co-Op",
         "data junior analyst": "Data  Analyst",
-        " 3d élève ": "3D Élève",
+        "\N{EM SPACE}3d élève\xa0": "3D Élève",
         "junentry levelior": "",
         "勤務data": "勤務Data",
     },
     fields.iso_date: {
         "2024-02-29": date(2024, 2, 29),
-        **dict.fromkeys(["2023-02-29", "2024-2-9", " 2024-02-09", "2024-02-09\n", "2024", "", None]),
+        **dict.fromkeys(["2023-02-29", "2024-2-9", " 2024-02-09", "2024-02-09\n", "2024", ""]),
+        None: None,
     },
     fields.host_of: {
         "HTTPS://Jobs.Example:8443/a": "jobs.example",
@@ -87,7 +88,8 @@ def strip_by_scanning(page: str) -> str:
     return " ".join(" ".join(re.split(kernels.TAG, visible)).split())
 
 
-MARKUP = "<|>|<p>|<script|<STYLE>|</script>|</Style>|a|é| |\n| |\x1c| |​".split("|")
+SPACES = " \n\xa0\x1c\N{LINE SEPARATOR}\N{ZERO WIDTH SPACE}"
+MARKUP = ["<p>", "<script", "<STYLE>", "</script>", "</Style>", *"<>aé", *SPACES]
 
 
 @given(st.lists(st.lists(st.sampled_from(MARKUP), max_size=16).map("".join), max_size=20))

@@ -180,7 +180,8 @@ def test_the_dashboard_replaces_its_earlier_edition(spark, store_location, locat
     output = str(tmp_path / "dashboard")
     figures = run_dashboard(spark, store_location, output, top_skills=2)
     cards = {row.role: row for row in figures.read("cards").collect()}
-    assert cards["All roles"][1:] == (7, 3, 9, "Excel", True, "7", 7, 3, NEXT_MONDAY, "Jan 08, 2024")
+    assert cards["All roles"][1:7] == (7, 3, 9, "Excel", True, "7")
+    assert cards["All roles"][7:] == (7, 3, NEXT_MONDAY, "Jan 08, 2024")
     assert cards[ANALYST["search_query"]][1:5] == (4, 2, 7, "Excel")
 
     def overall(name):
@@ -237,8 +238,9 @@ def test_catching_up_equals_running_week_by_week(spark, awkward_data, tmp_path,
 
     def catch_up(pulls):
         landed = [row for row in responses if row["pulled_date"] in pulls]
-        feeds = land(tmp_path, "search_responses", landed), table_path(awkward_data, "page_snapshots")
-        return run_catch_up(spark, *feeds, str(at_once), vocabulary).collect()
+        feed = land(tmp_path, "search_responses", landed)
+        pages = table_path(awkward_data, "page_snapshots")
+        return run_catch_up(spark, feed, pages, str(at_once), vocabulary).collect()
 
     assert catch_up(days[:2]) == expected[:2]
     with stopping_at_commit(published=True):
