@@ -128,9 +128,7 @@ def count_mentions(texts: pa.Array, aliases: Sequence[Alias]) -> pa.Array:
     cells = []
     for number, (alias, rows) in enumerate(zip(aliases, _hit_rows(texts, Lexicon(texts), aliases))):
         if alias.pattern and len(rows):
-            # RE2 has no look-around, so it would miss a hit that directly follows another.
-            mention = re.compile(rf"(?<!\w)(?:{alias.source})(?!\w)", re.IGNORECASE)
-            rows = rows.repeat([len(mention.findall(hit)) for hit in texts.take(rows).to_pylist()])
+            rows = rows.repeat(_times_hit(texts.take(rows), alias))
         cells.append(rows * len(aliases) + number)
     distinct, mentions = np.unique(np.concatenate(cells), return_counts=True)
     rows, numbers = np.divmod(distinct, len(aliases))
@@ -183,6 +181,16 @@ def count_contexts(words: Words, reach: int) -> pa.RecordBatch:
     return pa.record_batch(columns, ["earlier", "later", "times"])
 
 
+def _times_hit(hit_texts: pa.Array, alias: Alias) -> np.ndarray:
+    """Counting needs look-around, which RE2 lacks, so it only picks the texts with a repeat."""
+    twice = f"(?i:{alias.pattern})(?s:.*)(?i:{alias.pattern})"
+    repeated = _mask(pc.match_substring_regex(hit_texts, twice))
+    mention = re.compile(rf"(?<!\w)(?:{alias.source})(?!\w)", re.IGNORECASE)
+    times = np.ones(len(hit_texts), int)
+    times[repeated] = [len(mention.findall(hit)) for hit in hit_texts.filter(repeated).to_pylist()]
+    return times
+
+
 def _texts_per_word(words: Words) -> np.ndarray:
     size = len(words.spellings)
     return np.bincount(_sorted_distinct(words.rows * size + words.codes) % size, minlength=size)

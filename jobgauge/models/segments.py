@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
@@ -12,9 +13,12 @@ from jobgauge.models.training import with_features
 from jobgauge.operators.ordering import top_per_group
 from jobgauge.operators.skill_sets import distinct_skill_sets, skill_totals, tagged_postings
 from jobgauge.schemas import DOUBLE, INT, LONG, struct
-from jobgauge.session import MAX_SKILLS, collect_bounded, materialize
+from jobgauge.session import MAX_SKILLS, collect_bounded, in_parallel, materialize
 
+# K-means finds a local optimum, so the best of a few starts is kept.
+_STARTS = 3
 _MAX_ITERATIONS = 50
+
 _SEGMENTS = struct(id=LONG, skill_count=INT, segment=INT, distance=DOUBLE)
 
 
@@ -62,10 +66,10 @@ def _fit(
     if segments == 1:
         return lambda rows: rows.withColumn("prediction", F.lit(0))
     # Starting from far-apart sets would spend segments on the few postings that list everything.
-    clustering = KMeans(
-        k=segments, initMode="random", seed=seed, maxIter=_MAX_ITERATIONS, weightCol="postings"
-    )
-    model = clustering.fit(with_features(sets, axes, "skills"))
+    kmeans = KMeans(k=segments, initMode="random", maxIter=_MAX_ITERATIONS, weightCol="postings")
+    vectors = with_features(sets, axes, "skills")
+    starts = [partial(kmeans.fit, vectors, {kmeans.seed: seed + start}) for start in range(_STARTS)]
+    model = min(in_parallel(sets.sparkSession, *starts), key=lambda fit: fit.summary.trainingCost)
     return lambda rows: model.transform(with_features(rows, axes, "skills"))
 
 

@@ -7,8 +7,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from jobgauge import schemas
+from jobgauge.functions.fields import iso_date
 from jobgauge.operators.postings import evolve_schema, missing_columns
 from jobgauge.sources import store as tables
+from jobgauge.sources.sqlite import read_sqlite
 from jobgauge.sources.store import Store, create_tables
 
 log = logging.getLogger(__name__)
@@ -64,6 +67,27 @@ def run_migration(
     return report
 
 
+def run_sqlite_import(spark: SparkSession, database: str, location: str) -> dict[str, int]:
+    """Start a store from the tables ``job_postings`` and ``job_skills`` of a SQLite file.
+
+    Raises:
+        ValueError: If the store has postings already, since ids would then collide.
+    """
+    store = prepare_store(spark, location)
+    if store.parts(tables.POSTINGS):
+        raise ValueError(f"the store at {location} is not empty")
+
+    def read(table: str, day: str) -> DataFrame:
+        columns = {field.name: field.dataType for field in schemas.BY_TABLE[table]}
+        rows = read_sqlite(spark, database, table, schemas.struct(**columns | {day: schemas.TEXT}))
+        return rows.withColumn(day, iso_date(rows[day]))
+
+    postings, skills = read("job_postings", "pulled_date"), read("job_skills", "extracted_date")
+    written = store.commit(append={tables.POSTINGS: postings, tables.SKILLS: skills})
+    log.info("imported %s", written)
+    return written
+
+
 def run_compaction(spark: SparkSession, location: str) -> dict[str, int]:
     """Fold the side tables into the postings and rewrite the tags; return the rows of each.
 

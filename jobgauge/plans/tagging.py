@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from jobgauge.operators.tagging import (
     tag_changes,
 )
 from jobgauge.plans.maintenance import prepare_store
-from jobgauge.session import materialize
+from jobgauge.session import in_parallel, materialize
 from jobgauge.sources import store as tables
 from jobgauge.sources.feeds import FeedLike, read_feed
 from jobgauge.sources.store import Store
@@ -44,10 +45,11 @@ def tag_postings(
     vocabulary = vocabulary or store.vocabulary()
     pending = pending_extraction(store.postings(*TEXT_COLUMNS), store.skills())
     matches = materialize(match_skills(pending, vocabulary))
-    store.commit(append={tables.SKILLS: extract_skill_rows(matches, vocabulary, run_date)})
-
-    totals = extraction_summary(matches).where(F.col("text_source") == "all")
-    report = TaggingReport(*totals.drop("text_source").first())
+    rows = extract_skill_rows(matches, vocabulary, run_date)
+    totals = extraction_summary(matches).where(F.col("text_source") == "all").drop("text_source")
+    commit = partial(store.commit, append={tables.SKILLS: rows})
+    counts, _ = in_parallel(store.spark, totals.first, commit)
+    report = TaggingReport(*counts)
     log.info("%s", report)
     return report
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from jobgauge.operators import associations, similarity
-from jobgauge.queries.common import TAGS_CTE, read_tagged
+from jobgauge.queries.inputs import read_tagged
+from jobgauge.queries.sql_parts import TAGS_CTE
 
 
 def skill_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from jobgauge.operators import pages, postings
 from jobgauge.plans.enrichment import report_attempts, run_description_updates, run_enrichment
-from jobgauge.queries.common import FETCHES_CTE, read_postings, read_snapshots, scratch_store
+from jobgauge.queries.inputs import read_postings, read_snapshots, scratch_store
+from jobgauge.queries.sql_parts import FETCHES_CTE
 from jobgauge.session import materialize
 from jobgauge.sources.feeds import read_table, table_path
 from jobgauge.sources.store import PAGE_TEXTS, open_store

@@ -7,16 +7,8 @@ from jobgauge import schemas
 from jobgauge.operators import ingest, postings, responses
 from jobgauge.plans.ingest import run_ingest, run_upsert, run_url_backfill, run_validation
 from jobgauge.plans.maintenance import run_migration
-from jobgauge.queries.common import (
-    ADVERTS_CTE,
-    INGESTED_CTE,
-    SERVED,
-    iso_date_sql,
-    read_postings,
-    read_responses,
-    read_sightings,
-    scratch_store,
-)
+from jobgauge.queries.inputs import read_postings, read_responses, read_sightings, scratch_store
+from jobgauge.queries.sql_parts import ADVERTS_CTE, INGESTED_CTE, SERVED, iso_date_sql
 from jobgauge.session import scratch_location
 from jobgauge.sources.feeds import read_table, table_path
 from jobgauge.sources.store import open_store

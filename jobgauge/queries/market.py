@@ -4,17 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobgauge.operators import cleaning, geography, linking, pay, trends
 from jobgauge.plans.reports import run_keyword_filter
-from jobgauge.queries.common import (
-    MONTH,
-    OPTIONS_CTE,
-    PAY,
-    TAGS_CTE,
-    WEEK,
-    read_postings,
-    read_tagged,
-    scratch_store,
-    tidy_sql,
-)
+from jobgauge.queries.inputs import read_postings, read_tagged, scratch_store
+from jobgauge.queries.sql_parts import MONTH, OPTIONS_CTE, PAY, TAGS_CTE, WEEK, tidy_sql
 from jobgauge.session import scratch_location
 from jobgauge.sources.feeds import table_path
 

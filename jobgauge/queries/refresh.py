@@ -7,16 +7,13 @@ from pyspark.sql import functions as F
 
 from jobgauge.operators import demand
 from jobgauge.plans.refresh import run_catch_up, run_weekly_refresh
-from jobgauge.queries.common import (
+from jobgauge.queries.inputs import RUN_DATE, read_responses, read_vocabulary, scratch_store
+from jobgauge.queries.sql_parts import (
     ADVERTS_CTE,
     FETCHES_CTE,
     INGESTED_CTE,
-    RUN_DATE,
     UNTAGGED,
     patterns_cte,
-    read_responses,
-    read_vocabulary,
-    scratch_store,
     skills_in_sql,
 )
 from jobgauge.sources.feeds import table_path

@@ -6,16 +6,8 @@ from pyspark.sql import functions as F
 from jobgauge.operators import dashboard, demand, roles
 from jobgauge.operators.dashboard import BY_CATEGORY, BY_PAIR, BY_SKILL
 from jobgauge.plans.reports import run_dashboard, run_skill_report
-from jobgauge.queries.common import (
-    OPTIONS_CTE,
-    ROLE,
-    SPACE,
-    TAGS_CTE,
-    read_postings,
-    read_skills,
-    read_tagged,
-    scratch_store,
-)
+from jobgauge.queries.inputs import ROLE, read_postings, read_skills, read_tagged, scratch_store
+from jobgauge.queries.sql_parts import OPTIONS_CTE, SPACE, TAGS_CTE
 from jobgauge.session import materialize, scratch_location
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobgauge.operators import history, lifecycle, sketches
 from jobgauge.plans.reports import run_change_history
-from jobgauge.queries.common import SERVED, WEEK, iso_date_sql, read_sightings, read_snapshots
+from jobgauge.queries.inputs import read_sightings, read_snapshots
+from jobgauge.queries.sql_parts import SERVED, WEEK, iso_date_sql
 from jobgauge.session import scratch_location
 from jobgauge.sources.feeds import table_path
 

@@ -1,55 +1,4 @@
-"""What the named queries share: their inputs, scratch stores and pieces of DuckDB SQL."""
-
-from datetime import date
-
-from pyspark.sql import DataFrame, SparkSession
-
-from jobgauge.plans.maintenance import adopt_files
-from jobgauge.session import scratch_location
-from jobgauge.sources.feeds import read_table, table_path
-from jobgauge.vocabulary import Vocabulary
-
-# Defaults of the queries that take a run date or a role.
-RUN_DATE = date(2024, 12, 30)
-ROLE = "entry level data analyst"
-
-
-def read_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "job_postings")
-
-
-def read_skills(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "job_skills")
-
-
-def read_tagged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The tags and the postings, in the order in which the report operators take them."""
-    return read_skills(spark, data_dir), read_postings(spark, data_dir)
-
-
-def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "search_responses")
-
-
-def read_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "sightings")
-
-
-def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "page_snapshots")
-
-
-def read_vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
-    return Vocabulary.from_table(read_table(spark, data_dir, "skill_vocabulary"))
-
-
-def scratch_store(spark: SparkSession, data_dir: str, with_skills: bool = False) -> str:
-    """The location of a new store that starts from the data folder's postings, and maybe tags."""
-    location = scratch_location(spark, "store")
-    skills = [table_path(data_dir, "job_skills")] if with_skills else []
-    adopt_files(spark, location, [table_path(data_dir, "job_postings")], skills)
-    return location
-
+"""Pieces of DuckDB SQL that the queries' SQL statements share."""
 
 SPACE = r"[\s\p{Z}\x0b\x1c-\x1f\x85]"
 SERVED = "(status NOT BETWEEN 400 AND 599)"

@@ -2,17 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobgauge.queries.common import (
+from jobgauge.queries.inputs import read_vocabulary, scratch_store
+from jobgauge.queries.refresh import RUN_STATES_CTE
+from jobgauge.queries.sql_parts import (
     FETCHES_CTE,
     INGESTED_CTE,
     SERVED,
     WEEK,
     patterns_cte,
-    read_vocabulary,
-    scratch_store,
     skills_in_sql,
 )
-from jobgauge.queries.refresh import RUN_STATES_CTE
 from jobgauge.session import scratch_location
 from jobgauge.sources.feeds import table_path
 from jobgauge.sources.store import open_store

@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from jobgauge.operators import integrity, tagging, vocabulary_audit
 from jobgauge.plans.tagging import run_retagging, run_skill_batches, run_tagging
-from jobgauge.queries.common import (
-    BEST_TEXT,
+from jobgauge.queries.inputs import (
     RUN_DATE,
-    UNTAGGED,
-    patterns_cte,
     read_postings,
     read_skills,
     read_tagged,
     read_vocabulary,
     scratch_store,
+)
+from jobgauge.queries.sql_parts import (
+    BEST_TEXT,
+    UNTAGGED,
+    patterns_cte,
     searchable_sql,
     skills_in_sql,
 )

@@ -1,0 +1,46 @@
+"""Reading a table of a SQLite file, for moving a single-machine store over."""
+
+import sqlite3
+from collections.abc import Iterator
+from contextlib import closing
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructField, StructType
+
+from jobgauge.schemas import TEXT
+
+ROWS_PER_READ = 10_000
+
+
+def read_sqlite(spark: SparkSession, database: str, table: str, schema: StructType) -> DataFrame:
+    """The text and number columns of ``schema``; the tasks each read their own range of row ids.
+
+    The file must have the same path on every executor. A column that the table lacks is null, and
+    so is text in a number column, which SQLite allows.
+    """
+    uri = f"{Path(database).resolve().as_uri()}?mode=ro"
+    with closing(sqlite3.connect(uri, uri=True)) as connection:
+        columns = connection.execute("SELECT name FROM pragma_table_info(?)", [table]).fetchall()
+        first, last = connection.execute(f'SELECT min(rowid), max(rowid) FROM "{table}"').fetchone()
+    values = [_typed(field) if (field.name,) in columns else "NULL" for field in schema]
+    select = f'SELECT {", ".join(values)} FROM "{table}" WHERE rowid >= ? AND rowid < ?'
+    row_type = pa.struct(to_arrow_schema(schema))
+
+    def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with closing(sqlite3.connect(uri, uri=True)) as reader:
+            for batch in batches:
+                for start in batch["id"].to_pylist():
+                    rows = reader.execute(select, [start, start + ROWS_PER_READ]).fetchall()
+                    yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+
+    starts = spark.range(0) if first is None else spark.range(first, last + 1, ROWS_PER_READ)
+    return starts.mapInArrow(read_ranges, schema)
+
+
+def _typed(field: StructField) -> str:
+    if field.dataType == TEXT:
+        return f'CAST("{field.name}" AS TEXT)'
+    return f"""CASE WHEN typeof("{field.name}") IN ('integer', 'real') THEN "{field.name}" END"""

@@ -10,7 +10,7 @@ import copy
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -148,9 +148,13 @@ class TableSet:
         return f"{self._folder.location}/{part}" if part.startswith("data/") else part
 
     def _scan(self, schema: StructType, paths: Sequence[str]) -> DataFrame:
-        if not paths:
+        """Linked folders are read on their own, since each may be partitioned in its own way."""
+        own = [path for path in paths if path not in self._state["linked"]]
+        groups = [[path] for path in paths if path not in own] + [own]
+        scans = [self.spark.read.schema(schema).parquet(*group) for group in groups if group]
+        if not scans:
             return literal_table(self.spark, [], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return reduce(DataFrame.unionByName, scans).select(*schema.names)
 
     def _write_part(self, name: str, table: Table, rows: DataFrame) -> _Part:
         folder = f"data/{name}-{uuid.uuid4().hex}"

@@ -7,7 +7,8 @@ import pytest
 from jobgauge.operators.sketches import approx_heavy_companies
 from jobgauge.operators.vocabulary_audit import tag_review_sample
 from jobgauge.queries import sightings
-from jobgauge.queries.common import PAY, WEEK, read_tagged
+from jobgauge.queries.inputs import read_tagged
+from jobgauge.queries.sql_parts import PAY, WEEK
 from tests.comparison import connect, rows_of
 from tests.tables import read_rows, skill_sets, tagged_frames
 

@@ -16,7 +16,7 @@ from jobgauge.models.roles import predict_role
 from jobgauge.models.salaries import estimate_salary
 from jobgauge.models.segments import posting_segments
 from jobgauge.models.topics import description_topics
-from jobgauge.queries.common import read_postings, read_tagged, read_vocabulary
+from jobgauge.queries.inputs import read_postings, read_tagged, read_vocabulary
 from jobgauge.vocabulary import Skill, Vocabulary
 from tests.comparison import assert_same_rows
 from tests.tables import MONDAY, frame, read_rows, skill_sets, tagged_frames

@@ -7,7 +7,7 @@ import pytest
 from jobgauge.plans.ingest import run_upsert
 from jobgauge.plans.reports import run_skill_report
 from jobgauge.queries import catalog
-from jobgauge.queries.common import scratch_store
+from jobgauge.queries.inputs import scratch_store
 from jobgauge.sources.feeds import table_path
 
 

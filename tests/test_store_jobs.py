@@ -1,12 +1,19 @@
 """What the single jobs leave in the store, also when they are stopped or run again."""
 
+import sqlite3
+from contextlib import closing
 from datetime import date
 
 import pytest
 
 from jobgauge.plans.enrichment import run_description_updates
 from jobgauge.plans.ingest import run_upsert, run_url_backfill, run_validation
-from jobgauge.plans.maintenance import MigrationReport, adopt_files, run_migration
+from jobgauge.plans.maintenance import (
+    MigrationReport,
+    adopt_files,
+    run_migration,
+    run_sqlite_import,
+)
 from jobgauge.plans.reports import run_keyword_filter
 from jobgauge.plans.tagging import (
     TaggingReport,
@@ -54,6 +61,33 @@ def test_migration_adds_columns_once_and_keeps_every_row(spark, stored, tmp_path
     assert open_store(spark, location).version == store.version
 
 
+def test_partitioned_files_can_be_adopted(spark, tmp_path, location):
+    postings, tags = str(tmp_path / "postings"), str(tmp_path / "tags")
+    dated = [row | {"pulled_date": MONDAY} for row in POSTINGS]
+    frame(spark, "job_postings", dated).write.partitionBy("pulled_date").parquet(postings)
+    frame(spark, "job_skills", [OLD_TAG]).write.partitionBy("skill").parquet(tags)
+    adopt_files(spark, location, [postings], [tags])
+    run_tagging(spark, location, MONDAY)
+    assert stored_tags(spark, location) == [(5, "SQL"), (9, "SQL")]
+
+
+def test_a_sqlite_file_is_imported_once(spark, tmp_path, location, monkeypatch):
+    monkeypatch.setattr("jobgauge.sources.sqlite.ROWS_PER_READ", 2)
+    database = str(tmp_path / "old.db")
+    rows = [(1, 12, 40_000, "2024-01-01"), (2, "b", "45k", "soon"), (9, "c", 0.5, None)]
+    with closing(sqlite3.connect(database)) as connection, connection:
+        columns = "id INTEGER PRIMARY KEY, source_id, salary_min, pulled_date"
+        connection.execute(f"CREATE TABLE job_postings ({columns})")
+        connection.execute("CREATE TABLE job_skills (posting_id, skill)")
+        connection.executemany("INSERT INTO job_postings VALUES (?, ?, ?, ?)", rows)
+
+    assert run_sqlite_import(spark, database, location) == {"postings": 3, "skills": 0}
+    postings = open_store(spark, location).postings("id", "source_id", "salary_min", "pulled_date")
+    assert rows_of(postings) == [(1, "12", 4e4, MONDAY), (2, "b", None, None), (9, "c", 0.5, None)]
+    with pytest.raises(ValueError, match="not empty"):
+        run_sqlite_import(spark, database, location)
+
+
 def test_upsert_keeps_ids_and_texts_and_numbers_new_postings(spark, stored, tmp_path, location):
     seen = [("c", None), ("b", "ignored"), ("a", "first"), ("a", "second"), ("c", "late")]
     rows = [

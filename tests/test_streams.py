@@ -4,7 +4,7 @@ import pytest
 
 from jobgauge.plans.maintenance import adopt_files
 from jobgauge.queries import streams
-from jobgauge.queries.common import read_vocabulary
+from jobgauge.queries.inputs import read_vocabulary
 from jobgauge.sources.feeds import Feed, table_path
 from jobgauge.sources.store import open_store
 from jobgauge.streaming import adverts, store_feeds, weekly_counts

@@ -11,7 +11,7 @@ from jobgauge.plans.ingest import LoadCounts
 from jobgauge.plans.maintenance import adopt_files, run_compaction
 from jobgauge.plans.refresh import run_catch_up, run_weekly_refresh
 from jobgauge.plans.reports import format_skill_report, run_dashboard, run_skill_report
-from jobgauge.queries.common import read_vocabulary
+from jobgauge.queries.inputs import read_vocabulary
 from jobgauge.sources.feeds import table_path
 from jobgauge.sources.store import QUARANTINE, create_tables, open_store
 from tests.comparison import rows_of
