@@ -64,7 +64,7 @@ def role_label(role: Column) -> Column:
 
 
 def region_of(location: Column) -> Column:
-    """What follows the last comma of a location, or all of it without a comma, tidied."""
+    """A location's final comma-separated piece, tidied."""
     return tidy(F.substring_index(location, ",", -1))
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from jobgauge.functions import kernels
+from jobgauge.functions.kernels.aliases import Alias, count_mentions, find_labels
+from jobgauge.functions.kernels.markup import ODD_SPACE
 from jobgauge.functions.text import batch_function
 from jobgauge.schemas import LONG, TEXT, struct
 
@@ -33,10 +34,10 @@ def matching_labels(text: Column, aliases_by_label: Mapping[str, Sequence[str]])
     if not aliases:
         return F.array().cast(_LABELS)
 
-    def find_labels(texts: pa.Array) -> pa.Array:
-        return kernels.find_labels(texts, aliases, owners, labels)
+    def labels_of(texts: pa.Array) -> pa.Array:
+        return find_labels(texts, aliases, owners, labels)
 
-    return batch_function(find_labels, _LABELS, text)
+    return batch_function(labels_of, _LABELS, text)
 
 
 def alias_mentions(text: Column, aliases: Sequence[str]) -> Column:
@@ -45,10 +46,10 @@ def alias_mentions(text: Column, aliases: Sequence[str]) -> Column:
     if not prepared:
         return F.array().cast(_MENTIONS)
 
-    def count_mentions(texts: pa.Array) -> pa.Array:
-        return kernels.count_mentions(texts, prepared)
+    def mentions_of(texts: pa.Array) -> pa.Array:
+        return count_mentions(texts, prepared)
 
-    return batch_function(count_mentions, _MENTIONS, text)
+    return batch_function(mentions_of, _MENTIONS, text)
 
 
 def whole_word_pattern(aliases: Sequence[str]) -> str:
@@ -58,7 +59,7 @@ def whole_word_pattern(aliases: Sequence[str]) -> str:
 
 def widen_spaces(alias: str) -> str:
     """Spell out ``\\s``, which on its own covers only ASCII white space."""
-    spaces = rf"{kernels.ODD_SPACE}\x20-\x20"
+    spaces = rf"{ODD_SPACE}\x20-\x20"
 
     def widen(token: re.Match) -> str:
         if token[0].startswith("["):
@@ -68,14 +69,14 @@ def widen_spaces(alias: str) -> str:
     return _ESCAPE_OR_CLASS.sub(widen, alias)
 
 
-def prepare_alias(alias: str) -> kernels.Alias:
+def prepare_alias(alias: str) -> Alias:
     """Check an alias and find the letters with which each of its hits must begin."""
     stem = "" if "|" in alias else _MANDATORY_START.match(alias)[0]
     if stem and stem == alias:
-        return kernels.Alias(alias, stem, None)
+        return Alias(alias, stem, None)
     body = widen_spaces(alias)
     try:
         pc.match_substring_regex(pa.array([""]), body)
     except pa.ArrowInvalid as error:
         raise ValueError(f"alias {alias!r} is not a supported regular expression") from error
-    return kernels.Alias(alias, stem, body)
+    return Alias(alias, stem, body)

@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from jobgauge.functions import kernels
+from jobgauge.functions.kernels.markup import ODD_SPACE, TAG, strip_html
+from jobgauge.functions.kernels.words import word_lists
 from jobgauge.schemas import LONG, TEXT, struct
 
-_SPACES = f"[ {kernels.ODD_SPACE}]+"
+_SPACES = f"[ {ODD_SPACE}]+"
 _AFTER_UNCASED = r"(?<=[^\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}])"
 
 
@@ -44,21 +45,21 @@ def summed_counts(
 
 def html_text(html: Column) -> Column:
     """The readable text of a page. The passes are purely textual and decode no entities."""
-    return batch_function(kernels.strip_html, TEXT, html)
+    return batch_function(strip_html, TEXT, html)
 
 
 def words(text: Column, among: Sequence[str] | None = None) -> Column:
     """The lower-cased runs of letters, numbers and underscores, or only those ``among`` a list."""
 
-    def word_lists(texts: pa.Array) -> pa.Array:
-        return kernels.word_lists(texts, among)
+    def words_of(texts: pa.Array) -> pa.Array:
+        return word_lists(texts, among)
 
-    return batch_function(word_lists, ArrayType(TEXT), text)
+    return batch_function(words_of, ArrayType(TEXT), text)
 
 
 def without_tags(text: Column) -> Column:
     """Replace each markup tag by a space."""
-    return F.regexp_replace(text, kernels.TAG, " ")
+    return F.regexp_replace(text, TAG, " ")
 
 
 def tidy(text: Column) -> Column:

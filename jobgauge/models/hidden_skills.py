@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from jobgauge.functions import kernels
+from jobgauge.functions.kernels.words import group_by_row
 from jobgauge.functions.text import batch_function
 from jobgauge.models.training import in_training_period, prefixed
 from jobgauge.operators.skill_sets import each_skill_and_null
@@ -99,6 +99,6 @@ def _ranker(counts: Sequence[Row], skills: list[str], limit: int) -> Column:
         allowed = scores > 0
         picks = [pa.array(skills, pa.string()).take(best[allowed]), scores[allowed]]
         suggestions = pa.StructArray.from_arrays(picks, ["skill", "score"])
-        return kernels.group_by_row(allowed.nonzero()[0], suggestions, len(given))
+        return group_by_row(allowed.nonzero()[0], suggestions, len(given))
 
     return batch_function(rank, ArrayType(struct(skill=TEXT, score=DOUBLE)), F.col("clues"))

@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobgauge.functions import kernels
+from jobgauge.functions.kernels.aliases import merge_aliases
+from jobgauge.functions.kernels.words import count_contexts
 from jobgauge.functions.literals import literal
 from jobgauge.functions.matching import prepare_alias
 from jobgauge.functions.text import summed_counts
@@ -67,7 +68,7 @@ def _context_counts(postings: DataFrame, vocabulary: Vocabulary, stand_ins: list
     }
 
     def count(texts: pa.Array) -> pa.RecordBatch:
-        return kernels.count_contexts(kernels.merge_aliases(texts, replacements), CONTEXT_REACH)
+        return count_contexts(merge_aliases(texts, replacements), CONTEXT_REACH)
 
     def seen_from(word: str, side: str, other: str) -> Column:
         return F.struct(F.col(word).alias("word"), F.concat(F.lit(side), other).alias("context"))

@@ -68,7 +68,7 @@ def store_integrity_audit(
 
 
 def coverage_funnel(postings: DataFrame, skills: DataFrame) -> DataFrame:
-    """Per pull and role, how many postings have a URL, a page text, any text and tags."""
+    """How far each pull's postings of each role have got: URL, page text, any text, tags."""
     stages = {
         "with_url": F.isnotnull("redirect_url"),
         "enriched": F.isnotnull("full_description"),

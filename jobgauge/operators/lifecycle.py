@@ -62,7 +62,7 @@ def listing_survival(sightings: DataFrame, gap_days: int = LISTING_GAP_DAYS) ->
 
 
 def weekly_market_churn(sightings: DataFrame) -> DataFrame:
-    """Per week, the adverts that are new, continuing, back again or gone.
+    """How many adverts appeared, stayed, came back and left in each week.
 
     Each advert is reduced to its steps from one sighted week to the next. The rest is arithmetic
     on the counts of those steps.

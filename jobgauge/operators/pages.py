@@ -49,7 +49,7 @@ def fetch_order() -> Column:
 
 
 def usable_pages(snapshots: DataFrame, min_chars: int = MIN_PAGE_CHARS) -> DataFrame:
-    """The latest usable text of each URL. A later failure never hides an earlier success."""
+    """The latest usable text of each URL, even if fetches of it have failed since."""
     return (
         usable_fetches(snapshots, min_chars)
         .groupBy("url")

@@ -19,7 +19,7 @@ _MERGE_FAN_IN = 256
 
 
 def approx_market_reach(sightings: DataFrame) -> DataFrame:
-    """Distinct adverts and employers per week and role, with subtotals, to about 1%.
+    """A cube over week and role of how many different adverts and employers there were, to 1%.
 
     The feed is sketched once per week and role. The subtotals merge those sketches.
     """

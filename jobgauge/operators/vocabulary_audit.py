@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobgauge.functions import kernels
 from jobgauge.functions.fields import best_text
+from jobgauge.functions.kernels.words import count_neighbours
 from jobgauge.functions.literals import literal, literal_table
 from jobgauge.functions.matching import alias_mentions, whole_word_pattern
 from jobgauge.functions.text import summed_counts
@@ -87,7 +87,7 @@ def candidate_skill_terms(
 ) -> DataFrame:
     """The words that most reliably stand within ``reach`` words of a one-word skill alias."""
     skill_word = whole_word_pattern([alias for skill in vocabulary for alias in skill.aliases])
-    count = partial(kernels.count_neighbours, anchor_pattern=skill_word, reach=reach)
+    count = partial(count_neighbours, anchor_pattern=skill_word, reach=reach)
     scored = (
         summed_counts(best_description(postings), count, ["word"], ["texts", "near_texts"])
         .toDF("term", "postings", "near_postings")

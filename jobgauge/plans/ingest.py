@@ -127,7 +127,7 @@ def run_validation(spark: SparkSession, responses: FeedLike, location: str) -> D
 
 
 def run_upsert(spark: SparkSession, sightings: FeedLike, location: str) -> UpsertReport:
-    """Merge a feed of flat sightings into the store at ``location``."""
+    """Store the unseen adverts among flat sightings, and repair URLs from the rest."""
     seen = read_feed(spark, sightings, schemas.SIGHTINGS)
     return append_postings(prepare_store(spark, location), seen)
 

@@ -8,7 +8,7 @@ from jobgauge.queries.sql_parts import TAGS_CTE
 
 
 def skill_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which skills are asked for together, and how much more often than by chance."""
+    """Pairs of skills that share postings, with the lift that tells habit from coincidence."""
     return associations.skill_cooccurrence(*read_tagged(spark, data_dir))
 
 
@@ -23,7 +23,7 @@ GROUP BY a.skill, b.skill, a.total, b.total
 
 
 def skill_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets of two to four skills that employers often ask for as a whole."""
+    """Frequent combinations of up to four skills: the tool kits worth learning together."""
     return associations.skill_bundles(*read_tagged(spark, data_dir))
 
 
@@ -60,10 +60,10 @@ def skill_learning_path(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skill_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each skill is in the network of employers and skills."""
+    """Skills ranked by PageRank, with one vote per employer however much it advertises."""
     return associations.skill_centrality(*read_tagged(spark, data_dir))
 
 
 def similar_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every posting, up to five others that ask for nearly the same skills."""
+    """Each posting's five nearest neighbours by skills, for recommending similar jobs."""
     return similarity.similar_postings(*read_tagged(spark, data_dir))

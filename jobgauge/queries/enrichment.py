@@ -13,7 +13,7 @@ from jobgauge.sources.store import PAGE_TEXTS, open_store
 
 
 def html_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readable text of every fetched page."""
+    """What is left of each fetch once scripts, styles and tags are gone, and its length."""
     return pages.html_to_text(read_snapshots(spark, data_dir))
 
 

@@ -61,7 +61,7 @@ UNION_PULLS_SQL = f"SELECT * FROM search_responses WHERE {SERVED}"
 
 
 def flatten_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One flat, typed row per advert of each accepted response, with its pull and search."""
+    """The adverts inside the accepted responses as table rows, with where each came from."""
     return responses.flatten_responses(read_responses(spark, data_dir))
 
 
@@ -140,7 +140,7 @@ DEDUPE_FIRST_SEEN_SQL = f"WITH {_FIRST_SIGHTINGS_CTE} SELECT * FROM first_sighti
 
 
 def new_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first sightings of the adverts that are not stored yet."""
+    """The first sightings that a load would insert as postings."""
     adverts = ingest.sighting_adverts(read_sightings(spark, data_dir))
     return _as_sightings(ingest.new_postings(adverts, read_postings(spark, data_dir)))
 
@@ -149,7 +149,7 @@ NEW_POSTINGS_SQL = f"WITH {_FIRST_SIGHTINGS_CTE} SELECT * FROM unseen"
 
 
 def assign_posting_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consecutive ids for the adverts that are not stored yet, in order of arrival."""
+    """The ids that unseen adverts would get: gapless, earliest first, above the stored ones."""
     stored = read_postings(spark, data_dir)
     shown = ["source_id", "pulled_date", "search_query"]
     adverts = ingest.sighting_adverts(read_sightings(spark, data_dir)).select("arrival", *shown)

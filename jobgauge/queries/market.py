@@ -51,7 +51,7 @@ FROM lines
 
 
 def rising_skills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Skills ranked by how their share moved between the last two twelve-week periods."""
+    """Winners and losers: each skill's share of the last twelve weeks against the twelve before."""
     return trends.rising_skills(*read_tagged(spark, data_dir))
 
 
@@ -74,7 +74,7 @@ FROM counts WHERE all_recent > 0 AND all_earlier > 0
 
 
 def company_hiring_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's ten most active employers and where they stood the month before."""
+    """A monthly top ten of employers, with last month's place, to show who is ramping up."""
     return trends.company_hiring_momentum(read_postings(spark, data_dir))
 
 
@@ -93,7 +93,7 @@ WHERE now.rank <= 10
 
 
 def market_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact posting and employer counts by month, role and skill, with all subtotals."""
+    """Postings and employers for any mix of month, role and skill, ready for drilling down."""
     return trends.market_cube(*read_tagged(spark, data_dir))
 
 
@@ -107,7 +107,7 @@ GROUP BY CUBE (month, search_query, skill) HAVING postings > 0
 
 
 def geographic_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where postings are and how concentrated, for all roles together and for each role."""
+    """Places ranked within each role option, with an index of how few of them dominate."""
     return geography.geographic_concentration(read_postings(spark, data_dir))
 
 
@@ -125,7 +125,7 @@ FROM places WINDOW ranking AS (PARTITION BY role ORDER BY postings DESC, place)
 
 
 def regional_skill_specialties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The skills that each region asks for more, or less, than the market as a whole."""
+    """Each skill's regional share relative to its overall share, to show local specialisms."""
     return geography.regional_skill_specialties(*read_tagged(spark, data_dir))
 
 
@@ -140,7 +140,7 @@ FROM located
 
 
 def salary_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean advertised pay and exact quartiles, for all roles together and for each role."""
+    """What each role option pays: the mean and the exact quartiles of plausible offers."""
     return pay.salary_by_role(read_postings(spark, data_dir))
 
 
@@ -155,7 +155,7 @@ GROUP BY role
 
 
 def skill_salary_premium(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Within each role, the pay of postings that ask for a skill against those that do not."""
+    """What a skill is worth inside a role: mean pay with it over mean pay without it."""
     return pay.skill_salary_premium(*read_tagged(spark, data_dir))
 
 

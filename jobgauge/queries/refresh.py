@@ -89,7 +89,7 @@ GROUP BY id, source_id, pulled_date, search_query, redirect_url, is_new, page
 
 
 def replay_weekly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counters of every missed weekly run, each seeing only what existed on its day."""
+    """The counters that each landed pull's run would have reported had it run on its day."""
     return run_catch_up(
         spark,
         table_path(data_dir, "search_responses"),

@@ -49,7 +49,7 @@ FROM job_skills JOIN job_postings ON posting_id = id WHERE search_query = '{ROLE
 
 
 def skill_counts_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of stored tags for every role and skill, by role and then by count."""
+    """The full tally of tag rows behind the role rankings, by role and then by count."""
     counts = demand.skill_counts_by_role(*read_tagged(spark, data_dir))
     return counts.orderBy("search_query", *demand.most_postings_first("skill"))
 
@@ -119,7 +119,7 @@ FROM ({TOP_SKILLS_PER_CATEGORY_SQL})
 
 
 def role_options(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The choices of the role filter, with their short labels and report headings."""
+    """The entries of the dashboard's role menu in order, each with a label and a heading."""
     return roles.role_options(read_postings(spark, data_dir))
 
 
@@ -132,7 +132,7 @@ FROM role_choices
 
 
 def skill_demand(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
-    """The skills on most distinct postings, for all roles together and for each role."""
+    """The dashboard's bar chart: each role option's skills on most distinct postings."""
     return dashboard.skill_demand(_reach(spark, data_dir, BY_PAIR), limit)
 
 
@@ -192,7 +192,7 @@ SELECT * FROM job_skills SEMI JOIN ({TOP_SKILL_NAMES_SQL}) USING (skill)
 
 
 def role_skill_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Postings for each role and each of the top 25 skills, as a complete grid in long form."""
+    """The dashboard's heat map with one row per cell, empty cells included."""
     return dashboard.role_skill_matrix(_reach(spark, data_dir))
 
 
@@ -211,12 +211,12 @@ FROM (
 
 
 def role_skill_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The heat map table: a labelled row per role and a column per top skill, gaps as 0."""
+    """The dashboard's heat map pivoted, with roles down the side and skills across the top."""
     return dashboard.role_skill_matrix_wide(materialize(_reach(spark, data_dir)))
 
 
 def top_companies(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """The companies with most postings, for all roles together and for each role."""
+    """Who hires most within each role option, by number of postings."""
     return dashboard.top_companies(read_postings(spark, data_dir), limit)
 
 
@@ -336,7 +336,7 @@ FROM job_postings GROUP BY search_query
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish all dashboard figures and return the header and KPI cards of each role option."""
+    """Publish every dashboard table and return the cards at the top of the page."""
     location = scratch_store(spark, data_dir, with_skills=True)
     return run_dashboard(spark, location, scratch_location(spark, "dashboard")).read("cards")
 

@@ -19,7 +19,7 @@ _SPANS_CTE = """spans AS (
 
 
 def time_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How soon after posting each advert was found, and how long it stayed listed."""
+    """Each advert's days from posting to first and to last sighting, and whether it is open."""
     return lifecycle.time_on_market(read_sightings(spark, data_dir))
 
 
@@ -51,7 +51,7 @@ FROM steps
 
 
 def weekly_market_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per week, the adverts that are new, continuing, back again or gone."""
+    """Weekly turnover: how many adverts appeared, stayed, came back and left."""
     return lifecycle.weekly_market_churn(read_sightings(spark, data_dir))
 
 
@@ -70,7 +70,7 @@ FROM steps GROUP BY week
 
 
 def query_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the searches return the same adverts, and which role gets the credit."""
+    """The adverts that two searches have in common, and which search they are counted under."""
     return lifecycle.query_overlap(read_sightings(spark, data_dir))
 
 
@@ -87,7 +87,7 @@ FROM seen AS a JOIN seen AS b USING (source_id) GROUP BY a.role, b.role, a.total
 
 
 def advert_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions of each advert's title, pay and snippet, published as a table."""
+    """Every edit that employers made to an advert, published as a table of dated versions."""
     sightings = table_path(data_dir, "sightings")
     return run_change_history(spark, sightings, scratch_location(spark, "history")).read("history")
 
@@ -111,7 +111,7 @@ FROM numbered GROUP BY source_id, version, title, salary_min, salary_max, descri
 
 
 def page_as_of_sighting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each sighting, the fetched page that was current on its pull day, and how stale."""
+    """The newest good fetch that existed when each sighting was made, and its age in days."""
     sightings, snapshots = read_sightings(spark, data_dir), read_snapshots(spark, data_dir)
     return history.page_as_of_sighting(sightings, snapshots)
 
@@ -126,7 +126,7 @@ GROUP BY sighting_id
 
 
 def approx_market_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct adverts and employers per week and role, with subtotals."""
+    """The size of the market by week and role, from sketches of its adverts and employers."""
     return sketches.approx_market_reach(read_sightings(spark, data_dir))
 
 
@@ -136,5 +136,5 @@ def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_heavy_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The employers that flood the search results, with estimated sighting counts."""
+    """Agencies and others that take up much of the feed, found without counting every name."""
     return sketches.approx_heavy_companies(read_sightings(spark, data_dir))

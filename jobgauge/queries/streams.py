@@ -95,7 +95,7 @@ WHERE search_query IS NOT NULL GROUP BY ALL
 
 
 def stream_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each advert's unbroken spells on the market, kept by a stream, so that relistings show."""
+    """The stretches of time in which each advert stayed listed; a second one is a relisting."""
     sightings = table_path(data_dir, "sightings")
     return adverts.listing_spells_stream(spark, sightings, scratch_location(spark, "spells"))
 
@@ -113,7 +113,7 @@ FROM spells GROUP BY source_id, spell
 
 
 def stream_fetch_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which sighted pages still await a successful fetch, from the two streams."""
+    """How long each sighted URL waited for its first good fetch, or that it is still waiting."""
     sightings, snapshots = table_path(data_dir, "sightings"), table_path(data_dir, "page_snapshots")
     output = scratch_location(spark, "backlog")
     return adverts.fetch_backlog_stream(spark, sightings, snapshots, output)
@@ -133,7 +133,7 @@ GROUP BY redirect_url, first_seen
 
 
 def stream_new_advert_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert per search for each streamed advert that is not stored yet."""
+    """The alerts that a stream raises when a search first turns up an advert the store lacks."""
     sightings, output = table_path(data_dir, "sightings"), scratch_location(spark, "alerts")
     location = scratch_store(spark, data_dir)
     return adverts.new_advert_alerts_stream(spark, sightings, location, output)

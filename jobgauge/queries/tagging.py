@@ -60,7 +60,7 @@ UNION ALL SELECT 'tag', id, text FROM ({PENDING_EXTRACTION_SQL})
 
 
 def match_skills(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vocabulary skills in the best text of every posting, whatever its stored tags."""
+    """What the vocabulary finds in each posting today, whether or not it was tagged before."""
     texts = best_description(spark, data_dir)
     return tagging.match_skills(texts, read_vocabulary(spark, data_dir)).select(
         "id", F.array_join("skills", "|").alias("skills"), F.size("skills").alias("skill_count")
@@ -91,7 +91,7 @@ FROM {skills_in_sql(f"{_ALL_TEXTS} WHERE {UNTAGGED}")}
 
 
 def extraction_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a tagging run would process and produce, for pages, snippets and both."""
+    """A dry run of tagging: its counters for pages, for snippets and for both."""
     pending = pending_extraction(spark, data_dir)
     matches = tagging.match_skills(pending, read_vocabulary(spark, data_dir))
     return tagging.extraction_summary(matches)
@@ -194,7 +194,7 @@ HAVING orphan OR incomplete OR repeated OR unknown_skill OR wrong_category
 
 
 def coverage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per pull and role, how many postings have a URL, a page text and tags."""
+    """How complete each pull is for each role, since reports see only the tagged postings."""
     return integrity.coverage_funnel(read_postings(spark, data_dir), read_skills(spark, data_dir))
 
 
@@ -233,7 +233,7 @@ FROM skill_vocabulary LEFT JOIN mentions USING (skill) GROUP BY skill
 
 
 def alias_hit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each alias contributes, to find dead, redundant or over-eager patterns."""
+    """Hit counts per alias, for pruning those that never fire, add nothing or fire too often."""
     postings = read_postings(spark, data_dir)
     return vocabulary_audit.alias_hit_audit(postings, read_vocabulary(spark, data_dir))
 
@@ -251,7 +251,7 @@ FROM patterns LEFT JOIN hits USING (skill, alias) GROUP BY skill, alias
 
 
 def candidate_skill_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that keep appearing right beside known skills, as candidates for the vocabulary."""
+    """Unlisted words that employers name in one breath with listed skills."""
     postings = read_postings(spark, data_dir)
     return vocabulary_audit.candidate_skill_terms(postings, read_vocabulary(spark, data_dir))
 

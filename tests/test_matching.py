@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from jobgauge.functions import kernels
+from jobgauge.functions.kernels.aliases import count_mentions, find_labels
 from jobgauge.functions.matching import prepare_alias
 from jobgauge.vocabulary import DEFAULT_VOCABULARY, Skill, Vocabulary
 from tests.tables import frame
@@ -64,8 +64,8 @@ def test_every_standard_skill_is_found_by_its_name(spark):
 @given(st.lists(st.none() | TEXTS, max_size=30))
 def test_matching_agrees_with_one_search_per_alias(texts):
     batch, prepared = pa.array(texts, pa.string()), [prepare_alias(alias) for alias in ALIASES]
-    found = kernels.find_labels(batch, prepared, range(len(ALIASES)), ALIASES).to_pylist()
-    counted = kernels.count_mentions(batch, prepared).to_pylist()
+    found = find_labels(batch, prepared, range(len(ALIASES)), ALIASES).to_pylist()
+    counted = count_mentions(batch, prepared).to_pylist()
     for text, labels, hits in zip(texts, found, counted, strict=True):
         expected = {alias: count for alias in ALIASES if (count := mentions(alias, text))}
         assert labels == list(expected)
@@ -76,7 +76,7 @@ def test_matching_agrees_with_one_search_per_alias(texts):
 def test_a_slice_of_a_batch_is_matched_by_its_own_rows(kind):
     batch = pa.array(["sql", None, "no", "an SQL depot"], kind).slice(1)
     prepared = [prepare_alias("sql"), prepare_alias(r"sql\s*depot")]
-    found = kernels.find_labels(batch, prepared, [0, 1], ["plain", "depot"])
+    found = find_labels(batch, prepared, [0, 1], ["plain", "depot"])
     assert found.to_pylist() == [[], [], ["plain", "depot"]]
 
 

@@ -10,7 +10,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from jobgauge.functions import fields, kernels, text
+from jobgauge.functions import fields, text
+from jobgauge.functions.kernels.markup import TAG, strip_html
 
 
 def evaluate(spark, function, cases: dict) -> dict:
@@ -85,7 +86,7 @@ def strip_by_scanning(page: str) -> str:
                 break
         else:
             visible, place = visible + page[place], place + 1
-    return " ".join(" ".join(re.split(kernels.TAG, visible)).split())
+    return " ".join(" ".join(re.split(TAG, visible)).split())
 
 
 SPACES = " \n\xa0\x1c\N{LINE SEPARATOR}\N{ZERO WIDTH SPACE}"
@@ -94,18 +95,18 @@ MARKUP = ["<p>", "<script", "<STYLE>", "</script>", "</Style>", *"<>aé", *SPACE
 
 @given(st.lists(st.lists(st.sampled_from(MARKUP), max_size=16).map("".join), max_size=20))
 def test_stripping_agrees_with_a_plain_scan(pages):
-    stripped = kernels.strip_html(pa.array(pages, pa.string()))
+    stripped = strip_html(pa.array(pages, pa.string()))
     assert stripped.to_pylist() == [strip_by_scanning(page) for page in pages]
 
 
 def test_white_space_is_exactly_what_python_calls_so():
     characters = [chr(point) for point in range(0x3100)]
-    stripped = kernels.strip_html(pa.array(characters)).to_pylist()
+    stripped = strip_html(pa.array(characters)).to_pylist()
     assert [left == "" for left in stripped] == [character.isspace() for character in characters]
 
 
 def test_a_flood_of_unclosed_tags_is_stripped_whole_and_quickly():
     started = time.monotonic()
     pages = pa.array(["<script>" * 200_000 + "end", "<" * 1_000_000])
-    assert kernels.strip_html(pages).to_pylist() == ["end", "<" * 1_000_000]
+    assert strip_html(pages).to_pylist() == ["end", "<" * 1_000_000]
     assert time.monotonic() - started < 10
