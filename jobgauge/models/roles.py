@@ -1,4 +1,4 @@
-"""Telling a posting's role from its title and snippet."""
+"""A classifier that labels postings with a role, by the words of title and snippet."""
 
 import logging
 

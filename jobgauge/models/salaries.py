@@ -1,4 +1,4 @@
-"""Estimating yearly pay from role, title, place and skills."""
+"""A regression that puts a yearly figure on postings that advertise no pay."""
 
 import logging
 import math

@@ -15,10 +15,8 @@ from jobgauge.operators.ordering import top_per_group
 from jobgauge.operators.skew import broadcast_if_small
 from jobgauge.operators.skill_sets import (
     distinct_skill_sets,
-    extend_combinations,
     shared_weights,
     skill_totals,
-    start_combinations,
     tagged_postings,
 )
 from jobgauge.schemas import DOUBLE, INT, LONG, TEXT, struct
@@ -69,10 +67,10 @@ def skill_bundles(
     tagged = sets.agg(F.sum("postings")).first()[0] or 0
     needed = max(min_postings, math.ceil(min_support * tagged))
 
-    bundles = extend_combinations(start_combinations(sets, F.col("skills")))
+    bundles = _extend(sets.withColumn("chosen", F.array()))
     levels = []
     for size in range(2, max_size + 1):
-        bundles = extend_combinations(bundles)
+        bundles = _extend(bundles)
         counts = bundles.groupBy("chosen").agg(F.sum("postings").alias("postings"))
         frequent = counts.where(F.col("postings") >= needed)
         if size < max_size:
@@ -144,6 +142,16 @@ def skill_centrality(skills: DataFrame, postings: DataFrame) -> DataFrame:
     return literal_table(postings.sparkSession, scores, schema)
 
 
+def _extend(bundles: DataFrame) -> DataFrame:
+    """Lengthen ``chosen`` by each of the sorted ``skills`` in turn; only later skills remain."""
+    steps = bundles.select("*", F.posexplode("skills").alias("place", "skill"))
+    return steps.select(
+        F.concat("chosen", F.array("skill")).alias("chosen"),
+        F.slice("skills", F.col("place") + 2, F.size("skills")).alias("skills"),
+        "postings",
+    )
+
+
 def _best_next_skills(sets: DataFrame, learnt: dict[str, list[str]]) -> DataFrame:
     """Per role, the unlearnt skill that completes most postings; then the commonest, the first."""
     known = F.try_element_at(literal(learnt, "map<string,array<string>>"), "search_query")

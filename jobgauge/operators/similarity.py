@@ -5,8 +5,8 @@ is large enough to be its overlap with a neighbour. Of all sets with a given ove
 are the most similar, so the first few under each part are all that anyone needs: a set further
 down is beaten or equalled by every one of them. The work is linear in the number of sets.
 
-Very long skill lists have too many parts. They find their neighbours by prefix filtering (Wang,
-Li and Feng, "Can we beat the prefix filtering?", 2012), which misses none either.
+Very long skill lists have too many parts. They find their neighbours by prefix filtering (Bayardo,
+Ma and Srikant, "Scaling up all pairs similarity search", 2007), which misses none either.
 """
 
 import math
@@ -18,14 +18,12 @@ from pyspark.sql import functions as F
 from jobgauge.functions.literals import literal
 from jobgauge.operators.ordering import top_per_group
 from jobgauge.operators.skew import lookup_join
-from jobgauge.operators.skill_sets import extend_combinations, start_combinations, tagged_postings
+from jobgauge.operators.skill_sets import tagged_postings
 from jobgauge.session import MAX_SKILLS, collect_bounded, materialize
 
 # At a similarity of 0.6, a set of this many skills has 3,473 parts.
 LONGEST_FILED_SET = 14
 
-_SIGNATURE_SKILLS = 3
-
 
 def similar_postings(
     skills: DataFrame,
@@ -100,9 +98,10 @@ def _neighbours_by_parts(sets: DataFrame, limit: int, floor: Fraction, longest:
         .withColumns({"part": F.concat_ws(",", *picked), "shared": F.bit_count("mask")})
     )
     same_part = Window.partitionBy("part")
+    smallest_first = same_part.orderBy("size", "set_id")
     leading = F.when(F.col("place") <= limit + 1, F.struct("size", "ids"))
     return (
-        parts.withColumn("place", F.row_number().over(same_part.orderBy("size", "set_id")))
+        parts.withColumn("place", F.row_number().over(smallest_first))
         .withColumn("smallest", F.collect_list(leading).over(same_part))
         .where((F.size("smallest") > 1) & (F.size("ids") <= limit))
         .withColumn("other", F.explode("smallest"))
@@ -112,31 +111,40 @@ def _neighbours_by_parts(sets: DataFrame, limit: int, floor: Fraction, longest:
 
 
 def _neighbours_of_long_sets(sets: DataFrame, floor: Fraction, longest: int) -> DataFrame:
-    """Both directions of every similar pair in which at least one set is long.
+    """Both directions of every similar pair whose larger set is long.
 
-    Two sets that must share ``n`` skills have their first few common skills among all but their
-    last ``n`` minus those few. Sets meet only on such a signature of rare skills.
+    Sets that must share ``n`` skills have one in common even without their ``n - 1`` commonest, so
+    they meet only on a rare skill and on a size that can fit. A 64-bit sketch, whose differences
+    never exceed those of the sets, rules most meetings out before the sets are compared.
     """
-    size = F.col("size")
-    least_shared = math.ceil(floor * (longest + 1))
-    width = min(_SIGNATURE_SKILLS, least_shared)
-    must_share = F.greatest(
-        F.ceil(size * floor.numerator / floor.denominator).cast("int"), F.lit(least_shared)
+    size, larger = F.col("size"), F.col("larger")
+    part, whole = floor.as_integer_ratio()
+    sketch = F.expr("aggregate(codes, 0L, (bits, code) -> bits ^ shiftleft(1L, code % 64))")
+
+    def by_rare_skill(rows: DataFrame, must_share: Column, name: str) -> DataFrame:
+        prefix = F.slice("codes", 1, size - F.ceil(must_share).cast("int") + 1)
+        described = F.struct("size", "set_id", "ids", "codes", "sketch").alias(name)
+        return rows.select("larger", described, F.explode(prefix).alias("code"))
+
+    sketched = sets.where(size >= math.ceil(floor * (longest + 1))).withColumn("sketch", sketch)
+    fitting = F.sequence(F.greatest(size, F.lit(longest + 1)), (size * whole / part).cast("int"))
+    meetings = lookup_join(
+        by_rare_skill(
+            sketched.withColumn("larger", F.explode(fitting)),
+            (size + larger) * part / (part + whole),
+            "one",
+        ),
+        by_rare_skill(
+            sketched.where(size > longest).withColumn("larger", size), size * part / whole, "other"
+        ),
+        ["larger", "code"],
     )
-    prefix = F.slice("codes", 1, size - must_share + width)
-    signed = start_combinations(sets.where(size >= least_shared), prefix)
-    for _ in range(width):
-        signed = extend_combinations(signed)
-
-    whole_set = F.struct("set_id", "ids", "codes", "size")
-    partners = signed.select("chosen", whole_set.alias("one"))
-    long_sets = signed.where(size > longest).select("chosen", whole_set.alias("other"))
+    differences = F.bit_count(F.col("one.sketch").bitwiseXOR(F.col("other.sketch")))
     shared = F.size(F.array_intersect("one.codes", "other.codes"))
     both_ways = F.array(F.struct("one.set_id", "other.ids"), F.struct("other.set_id", "one.ids"))
     return (
-        lookup_join(partners, long_sets, ["chosen"])
-        .where(F.struct("one.size", "one.set_id") < F.struct("other.size", "other.set_id"))
-        .where(F.col("one.size") * floor.denominator >= F.col("other.size") * floor.numerator)
+        meetings.where((F.col("one.size") < larger) | (F.col("one.set_id") < F.col("other.set_id")))
+        .where(differences * (whole + part) <= (F.col("one.size") + larger) * (whole - part))
         .select(F.inline(both_ways), _jaccard(shared, "one.size", "other.size"))
         .where(F.col("similarity") >= float(floor))
     )

@@ -77,22 +77,6 @@ def fill_skill_grid(counts: DataFrame, *keys: str) -> DataFrame:
     return cells.select(*keys, "skill", count_of(F.col("skill")).alias("postings"))
 
 
-def start_combinations(sets: DataFrame, members: Column) -> DataFrame:
-    """Add an empty ``chosen`` array, and the sorted ``members`` as those still ``open``."""
-    return sets.withColumns({"chosen": F.slice(members, 1, 0), "open": members})
-
-
-def extend_combinations(combinations: DataFrame) -> DataFrame:
-    """Lengthen ``chosen`` by each ``open`` member in turn; only later members stay open."""
-    steps = combinations.select("*", F.posexplode("open").alias("place", "member"))
-    return steps.withColumns(
-        {
-            "chosen": F.concat("chosen", F.array("member")),
-            "open": F.slice("open", F.col("place") + 2, F.size("open")),
-        }
-    ).drop("place", "member")
-
-
 def shared_weights(sets: DataFrame, members: str, **weights: Column) -> DataFrame:
     """For each two members ``a <= b``, the summed ``weights`` of the sets that hold both.
 

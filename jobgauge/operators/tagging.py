@@ -75,15 +75,17 @@ def tag_changes(old: DataFrame, new: DataFrame, postings: DataFrame) -> DataFram
     ``new`` holds each pair once. Old rows without a skill or a stored posting are ignored.
     """
     pair = ["posting_id", "skill"]
+    # Boxing makes a null category count as one that differs.
+    filed = F.struct("category")
     before = (
         old.dropna(subset=pair)
         .groupBy(*pair)
-        .agg(F.collect_set(F.struct("category")).alias("filed_under"))
+        .agg(F.min(filed).alias("lowest"), F.max(filed).alias("highest"))
     )
     change = (
-        F.when(F.isnull("filed_under"), "added")
+        F.when(F.isnull("lowest"), "added")
         .when(F.isnull("category"), "removed")
-        .when(F.col("filed_under") != F.array(F.struct("category")), "recategorised")
+        .when((F.col("lowest") != filed) | (F.col("highest") != filed), "recategorised")
     )
     return (
         before.join(new, pair, "full")

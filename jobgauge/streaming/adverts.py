@@ -53,11 +53,12 @@ def fetch_backlog_stream(
 ) -> DataFrame:
     """Keep ``fetch_backlog``: per sighted URL, its fetches and first success since first seen.
 
-    The two streams are not joined row by row. Both feed one tally per URL and day, and a batch
-    recomputes the URLs whose tally it changed, so either side may come first.
+    The two streams are not joined row by row. They feed tallies per URL: one for its sightings and
+    one for each day's fetches. A batch recomputes the URLs whose tallies it changed, so either
+    side may come first.
     """
     seen = stream_feed(spark, sightings, schemas.SIGHTINGS).select(
-        F.col("redirect_url").alias("url"), F.col("pulled_date").alias("day")
+        F.col("redirect_url").alias("url"), "pulled_date"
     )
     fetched = stream_feed(spark, snapshots, schemas.SNAPSHOTS).select(
         "url",
@@ -66,31 +67,33 @@ def fetch_backlog_stream(
         request_failure().isNull().alias("succeeded"),
     )
     # Distinct fetch ids are remembered in blocks, which bounds the state row of a hot URL.
-    block = F.coalesce(F.shiftright("fetch_id", _ID_BLOCK_BITS), F.lit(0))
     tallies = (
         seen.unionByName(fetched, allowMissingColumns=True)
         .where(F.col("url") != "")
-        .groupBy("url", "day", block.alias("block"))
+        .groupBy("url", "day", F.shiftright("fetch_id", _ID_BLOCK_BITS).alias("block"))
         .agg(
-            F.bool_or(F.isnull("fetch_id")).alias("sighted"),
+            F.min("pulled_date").alias("first_seen"),
             F.size(F.collect_set("fetch_id")).alias("fetches"),
             F.bool_or("succeeded").alias("succeeded"),
         )
     )
-    key = ["url", "day", "block"]
 
     def update(batch: DataFrame) -> None:
         tables = TableSet(batch.sparkSession, output)
-        changed = tables.stage("url_days", batch)
+        changed = tables.stage("tallies", batch)
         current = changed
-        if tables.parts("url_days"):
-            untouched = tables.read("url_days").join(changed, key, "left_anti")
+        if tables.parts("tallies"):
             urls = changed.select("url").distinct()
-            current = changed.unionByName(lookup_join(untouched, urls, ["url"], "left_semi"))
+            earlier = lookup_join(tables.read("tallies"), urls, ["url"], "left_semi")
+            same = [earlier[name].eqNullSafe(changed[name]) for name in tables.key("tallies")]
+            current = changed.unionByName(earlier.join(changed, same, "left_anti"))
         commit_batch(tables, fetch_backlog=_backlog(current))
 
     TableSet(spark, output).create(
-        {"url_days": Table(tallies.schema, key), "fetch_backlog": Table(_BACKLOG, ["url"])}
+        {
+            "tallies": Table(tallies.schema, ["url", "day", "block"]),
+            "fetch_backlog": Table(_BACKLOG, ["url"]),
+        }
     )
     drain(tallies, checkpoint_of(output, "fetch_backlog"), update)
     return TableSet(spark, output).read("fetch_backlog")
@@ -124,16 +127,16 @@ def new_advert_alerts_stream(
 def _backlog(tallies: DataFrame) -> DataFrame:
     """Sum each URL's tallies from its first sighting on. The window sees one row per day."""
     day = F.col("day")
-    first_seen = F.min(F.when(F.col("sighted"), day)).over(Window.partitionBy("url"))
+    first_seen = F.min("first_seen").over(Window.partitionBy("url"))
     return (
         tallies.groupBy("url", "day")
         .agg(
-            F.bool_or("sighted").alias("sighted"),
+            F.min("first_seen").alias("first_seen"),
             F.sum("fetches").alias("fetches"),
             F.bool_or("succeeded").alias("succeeded"),
         )
         .withColumn("first_seen", first_seen)
-        .where(day >= F.col("first_seen"))
+        .where(F.coalesce(day, "first_seen") >= F.col("first_seen"))
         .groupBy("url", "first_seen")
         .agg(
             F.sum("fetches").alias("fetches"),

@@ -2,14 +2,14 @@
 
 Late rows must count, so no watermark could ever expire deduplication state. What has been counted
 is kept in a Parquet table instead. A batch removes its own repeats before the shuffle, looks up
-only the weeks that it touches, and adds what is new to the totals, all in one commit. The result
-is the same for any order and batching, and a replayed batch adds nothing.
+only the weeks that it touches, and adds what is new to the totals, all in one commit. It makes no
+difference how rows are cut into batches, and a replayed batch adds nothing.
 """
 
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobgauge import schemas
@@ -56,32 +56,35 @@ def active_adverts_stream(spark: SparkSession, sightings: FeedLike, output: str)
         .unpivot(["week", "search_query"], list(counted), "kind", "value")
         .dropna()
     )
-
-    def in_periods(weekly: DataFrame) -> DataFrame:
-        starts = F.array(*[F.date_sub("week", 7 * back) for back in range(PERIOD_WEEKS)])
-        return weekly.withColumn("period_start", F.explode(starts)).drop("week")
+    key = ["period_start", "search_query"]
 
     def total(kind: str) -> Column:
         return F.sum(F.when(F.col("kind") == kind, F.col("count")).otherwise(0)).alias(kind)
 
     def gains(new: DataFrame, known: DataFrame) -> DataFrame:
-        # A new sighting is new in all its periods. Other values may be known from a nearby week.
-        is_sighting = F.col("kind") == "sightings"
-        once = new.where(is_sighting).groupBy("week", "search_query", "kind").count()
-        members = in_periods(new.where(~is_sighting)).distinct()
-        joiners = members.join(in_periods(known.where(~is_sighting)), members.columns, "left_anti")
-        return (
-            joiners.groupBy("period_start", "search_query", "kind")
-            .count()
-            .unionByName(in_periods(once))
-            .groupBy("period_start", "search_query")
-            .agg(*map(total, counted))
-        )
+        now = _distinct_per_period(known.unionByName(new))
+        before = _distinct_per_period(known).withColumn("count", -F.col("count"))
+        return now.union(before).groupBy(*key).agg(*map(total, counted))
 
-    key = ["period_start", "search_query"]
     return _keep_counts(values, gains, output, "active_adverts", key, PERIOD_WEEKS - 1)
 
 
+def _distinct_per_period(weekly: DataFrame) -> DataFrame:
+    """Counts that add up to each period's distinct values, from values that are distinct by week.
+
+    A value counts in a week only for the periods that began after its previous week.
+    """
+    in_time = Window.partitionBy("value", "kind", "search_query").orderBy("week")
+    weeks_since = (F.datediff("week", F.lag("week").over(in_time)) / 7).cast("int")
+    return (
+        weekly.withColumn("periods", F.least(weeks_since, F.lit(PERIOD_WEEKS)))
+        .groupBy("week", "periods", "search_query", "kind")
+        .count()
+        .withColumn("back", F.explode(F.sequence(F.lit(0), F.col("periods") - 1)))
+        .withColumn("period_start", F.date_sub("week", 7 * F.col("back")))
+    )
+
+
 def _keep_counts(
     facts: DataFrame,
     gains: Callable[[DataFrame, DataFrame], DataFrame],
