@@ -2,6 +2,7 @@
 
 import random
 from itertools import accumulate
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 from jobgauge.operators.components import connected_components
 from jobgauge.operators.ordering import number_rows, running_total
 from jobgauge.operators.skew import HOT_KEY_SETTING, find_hot_keys, lookup_join
-from jobgauge.session import collect_bounded
-from tests.comparison import rows_of
+from jobgauge.queries import catalog
+from jobgauge.session import collect_bounded, shared_folder
+from tests.comparison import assert_matches_sql, rows_of
 
 
 def skewed(spark, size=30_000):
@@ -68,3 +70,35 @@ def test_a_list_over_its_bound_is_refused_and_not_cut(spark):
     assert len(collect_bounded(spark.range(5), 5, "skills")) == 5
     with pytest.raises(ValueError, match="at most 4 skills"):
         collect_bounded(spark.range(5), 4, "skills")
+
+
+@pytest.mark.parametrize("name", ["upsert_sightings", "salary_by_role", "repost_groups"])
+def test_losing_all_shuffle_output_between_steps_changes_nothing(
+    spark, awkward_data, as_at_scale, monkeypatch, name
+):
+    environment = spark._jsc.sc().env()
+    frame_type = type(spark.range(0))
+    checkpoint, losses = frame_type.checkpoint, []
+
+    def checkpoint_and_lose_the_executor(rows):
+        kept = checkpoint(rows)
+        losses.append(environment.executorId())
+        environment.mapOutputTracker().removeOutputsOnExecutor(losses[-1])
+        return kept
+
+    monkeypatch.setattr(frame_type, "checkpoint", checkpoint_and_lose_the_executor)
+    query = catalog()[name]
+    assert_matches_sql(query.run(spark, awkward_data), query.sql, awkward_data)
+    assert losses
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    session = Mock()
+    session.sparkContext.master = "yarn"
+    session.sparkContext.getCheckpointDir.return_value = session.conf.get.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session)
+
+    session.conf.get.return_value = "hdfs:///shared"
+    shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
