@@ -35,7 +35,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     probes = min(threshold, _PROBES_PER_HOT_KEY)
     heaviest = (
         rows.select(F.xxhash64(*keys).alias("key"))
-        .sample(probes / threshold, seed=0)
+        .sample(fraction=probes / threshold, seed=0)
         .groupBy("key")
         .count()
         .where(F.col("count") > probes)
@@ -66,7 +66,7 @@ def split_hot_keys(
     )
     shards = F.when(is_hot(hot, keys), sizes[F.xxhash64(*keys)]).otherwise(1)
     # The partition number separates identical rows and, unlike a random number, survives a retry.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), shards)
+    salt = F.pmod(F.pmod(F.hash(*rows.columns), shards) + F.spark_partition_id(), shards)
     every_salt = F.explode(F.sequence(F.lit(0), shards - 1))
     return rows.withColumn(_SALT, salt), table.withColumn(_SALT, every_salt), [*keys, _SALT]
 

@@ -50,7 +50,7 @@ def list_skipped_postings(spark: SparkSession, location: str) -> DataFrame:
 
 
 def run_enrichment(spark: SparkSession, snapshots: FeedLike, location: str) -> EnrichmentReport:
-    """Enrich the store at ``location`` from a log of fetched pages."""
+    """Give the stored postings their page text from a log of fetched pages."""
     fetched = read_feed(spark, snapshots, schemas.SNAPSHOTS)
     return enrich_postings(prepare_store(spark, location), fetched)
 

@@ -112,7 +112,7 @@ def ingest_responses(store: Store, responses: DataFrame) -> IngestReport:
 
 
 def run_ingest(spark: SparkSession, responses: FeedLike, location: str) -> IngestReport:
-    """Load all landed search responses into the store at ``location``."""
+    """Load all landed search responses into the store, setting the failed ones aside."""
     landed = read_feed(spark, responses, schemas.RESPONSES)
     return ingest_responses(prepare_store(spark, location), landed)
 

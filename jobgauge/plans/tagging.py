@@ -69,7 +69,7 @@ def append_skills(store: Store, rows: DataFrame) -> int:
 def run_tagging(
     spark: SparkSession, location: str, run_date: date, vocabulary: Vocabulary | None = None
 ) -> TaggingReport:
-    """Tag the store at ``location``, by default with its saved or the standard vocabulary."""
+    """Tag the untagged postings, by default with the store's saved or the standard vocabulary."""
     return tag_postings(prepare_store(spark, location), run_date, vocabulary)
 
 

@@ -55,16 +55,19 @@ def location(tmp_path) -> str:
 @pytest.fixture
 def configure(spark):
     """Change session settings for the rest of the test."""
-    changed = []
+    before = {}
 
     def apply(values: dict[str, str]) -> None:
         for name, value in values.items():
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
-            changed.append(name)
 
     yield apply
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
