@@ -18,6 +18,8 @@ REPOST_KEYS = (("redirect_url", "location"), ("company", "title", "description")
 # Shorter names that differ in one letter are too often different employers.
 MIN_TYPO_STEM = 10
 
+_DIGEST_CHARS = 64
+
 
 def repost_groups(postings: DataFrame) -> DataFrame:
     """Each posting's vacancy: the smallest id, the size and the first pull of its group."""
@@ -53,7 +55,8 @@ def company_name_groups(postings: DataFrame) -> DataFrame:
     names = materialize(counts.withColumn("stem", company_stem(F.col("company")))).dropna()
     long_stems = names.select("stem").where(F.length("stem") >= MIN_TYPO_STEM).distinct()
     members = connected_components(_one_edit_links(long_stems)).toDF("stem", "component")
-    employers = lookup_join(names, members, ["stem"], "left").select(
+    by_handle = names.withColumn("stem", _handle(F.col("stem")))
+    employers = lookup_join(by_handle, members, ["stem"], "left").select(
         "company", "postings", F.coalesce("component", "stem").alias("employer")
     )
     groups = employers.groupBy("employer").agg(
@@ -74,8 +77,13 @@ def _digest(columns: tuple[str, ...]) -> Column:
     return F.unhex(F.sha2(F.concat(*framed), 256))
 
 
+def _handle(text: Column) -> Column:
+    """The text, or its SHA-256 if that is shorter, so a page pasted in as a name stays cheap."""
+    return F.when(F.octet_length(text) < _DIGEST_CHARS, text).otherwise(F.sha2(text, 256))
+
+
 def _one_edit_links(stems: DataFrame) -> DataFrame:
-    """Edges that connect all stems which differ by one inserted, deleted or replaced letter.
+    """Edges between handles that connect all stems which are one letter apart.
 
     Each stem is filed under itself and under what remains when one letter is taken out. Stems with
     the same remainder and gap differ by a replacement; a stem that is itself the remainder is one
@@ -83,10 +91,13 @@ def _one_edit_links(stems: DataFrame) -> DataFrame:
     size of the alphabet.
     """
     gap, length = F.col("gap"), F.length("stem")
-    filed = stems.withColumn("gap", F.explode(F.sequence(F.lit(1), length + 1))).withColumn(
-        "remainder", F.overlay("stem", F.lit(""), gap, 1)
+    filed = (
+        stems.select("stem", _handle(F.col("stem")).alias("a"), length.alias("length"))
+        .withColumn("gap", F.explode(F.sequence(F.lit(1), length + 1)))
+        .withColumn("remainder", F.overlay("stem", F.lit(""), gap, 1))
+        .select("a", "gap", "length", _handle(F.col("remainder")).alias("remainder"))
     )
     alike = Window.partitionBy("remainder")
-    whole = F.max(F.when(gap > length, F.col("stem"))).over(alike)
-    same_gap = F.min("stem").over(alike.orderBy("gap").rangeBetween(0, 0))
-    return filed.select(F.col("stem").alias("a"), F.coalesce(whole, same_gap).alias("b"))
+    whole = F.max(F.when(gap > F.col("length"), F.col("a"))).over(alike)
+    same_gap = F.min("a").over(alike.orderBy("gap").rangeBetween(0, 0))
+    return filed.select("a", F.coalesce(whole, same_gap).alias("b"))

@@ -62,7 +62,7 @@ def run_description_updates(spark: SparkSession, updates: FeedLike, location: st
     written = store.stage(tables.PAGE_TEXTS, latest.join(store.postings("id"), "id", "left_semi"))
     # These texts no longer stem from a fetch, so the page stream must leave them alone.
     sources = {}
-    if store.parts(tables.PAGE_SOURCES):
+    if store.has_data(tables.PAGE_SOURCES):
         streamed = store.read(tables.PAGE_SOURCES)
         sources[tables.PAGE_SOURCES] = streamed.join(written, "id", "left_anti")
     updated = store.commit(replace=sources)[tables.PAGE_TEXTS]

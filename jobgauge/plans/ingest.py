@@ -1,7 +1,7 @@
 """Jobs that load search responses and flat sightings into the store."""
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import astuple, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LoadCounts:
+    """Distinct responses, those that failed, the adverts in the rest, and the postings added."""
+
     responses: int = 0
     failed: int = 0
     fetched: int = 0
@@ -71,7 +73,9 @@ def quarantine_rows(store: Store, inspected: DataFrame) -> dict[str, DataFrame]:
     """The failed responses that the quarantine does not hold yet, as rows to append."""
     held = store.read(tables.QUARANTINE)
     failed = failed_responses(inspected).select(*held.columns)
-    return {tables.QUARANTINE: failed.subtract(held) if store.parts(tables.QUARANTINE) else failed}
+    if store.has_data(tables.QUARANTINE):
+        failed = failed.subtract(held)
+    return {tables.QUARANTINE: failed}
 
 
 def append_postings(store: Store, sightings: DataFrame) -> UpsertReport:
@@ -79,7 +83,7 @@ def append_postings(store: Store, sightings: DataFrame) -> UpsertReport:
 
     A sighting without a source id cannot be recognised among the postings, so its own id is noted.
     """
-    if store.parts(tables.ANONYMOUS_SIGHTINGS):
+    if store.has_data(tables.ANONYMOUS_SIGHTINGS):
         noted = store.read(tables.ANONYMOUS_SIGHTINGS)
         anonymous = sightings.where(F.isnull("source_id")).dropDuplicates(["sighting_id"])
         unseen = anonymous.join(noted, "sighting_id", "left_anti")
@@ -102,13 +106,12 @@ def ingest_responses(store: Store, responses: DataFrame) -> IngestReport:
         lambda: collect_bounded(tally, MAX_SEARCHES, "searches"),
         lambda: store.commit(append=change_rows(changes) | quarantine_rows(store, inspected)),
     )
-    report = IngestReport(
-        total=LoadCounts(*map(sum, zip(*[figures for _, *figures in lines]))),
-        per_search={search: LoadCounts(*figures) for search, *figures in lines},
-        backfilled=written[tables.URL_FILLS],
-    )
-    log.info("%s", report)
-    return report
+    per_search = {search: LoadCounts(*figures) for search, *figures in lines}
+    total = LoadCounts(*map(sum, zip(*map(astuple, per_search.values()))))
+    for search, counts in per_search.items():
+        log.info("%s: %s", search or "damaged records", counts)
+    log.info("all searches: %s, %d URLs backfilled", total, written[tables.URL_FILLS])
+    return IngestReport(total, per_search, backfilled=written[tables.URL_FILLS])
 
 
 def run_ingest(spark: SparkSession, responses: FeedLike, location: str) -> IngestReport:

@@ -29,7 +29,8 @@ def adopt_files(
     """Create the store if it is absent, and add existing Parquet postings and tags in place.
 
     The files are neither copied nor changed, and must stay where they are until the store is
-    compacted. A path that was adopted before is ignored.
+    compacted. A path that was adopted before is ignored. Ids are kept as they are; postings that
+    share an id also share later tags, URLs and page texts.
     """
     store = create_tables(spark, location)
     for path in postings:
@@ -74,7 +75,7 @@ def run_sqlite_import(spark: SparkSession, database: str, location: str) -> dict
         ValueError: If the store has postings already, since ids would then collide.
     """
     store = prepare_store(spark, location)
-    if store.parts(tables.POSTINGS):
+    if store.has_data(tables.POSTINGS):
         raise ValueError(f"the store at {location} is not empty")
 
     def read(table: str, day: str) -> DataFrame:

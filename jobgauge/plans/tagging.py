@@ -80,7 +80,7 @@ def run_skill_batches(spark: SparkSession, batches: FeedLike, location: str) ->
     """
     store = prepare_store(spark, location)
     handed_in = read_feed(spark, batches, schemas.SKILL_BATCHES)
-    if store.parts(tables.ACCEPTED_BATCHES):
+    if store.has_data(tables.ACCEPTED_BATCHES):
         applied = store.read(tables.ACCEPTED_BATCHES)
         handed_in = lookup_join(handed_in, applied, ["batch_id"], "left_anti")
 

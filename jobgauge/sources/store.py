@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from jobgauge import schemas
 from jobgauge.operators.postings import evolve_schema, overwrite_column
+from jobgauge.operators.skew import lookup_join
 from jobgauge.schemas import DATE, FLAG, INT, LONG, TEXT, UTC_TIME, struct
 from jobgauge.sources.table_set import Table, TableSet
 from jobgauge.vocabulary import DEFAULT_VOCABULARY, Vocabulary
@@ -30,10 +31,12 @@ RUNS = "runs"
 
 TABLES = {
     POSTINGS: Table(schemas.POSTINGS),
+    # Adopted files of older schemas, until they are migrated.
     OUTDATED_POSTINGS: Table(schemas.LEGACY_POSTINGS),
     URL_FILLS: Table(struct(id=LONG, redirect_url=TEXT)),
     PAGE_TEXTS: Table(struct(id=LONG, full_description=TEXT, has_page=FLAG), key=["id"]),
     SKILLS: Table(schemas.SKILLS),
+    # Failed responses, kept whole for inspection.
     QUARANTINE: Table(
         struct(
             response_id=LONG,
@@ -44,11 +47,15 @@ TABLES = {
             body=TEXT,
         )
     ),
+    # Why enrichment last passed a posting over.
     SKIPPED_PAGES: Table(struct(id=LONG, redirect_url=TEXT, outcome=TEXT), key=["id"]),
+    # The fetch behind each streamed text, so that an earlier one can still replace it.
     PAGE_SOURCES: Table(
         struct(id=LONG, redirect_url=TEXT, fetched_at=UTC_TIME, fetch_id=LONG), key=["id"]
     ),
+    # Whether a dated run tagged a posting from its page or from its snippet.
     TAG_SOURCES: Table(struct(id=LONG, source_id=TEXT, text_source=TEXT), key=["id"]),
+    # The last three record what has been applied, so that nothing is applied twice.
     ACCEPTED_BATCHES: Table(struct(batch_id=LONG)),
     ANONYMOUS_SIGHTINGS: Table(struct(sighting_id=LONG)),
     RUNS: Table(
@@ -93,7 +100,7 @@ class Store(TableSet):
             postings = postings.unionByName(evolve_schema(outdated))
         postings = with_page_flag(postings)
         for column, table in _SIDE_TABLES.items():
-            if column in columns and self.parts(table):
+            if column in columns and self.has_data(table):
                 postings = overwrite_column(postings, self.read(table), column)
         return postings.select(*columns)
 
@@ -114,11 +121,9 @@ class Store(TableSet):
 
     def run_tags(self) -> DataFrame:
         """The tags that dated runs appended, by ``source_id`` and with their ``text_source``."""
-        return (
-            self.skills()
-            .withColumnRenamed("posting_id", "id")
-            .join(self.read(TAG_SOURCES), "id")
-            .select("source_id", "skill", "category", "extracted_date", "text_source")
+        tags = self.skills().withColumnRenamed("posting_id", "id")
+        return lookup_join(tags, self.read(TAG_SOURCES), ["id"]).select(
+            "source_id", "skill", "category", "extracted_date", "text_source"
         )
 
     def streamed_pages(self) -> DataFrame:

@@ -66,6 +66,10 @@ class TableSet:
         """The Parquet locations that make up a table."""
         return [self._locate(part) for part in self._state["tables"][name]["parts"]]
 
+    def has_data(self, name: str) -> bool:
+        """Whether anything has been added to a table. No Spark job is needed to tell."""
+        return bool(self.parts(name))
+
     def unused_parts(self) -> list[str]:
         """Folders left by replaced tables and stopped jobs, for an administrator to remove."""
         used = {part for name in self.names for part in self.parts(name)}

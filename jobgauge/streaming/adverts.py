@@ -82,7 +82,7 @@ def fetch_backlog_stream(
         tables = TableSet(batch.sparkSession, output)
         changed = tables.stage("tallies", batch)
         current = changed
-        if tables.parts("tallies"):
+        if tables.has_data("tallies"):
             urls = changed.select("url").distinct()
             earlier = lookup_join(tables.read("tallies"), urls, ["url"], "left_semi")
             same = [earlier[name].eqNullSafe(changed[name]) for name in tables.key("tallies")]

@@ -103,13 +103,14 @@ def _keep_counts(
     def update(batch: DataFrame) -> None:
         tables = TableSet(batch.sparkSession, output)
         new, known = batch.distinct(), tables.read(ledger)
-        if tables.parts(ledger):
+        if tables.has_data(ledger):
             new = materialize(new)
             steps = [timedelta(weeks=step) for step in range(-nearby_weeks, nearby_weeks + 1)]
             weeks = {week + step for week in distinct_days(new, "week") for step in steps}
             known = known.where(F.col("week").isin(weeks))
             new = new.join(known, facts.columns, "left_anti")
-        added = gains(tables.stage(ledger, new), known)
+        # Sorted files let later batches skip the weeks that they do not touch.
+        added = gains(tables.stage(ledger, new.sortWithinPartitions("week")), known)
         sums = [F.sum(column).alias(column) for column in added.columns if column not in key]
         totals = tables.read(name).unionByName(added).groupBy(*key).agg(*sums)
         tables.commit(replace={name: totals})

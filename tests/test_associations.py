@@ -112,6 +112,15 @@ def test_company_groups_agree_with_comparing_every_two_names(spark):
     assert_same_rows(company_name_groups(frame(spark, "job_postings", rows)).collect(), expected)
 
 
+def test_very_long_company_names_are_compared_whole(spark):
+    # These overlong names are made up for the test.
+    page = "abcdefghij" * 1_000
+    groups = [[page, page + "x", page + "y"], [page + "zzz"], [page[:63], page[:64], page[:65]]]
+    rows = [{"id": 0, "company": name} for group in groups for name in group]
+    expected = [(name, group[0], 1, len(group)) for group in groups for name in group]
+    assert_same_rows(company_name_groups(frame(spark, "job_postings", rows)).collect(), expected)
+
+
 def test_any_skill_name_can_head_a_matrix_column(spark):
     reach = dashboard.tag_reach(*tagged_frames(spark, {1: ["Node.js", "Role", "SQL", "sql"]}))
     wide = dashboard.role_skill_matrix_wide(reach)
