@@ -13,6 +13,15 @@ from tests.tables import write_data_folder
 settings.register_profile("repeatable", deadline=None, derandomize=True, database=None)
 settings.load_profile("repeatable")
 
+# Small tables take the paths of large ones: no broadcasts, many tasks and batches, salted keys.
+AS_AT_SCALE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+    "spark.jobgauge.hotKeyRows": "12",
+    "spark.jobgauge.broadcastRows": "0",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -72,16 +81,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_at_scale(configure):
-    """Make small tables take the paths of large ones: no broadcasts, many tasks, salted keys."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
-            "spark.jobgauge.hotKeyRows": "12",
-            "spark.jobgauge.broadcastRows": "0",
-        }
-    )
+    configure(AS_AT_SCALE)
 
 
 @pytest.fixture

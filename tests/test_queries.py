@@ -1,38 +1,53 @@
-"""Every named query against its SQL, on sample data, awkward data and empty tables."""
+"""Every named query against its SQL, on sample data, awkward data and empty tables.
+
+The awkward market runs with the settings that make it take the paths of large data.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from jobgauge.queries import catalog
 from tests.comparison import assert_matches_sql
+from tests.conftest import AS_AT_SCALE
 
 QUERIES = catalog()
 WITH_SQL = [name for name, query in QUERIES.items() if query.sql]
 WITHOUT_SQL = [name for name, query in QUERIES.items() if not query.sql]
 
 
-def check(spark, name, data_dir):
-    result = QUERIES[name].run(spark, data_dir)
-    assert_matches_sql(result, QUERIES[name].sql, data_dir)
-    return result
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_data, awkward_data, empty_data):
+    """Runs the selected comparisons a few at a time, since one alone leaves most cores idle."""
+    at_scale = spark.newSession()
+    for setting, value in AS_AT_SCALE.items():
+        at_scale.conf.set(setting, value)
+    markets = {
+        "sample": (spark, str(sample_data / "sf0.001")),
+        "awkward": (at_scale, awkward_data),
+        "empty": (spark, empty_data),
+    }
 
+    def compare(market, name):
+        session, data_dir = markets[market]
+        result = QUERIES[name].run(session, data_dir)
+        assert_matches_sql(result, QUERIES[name].sql, data_dir)
+        return result
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_market(spark, sample_data, name):
-    check(spark, name, str(sample_data / "sf0.001"))
+    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {test.nodeid: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_awkward_market_on_the_paths_for_large_data(spark, awkward_data, as_at_scale, capsys, name):
-    check(spark, name, awkward_data).explain()
+@pytest.mark.parametrize("market", ["sample", "awkward", "empty"])
+def test_a_query_matches_its_sql(comparisons, request, capsys, market, name):
+    comparisons[request.node.nodeid].result().explain()
     plan = capsys.readouterr().out
     assert not any(node in plan for node in ("Cartesian", "NestedLoopJoin", "BatchEvalPython"))
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_empty_tables(spark, empty_data, name):
-    check(spark, name, empty_data)
-
-
 @pytest.mark.parametrize("name", WITHOUT_SQL)
 def test_empty_tables_give_no_rows(spark, empty_data, name):
     assert QUERIES[name].run(spark, empty_data).collect() == []
