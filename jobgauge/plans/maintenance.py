@@ -6,10 +6,13 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobgauge import schemas
 from jobgauge.functions.fields import iso_date
 from jobgauge.operators.postings import evolve_schema, missing_columns
+from jobgauge.operators.tagging import tagged_ids
+from jobgauge.session import materialize
 from jobgauge.sources import store as tables
 from jobgauge.sources.sqlite import read_sqlite
 from jobgauge.sources.store import Store, create_tables
@@ -90,12 +93,20 @@ def run_sqlite_import(spark: SparkSession, database: str, location: str) -> dict
 
 
 def run_compaction(spark: SparkSession, location: str) -> dict[str, int]:
-    """Fold the side tables into the postings and rewrite the tags; return the rows of each.
+    """Rewrite the store for cheap reading; return the rows written to each table.
 
-    Afterwards reading needs no joins and the store no longer depends on adopted files.
+    Afterwards reading needs no joins and no adopted files. Tagged postings lie apart from the rest,
+    and those without a page lie together, so weekly runs skip the texts that they have no use for.
     """
     store = prepare_store(spark, location)
-    current = {tables.POSTINGS: store.postings(), tables.SKILLS: store.skills()}
+    flags = tagged_ids(store.skills()).withColumn("tagged", F.lit(True))
+    flagged = store.postings().join(flags, "id", "left")
+    postings = materialize(flagged.sortWithinPartitions(F.isnull("full_description"), "id"))
+    current = {
+        tables.POSTINGS: postings.where(F.isnull("tagged")),
+        tables.SETTLED_POSTINGS: postings.where("tagged"),
+        tables.SKILLS: store.skills(),
+    }
     written = store.commit(replace=current, clear=[tables.URL_FILLS, tables.PAGE_TEXTS])
     log.info("compacted %s", written)
     return written

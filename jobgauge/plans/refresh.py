@@ -71,7 +71,7 @@ def apply_runs(
     enrichment = materialize(
         enrichment_timeline(store.postings_without_page(), changes, snapshots, runs)
     )
-    texts = store.postings("source_id", *TEXT_COLUMNS)
+    texts = store.tagging_candidates("source_id", *TEXT_COLUMNS)
     tagging = materialize(
         tagging_timeline(texts, store.skills(), changes, enrichment, vocabulary, runs[0])
     )

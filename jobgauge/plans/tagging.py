@@ -43,7 +43,7 @@ def tag_postings(
 ) -> TaggingReport:
     """Tag the postings that have no tags yet. Those without a match stay pending."""
     vocabulary = vocabulary or store.vocabulary()
-    pending = pending_extraction(store.postings(*TEXT_COLUMNS), store.skills())
+    pending = pending_extraction(store.tagging_candidates(*TEXT_COLUMNS), store.skills())
     matches = materialize(match_skills(pending, vocabulary))
     rows = extract_skill_rows(matches, vocabulary, run_date)
     totals = extraction_summary(matches).where(F.col("text_source") == "all").drop("text_source")
@@ -114,6 +114,8 @@ def run_retagging(
             tables.SKILLS: extract_skill_rows(matches, edited, run_date),
         },
         clear=[tables.TAG_SOURCES],
+        # A posting that had tags may have none now, and must then be tried again by later runs.
+        move={tables.SETTLED_POSTINGS: tables.POSTINGS},
     )
     log.info("retagged: %s", written)
     return tag_changes(old_tags, store.skills(), store.postings("id"))

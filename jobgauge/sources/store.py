@@ -5,6 +5,9 @@ page text, go to narrow side tables and are joined in on reading. A weekly run t
 what is new and never rewrites what is stored.
 """
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from jobgauge.sources.table_set import Table, TableSet
 from jobgauge.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 POSTINGS = "postings"
+SETTLED_POSTINGS = "settled_postings"
 OUTDATED_POSTINGS = "outdated_postings"
 URL_FILLS = "url_fills"
 PAGE_TEXTS = "page_texts"
@@ -31,6 +35,8 @@ RUNS = "runs"
 
 TABLES = {
     POSTINGS: Table(schemas.POSTINGS),
+    # Postings that had tags at the last compaction. Tagging runs do not read them.
+    SETTLED_POSTINGS: Table(schemas.POSTINGS),
     # Adopted files of older schemas, until they are migrated.
     OUTDATED_POSTINGS: Table(schemas.LEGACY_POSTINGS),
     URL_FILLS: Table(struct(id=LONG, redirect_url=TEXT)),
@@ -73,7 +79,7 @@ TABLES = {
     ),
 }
 
-_SIDE_TABLES = {"redirect_url": URL_FILLS, "full_description": PAGE_TEXTS, "has_page": PAGE_TEXTS}
+_SIDE_TABLES = {"redirect_url": URL_FILLS, "full_description": PAGE_TEXTS}
 
 # Counting never gets this far, so a stray tag with a higher posting id needs no room.
 _UNREACHABLE_ID = 2**62
@@ -94,23 +100,24 @@ class Store(TableSet):
 
     def postings(self, *columns: str) -> DataFrame:
         """The current postings. Naming the columns spares the joins that they do not need."""
-        columns = columns or tuple(schemas.POSTINGS.names)
-        postings = self.read(POSTINGS)
-        for outdated in self.outdated_postings():
-            postings = postings.unionByName(evolve_schema(outdated))
-        postings = with_page_flag(postings)
-        for column, table in _SIDE_TABLES.items():
-            if column in columns and self.has_data(table):
-                postings = overwrite_column(postings, self.read(table), column)
-        return postings.select(*columns)
+        return self._brought_up_to_date(self._as_written(), columns or schemas.POSTINGS.names)
+
+    def tagging_candidates(self, *columns: str) -> DataFrame:
+        """The postings that may lack tags: all but those that compaction has set apart."""
+        return self._brought_up_to_date(self._as_written(settled=False), columns)
 
     def postings_without_page(self) -> DataFrame:
         """The ``id`` and ``redirect_url`` of the postings that have no page text.
 
-        The side table is asked only for its flag, so no page text is shuffled.
+        No page text is shuffled: the null test reaches the scan, and the side table has a flag.
         """
-        flagged = self.postings("id", "redirect_url", "has_page")
-        return flagged.where(~F.col("has_page")).drop("has_page")
+        written, columns = self._as_written(), ["id", "redirect_url"]
+        lacking = written.where(F.isnull("full_description")).select(*columns)
+        if self.has_data(PAGE_TEXTS):
+            later = self.read(PAGE_TEXTS).select("id", "has_page")
+            cleared = written.select(*columns).join(later.where("not has_page"), "id", "left_semi")
+            lacking = lacking.join(later, "id", "left_anti").union(cleared)
+        return self._brought_up_to_date(lacking, columns)
 
     def pending_pages(self) -> DataFrame:
         """The postings that wait for their page text and have a URL to get it from."""
@@ -145,6 +152,18 @@ class Store(TableSet):
             return Vocabulary.from_table(self.read(VOCABULARY))
         return DEFAULT_VOCABULARY
 
+    def _as_written(self, settled: bool = True) -> DataFrame:
+        groups = [self.read(POSTINGS), *map(evolve_schema, self.outdated_postings())]
+        if settled and self.has_data(SETTLED_POSTINGS):
+            groups.append(self.read(SETTLED_POSTINGS))
+        return reduce(DataFrame.unionByName, groups)
+
+    def _brought_up_to_date(self, postings: DataFrame, columns: Sequence[str]) -> DataFrame:
+        for column, table in _SIDE_TABLES.items():
+            if column in columns and self.has_data(table):
+                postings = overwrite_column(postings, self.read(table), column)
+        return postings.select(*columns)
+
 
 def with_page_flag(rows: DataFrame) -> DataFrame:
     """Add ``has_page``, which every row of the page texts carries beside ``full_description``."""

@@ -118,11 +118,12 @@ class TableSet:
         append: Mapping[str, DataFrame] | None = None,
         replace: Mapping[str, DataFrame] | None = None,
         clear: Sequence[str] = (),
+        move: Mapping[str, str] | None = None,
     ) -> dict[str, int]:
         """Add to, replace and empty tables in one step; return the rows written to each.
 
         A new table takes the schema of its rows. Rows for a keyed table must not repeat a key.
-        If nothing changes, nothing is published.
+        ``move`` hands all files of one table to another. If nothing changes, nothing is published.
         """
         replace = replace or {}
         incoming = {**(append or {}), **replace}
@@ -139,6 +140,9 @@ class TableSet:
             entries[name]["parts"] = []
         for name, part in written:
             entries[name]["parts"] += part.folders
+        for source, target in (move or {}).items():
+            entries[target]["parts"] += entries[source]["parts"]
+            entries[source]["parts"] = []
         self._publish(state)
         return {name: part.rows for name, part in written}
 

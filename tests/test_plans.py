@@ -4,11 +4,14 @@ import re
 
 import pytest
 
+from jobgauge.plans.enrichment import run_enrichment
 from jobgauge.plans.ingest import run_upsert
+from jobgauge.plans.maintenance import run_compaction
 from jobgauge.plans.reports import run_skill_report
 from jobgauge.queries import catalog
 from jobgauge.queries.inputs import scratch_store
 from jobgauge.sources.feeds import table_path
+from jobgauge.sources.store import open_store
 
 
 @pytest.fixture
@@ -73,3 +76,14 @@ def test_reports_read_neither_texts_nor_side_tables(spark, awkward_data, plan_of
     plan = plan_of(run_skill_report(spark, location))
     assert columns_read(plan) == {"id", "search_query", "posting_id", "skill", "category"}
     assert "url_fills" not in plan
+
+
+def test_a_run_on_a_compacted_store_skips_the_texts_it_has_no_use_for(spark, awkward_data, plan_of):
+    location = scratch_store(spark, awkward_data, with_skills=True)
+    run_compaction(spark, location)
+    assert run_enrichment(spark, table_path(awkward_data, "page_snapshots"), location).enriched
+    store = open_store(spark, location)
+    assert "settled_postings" not in plan_of(store.tagging_candidates("id", "full_description"))
+
+    scans = re.findall(r"FileScan .*full_description:string.*", plan_of(store.pending_pages()))
+    assert scans and all("IsNull(full_description)" in scan for scan in scans)

@@ -11,6 +11,7 @@ from jobgauge.plans.ingest import run_upsert, run_url_backfill, run_validation
 from jobgauge.plans.maintenance import (
     MigrationReport,
     adopt_files,
+    run_compaction,
     run_migration,
     run_sqlite_import,
 )
@@ -23,6 +24,7 @@ from jobgauge.plans.tagging import (
     run_tagging,
 )
 from jobgauge.sources.store import OUTDATED_POSTINGS, QUARANTINE, open_store
+from jobgauge.vocabulary import Skill, Vocabulary
 from tests.comparison import rows_of
 from tests.tables import MONDAY, frame, land, response
 
@@ -131,6 +133,7 @@ def test_updates_can_clear_a_text_and_be_applied_again(spark, stored, tmp_path,
     arrival = {"sighting_id": 1, "source_id": "c", "pulled_date": MONDAY}
     run_upsert(spark, land(tmp_path, "sightings", [arrival]), location)
     assert stored("id", "full_description") == [(10, None), (5, None), (9, "new")]
+    assert rows_of(open_store(spark, location).postings_without_page()) == [(10, None), (5, None)]
 
 
 def test_only_accepted_batches_reach_the_store_and_only_once(spark, stored, tmp_path, location):
@@ -171,6 +174,17 @@ def test_retagging_swaps_list_and_tags_together(
     assert stored_tags(spark, location) == [(5, "Rust")]
 
 
+def test_a_posting_that_loses_its_tags_after_compaction_is_pending(
+    spark, stored, tmp_path, location
+):
+    run_compaction(spark, location)
+    run_retagging(spark, land(tmp_path, "vocabulary_edits", []), location, MONDAY)
+    assert stored_tags(spark, location) == [(9, "SQL")]
+    run_tagging(spark, location, MONDAY, Vocabulary([Skill("Rust", "Language", ["rust"])]))
+    assert stored_tags(spark, location) == [(5, "Rust"), (9, "SQL")]
+    assert stored("id") == [(5,), (9,)]
+
+
 def test_a_failed_response_is_quarantined_once(spark, tmp_path, location):
     # The cut body is made up for the test.
     rows = [response(1, [{}]), response(2, [], body="{"), response(3, [], status=None, body=None)]

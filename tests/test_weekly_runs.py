@@ -171,9 +171,12 @@ def test_a_restart_gives_the_same_store(spark, two_weeks, tmp_path, stopping_at_
 
 def test_compaction_keeps_the_contents(spark, store_location):
     before = contents(spark, store_location)
-    assert run_compaction(spark, store_location) == {"postings": 7, "skills": 12}
+    written = run_compaction(spark, store_location)
+    assert written == {"postings": 1, "settled_postings": 6, "skills": 12}
     assert contents(spark, store_location) == before
-    assert len(open_store(spark, store_location).parts("postings")) == 1
+    store = open_store(spark, store_location)
+    assert len(store.parts("postings")) == 1
+    assert rows_of(store.tagging_candidates("source_id")) == [("None",)]
 
 
 def test_the_dashboard_replaces_its_earlier_edition(spark, store_location, location, tmp_path):
@@ -243,6 +246,7 @@ def test_catching_up_equals_running_week_by_week(spark, awkward_data, tmp_path,
         return run_catch_up(spark, feed, pages, str(at_once), vocabulary).collect()
 
     assert catch_up(days[:2]) == expected[:2]
+    run_compaction(spark, str(at_once))
     with stopping_at_commit(published=True):
         catch_up(days[2:])
     assert catch_up(days[:1]) == expected
