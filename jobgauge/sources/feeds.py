@@ -47,7 +47,7 @@ def stream_feed(spark: SparkSession, feed: FeedLike, schema: StructType) -> Data
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
