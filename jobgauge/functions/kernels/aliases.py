@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 
 from jobgauge.functions.kernels.words import Lexicon, Words, as_mask, group_by_row, sorted_distinct
 
+_OPENING_BYTES = 3
+
 
 class Alias(NamedTuple):
     """An alias ready for searching.
@@ -71,18 +73,20 @@ def _hit_rows(texts: pa.Array, lexicon: Lexicon, aliases: Sequence[Alias]) -> It
     texts that hold its stem.
     """
     folded = _fold_case(lexicon.spellings)
-    alphabetical = pc.sort_indices(folded).to_numpy()
-    listed = folded.take(alphabetical).to_pylist()
     stems = _fold_case(pa.array([alias.stem for alias in aliases], pa.string())).to_pylist()
+    possible = _opening_like(folded, stems)
+    alphabetical = possible[pc.sort_indices(folded.take(possible)).to_numpy()]
+    listed = folded.take(alphabetical).to_pylist()
 
     # In alphabetical order, the words that fit an alias form one range.
-    ranges, wanted = [], np.zeros(len(listed), bool)
+    ranges, place_of = [], np.full(len(folded), -1)
     for alias, stem in zip(aliases, stems):
         last = stem + chr(sys.maxunicode) if stem and alias.pattern else stem
-        ranges.append((bisect_left(listed, stem), bisect_right(listed, last)))
-        wanted[alphabetical[slice(*ranges[-1])]] = True
-    rows, codes, _ = lexicon.words(wanted)
-    places = np.argsort(alphabetical)[codes]
+        start, stop = bisect_left(listed, stem), bisect_right(listed, last)
+        ranges.append((start, stop))
+        place_of[alphabetical[start:stop]] = np.arange(start, stop)
+    rows, codes, _ = lexicon.words(place_of >= 0)
+    places = place_of[codes]
     order = np.argsort(places)
     rows, places = rows[order], places[order]
 
@@ -95,6 +99,16 @@ def _hit_rows(texts: pa.Array, lexicon: Lexicon, aliases: Sequence[Alias]) -> It
         yield hits
 
 
+def _opening_like(words: pa.Array, stems: Sequence[str]) -> np.ndarray:
+    """The places of the words that begin with the first few bytes of some stem."""
+    openings = {stem.encode()[:_OPENING_BYTES] for stem in stems if stem}
+    possible = np.zeros(len(words), bool)
+    for size in set(map(len, openings)):
+        starts = pc.binary_slice(words.cast(pa.binary()), 0, size)
+        possible |= as_mask(pc.is_in(starts, pa.array(openings)))
+    return np.flatnonzero(possible)
+
+
 def _times_hit(hit_texts: pa.Array, alias: Alias) -> np.ndarray:
     """Counting needs look-around, which RE2 lacks, so it only picks the texts with a repeat."""
     twice = f"(?i:{alias.pattern})(?s:.*)(?i:{alias.pattern})"

@@ -121,5 +121,7 @@ def _texts_per_word(words: Words) -> np.ndarray:
 
 def _separator_of(words: pa.Array) -> str:
     """A character class that matches whatever can stand between these words."""
-    letters = set("".join(words.filter(pc.invert(pc.string_is_ascii(words))).to_pylist()))
+    accented = words.filter(pc.invert(pc.string_is_ascii(words))).cast(pa.string())
+    (joined,) = pc.binary_join(pa.ListArray.from_arrays([0, len(accented)], accented), "")
+    letters = set(joined.as_py())
     return rf"[^\w{''.join(letters)}]" if len(letters) <= _SMALL_ALPHABET else NOT_WORD
