@@ -65,7 +65,8 @@ def apply_runs(
         return
     runs = sorted(days)
     vocabulary = vocabulary or store.vocabulary()
-    responses = responses.where(F.col("pulled_date").isin(runs))
+    # Damaged records have no date. They come along so that they reach the quarantine.
+    responses = responses.where(F.col("pulled_date").isin(runs) | F.isnull("pulled_date"))
 
     inspected, changes = plan_load(store, responses)
     enrichment = materialize(

@@ -45,11 +45,13 @@ def refresh_stream(
 
     def refresh(batch: DataFrame) -> None:
         store = open_store(batch.sparkSession, location)
-        landed, applied = distinct_days(batch), distinct_days(store.read(tables.RUNS))
-        if landed & applied:
-            ingest_responses(store, batch.where(F.col("pulled_date").isin(landed & applied)))
+        landed = distinct_days(batch)
+        due = landed - distinct_days(store.read(tables.RUNS))
+        if not due or due != landed:
+            is_due = F.col("pulled_date").isin(due).eqNullSafe(True)
+            ingest_responses(store, batch.where(~is_due))
         fetched = read_feed(store.spark, snapshots, schemas.SNAPSHOTS)
-        apply_runs(store, batch, fetched, landed - applied, vocabulary)
+        apply_runs(store, batch, fetched, due, vocabulary)
 
     prepare_store(spark, location)
     pulls = stream_feed(spark, responses, schemas.RESPONSES)

@@ -48,14 +48,17 @@ def test_a_command_names_its_missing_options(command, capsys):
     assert "the following arguments are required: --" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize("command", ["ingest", "stream-ingest"])
+@pytest.mark.parametrize("command", ["ingest", "stream-ingest", "stream-refresh"])
 def test_a_damaged_line_is_quarantined_and_the_load_goes_on(spark, tmp_path, location, command):
     responses = write_lines(tmp_path / "responses", [response(1, [{"id": 1}])])
+    options = ["--responses", responses, "--format", "json", "--location", location]
+    if command == "stream-refresh":
+        options += ["--snapshots", write_lines(tmp_path / "pages", [])]
     # These cut records are made up for the test.
     damaged = ['{"response_id": 2, "status": 200, "bo', '{"response_id": 3']
     for number, line in enumerate(damaged):
         (tmp_path / "responses" / f"cut-{number}.json").write_text(line)
-        main([command, "--responses", responses, "--format", "json", "--location", location])
+        main([command, *options])
     store = open_store(spark, location)
     assert store.postings().count() == 1
     held = rows_of(store.read(QUARANTINE).select("reason", "body"))
