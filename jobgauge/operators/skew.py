@@ -6,6 +6,7 @@ lookups in this library join to an aggregate, so they split hot keys themselves.
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,10 +83,39 @@ def lookup_join(
     return rows.join(table, keys, how).drop(_SALT)
 
 
-def fits_broadcast(keys: DataFrame) -> bool:
-    """Whether a table of short, fixed-size rows is small enough to send to every executor."""
-    limit = int(keys.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return keys.count() <= limit
+def sized_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", width: int = 1
+) -> DataFrame:
+    """:func:`lookup_join` with a materialised table, which is broadcast if a count says it fits."""
+    if fits_broadcast(table, width):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return lookup_join(rows, table, keys, how)
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Without shuffling ``rows``, keep all whose key is in ``wanted``, and few of the others.
+
+    Put it before an exact join, so that wide rows without a partner stay out of the shuffle. It
+    is a Bloom filter held as a table of 64-bit words, which never has more rows than may be
+    broadcast. With too many keys for its size it lets more rows through; it never loses one.
+    """
+    hashed = F.xxhash64(*keys)
+    word = F.pmod(hashed, F.lit(max(1, _broadcast_rows(rows.sparkSession))))
+    one = F.lit(1).cast("long")
+    places = [F.shiftright(hashed, at).bitwiseAND(63).cast("int") for at in (40, 46, 52)]
+    mask = reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, at) for at in places])
+    alike = wanted.select(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
+    words = alike.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
+def fits_broadcast(keys: DataFrame, width: int = 1) -> bool:
+    """Whether a table of fixed-size rows is small enough to send to every executor.
+
+    ``width`` says how many short rows, of two or three numbers, one of its rows counts as.
+    """
+    return keys.count() * width <= _broadcast_rows(keys.sparkSession)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -95,3 +125,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _broadcast_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_ROWS)))
