@@ -2,11 +2,11 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType, VariantType
+from pyspark.sql.types import ArrayType, VariantType
 
 from jobgauge import schemas
 from jobgauge.functions.fields import MISSING_ID, request_failure
-from jobgauge.schemas import FLAG, TEXT, struct
+from jobgauge.schemas import TEXT, struct
 
 FAILED_OUTCOMES = ("no_reply", "http_error", "malformed")
 
@@ -24,13 +24,13 @@ _RESULT = struct(
     category=VariantType(),
     created=TEXT,
 )
-_RESULT_ID = struct(id=TEXT)
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
+_FRAME = struct(replies=ArrayType(struct(results=ArrayType(_RESULT), mark=TEXT)), unreadable=TEXT)
 
 
 def union_pulls(first: DataFrame, *others: DataFrame) -> DataFrame:
@@ -40,9 +40,51 @@ def union_pulls(first: DataFrame, *others: DataFrame) -> DataFrame:
     return first.where(request_failure().isNull())
 
 
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """Add each response's ``outcome`` and, where that is ``ok``, its ``results``.
+
+    Only a failed response keeps its ``body``. Responses that were parsed before pass unchanged, so
+    a job that needs both verdicts and adverts can parse once and hand the result to each step.
+
+    JSON allows a key to repeat, and the last one counts. Spark's variant reader agrees only under
+    a session setting, which this function therefore switches on.
+    """
+    if "outcome" in responses.columns and "results" in responses.columns:
+        return responses
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+    # The JSON reader ignores whatever follows the first value. So the body is put between two
+    # marks that it cannot forge, and is whole only if it is all that the reader finds between them.
+    mark = F.xxhash64("body").cast("string")
+    marker = F.concat(F.lit('{"mark":"'), mark, F.lit('"}'))
+    framed = F.concat(F.lit('{"replies":['), F.concat_ws(",", marker, "body", marker), F.lit("]}"))
+    # A generator keeps the optimizer from repeating the parse in every filter further down.
+    parsed = responses.select("*", F.inline(F.array(F.from_json(framed, _FRAME, _STRICT_JSON))))
+
+    opening, reply, closing = (F.get("replies", place) for place in range(3))
+    is_whole = (F.size("replies") == 3) & (opening["mark"] == mark) & (closing["mark"] == mark)
+    is_object = is_whole & F.isnull("unreadable") & reply.isNotNull()
+    results = reply["results"]
+    names_results = F.array_contains(F.json_object_keys("body"), "results")
+    content = (
+        F.when(~is_object.eqNullSafe(True), "malformed")
+        .when(results.isNull(), F.when(names_results, "malformed").otherwise("empty"))
+        .when(F.exists(results, F.isnull), "malformed")
+        .when(F.size(results) == 0, "empty")
+        .otherwise("ok")
+    )
+    damaged_record = F.when(F.isnull("response_id"), "malformed")
+    return (
+        parsed.withColumn("outcome", F.coalesce(damaged_record, request_failure(), content))
+        .withColumn("results", F.when(F.col("outcome") == "ok", results))
+        .withColumn("body", F.when(has_failed(), F.col("body")))
+        .drop(*_FRAME.names)
+    )
+
+
 def read_search_results(responses: DataFrame) -> DataFrame:
     """One row per element of each accepted response: its ``result_pos`` and nested ``result``."""
-    parsed = _parse(union_pulls(responses), _RESULT).drop("status", "body", "outcome")
+    parsed = parse_responses(union_pulls(responses)).drop("status", "body", "outcome")
     return parsed.select("*", F.posexplode("results").alias("result_pos", "result")).drop("results")
 
 
@@ -83,7 +125,7 @@ def response_adverts(responses: DataFrame) -> DataFrame:
 
 def flatten_responses(responses: DataFrame) -> DataFrame:
     """One flat row per advert and distinct response."""
-    adverts = response_adverts(responses.dropDuplicates(["response_id"]))
+    adverts = response_adverts(union_pulls(responses).dropDuplicates(["response_id"]))
     return adverts.select(
         "arrival.response_id", "arrival.result_pos", "arrival.query_ord", *schemas.ADVERT.names
     )
@@ -94,11 +136,8 @@ def inspect_responses(responses: DataFrame) -> DataFrame:
 
     Only a failed response keeps its ``body``, so the result is small beside the input.
     """
-    parsed = _parse(responses, _RESULT_ID)
-    slim = parsed.withColumns(
-        {"ids": F.coalesce("results.id", F.array()), "body": F.when(has_failed(), F.col("body"))}
-    )
-    return slim.drop("results").distinct()
+    ids = F.coalesce("results.id", F.array())
+    return parse_responses(responses).withColumn("ids", ids).drop("results").distinct()
 
 
 def has_failed() -> Column:
@@ -123,36 +162,6 @@ def failed_responses(inspected: DataFrame) -> DataFrame:
     return inspected.where(has_failed()).withColumnRenamed("outcome", "reason").drop("ids")
 
 
-def _parse(responses: DataFrame, result: StructType) -> DataFrame:
-    """Add each response's ``outcome`` and, where that is ``ok``, its ``results``."""
-    # The JSON reader ignores whatever follows the first value. Inside a frame, trailing text is
-    # a syntax error or keeps the reader from reaching the closing field.
-    framed = F.concat(F.lit('{"replies":['), "body", F.lit('],"closed":true}'))
-    replies = ArrayType(struct(results=ArrayType(result)))
-    frame = struct(replies=replies, closed=FLAG, unreadable=TEXT)
-    # A generator keeps the optimizer from repeating the parse in every filter further down.
-    parsed = responses.select("*", F.inline(F.array(F.from_json(framed, frame, _STRICT_JSON))))
-
-    reply = F.get("replies", 0)
-    results = reply["results"]
-    is_object = (
-        F.col("closed") & F.isnull("unreadable") & (F.size("replies") == 1) & reply.isNotNull()
-    )
-    names_results = F.array_contains(F.json_object_keys("body"), "results")
-    content = (
-        F.when(~is_object.eqNullSafe(True), "malformed")
-        .when(results.isNull(), F.when(names_results, "malformed").otherwise("empty"))
-        .when(F.exists(results, F.isnull), "malformed")
-        .when(F.size(results) == 0, "empty")
-        .otherwise("ok")
-    )
-    damaged_record = F.when(F.isnull("response_id"), "malformed")
-    outcome = F.coalesce(damaged_record, request_failure(), content)
-    return parsed.withColumn("outcome", outcome).select(
-        *responses.columns, "outcome", F.when(F.col("outcome") == "ok", results).alias("results")
-    )
-
-
 def _json_number(value: Column) -> Column:
     """A variant as a double. As JSON text a string keeps its quotes, so it never casts."""
     return F.to_json(value).try_cast("double")

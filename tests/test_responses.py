@@ -15,6 +15,8 @@ OUTCOMES = {
     f"\n {GOOD_BODY}\t": "ok",
     '{"results": [{"company": "Acme", "location": [1], "title": {}, "salary_min": "45k"}]}': "ok",
     '{"results": null, "results": [{}]}': "ok",
+    '{"results": [{"company": {"display_name": "A", "x": 1, "x": 2}}, {"id": 2}]}': "ok",
+    '{"mark": {"any": 1}, "results": [{"salary_min": {"x": 1, "x": 2}}]}': "ok",
     "{}": "empty",
     '{"results": []}': "empty",
     '{"Results": [{}], "nested": {"results": null}}': "empty",
@@ -27,6 +29,10 @@ OUTCOMES = {
             "[]",
             f"[{GOOD_BODY}]",
             "<html>Back soon</html>",
+            '{"results":[{"id":1}]}],"x":[1',
+            '{"results":[{"id":1}]}],"closed":true} junk',
+            '{"results":[{"id":1}]},{"mark":"0"}]} junk',
+            '{}],"replies":[{},{"results":[{"id":1}]}',
             '{"results": null}',
             '{"results": ""}',
             '{"results": "[]"}',
