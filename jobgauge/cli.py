@@ -37,7 +37,6 @@ def run_query(spark: SparkSession, query: str, data_dir: str) -> DataFrame:
 
 COMMANDS = {
     "migrate": maintenance.run_migration,
-    "import-sqlite": maintenance.run_sqlite_import,
     "ingest": ingest.run_ingest,
     "enrich": enrichment.run_enrichment,
     "tag": tagging.run_tagging,
@@ -84,7 +83,6 @@ _OPTIONS = {
     "run_date": {"type": date.fromisoformat, "help": "the date for new tags, as yyyy-mm-dd"},
     "postings": {"nargs": "+", "help": "existing Parquet postings to adopt"},
     "skills": {"nargs": "+", "help": "existing Parquet tags to adopt"},
-    "database": {"help": "a SQLite file that all executors can reach"},
     "top_skills": {"type": int, "help": "the length of the skill ranking"},
     "table": {"help": "the name of the table"},
     "query": {"choices": catalog(), "metavar": "NAME", "help": "see the command 'queries'"},

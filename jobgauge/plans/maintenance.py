@@ -8,13 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobgauge import schemas
-from jobgauge.functions.fields import iso_date
 from jobgauge.operators.postings import evolve_schema, missing_columns
 from jobgauge.operators.tagging import tagged_ids
 from jobgauge.session import materialize
 from jobgauge.sources import store as tables
-from jobgauge.sources.sqlite import read_sqlite
 from jobgauge.sources.store import Store, create_tables
 
 log = logging.getLogger(__name__)
@@ -32,8 +29,8 @@ def adopt_files(
     """Create the store if it is absent, and add existing Parquet postings and tags in place.
 
     The files are neither copied nor changed, and must stay where they are until the store is
-    compacted. A path that was adopted before is ignored. Ids are kept as they are; postings that
-    share an id also share later tags, URLs and page texts.
+    compacted. A path that was adopted before is ignored. Ids are kept as they are. Postings that
+    share an id keep their own URLs and fetched pages, but tags and text updates name only the id.
     """
     store = create_tables(spark, location)
     for path in postings:
@@ -71,27 +68,6 @@ def run_migration(
     return report
 
 
-def run_sqlite_import(spark: SparkSession, database: str, location: str) -> dict[str, int]:
-    """Start a store from the tables ``job_postings`` and ``job_skills`` of a SQLite file.
-
-    Raises:
-        ValueError: If the store has postings already, since ids would then collide.
-    """
-    store = prepare_store(spark, location)
-    if store.has_data(tables.POSTINGS):
-        raise ValueError(f"the store at {location} is not empty")
-
-    def read(table: str, day: str) -> DataFrame:
-        columns = {field.name: field.dataType for field in schemas.BY_TABLE[table]}
-        rows = read_sqlite(spark, database, table, schemas.struct(**columns | {day: schemas.TEXT}))
-        return rows.withColumn(day, iso_date(rows[day]))
-
-    postings, skills = read("job_postings", "pulled_date"), read("job_skills", "extracted_date")
-    written = store.commit(append={tables.POSTINGS: postings, tables.SKILLS: skills})
-    log.info("imported %s", written)
-    return written
-
-
 def run_compaction(spark: SparkSession, location: str) -> dict[str, int]:
     """Rewrite the store for cheap reading; return the rows written to each table.
 
