@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from jobgauge.functions.literals import literal
 from jobgauge.operators.pages import fetch_order, snapshots_wanted_by, usable_fetches
+from jobgauge.operators.postings import POSTING_KEY, join_on_posting
 from jobgauge.operators.skew import lookup_join
-from jobgauge.operators.tagging import tagged_ids
 from jobgauge.session import materialize
 from jobgauge.vocabulary import Vocabulary
 
@@ -29,14 +29,17 @@ def enrichment_timeline(
     ``changes`` is what those ingest. A run takes the latest usable snapshot fetched by its day.
     """
     sighted = changes.select(
-        "id", "is_new", F.col("redirect_url").alias("sighted_url"), "url_arrival.pulled_date"
+        *POSTING_KEY,
+        "is_new",
+        F.col("redirect_url").alias("sighted_url"),
+        "url_arrival.pulled_date",
     )
     waits_from = F.when(F.isnull("redirect_url"), F.col("pulled_date")).otherwise(runs[0])
     waiting = materialize(
-        without_page.join(sighted.where("not is_new"), "id", "left")
+        join_on_posting(without_page, sighted.where("not is_new").distinct(), "left")
         .unionByName(sighted.where("is_new"), allowMissingColumns=True)
-        .select("id", F.coalesce("redirect_url", "sighted_url"), waits_from)
-        .toDF("id", "redirect_url", "waits_from")
+        .select(*POSTING_KEY, F.coalesce("redirect_url", "sighted_url"), waits_from)
+        .toDF(*POSTING_KEY, "redirect_url", "waits_from")
         .dropna()
     )
     pages = _page_versions(snapshots_wanted_by(snapshots, waiting), runs)
@@ -56,8 +59,7 @@ def enrichment_timeline(
 
 
 def tagging_timeline(
-    postings: DataFrame,
-    skills: DataFrame,
+    untagged: DataFrame,
     changes: DataFrame,
     enrichment: DataFrame,
     vocabulary: Vocabulary,
@@ -68,13 +70,13 @@ def tagging_timeline(
     The snippet is tried if some run sees the posting without its page. The page is tried only if
     that found nothing, because tags freeze at the first match.
     """
-    stored = postings.join(tagged_ids(skills), "id", "left_anti").select(
+    stored = untagged.select(
         "id", "source_id", "description", "full_description", F.lit(first_run).alias("present_from")
     )
     arriving = changes.where("is_new").select(
         "id", "source_id", "description", F.lit(None), "pulled_date"
     )
-    gained = enrichment.where(F.isnotnull("text")).select("id", "enriched_on", "text")
+    gained = enrichment.where(F.isnotnull("text")).select(*POSTING_KEY, "enriched_on", "text")
 
     present_from, page_from = F.col("present_from"), F.col("page_from")
     had_page = F.when(F.isnotnull("full_description"), present_from)
@@ -82,8 +84,7 @@ def tagging_timeline(
     by_snippet = F.size("in_snippet") > 0
     unread_page = F.when(~by_snippet, F.coalesce("full_description", "text"))
     matched = (
-        stored.union(arriving)
-        .join(gained, "id", "left")
+        join_on_posting(stored.union(arriving), gained, "left")
         .withColumn("page_from", F.coalesce(had_page, "enriched_on"))
         .withColumn("in_snippet", vocabulary.find_in(F.when(snippet_first, F.col("description"))))
         .withColumn("in_page", vocabulary.find_in(unread_page))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobgauge.functions.fields import host_of, request_failure
 from jobgauge.functions.text import html_text
-from jobgauge.operators.skew import fits_broadcast, lookup_join
+from jobgauge.operators.skew import lookup_join, prefilter
 from jobgauge.session import materialize
 
 # Shorter texts are block pages, consent walls or shells that need a browser.
@@ -49,16 +49,14 @@ def fetch_order() -> Column:
 
 
 def usable_pages(snapshots: DataFrame, min_chars: int = MIN_PAGE_CHARS) -> DataFrame:
-    """The latest usable text of each URL, even if fetches of it have failed since."""
-    return (
-        usable_fetches(snapshots, min_chars)
-        .groupBy("url")
-        .agg(
-            F.max_by(F.struct("fetch_id", "text"), fetch_order()).alias("latest"),
-            F.count_distinct("fetch_id").alias("usable_fetches"),
-        )
-        .select("url", "latest.*", "usable_fetches")
-    )
+    """The latest usable text of each URL, even if fetches of it have failed since.
+
+    Pages are stripped once. Each task then sends one text per URL, and fetches are counted apart.
+    """
+    per_url = materialize(usable_fetches(snapshots, min_chars)).groupBy("url")
+    latest = per_url.agg(F.max_by(F.struct("fetch_id", "text"), fetch_order()).alias("latest"))
+    counts = per_url.agg(F.count_distinct("fetch_id").alias("usable_fetches"))
+    return latest.join(counts, "url").select("url", "latest.*", "usable_fetches")
 
 
 def pending_enrichment(postings: DataFrame) -> DataFrame:
@@ -68,15 +66,8 @@ def pending_enrichment(postings: DataFrame) -> DataFrame:
 
 
 def snapshots_wanted_by(snapshots: DataFrame, pending: DataFrame) -> DataFrame:
-    """Spare the stripping of pages that no pending posting links to, where that is cheap.
-
-    With few pending postings, the hashes of their URLs are broadcast as a filter. With many, all
-    snapshots pass, since stripping a page costs less than shuffling its markup.
-    """
-    wanted = pending.select(F.xxhash64("redirect_url").alias("url_hash"))
-    if not fits_broadcast(wanted):
-        return snapshots
-    return snapshots.join(F.broadcast(wanted), F.xxhash64("url") == F.col("url_hash"), "left_semi")
+    """Spare the stripping of nearly all pages that no pending posting links to."""
+    return prefilter(snapshots, pending.select(F.col("redirect_url").alias("url")), ["url"])
 
 
 def enrichment_attempts(pending: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -88,19 +79,15 @@ def enrichment_attempts(pending: DataFrame, snapshots: DataFrame) -> DataFrame:
     # Finding the pending postings may read the widest column of the store, so it is done once.
     pending = materialize(pending)
     priority = F.struct(_is_usable(), "fetched_at", "fetch_id")
-    pages = (
-        classify_fetches(snapshots_wanted_by(snapshots, pending))
-        .groupBy(F.col("url").alias("redirect_url"))
-        .agg(
-            *[F.max_by(name, priority).alias(name) for name in ("outcome", "text", "chars")],
-            F.count_distinct("fetch_id").alias("fetches"),
-        )
-    )
+    wanted, url = snapshots_wanted_by(snapshots, pending), F.col("url").alias("redirect_url")
+    deciding = [F.max_by(name, priority).alias(name) for name in ("outcome", "text", "chars")]
+    counts = wanted.groupBy(url).agg(F.count_distinct("fetch_id").alias("fetches"))
+    pages = classify_fetches(wanted).groupBy(url).agg(*deciding)
     return (
-        lookup_join(pending, pages, ["redirect_url"], "left")
+        lookup_join(pending, pages.join(counts, "redirect_url", "left"), ["redirect_url"], "left")
         .fillna({"outcome": "not_fetched", "fetches": 0})
         .replace("usable", "enriched", "outcome")
-        .select("id", "redirect_url", "outcome", "fetches", "chars", "text")
+        .select(*pending.columns, "outcome", "fetches", "chars", "text")
     )
 
 

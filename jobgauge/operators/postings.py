@@ -1,11 +1,16 @@
 """Shape changes and column updates of the postings table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobgauge import schemas
 from jobgauge.functions.fields import iso_date
 
+# Migrated postings may share an id, so whatever belongs to one posting names its source id too.
+POSTING_KEY = ("id", "source_id")
+
 
 def missing_columns(postings: DataFrame) -> list[str]:
     """The columns of the current schema that these postings lack."""
@@ -24,11 +29,22 @@ def evolve_schema(postings: DataFrame) -> DataFrame:
     return coerce_pull_date(postings).to(schemas.POSTINGS)
 
 
-def overwrite_column(postings: DataFrame, values: DataFrame, column: str) -> DataFrame:
-    """Set ``column`` from at most one row of ``values`` per ``id``, even where that holds null."""
-    boxed = values.select("id", F.struct(column).alias("newer"))
+def join_on_posting(
+    rows: DataFrame, other: DataFrame, how: str = "inner", key: Sequence[str] = POSTING_KEY
+) -> DataFrame:
+    """An inner or left join on the posting's key, in which a null source id matches itself."""
+    apart = {name: f"_other_{name}" for name in key}
+    same = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in apart.items()]
+    return rows.join(other.withColumnsRenamed(apart), same, how).drop(*apart.values())
+
+
+def overwrite_column(
+    postings: DataFrame, values: DataFrame, column: str, key: Sequence[str] = POSTING_KEY
+) -> DataFrame:
+    """Set ``column`` from at most one row of ``values`` per key, even where that holds null."""
+    boxed = values.select(*key, F.struct(column).alias("newer"))
     newest = F.when(F.col("newer").isNull(), F.col(column)).otherwise(F.col("newer")[column])
-    return postings.join(boxed, "id", "left").withColumn(column, newest).drop("newer")
+    return join_on_posting(postings, boxed, "left", key).withColumn(column, newest).drop("newer")
 
 
 def last_updates(updates: DataFrame) -> DataFrame:
@@ -45,7 +61,7 @@ def count_updates(updates: DataFrame) -> DataFrame:
 
 def set_full_descriptions(postings: DataFrame, updates: DataFrame) -> DataFrame:
     """The postings after a feed of page texts: the last update wins, unknown ids do nothing."""
-    return overwrite_column(postings, last_updates(updates), "full_description")
+    return overwrite_column(postings, last_updates(updates), "full_description", ["id"])
 
 
 def _by_posting(updates: DataFrame):

@@ -5,7 +5,7 @@ lookups in this library join to an aggregate, so they split hot keys themselves.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -110,6 +110,17 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.join(F.broadcast(words), passes, "left_semi")
 
 
+def restriction_to(wanted: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps exactly the rows whose key is in ``wanted``, a materialised table.
+
+    Nothing is shuffled if the keys fit a broadcast; otherwise, little more than the rows kept.
+    """
+    keys = wanted.columns
+    if fits_broadcast(wanted):
+        return lambda rows: rows.join(F.broadcast(wanted), keys, "left_semi")
+    return lambda rows: prefilter(rows, wanted, keys).join(wanted, keys, "left_semi")
+
+
 def fits_broadcast(keys: DataFrame, width: int = 1) -> bool:
     """Whether a table of fixed-size rows is small enough to send to every executor.
 

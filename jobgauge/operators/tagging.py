@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobgauge.functions.fields import best_text
 from jobgauge.operators.pages import pending_enrichment
+from jobgauge.operators.skew import prefilter
 from jobgauge.vocabulary import Vocabulary
 
 
@@ -22,9 +23,18 @@ def tagged_ids(skills: DataFrame) -> DataFrame:
     return skills.select(F.col("posting_id").alias("id")).where(F.isnotnull("id")).distinct()
 
 
+def untagged_ids(postings: DataFrame, skills: DataFrame) -> DataFrame:
+    """The ``id`` of each posting that no tag row names."""
+    return postings.select("id").join(tagged_ids(skills), "id", "left_anti")
+
+
 def pending_extraction(postings: DataFrame, skills: DataFrame) -> DataFrame:
-    """The texts of the postings that no tag row names. Tags freeze at the first match."""
-    return best_description(postings).join(tagged_ids(skills), "id", "left_anti")
+    """The texts of the postings that no tag row names. Tags freeze at the first match.
+
+    Those postings are found on ids alone, and the other texts are dropped at the scan.
+    """
+    likely = prefilter(best_description(postings), untagged_ids(postings, skills), ["id"])
+    return likely.join(tagged_ids(skills), "id", "left_anti")
 
 
 def pending_work(postings: DataFrame, skills: DataFrame) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from jobgauge import schemas
 from jobgauge.operators.pages import enrich_summary, enrichment_attempts
-from jobgauge.operators.postings import last_updates
+from jobgauge.operators.postings import POSTING_KEY, join_on_posting, last_updates
 from jobgauge.plans.maintenance import prepare_store
 from jobgauge.session import materialize
 from jobgauge.sources import store as tables
 from jobgauge.sources.feeds import FeedLike, read_feed
-from jobgauge.sources.store import Store, open_store, with_page_flag
+from jobgauge.sources.store import Store, open_store, with_page_length
 
 log = logging.getLogger(__name__)
 
@@ -36,17 +36,17 @@ def enrich_postings(store: Store, snapshots: DataFrame) -> EnrichmentReport:
     """Give the pending postings their page text. The others are logged and stay pending."""
     attempts = materialize(enrichment_attempts(store.pending_pages(), snapshots).drop("fetches"))
     succeeded = F.col("outcome") == "enriched"
-    texts = with_page_flag(attempts.where(succeeded).withColumnRenamed("text", "full_description"))
-    logged = store.read(tables.SKIPPED_PAGES)
-    newly_skipped = attempts.where(~succeeded).join(logged, ["id", "outcome"], "left_anti")
-    store.commit(append={tables.PAGE_TEXTS: texts, tables.SKIPPED_PAGES: newly_skipped})
+    texts = attempts.where(succeeded).withColumnRenamed("text", "full_description")
+    logged, entry = store.read(tables.SKIPPED_PAGES), [*POSTING_KEY, "outcome"]
+    skipped = join_on_posting(attempts.where(~succeeded), logged, "left_anti", entry)
+    store.commit(append={tables.PAGE_TEXTS: with_page_length(texts), tables.SKIPPED_PAGES: skipped})
     return report_attempts(attempts)
 
 
 def list_skipped_postings(spark: SparkSession, location: str) -> DataFrame:
     """List the postings that a run has skipped and that still wait, with the latest reason."""
     store = open_store(spark, location)
-    return store.read(tables.SKIPPED_PAGES).join(store.pending_pages(), "id", "left_semi")
+    return join_on_posting(store.read(tables.SKIPPED_PAGES), store.pending_pages(), "left_semi")
 
 
 def run_enrichment(spark: SparkSession, snapshots: FeedLike, location: str) -> EnrichmentReport:
@@ -58,8 +58,9 @@ def run_enrichment(spark: SparkSession, snapshots: FeedLike, location: str) -> E
 def run_description_updates(spark: SparkSession, updates: FeedLike, location: str) -> int:
     """Overwrite page texts by posting id; return the number of postings that the feed names."""
     store = prepare_store(spark, location)
-    latest = with_page_flag(last_updates(read_feed(spark, updates, schemas.DESCRIPTION_UPDATES)))
-    written = store.stage(tables.PAGE_TEXTS, latest.join(store.postings("id"), "id", "left_semi"))
+    latest = with_page_length(last_updates(read_feed(spark, updates, schemas.DESCRIPTION_UPDATES)))
+    named = latest.join(store.postings(*POSTING_KEY).distinct(), "id")
+    written = store.stage(tables.PAGE_TEXTS, named)
     # These texts no longer stem from a fetch, so the page stream must leave them alone.
     sources = {}
     if store.has_data(tables.PAGE_SOURCES):

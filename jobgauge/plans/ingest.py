@@ -11,6 +11,7 @@ from jobgauge.operators.ingest import backfill_urls, merge_changes, sighting_adv
 from jobgauge.operators.responses import (
     failed_responses,
     inspect_responses,
+    parse_responses,
     response_adverts,
     response_verdicts,
 )
@@ -18,7 +19,7 @@ from jobgauge.plans.maintenance import prepare_store
 from jobgauge.session import MAX_SEARCHES, collect_bounded, in_parallel, materialize
 from jobgauge.sources import store as tables
 from jobgauge.sources.feeds import FeedLike, read_feed
-from jobgauge.sources.store import Store
+from jobgauge.sources.store import Store, url_fills
 
 log = logging.getLogger(__name__)
 
@@ -53,20 +54,19 @@ def plan_changes(store: Store, adverts: DataFrame) -> DataFrame:
     return merge_changes(adverts, stored, store.last_used_id())
 
 
-def plan_load(store: Store, responses: DataFrame) -> list[DataFrame]:
-    """The inspected responses and the changes that their adverts mean, both materialised."""
-    return in_parallel(
-        store.spark,
-        lambda: materialize(inspect_responses(responses)),
-        lambda: plan_changes(store, response_adverts(responses)),
+def plan_load(store: Store, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The inspected responses and the changes that their adverts mean, from one parse."""
+    parsed, _ = in_parallel(
+        store.spark, lambda: materialize(parse_responses(responses)), store.last_used_id
     )
+    return inspect_responses(parsed), plan_changes(store, response_adverts(parsed))
 
 
 def change_rows(changes: DataFrame) -> dict[str, DataFrame]:
     """Planned changes as rows to append to the store's tables."""
     is_new = F.col("is_new")
     inserts = changes.where(is_new).withColumn("full_description", F.lit(None).cast("string"))
-    return {tables.POSTINGS: inserts, tables.URL_FILLS: changes.where(~is_new)}
+    return {tables.POSTINGS: inserts, tables.URL_FILLS: url_fills(changes.where(~is_new))}
 
 
 def quarantine_rows(store: Store, inspected: DataFrame) -> dict[str, DataFrame]:
@@ -140,6 +140,6 @@ def run_url_backfill(spark: SparkSession, sightings: FeedLike, location: str) ->
     store = prepare_store(spark, location)
     adverts = sighting_adverts(read_feed(spark, sightings, schemas.SIGHTINGS))
     found = materialize(backfill_urls(store.postings("id", "source_id", "redirect_url"), adverts))
-    written = store.commit(append={tables.URL_FILLS: found.where(F.isnotnull("redirect_url"))})
+    written = store.commit(append={tables.URL_FILLS: url_fills(found)})
     log.info("filled %d URLs", written[tables.URL_FILLS])
     return found.withColumnRenamed("arrival", "sighting_id")

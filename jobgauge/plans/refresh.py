@@ -9,15 +9,23 @@ from pyspark.sql import functions as F
 
 from jobgauge import schemas
 from jobgauge.operators.catch_up import enrichment_timeline, run_counters, tagging_timeline
+from jobgauge.operators.skew import prefilter
 from jobgauge.operators.tagging import extract_skill_rows
 from jobgauge.plans.enrichment import EnrichmentReport, run_enrichment
-from jobgauge.plans.ingest import IngestReport, change_rows, plan_load, quarantine_rows, run_ingest
+from jobgauge.plans.ingest import (
+    IngestReport,
+    change_rows,
+    ingest_responses,
+    plan_load,
+    quarantine_rows,
+    run_ingest,
+)
 from jobgauge.plans.maintenance import prepare_store
 from jobgauge.plans.tagging import TEXT_COLUMNS, TaggingReport, run_tagging
 from jobgauge.session import distinct_days, materialize
 from jobgauge.sources import store as tables
 from jobgauge.sources.feeds import FeedLike, read_feed
-from jobgauge.sources.store import Store, with_page_flag
+from jobgauge.sources.store import Store, with_page_length
 from jobgauge.vocabulary import Vocabulary
 
 log = logging.getLogger(__name__)
@@ -72,24 +80,43 @@ def apply_runs(
     enrichment = materialize(
         enrichment_timeline(store.postings_without_page(), changes, snapshots, runs)
     )
-    texts = store.tagging_candidates("source_id", *TEXT_COLUMNS)
-    tagging = materialize(
-        tagging_timeline(texts, store.skills(), changes, enrichment, vocabulary, runs[0])
-    )
-    gained = enrichment.select("id", F.col("text").alias("full_description")).dropna()
+    texts = store.untagged_postings("source_id", *TEXT_COLUMNS)
+    tagging = materialize(tagging_timeline(texts, changes, enrichment, vocabulary, runs[0]))
+    gained = enrichment.where(F.isnotnull("text")).withColumnRenamed("text", "full_description")
     written = store.commit(
         append={
             **change_rows(changes),
             **quarantine_rows(store, inspected),
-            tables.PAGE_TEXTS: with_page_flag(gained),
+            tables.PAGE_TEXTS: with_page_length(gained),
             tables.SKILLS: extract_skill_rows(tagging, vocabulary, F.col("tagged_on")),
             tables.TAG_SOURCES: tagging.where(F.isnotnull("tagged_on")),
+            tables.LOADED_RESPONSES: inspected.dropna(subset="response_id"),
             tables.RUNS: run_counters(inspected, changes, enrichment, tagging),
         }
     )
     log.info("applied the runs from %s to %s: %s", runs[0], runs[-1], written)
 
 
+def catch_up(
+    store: Store, landed: DataFrame, snapshots: DataFrame, vocabulary: Vocabulary | None = None
+) -> None:
+    """Give each pull among the ``landed`` responses its run, unless it has had one.
+
+    Responses that came too late for their pull's run are stored without repeating it; the next
+    run enriches and tags their postings. Responses that were loaded before are not parsed again.
+    """
+    days = distinct_days(landed)
+    due = days - distinct_days(store.read(tables.RUNS))
+    if not due or due != days:
+        earlier = landed.where(~F.col("pulled_date").isin(due).eqNullSafe(True))
+        loaded = store.read(tables.LOADED_RESPONSES)
+        late = materialize(earlier.select("response_id").subtract(loaded))
+        if not late.isEmpty():
+            ingest_responses(store, prefilter(earlier, late, ["response_id"]))
+            store.commit(append={tables.LOADED_RESPONSES: late.dropna()})
+    apply_runs(store, landed, snapshots, due, vocabulary)
+
+
 def run_catch_up(
     spark: SparkSession,
     responses: FeedLike,
@@ -97,10 +124,8 @@ def run_catch_up(
     location: str,
     vocabulary: Vocabulary | None = None,
 ) -> DataFrame:
-    """Apply each landed pull that has not had its run yet; return the counters of all runs."""
+    """Make up the missed runs and store late responses; return the counters of all runs."""
     store = prepare_store(spark, location)
     landed = read_feed(spark, responses, schemas.RESPONSES)
-    fetched = read_feed(spark, snapshots, schemas.SNAPSHOTS)
-    missed = distinct_days(landed) - distinct_days(store.read(tables.RUNS))
-    apply_runs(store, landed, fetched, missed, vocabulary)
+    catch_up(store, landed, read_feed(spark, snapshots, schemas.SNAPSHOTS), vocabulary)
     return store.read(tables.RUNS).orderBy("pulled_date")

@@ -16,7 +16,6 @@ from jobgauge.operators.tagging import (
     extract_skill_rows,
     extraction_summary,
     match_skills,
-    pending_extraction,
     tag_changes,
 )
 from jobgauge.plans.maintenance import prepare_store
@@ -43,7 +42,7 @@ def tag_postings(
 ) -> TaggingReport:
     """Tag the postings that have no tags yet. Those without a match stay pending."""
     vocabulary = vocabulary or store.vocabulary()
-    pending = pending_extraction(store.tagging_candidates(*TEXT_COLUMNS), store.skills())
+    pending = best_description(store.untagged_postings(*TEXT_COLUMNS))
     matches = materialize(match_skills(pending, vocabulary))
     rows = extract_skill_rows(matches, vocabulary, run_date)
     totals = extraction_summary(matches).where(F.col("text_source") == "all").drop("text_source")

@@ -61,8 +61,7 @@ def weekly_refresh(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
     )
     shown = ["source_id", "pulled_date", "search_query", "redirect_url"]
     return (
-        store.postings("id", *shown, "full_description")
-        .withColumn("full_chars", F.length("full_description"))
+        store.postings("id", *shown, "full_chars")
         .join(before, "id", "left")
         .join(tags, "id", "left")
         .fillna({"is_new": True, "skill_rows": 0, "skills": ""})

@@ -5,16 +5,23 @@ page text, go to narrow side tables and are joined in on reading. A weekly run t
 what is new and never rewrites what is stored.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobgauge import schemas
-from jobgauge.operators.postings import evolve_schema, overwrite_column
-from jobgauge.operators.skew import lookup_join
-from jobgauge.schemas import DATE, FLAG, INT, LONG, TEXT, UTC_TIME, struct
+from jobgauge.operators.postings import (
+    POSTING_KEY,
+    evolve_schema,
+    join_on_posting,
+    overwrite_column,
+)
+from jobgauge.operators.skew import lookup_join, restriction_to
+from jobgauge.operators.tagging import untagged_ids
+from jobgauge.schemas import DATE, INT, LONG, TEXT, UTC_TIME, struct
+from jobgauge.session import materialize
 from jobgauge.sources.table_set import Table, TableSet
 from jobgauge.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
@@ -29,18 +36,22 @@ QUARANTINE = "quarantine"
 SKIPPED_PAGES = "skipped_pages"
 PAGE_SOURCES = "page_sources"
 TAG_SOURCES = "tag_sources"
+INBOX = "inbox"
+LOADED_RESPONSES = "loaded_responses"
 ACCEPTED_BATCHES = "accepted_batches"
 ANONYMOUS_SIGHTINGS = "anonymous_sightings"
 RUNS = "runs"
 
+_KEY_FIELDS = {"id": LONG, "source_id": TEXT}
+
 TABLES = {
     POSTINGS: Table(schemas.POSTINGS),
     # Postings that had tags at the last compaction. Tagging runs do not read them.
     SETTLED_POSTINGS: Table(schemas.POSTINGS),
     # Adopted files of older schemas, until they are migrated.
     OUTDATED_POSTINGS: Table(schemas.LEGACY_POSTINGS),
-    URL_FILLS: Table(struct(id=LONG, redirect_url=TEXT)),
-    PAGE_TEXTS: Table(struct(id=LONG, full_description=TEXT, has_page=FLAG), key=["id"]),
+    URL_FILLS: Table(struct(**_KEY_FIELDS, redirect_url=TEXT)),
+    PAGE_TEXTS: Table(struct(**_KEY_FIELDS, full_description=TEXT, full_chars=INT), POSTING_KEY),
     SKILLS: Table(schemas.SKILLS),
     # Failed responses, kept whole for inspection.
     QUARANTINE: Table(
@@ -54,14 +65,17 @@ TABLES = {
         )
     ),
     # Why enrichment last passed a posting over.
-    SKIPPED_PAGES: Table(struct(id=LONG, redirect_url=TEXT, outcome=TEXT), key=["id"]),
+    SKIPPED_PAGES: Table(struct(**_KEY_FIELDS, redirect_url=TEXT, outcome=TEXT), POSTING_KEY),
     # The fetch behind each streamed text, so that an earlier one can still replace it.
     PAGE_SOURCES: Table(
-        struct(id=LONG, redirect_url=TEXT, fetched_at=UTC_TIME, fetch_id=LONG), key=["id"]
+        struct(**_KEY_FIELDS, redirect_url=TEXT, fetched_at=UTC_TIME, fetch_id=LONG), POSTING_KEY
     ),
     # Whether a dated run tagged a posting from its page or from its snippet.
-    TAG_SOURCES: Table(struct(id=LONG, source_id=TEXT, text_source=TEXT), key=["id"]),
-    # The last three record what has been applied, so that nothing is applied twice.
+    TAG_SOURCES: Table(struct(**_KEY_FIELDS, text_source=TEXT), POSTING_KEY),
+    # Responses that the refresh stream has taken in, until their pulls have had their runs.
+    INBOX: Table(schemas.RESPONSES),
+    # The last four record what has been applied, so that nothing is applied twice.
+    LOADED_RESPONSES: Table(struct(response_id=LONG)),
     ACCEPTED_BATCHES: Table(struct(batch_id=LONG)),
     ANONYMOUS_SIGHTINGS: Table(struct(sighting_id=LONG)),
     RUNS: Table(
@@ -79,9 +93,16 @@ TABLES = {
     ),
 }
 
-_SIDE_TABLES = {"redirect_url": URL_FILLS, "full_description": PAGE_TEXTS}
+_SIDE_TABLES = {"redirect_url": URL_FILLS, "full_description": PAGE_TEXTS, "full_chars": PAGE_TEXTS}
+
+_ID_COLUMNS = {
+    POSTINGS: "id",
+    SETTLED_POSTINGS: "id",
+    OUTDATED_POSTINGS: "id",
+    SKILLS: "posting_id",
+}
 
-# Counting never gets this far, so a stray tag with a higher posting id needs no room.
+# Counting never gets this far, so a stray id that is higher needs no room.
 _UNREACHABLE_ID = 2**62
 
 
@@ -99,25 +120,32 @@ class Store(TableSet):
         return [self.spark.read.parquet(path) for path in self.parts(OUTDATED_POSTINGS)]
 
     def postings(self, *columns: str) -> DataFrame:
-        """The current postings. Naming the columns spares the joins that they do not need."""
+        """The current postings. Naming the columns spares the joins that they do not need.
+
+        The extra column ``full_chars`` gives the page text's length without shuffling the text.
+        """
         return self._brought_up_to_date(self._as_written(), columns or schemas.POSTINGS.names)
 
-    def tagging_candidates(self, *columns: str) -> DataFrame:
-        """The postings that may lack tags: all but those that compaction has set apart."""
-        return self._brought_up_to_date(self._as_written(settled=False), columns)
+    def untagged_postings(self, *columns: str) -> DataFrame:
+        """The postings without tags. They are found on ids alone, so no other text is shuffled."""
+        written = self._as_written(settled=False)
+        only_untagged = restriction_to(materialize(untagged_ids(written, self.skills())))
+        return self._brought_up_to_date(only_untagged(written), columns, only_untagged)
 
     def postings_without_page(self) -> DataFrame:
-        """The ``id`` and ``redirect_url`` of the postings that have no page text.
+        """The key and ``redirect_url`` of the postings that have no page text, once per key.
 
-        No page text is shuffled: the null test reaches the scan, and the side table has a flag.
+        No page text is shuffled: the null test reaches the scan, and the side table has lengths.
         """
-        written, columns = self._as_written(), ["id", "redirect_url"]
+        written, columns = self._as_written(), [*POSTING_KEY, "redirect_url"]
         lacking = written.where(F.isnull("full_description")).select(*columns)
         if self.has_data(PAGE_TEXTS):
-            later = self.read(PAGE_TEXTS).select("id", "has_page")
-            cleared = written.select(*columns).join(later.where("not has_page"), "id", "left_semi")
-            lacking = lacking.join(later, "id", "left_anti").union(cleared)
-        return self._brought_up_to_date(lacking, columns)
+            later = self.read(PAGE_TEXTS).select(*POSTING_KEY, "full_chars")
+            emptied = later.where(F.isnull("full_chars"))
+            cleared = join_on_posting(written.select(*columns), emptied, "left_semi")
+            lacking = join_on_posting(lacking, later, "left_anti").union(cleared)
+        current = self._brought_up_to_date(lacking, columns)
+        return current.groupBy(*POSTING_KEY).agg(F.min("redirect_url").alias("redirect_url"))
 
     def pending_pages(self) -> DataFrame:
         """The postings that wait for their page text and have a URL to get it from."""
@@ -135,16 +163,28 @@ class Store(TableSet):
 
     def streamed_pages(self) -> DataFrame:
         """The page texts that the page stream has filled in, each with its ``fetch_id``."""
-        sources = self.read(PAGE_SOURCES).select("id", "fetch_id")
-        return sources.join(self.postings("id", "full_description"), "id")
+        texts = self.postings(*POSTING_KEY, "full_description")
+        streamed = join_on_posting(self.read(PAGE_SOURCES), texts)
+        return streamed.select("id", "fetch_id", "full_description")
 
     def last_used_id(self) -> int:
         """The id after which new postings start.
 
         Ids that only orphan tags name are passed over too, or a new posting would inherit them.
+        The answer is noted with the files that it covers, so only later files are ever read.
         """
-        named = self.skills().select("posting_id").where(F.col("posting_id") < _UNREACHABLE_ID)
-        return self.postings("id").union(named).agg(F.max("id")).first()[0] or 0
+        highest, covered = self.notes.get("last_id", (0, []))
+        parts = {table: self.parts(table) for table in _ID_COLUMNS}
+        unread = [
+            self._scan(TABLES[table].schema, new).select(F.col(column).alias("id"))
+            for table, column in _ID_COLUMNS.items()
+            if (new := [part for part in parts[table] if part not in covered])
+        ]
+        if unread:
+            ids = reduce(DataFrame.union, unread).where(F.col("id") < _UNREACHABLE_ID)
+            highest = max(highest, ids.agg(F.max("id")).first()[0] or 0)
+        self.notes["last_id"] = highest, [part for group in parts.values() for part in group]
+        return highest
 
     def vocabulary(self) -> Vocabulary:
         """The list saved by the last vocabulary edit, or else the default list."""
@@ -158,16 +198,28 @@ class Store(TableSet):
             groups.append(self.read(SETTLED_POSTINGS))
         return reduce(DataFrame.unionByName, groups)
 
-    def _brought_up_to_date(self, postings: DataFrame, columns: Sequence[str]) -> DataFrame:
+    def _brought_up_to_date(
+        self,
+        postings: DataFrame,
+        columns: Sequence[str],
+        narrow: Callable[[DataFrame], DataFrame] = lambda changes: changes,
+    ) -> DataFrame:
+        if "full_chars" in columns:
+            postings = with_page_length(postings)
         for column, table in _SIDE_TABLES.items():
             if column in columns and self.has_data(table):
-                postings = overwrite_column(postings, self.read(table), column)
+                postings = overwrite_column(postings, narrow(self.read(table)), column)
         return postings.select(*columns)
 
 
-def with_page_flag(rows: DataFrame) -> DataFrame:
-    """Add ``has_page``, which every row of the page texts carries beside ``full_description``."""
-    return rows.withColumn("has_page", F.isnotnull("full_description"))
+def with_page_length(rows: DataFrame) -> DataFrame:
+    """Add ``full_chars``, which every row of the page texts carries beside ``full_description``."""
+    return rows.withColumn("full_chars", F.length("full_description"))
+
+
+def url_fills(rows: DataFrame) -> DataFrame:
+    """The URLs that postings gain, with one row per key."""
+    return rows.where(F.isnotnull("redirect_url")).select(*POSTING_KEY, "redirect_url").distinct()
 
 
 def create_tables(spark: SparkSession, location: str) -> Store:

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -38,7 +38,11 @@ class _Part(NamedTuple):
 
 
 class TableSet:
-    """The tables at one location, as of the latest commit when it was opened or written to."""
+    """The tables at one location, as of the latest commit when it was opened or written to.
+
+    Attributes:
+        notes: A few figures that are costly to derive. The next commit saves them.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -48,6 +52,7 @@ class TableSet:
         self._staged: list[tuple[str, _Part]] = []
         if commits:
             self._state = json.loads(self._folder.read_text(f"commits/{max(commits)}"))
+        self.notes: dict[str, Any] = self._state.pop("notes", {})
 
     @property
     def version(self) -> int:
@@ -169,8 +174,9 @@ class TableSet:
         rows = rows.select(*table.schema.names).to(table.schema)
         if table.key:
             rows = rows.withColumn(_COMMIT_COLUMN, F.lit(self.version + 1).cast(LONG))
-        rows.write.parquet(self._locate(folder))
-        count = self._scan(table.schema, [self._locate(folder)]).count()
+        written = Observation()
+        rows.observe(written, F.count("*").alias("rows")).write.parquet(self._locate(folder))
+        count = written.get["rows"]
         if count == 0:
             self._folder.discard(folder)
         return _Part([folder] if count else [], count)
@@ -178,7 +184,8 @@ class TableSet:
     def _publish(self, state: dict[str, Any]) -> None:
         if state != self._state:
             state["version"] += 1
-            self._folder.publish_text(f"commits/{state['version']:010d}.json", json.dumps(state))
+            listing = json.dumps(state | {"notes": self.notes})
+            self._folder.publish_text(f"commits/{state['version']:010d}.json", listing)
             self._state = state
 
 

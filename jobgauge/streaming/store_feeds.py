@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from jobgauge import schemas
 from jobgauge.operators.pages import fetch_order, snapshots_wanted_by, usable_fetches
+from jobgauge.operators.postings import POSTING_KEY
 from jobgauge.operators.skew import lookup_join
 from jobgauge.plans.ingest import ingest_responses
 from jobgauge.plans.maintenance import prepare_store
-from jobgauge.plans.refresh import apply_runs
-from jobgauge.session import distinct_days, materialize
+from jobgauge.plans.refresh import catch_up
+from jobgauge.session import materialize
 from jobgauge.sources import store as tables
 from jobgauge.sources.feeds import FeedLike, read_feed, stream_feed
-from jobgauge.sources.store import Store, open_store, with_page_flag
+from jobgauge.sources.store import Store, open_store, with_page_length
 from jobgauge.streaming.runner import checkpoint_of, drain
 from jobgauge.vocabulary import Vocabulary
 
@@ -40,22 +41,22 @@ def refresh_stream(
 ) -> None:
     """Give each newly landed pull its run of ingest, enrichment and tagging.
 
-    Responses that land after their pull has had its run are stored and wait for the next run.
+    A pull may span any number of batches, so they are gathered in the store's inbox and the runs
+    are made when all landed files are in. Responses that land after their pull has had its run are
+    stored and wait for the next run.
     """
 
-    def refresh(batch: DataFrame) -> None:
-        store = open_store(batch.sparkSession, location)
-        landed = distinct_days(batch)
-        due = landed - distinct_days(store.read(tables.RUNS))
-        if not due or due != landed:
-            is_due = F.col("pulled_date").isin(due).eqNullSafe(True)
-            ingest_responses(store, batch.where(~is_due))
-        fetched = read_feed(store.spark, snapshots, schemas.SNAPSHOTS)
-        apply_runs(store, batch, fetched, due, vocabulary)
+    def take_in(batch: DataFrame) -> None:
+        open_store(batch.sparkSession, location).commit(append={tables.INBOX: batch})
 
     prepare_store(spark, location)
     pulls = stream_feed(spark, responses, schemas.RESPONSES)
-    drain(pulls, checkpoint_of(location, "refresh"), refresh)
+    drain(pulls, checkpoint_of(location, "refresh"), take_in)
+    store = open_store(spark, location)
+    if store.has_data(tables.INBOX):
+        fetched = read_feed(spark, snapshots, schemas.SNAPSHOTS)
+        catch_up(store, store.read(tables.INBOX), fetched, vocabulary)
+        store.commit(clear=[tables.INBOX])
 
 
 def page_stream(spark: SparkSession, snapshots: FeedLike, location: str) -> None:
@@ -75,7 +76,7 @@ def apply_first_pages(store: Store, snapshots: DataFrame) -> None:
     depend on the order of the batches.
     """
     sources = store.read(tables.PAGE_SOURCES)
-    filled = sources.select("id", "redirect_url", fetch_order().alias("current"))
+    filled = sources.select(*POSTING_KEY, "redirect_url", fetch_order().alias("current"))
     open_postings = materialize(filled.unionByName(store.pending_pages(), allowMissingColumns=True))
     earliest = (
         usable_fetches(snapshots_wanted_by(snapshots, open_postings))
@@ -88,6 +89,6 @@ def apply_first_pages(store: Store, snapshots: DataFrame) -> None:
     gains = materialize(
         lookup_join(open_postings, earliest, ["redirect_url"])
         .where(F.isnull("current") | (F.col("offered") < F.col("current")))
-        .select("id", "redirect_url", "full_description", "offered.*")
+        .select(*POSTING_KEY, "redirect_url", "full_description", "offered.*")
     )
-    store.commit(append={tables.PAGE_TEXTS: with_page_flag(gains), tables.PAGE_SOURCES: gains})
+    store.commit(append={tables.PAGE_TEXTS: with_page_length(gains), tables.PAGE_SOURCES: gains})

@@ -8,6 +8,7 @@ from hypothesis import settings
 from jobgauge.session import SHARED_FOLDER_SETTING, build_session
 from jobgauge.sources.files import Folder
 from tests.awkward_market import awkward_tables
+from tests.plans import recorded_plans
 from tests.tables import write_data_folder
 
 settings.register_profile("repeatable", deadline=None, derandomize=True, database=None)
@@ -31,6 +32,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.ui.liveUpdate.period": "0",
             "spark.log.level": "ERROR",
             SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
         },
@@ -42,6 +44,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample markets ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to run the cases on sample data")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -84,6 +88,24 @@ def as_at_scale(configure):
     configure(AS_AT_SCALE)
 
 
+@pytest.fixture
+def executed_plans(spark):
+    with recorded_plans(spark) as plans:
+        yield plans
+
+
+@pytest.fixture
+def shuffled_bytes(spark):
+    """A function that gives the bytes which the session has shuffled so far."""
+    context = spark.sparkContext._jsc.sc()
+
+    def total() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    return total
+
+
 @pytest.fixture
 def stopping_at_commit():
     """Run a job that stops at its ``number``-th commit, just before or just after publishing it."""

@@ -12,18 +12,20 @@ from jobgauge.queries import catalog
 from jobgauge.queries.inputs import scratch_store
 from jobgauge.sources.feeds import table_path
 from jobgauge.sources.store import open_store
+from tests.plans import physical_plan
 
 
 @pytest.fixture
-def plan_of(spark, awkward_data, configure, capsys):
+def plan_of(spark, awkward_data, configure, executed_plans):
+    """The plans of all that a query computes on the way to its result, and of the result."""
     configure(
         {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
     )
 
     def explain(query):
+        executed_plans.clear()
         frame = catalog()[query].run(spark, awkward_data) if isinstance(query, str) else query
-        frame.explain()
-        return capsys.readouterr().out
+        return "\n".join([*executed_plans, physical_plan(frame)])
 
     return explain
 
@@ -39,7 +41,10 @@ def test_each_text_passes_through_one_kernel_call(plan_of, name):
     assert plan_of(name).count("ArrowEvalPython") == 1
 
 
-@pytest.mark.parametrize("name", ["flatten_responses", "role_skills_from_responses"])
+@pytest.mark.parametrize(
+    "name",
+    ["flatten_responses", "role_skills_from_responses", "ingest_postings", "replay_weekly_runs"],
+)
 def test_a_body_is_parsed_once(plan_of, name):
     assert plan_of(name).count("from_json(") == 1
 
@@ -57,6 +62,12 @@ def test_first_sightings_are_joined_without_a_second_shuffle(plan_of):
     assert plan_of("new_postings").count("Exchange") == 2
 
 
+def test_page_texts_cross_one_exchange(plan_of):
+    plan = plan_of("usable_pages")
+    assert re.findall(r"key=\[(.*)#\d+\], functions=\[partial_max_by", plan) == ["url"]
+    assert "merge_max_by" not in plan
+
+
 def test_rankings_are_cut_before_their_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .*, 10, Partial", plan_of("top_companies"))
 
@@ -83,7 +94,7 @@ def test_a_run_on_a_compacted_store_skips_the_texts_it_has_no_use_for(spark, awk
     run_compaction(spark, location)
     assert run_enrichment(spark, table_path(awkward_data, "page_snapshots"), location).enriched
     store = open_store(spark, location)
-    assert "settled_postings" not in plan_of(store.tagging_candidates("id", "full_description"))
+    assert "settled_postings" not in plan_of(store.untagged_postings("id", "full_description"))
 
     scans = re.findall(r"FileScan .*full_description:string.*", plan_of(store.pending_pages()))
     assert scans and all("IsNull(full_description)" in scan for scan in scans)

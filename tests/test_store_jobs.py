@@ -1,20 +1,19 @@
 """What the single jobs leave in the store, also when they are stopped or run again."""
 
-import sqlite3
-from contextlib import closing
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
-from jobgauge.plans.enrichment import run_description_updates
-from jobgauge.plans.ingest import run_upsert, run_url_backfill, run_validation
-from jobgauge.plans.maintenance import (
-    MigrationReport,
-    adopt_files,
-    run_compaction,
-    run_migration,
-    run_sqlite_import,
+from jobgauge.plans.enrichment import run_description_updates, run_enrichment
+from jobgauge.plans.ingest import (
+    LoadCounts,
+    run_ingest,
+    run_upsert,
+    run_url_backfill,
+    run_validation,
 )
+from jobgauge.plans.maintenance import MigrationReport, adopt_files, run_compaction, run_migration
+from jobgauge.plans.refresh import run_catch_up
 from jobgauge.plans.reports import run_keyword_filter
 from jobgauge.plans.tagging import (
     TaggingReport,
@@ -24,9 +23,10 @@ from jobgauge.plans.tagging import (
     run_tagging,
 )
 from jobgauge.sources.store import OUTDATED_POSTINGS, QUARANTINE, open_store
+from jobgauge.streaming.store_feeds import page_stream
 from jobgauge.vocabulary import Skill, Vocabulary
 from tests.comparison import rows_of
-from tests.tables import MONDAY, frame, land, response
+from tests.tables import MONDAY, frame, land, long_page, response
 
 POSTINGS = [
     {"id": 5, "source_id": "a", "title": "Lead", "description": "SQL", "full_description": "Rust"},
@@ -63,6 +63,38 @@ def test_migration_adds_columns_once_and_keeps_every_row(spark, stored, tmp_path
     assert open_store(spark, location).version == store.version
 
 
+@pytest.mark.parametrize("enrich", [run_enrichment, page_stream, None])
+def test_postings_that_share_an_id_keep_their_own_url_and_text(spark, tmp_path, location, enrich):
+    legacy = str(tmp_path / "legacy")
+    old = frame(spark, "legacy_postings", [{"id": 1, "source_id": name} for name in ("old", "mute")])
+    old.write.parquet(legacy)
+    current = land(tmp_path, "job_postings", [{"id": 1, "source_id": "new"}])
+    run_migration(spark, location, [legacy, current])
+
+    adverts = [{"id": name, "redirect_url": f"to-{name}"} for name in ("old", "new")]
+    responses = land(tmp_path, "search_responses", [response(1, adverts)])
+    served = {"fetched_at": datetime(2023, 12, 31), "status": 200}
+    fetches = [
+        {"fetch_id": number, "url": f"to-{name}", "html": long_page(name), **served}
+        for number, name in enumerate(["old", "new"])
+    ]
+    snapshots = land(tmp_path, "page_snapshots", fetches)
+    if enrich:
+        run_ingest(spark, responses, location)
+        enrich(spark, snapshots, location)
+    else:
+        run_catch_up(spark, responses, snapshots, location)
+
+    def contents():
+        postings = open_store(spark, location).postings()
+        return rows_of(postings.selectExpr("source_id", "redirect_url", "left(full_description, 3)"))
+
+    expected = [("mute", None, None), ("new", "to-new", "new"), ("old", "to-old", "old")]
+    assert contents() == expected
+    run_compaction(spark, location)
+    assert contents() == expected
+
+
 def test_partitioned_files_can_be_adopted(spark, tmp_path, location):
     postings, tags = str(tmp_path / "postings"), str(tmp_path / "tags")
     dated = [row | {"pulled_date": MONDAY} for row in POSTINGS]
@@ -73,23 +105,6 @@ def test_partitioned_files_can_be_adopted(spark, tmp_path, location):
     assert stored_tags(spark, location) == [(5, "SQL"), (9, "SQL")]
 
 
-def test_a_sqlite_file_is_imported_once(spark, tmp_path, location, monkeypatch):
-    monkeypatch.setattr("jobgauge.sources.sqlite.ROWS_PER_READ", 2)
-    database = str(tmp_path / "old.db")
-    rows = [(1, 12, 40_000, "2024-01-01"), (2, "b", "45k", "soon"), (9, "c", 0.5, None)]
-    with closing(sqlite3.connect(database)) as connection, connection:
-        columns = "id INTEGER PRIMARY KEY, source_id, salary_min, pulled_date"
-        connection.execute(f"CREATE TABLE job_postings ({columns})")
-        connection.execute("CREATE TABLE job_skills (posting_id, skill)")
-        connection.executemany("INSERT INTO job_postings VALUES (?, ?, ?, ?)", rows)
-
-    assert run_sqlite_import(spark, database, location) == {"postings": 3, "skills": 0}
-    postings = open_store(spark, location).postings("id", "source_id", "salary_min", "pulled_date")
-    assert rows_of(postings) == [(1, "12", 4e4, MONDAY), (2, "b", None, None), (9, "c", 0.5, None)]
-    with pytest.raises(ValueError, match="not empty"):
-        run_sqlite_import(spark, database, location)
-
-
 def test_upsert_keeps_ids_and_texts_and_numbers_new_postings(spark, stored, tmp_path, location):
     seen = [("c", None), ("b", "ignored"), ("a", "first"), ("a", "second"), ("c", "late")]
     rows = [
@@ -104,6 +119,14 @@ def test_upsert_keeps_ids_and_texts_and_numbers_new_postings(spark, stored, tmp_
         assert stored("id", "source_id", "redirect_url", "full_description") == expected
 
 
+def test_the_last_id_is_found_without_reading_files_a_second_time(spark, stored, tmp_path, location):
+    feed = land(tmp_path, "sightings", [{"sighting_id": 1, "source_id": "c"}])
+    run_upsert(spark, feed, location)
+    for table in ("job_postings", "job_skills"):
+        (tmp_path / f"{table}.parquet" / "000.parquet").write_text("corrupted for the test")
+    assert open_store(spark, location).last_used_id() == 10
+
+
 def test_a_sighting_without_a_source_id_is_inserted_once(spark, stored, tmp_path, location):
     for numbers, inserted in [([1, 2, 2], 2), ([2, 3], 1)]:
         rows = [{"sighting_id": number, "pulled_date": MONDAY} for number in numbers]
@@ -133,7 +156,8 @@ def test_updates_can_clear_a_text_and_be_applied_again(spark, stored, tmp_path,
     arrival = {"sighting_id": 1, "source_id": "c", "pulled_date": MONDAY}
     run_upsert(spark, land(tmp_path, "sightings", [arrival]), location)
     assert stored("id", "full_description") == [(10, None), (5, None), (9, "new")]
-    assert rows_of(open_store(spark, location).postings_without_page()) == [(10, None), (5, None)]
+    waiting = open_store(spark, location).postings_without_page()
+    assert rows_of(waiting.drop("source_id")) == [(10, None), (5, None)]
 
 
 def test_only_accepted_batches_reach_the_store_and_only_once(spark, stored, tmp_path, location):
@@ -194,6 +218,18 @@ def test_a_failed_response_is_quarantined_once(spark, tmp_path, location):
     assert rows_of(held) == [(2, "malformed", "{"), (3, "no_reply", None)]
 
 
+def test_an_accepted_response_keeps_all_its_adverts(spark, tmp_path, location):
+    # Both bodies are made up: one repeats a key, and the other is corrupted on purpose.
+    repeating = '{"results":[{"id":1,"company":{"display_name":"A","x":1,"x":2}},{"id":2}]}'
+    broken = '{"results":[{"id":3}]}],"x":[1'
+    rows = [response(1, [], body=repeating), response(2, [], body=broken)]
+    report = run_ingest(spark.newSession(), land(tmp_path, "search_responses", rows), location)
+    assert report.total == LoadCounts(responses=2, failed=1, fetched=2, new_postings=2)
+    store = open_store(spark, location)
+    assert rows_of(store.postings("source_id", "company")) == [("1", "A"), ("2", None)]
+    assert rows_of(store.read(QUARANTINE).select("body")) == [(broken,)]
+
+
 def test_kept_and_excluded_postings_are_published_apart(spark, stored, tmp_path, location):
     keywords = land(tmp_path, "excluded_keywords", [{"keyword": "lead"}])
     published = run_keyword_filter(spark, keywords, location, str(tmp_path / "filtered"))

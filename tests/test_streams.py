@@ -6,7 +6,7 @@ from jobgauge.plans.maintenance import adopt_files
 from jobgauge.queries import streams
 from jobgauge.queries.inputs import read_vocabulary
 from jobgauge.sources.feeds import Feed, table_path
-from jobgauge.sources.store import open_store
+from jobgauge.sources.store import RUNS, open_store
 from jobgauge.streaming import adverts, store_feeds, weekly_counts
 from tests.comparison import assert_matches_sql, rows_of
 from tests.tables import land, read_rows, response
@@ -86,6 +86,26 @@ def test_refresh(spark, awkward_data, store_location, rough_ride):
     assert_matches_sql(appended, streams.STREAM_REFRESH_SQL, awkward_data)
 
 
+def test_a_pull_gives_the_same_store_however_it_is_cut(spark, tmp_path, stopping_at_commit):
+    snapshots = land(tmp_path, "page_snapshots", [])
+    for number, skill in enumerate(["SQL", "Python", "Excel"]):
+        adverts = [{"id": key, "description": skill} for key in (number, "in every file")]
+        path = land(tmp_path, "search_responses", [response(number, adverts, query_ord=-number)])
+
+    def run(name, files_per_batch):
+        location, feed = str(tmp_path / name), Feed(path, files_per_batch=files_per_batch)
+        store_feeds.refresh_stream(spark, feed, snapshots, location)
+        store = open_store(spark, location)
+        return [rows_of(table) for table in (store.postings(), store.skills(), store.read(RUNS))]
+
+    whole = run("whole", None)
+    assert list(map(len, whole)) == [4, 4, 1]
+    assert run("in pairs", 2) == whole
+    with stopping_at_commit(3, published=True):
+        run("stopped", 1)
+    assert run("stopped", 1) == whole
+
+
 def test_a_response_that_misses_its_run_is_still_stored(spark, tmp_path, location):
     snapshots = land(tmp_path, "page_snapshots", [])
     for number in (1, 2):

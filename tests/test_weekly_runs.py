@@ -1,11 +1,13 @@
 """Two weekly runs worked out by hand, and the catch-up against runs made one after another."""
 
+import random
 from dataclasses import astuple
 from datetime import datetime, timedelta
 
 import pytest
 
 from jobgauge.operators import dashboard
+from jobgauge.operators.skew import BROADCAST_SETTING
 from jobgauge.plans.enrichment import list_skipped_postings
 from jobgauge.plans.ingest import LoadCounts
 from jobgauge.plans.maintenance import adopt_files, run_compaction
@@ -148,7 +150,8 @@ def test_first_sightings_win_and_tags_freeze(spark, store_location):
 
 
 def test_failures_are_kept_for_inspection(spark, store_location):
-    assert rows_of(list_skipped_postings(spark, store_location)) == [(4, "u104", "too_short")]
+    skipped = list_skipped_postings(spark, store_location)
+    assert rows_of(skipped) == [(4, "104", "u104", "too_short")]
     (held,) = open_store(spark, store_location).read(QUARANTINE).collect()
     assert (held.reason, held.body) == ("http_error", WEEKS[MONDAY][0][2]["body"])
 
@@ -176,7 +179,7 @@ def test_compaction_keeps_the_contents(spark, store_location):
     assert contents(spark, store_location) == before
     store = open_store(spark, store_location)
     assert len(store.parts("postings")) == 1
-    assert rows_of(store.tagging_candidates("source_id")) == [("None",)]
+    assert rows_of(store.untagged_postings("source_id")) == [("None",)]
 
 
 def test_the_dashboard_replaces_its_earlier_edition(spark, store_location, location, tmp_path):
@@ -251,3 +254,43 @@ def test_catching_up_equals_running_week_by_week(spark, awkward_data, tmp_path,
         catch_up(days[2:])
     assert catch_up(days[:1]) == expected
     assert contents(spark, at_once) == contents(spark, weekly)
+
+
+@pytest.mark.parametrize("broadcast_rows", [1_000_000, 60])
+def test_a_later_run_shuffles_only_pending_texts(
+    spark, tmp_path, location, configure, shuffled_bytes, broadcast_rows
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_SETTING: str(broadcast_rows)})
+    chance, text_bytes = random.Random(0), 20_000
+
+    def run(day, numbers, size):
+        texts = {number: f"SQL {chance.randbytes(size // 2).hex()}" for number in numbers}
+        adverts = [advert(number, None, text, f"u{number}") for number, text in texts.items()]
+        pages = [fetch(number, day, f"u{number}", long_page(text)) for number, text in texts.items()]
+        responses = land(tmp_path / str(day), "search_responses", [response(numbers[0], adverts)])
+        before = shuffled_bytes()
+        report = run_weekly_refresh(
+            spark, responses, land(tmp_path, "page_snapshots", pages), location, day
+        )
+        assert report.tagging.postings_tagged == report.enrichment.enriched == len(numbers)
+        return shuffled_bytes() - before
+
+    assert run(MONDAY, range(200), text_bytes) > 200 * text_bytes
+    assert run(NEXT_MONDAY, range(200, 270), 0) < 20 * text_bytes
+
+
+def test_catching_up_stores_late_responses_without_repeating_their_run(spark, tmp_path, location):
+    snapshots = land(tmp_path, "page_snapshots", [])
+    feed = land(tmp_path, "search_responses", [response(1, [advert(1, None, "SQL")])])
+    (first_run,) = run_catch_up(spark, feed, snapshots, location).collect()
+    late = [response(2, [advert(2, None, "Excel")]), response(3, [], status=503)]
+    timely = response(4, [advert(4, None, "Python")], pulled_date=NEXT_MONDAY)
+    land(tmp_path, "search_responses", [*late, timely])
+    assert run_catch_up(spark, feed, snapshots, location).first() == first_run
+
+    store = open_store(spark, location)
+    tagged = rows_of(store.run_tags().select("source_id", "extracted_date"))
+    assert tagged == [("1", MONDAY), ("2", NEXT_MONDAY), ("4", NEXT_MONDAY)]
+    assert rows_of(store.read(QUARANTINE).select("response_id")) == [(3,)]
+    run_catch_up(spark, feed, snapshots, location)
+    assert open_store(spark, location).version == store.version
