@@ -17,9 +17,6 @@ from jobgauge.schemas import DOUBLE, TEXT, struct
 from jobgauge.session import collect_bounded
 from jobgauge.vocabulary import Vocabulary
 
-# The model holds one weight per skill and clue, a clue being a role or a skill in the snippet.
-MAX_WEIGHTS = 5_000_000
-
 # A clue's evidence is diluted with this many average postings, so that rare clues say little.
 _PRIOR_POSTINGS = 100
 
@@ -27,12 +24,15 @@ _EVERY_POSTING = "any"
 
 
 def suggest_missing_skills(
-    postings: DataFrame, vocabulary: Vocabulary, limit: int = 3
+    postings: DataFrame, vocabulary: Vocabulary, limit: int = 3, max_weights: int = 5_000_000
 ) -> DataFrame:
     """The skills most likely to stand on a posting's page although its snippet lacks them.
 
     Older postings with both texts teach how each clue changes the rate at which a skill is hidden.
     All other postings with a snippet get suggestions; their own page is never looked at.
+
+    The model holds one weight per skill and clue, a clue being a role or a skill in the snippet.
+    More than ``max_weights`` are an error; the default allows about 2,200 skills.
     """
     with_snippet = postings.where(F.isnotnull("description"))
     is_training = in_training_period(postings) & F.isnotnull("full_description")
@@ -48,7 +48,8 @@ def suggest_missing_skills(
     counts = examples.groupBy("clue", "skill").agg(
         F.count("*").alias("postings"), F.count_if(is_shown).alias("shown")
     )
-    rank = _ranker(collect_bounded(counts, MAX_WEIGHTS, "weights"), sorted(vocabulary.names), limit)
+    found = collect_bounded(counts, max_weights, "weights")
+    rank = _ranker(found, sorted(vocabulary.names), limit, max_weights)
     return (
         _with_clues(with_snippet.where(~is_training), vocabulary)
         .select("id", rank.alias("best"))
@@ -63,12 +64,12 @@ def _with_clues(postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return shown.withColumn("clues", F.concat(general, prefixed("skill", "shown")))
 
 
-def _ranker(counts: Sequence[Row], skills: list[str], limit: int) -> Column:
+def _ranker(counts: Sequence[Row], skills: list[str], limit: int, max_weights: int) -> Column:
     """The best suggestions for a posting's ``clues``, by tempered naive Bayes over the counts."""
     own_clues = [f"skill:{skill}" for skill in skills]
     clues = list(dict.fromkeys([*own_clues, _EVERY_POSTING, *sorted(row.clue for row in counts)]))
-    if len(clues) * len(skills) > MAX_WEIGHTS:
-        raise ValueError(f"expected at most {MAX_WEIGHTS:,} weights")
+    if len(clues) * len(skills) > max_weights:
+        raise ValueError(f"expected at most {max_weights:,} weights")
     row_of = {clue: place for place, clue in enumerate(clues)}
     column_of = {skill: place for place, skill in enumerate(skills)}
 

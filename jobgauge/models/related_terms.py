@@ -23,19 +23,20 @@ from jobgauge.vocabulary import Vocabulary
 
 CONTEXT_REACH = 2
 
-# A word needs about five occurrences before its surroundings say anything.
-MIN_CONTEXTS = 5 * 2 * CONTEXT_REACH
 
-
-def related_skill_terms(postings: DataFrame, vocabulary: Vocabulary, limit: int = 5) -> DataFrame:
+def related_skill_terms(
+    postings: DataFrame, vocabulary: Vocabulary, limit: int = 5, min_occurrences: int = 5
+) -> DataFrame:
     """For each skill that the texts use often enough, the closest words outside the vocabulary.
 
     ``similarity`` is the cosine. A few common tool names are close to every skill and would fill
     all lists, so the ranking ``score`` takes off half of a word's mean similarity to all skills.
+    A word needs about ``min_occurrences`` before its surroundings are taken to say anything.
     """
     stand_ins = {f"_skill{number}_": name for number, name in enumerate(vocabulary.names)}
     skill = F.try_element_at(literal(stand_ins, "map<string,string>"), "word")
-    vectors = _meanings(_context_counts(postings, vocabulary, list(stand_ins)))
+    counts = _context_counts(postings, vocabulary, list(stand_ins))
+    vectors = _meanings(counts, min_contexts=min_occurrences * 2 * CONTEXT_REACH)
 
     by_context = (
         vectors.where(F.col("word").startswith("_skill") & skill.isNotNull())
@@ -78,12 +79,12 @@ def _context_counts(postings: DataFrame, vocabulary: Vocabulary, stand_ins: list
     return materialize(pairs).select(F.inline(sides), "times")
 
 
-def _meanings(counts: DataFrame) -> DataFrame:
+def _meanings(counts: DataFrame, min_contexts: int) -> DataFrame:
     """Each frequent word as a vector of length one: a ``weight`` for each telling ``context``."""
     cells = counts
     for side in ("word", "context"):
         totals = counts.groupBy(side).agg(F.sum("times").alias(f"{side}_total"))
-        cells = lookup_join(cells, totals.where(F.col(f"{side}_total") >= MIN_CONTEXTS), [side])
+        cells = lookup_join(cells, totals.where(F.col(f"{side}_total") >= min_contexts), [side])
 
     context_share = F.col("context_total") / counts.agg(F.sum("times")).scalar()
     information = F.log(F.col("times") / F.col("word_total") / context_share)

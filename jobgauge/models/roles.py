@@ -16,32 +16,32 @@ from jobgauge.session import collect_bounded, materialize
 
 log = logging.getLogger(__name__)
 
-# The model holds one weight per role and hashed word.
-MAX_ROLES = 500
-_HASHED_WORDS = 2**16
 _SMOOTHING = 0.05
 
 _METRIC = "accuracy"
 _PREDICTIONS = struct(id=LONG, search_query=TEXT, predicted_role=TEXT, confidence=DOUBLE)
 
 
-def predict_role(postings: DataFrame) -> Fitted:
+def predict_role(postings: DataFrame, max_roles: int = 500, buckets: int = 2**16) -> Fitted:
     """Learn from the older postings that have a role, and predict the role of all others.
 
     The model is naive Bayes over hashed words, which trains in one pass and has a fixed size.
+    It holds one weight for each role and each of the ``buckets`` that words are hashed to. More
+    than ``max_roles`` roles are an error; to allow more in the same memory, lower ``buckets``.
     """
     is_training = in_training_period(postings) & F.isnotnull("search_query")
     training = postings.where(is_training)
-    sizes = dict(collect_bounded(training.groupBy("search_query").count(), MAX_ROLES, "roles"))
+    sizes = dict(collect_bounded(training.groupBy("search_query").count(), max_roles, "roles"))
     if not sizes:
         return Fitted(literal_table(postings.sparkSession, [], _PREDICTIONS), Evaluation(_METRIC))
     commonest_first = sorted(sizes, key=lambda role: (-sizes[role], role))
     roles = literal(commonest_first, "array<string>")
 
     label = F.array_position(roles, F.col("search_query")) - 1
-    model = NaiveBayes(smoothing=_SMOOTHING).fit(_with_words(training).withColumn("label", label))
+    examples = _with_words(training, buckets).withColumn("label", label)
+    model = NaiveBayes(smoothing=_SMOOTHING).fit(examples)
     predictions = materialize(
-        model.transform(_with_words(postings.where(~is_training))).select(
+        model.transform(_with_words(postings.where(~is_training), buckets)).select(
             "id",
             "search_query",
             F.get(roles, F.col("prediction").cast("int")).alias("predicted_role"),
@@ -60,10 +60,8 @@ def predict_role(postings: DataFrame) -> Fitted:
     return Fitted(predictions, evaluation)
 
 
-def _with_words(postings: DataFrame) -> DataFrame:
+def _with_words(postings: DataFrame, buckets: int) -> DataFrame:
     split = postings.withColumns({name: words(F.col(name)) for name in ("title", "description")})
     tokens = F.concat(prefixed("title", "title"), "description")
-    hashing = HashingTF(
-        numFeatures=_HASHED_WORDS, binary=True, inputCol="tokens", outputCol="features"
-    )
+    hashing = HashingTF(numFeatures=buckets, binary=True, inputCol="tokens", outputCol="features")
     return hashing.transform(split.select("id", "search_query", tokens.alias("tokens")))

@@ -3,6 +3,7 @@
 import logging
 import math
 
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,45 +11,38 @@ from pyspark.sql import functions as F
 from jobgauge.functions.fields import PLAUSIBLE_SALARY, known_pay, region_of
 from jobgauge.functions.literals import literal_table
 from jobgauge.functions.text import words
-from jobgauge.models.training import (
-    Evaluation,
-    Fitted,
-    in_training_period,
-    prefixed,
-    token_frequencies,
-    with_features,
-)
+from jobgauge.models.training import Evaluation, Fitted, in_training_period, prefixed
 from jobgauge.operators.skill_sets import stored_skill_sets
 from jobgauge.schemas import DOUBLE, LONG, struct
 from jobgauge.session import materialize
 
 log = logging.getLogger(__name__)
 
-# With this few features the normal equations are summed in one pass and solved at once.
-MAX_FEATURES = 1_000
 _RIDGE = 3e-4
 
 _METRIC = "mean absolute error"
 _ESTIMATES = struct(id=LONG, pay=DOUBLE, estimated_pay=DOUBLE)
 
 
-def estimate_salary(skills: DataFrame, postings: DataFrame) -> Fitted:
+def estimate_salary(skills: DataFrame, postings: DataFrame, buckets: int = 2**17) -> Fitted:
     """Learn from the older postings with known pay, and estimate the pay of all others.
 
     The model is a ridge regression on the logarithm of pay, so each trait is worth a percentage.
+    Every trait counts, however rare: traits are hashed to ``buckets`` weights.
     """
     is_training = in_training_period(postings) & F.isnotnull("pay")
-    described = materialize(_describe(skills, postings).withColumn("is_training", is_training))
+    hashing = HashingTF(numFeatures=buckets, binary=True, inputCol="tokens", outputCol="features")
+    described = hashing.transform(_describe(skills, postings)).drop("tokens")
+    described = materialize(described.withColumn("is_training", is_training))
     training = described.where("is_training")
-    traits = [row.token for row in token_frequencies(training).take(MAX_FEATURES)]
-    if not traits:
+    if training.isEmpty():
         return Fitted(literal_table(postings.sparkSession, [], _ESTIMATES), Evaluation(_METRIC))
 
-    regression = LinearRegression(solver="normal", regParam=_RIDGE, standardization=False)
-    model = regression.fit(with_features(training, traits).withColumn("label", F.log("pay")))
+    regression = LinearRegression(solver="l-bfgs", regParam=_RIDGE, standardization=False, tol=1e-4)
+    model = regression.fit(training.withColumn("label", F.log("pay")))
     lowest, highest = (F.lit(math.log(bound)) for bound in PLAUSIBLE_SALARY)
     estimate = F.exp(F.least(F.greatest("prediction", lowest), highest))
-    others = with_features(described.where("not is_training"), traits)
+    others = described.where("not is_training")
     estimates = model.transform(others).select("id", "pay", estimate.alias("estimated_pay"))
 
     median = training.agg(F.percentile_approx("pay", 0.5)).scalar()

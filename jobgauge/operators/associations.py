@@ -24,9 +24,6 @@ from jobgauge.session import MAX_SEARCHES, collect_bounded, materialize
 
 DAMPING = 0.85
 
-# The skill-by-skill matrix of a vocabulary of 2,000 skills that all occur together.
-_MAX_MATRIX_CELLS = 2_001_000
-
 # Each sweep shrinks the error by the damping squared, so this many reach machine precision.
 _SWEEPS = 120
 
@@ -123,12 +120,15 @@ def skill_learning_path(skills: DataFrame, postings: DataFrame, steps: int = 10)
     )
 
 
-def skill_centrality(skills: DataFrame, postings: DataFrame) -> DataFrame:
+def skill_centrality(
+    skills: DataFrame, postings: DataFrame, max_pairs: int = 2_001_000
+) -> DataFrame:
     """Each skill's share of PageRank in the graph that links employers to the skills they ask for.
 
     Every walk alternates between skills and employers, so Spark sums the employers out in one
     pass. That leaves the same fixed point as a system over the vocabulary alone, whose size does
-    not depend on the number of employers or postings.
+    not depend on the number of employers or postings. More than ``max_pairs`` pairs of skills with
+    a common employer are an error; the default allows 2,000 skills that all occur together.
     """
     stacks = (
         tagged_postings(skills, postings.where(F.isnotnull("company")), "company")
@@ -137,7 +137,7 @@ def skill_centrality(skills: DataFrame, postings: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_set("skill")).alias("skills"))
     )
     cells = shared_weights(stacks, "skills", companies=F.lit(1), flow=1 / F.size("skills"))
-    scores = _skill_scores(collect_bounded(cells, _MAX_MATRIX_CELLS, "pairs of skills"))
+    scores = _skill_scores(collect_bounded(cells, max_pairs, "pairs of skills"))
     schema = struct(skill=TEXT, companies=LONG, centrality=DOUBLE)
     return literal_table(postings.sparkSession, scores, schema)
 

@@ -19,8 +19,8 @@ DEFAULT_HOT_KEY_ROWS = 25_000
 BROADCAST_SETTING = "spark.jobgauge.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
-# A key that is not among this many heaviest holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
+# The fewest of the heaviest keys that are looked at.
+MIN_HOT_KEYS = 1_000
 
 _PROBES_PER_HOT_KEY = 100
 _SALT = "_salt"
@@ -29,11 +29,13 @@ _SALT = "_salt"
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hashes of the keys with too many rows for one task, and how many tasks each deserves.
 
-    The counts are estimates. They steer only where rows go, never what a query returns.
+    The counts are estimates. They steer only where rows go, never what a query returns. Four keys
+    per shuffle partition are looked at, so one that is left out fills under a quarter of a task.
     """
     spark = rows.sparkSession
     threshold = int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     probes = min(threshold, _PROBES_PER_HOT_KEY)
+    most = 4 * shuffle_partitions(spark)
     heaviest = (
         rows.select(F.xxhash64(*keys).alias("key"))
         .sample(fraction=probes / threshold, seed=0)
@@ -41,9 +43,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
         .count()
         .where(F.col("count") > probes)
         .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .take(max(MIN_HOT_KEYS, most))
     )
-    most = 4 * shuffle_partitions(spark)
     return {key: min(math.ceil(count / probes), most) for key, count in heaviest}
 
 

@@ -5,6 +5,7 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -77,6 +78,27 @@ def test_salaries(spark, market):
     assert error <= 0.75 * baseline or not learnable
 
 
+def test_a_rare_trait_changes_the_estimate(spark):
+    def paid(title, pay):
+        return {"title": title, "salary_min": pay, "salary_max": pay, "pulled_date": MONDAY}
+
+    rows = [paid(f"common{number % 1_200}", 50_000) for number in range(4_800)]
+    rows += [paid("rare", 150_000)] * 3
+    rows += [{"title": title, "pulled_date": MONDAY + timedelta(99)} for title in ("common1", "rare")]
+    postings = frame(spark, "job_postings", [row | {"id": key} for key, row in enumerate(rows)])
+    usual, rare = sorted(estimate_salary(frame(spark, "job_skills", []), postings)[0].collect())
+    assert rare.estimated_pay > 1.05 * usual.estimated_pay
+
+
+def test_the_bound_on_roles_can_be_raised(spark):
+    rows = [{"search_query": str(key), "title": f"w{key}", "pulled_date": MONDAY} for key in range(501)]
+    rows.append({"id": 1, "title": "w77", "pulled_date": MONDAY + timedelta(99)})
+    postings = frame(spark, "job_postings", rows)
+    with pytest.raises(ValueError, match="at most 500 roles"):
+        predict_role(postings)
+    assert predict_role(postings, 501, buckets=2**13).predictions.first().predicted_role == "77"
+
+
 def test_one_bare_training_posting_is_enough(spark):
     taught = {"id": 1, "search_query": "analyst", "salary_min": 4e4, "salary_max": 6e4}
     rows = [taught | {"pulled_date": MONDAY}, {"id": 2, "pulled_date": MONDAY + timedelta(56)}]
@@ -171,6 +193,14 @@ def test_topics_recover_planted_themes(spark):
     assert all(row.top_words == ", ".join(found.words[row.topic]) for row in assigned.values())
 
 
+def test_the_rarest_of_many_words_still_give_a_topic(spark):
+    spellings = ["w" + "".join(letters) for letters in product("abcdefghi", repeat=4)]
+    texts = [" ".join(spellings[start::40]) for start in range(40)] * 4 + ["seldom said"] * 3
+    rows = [{"id": key, "description": text} for key, text in enumerate(texts)]
+    found = description_topics(frame(spark, "job_postings", rows), passes=2).assignments
+    assert len(spellings) > 6_000 and found.dropna().count() == len(texts)
+
+
 def test_topics_cover_every_awkward_text(spark, awkward_data):
     postings = read_postings(spark, awkward_data)
     with_text = postings.dropna("all", subset=["description", "full_description"]).select("id")
