@@ -1,28 +1,26 @@
-"""Each posting's nearest neighbours by the Jaccard similarity of their skills, found exactly.
+"""Each posting's nearest neighbours by the Jaccard similarity of their skills.
 
-Postings with equal skills are handled as one set. A set is then filed under each part of it that
-is large enough to be its overlap with a neighbour. Of all sets with a given overlap the smallest
-are the most similar, so the first few under each part are all that anyone needs: a set further
-down is beaten or equalled by every one of them. The work is linear in the number of sets.
-
-Very long skill lists have too many parts. They find their neighbours by prefix filtering (Bayardo,
-Ma and Srikant, "Scaling up all pairs similarity search", 2007), which misses none either.
+Postings with equal skills are handled as one set. For each of several bands, the sets are sorted
+by their MinHash values, which puts similar sets side by side, and each is compared exactly with
+the next few (Bawa, Condie and Ganesan, "LSH forest", 2005). Every set takes part in every band
+and meets a fixed number of others, so the work is linear in the number of sets, whatever their
+length and however common their skills are. A neighbour can be missed; a similarity is never wrong.
 """
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobgauge.functions.literals import literal
-from jobgauge.operators.ordering import top_per_group
-from jobgauge.operators.skew import lookup_join
+from jobgauge.operators.ordering import number_rows, top_per_group
+from jobgauge.operators.skew import lookup_join, shuffle_partitions
 from jobgauge.operators.skill_sets import tagged_postings
-from jobgauge.session import MAX_SKILLS, collect_bounded, materialize
+from jobgauge.session import materialize
+
+_MINIMA_PER_BAND = 8
 
-# At a similarity of 0.6, a set of this many skills has 3,473 parts.
-LONGEST_FILED_SET = 14
+# The sorted sets are compared in stretches of this many, which overlap by the reach.
+_STRETCH = 1_024
 
 
 def similar_postings(
@@ -30,21 +28,26 @@ def similar_postings(
     postings: DataFrame,
     limit: int = 5,
     min_similarity: Fraction = Fraction(3, 5),
-    longest_filed: int = LONGEST_FILED_SET,
+    bands: int = 24,
 ) -> DataFrame:
-    """Up to ``limit`` of the most similar other postings for every tagged posting."""
-    coded = _coded_by_rarity(materialize(tagged_postings(skills, postings)))
+    """Up to ``limit`` of the most similar other postings for every tagged posting.
+
+    More ``bands`` miss fewer neighbours, at a proportional cost.
+    """
+    codes = F.sort_array(F.transform("skills", lambda skill: F.xxhash64(skill)))
+    coded = materialize(tagged_postings(skills, postings).select("id", codes.alias("codes")))
     # One posting more than the limit stands for a set, since a posting is not its own neighbour.
     sets = materialize(
         top_per_group(coded, ["codes"], ["id"], limit + 1)
         .groupBy("codes")
         .agg(F.min("id").alias("set_id"), F.sort_array(F.collect_list("id")).alias("ids"))
-        .withColumn("size", F.size("codes"))
     )
-    itself = sets.select("set_id", "ids", F.lit(1.0).alias("similarity"))
+    both_ways = F.array(F.struct("one.set_id", "other.ids"), F.struct("other.set_id", "one.ids"))
     candidates = (
-        itself.union(_neighbours_by_parts(sets, limit, min_similarity, longest_filed))
-        .union(_neighbours_of_long_sets(sets, min_similarity, longest_filed))
+        compare_neighbours(sets, bands, reach=limit)
+        .where(F.col("similarity") >= float(min_similarity))
+        .select(F.inline(both_ways), "similarity")
+        .union(sets.select("set_id", "ids", F.lit(1.0)))
         .withColumn("similar_id", F.explode("ids"))
         .groupBy("set_id", "similar_id")
         .agg(F.max("similarity").alias("similarity"))
@@ -69,86 +72,27 @@ def similar_postings(
     )
 
 
-def _coded_by_rarity(tagged: DataFrame) -> DataFrame:
-    """Replace skill names by sorted numbers, the rarest skill being 0."""
-    counts = tagged.select(F.explode("skills").alias("skill")).groupBy("skill").count()
-    by_rarity = sorted(collect_bounded(counts.select("count", "skill"), MAX_SKILLS, "skills"))
-    code_of = literal({skill: code for code, (_, skill) in enumerate(by_rarity)}, "map<string,int>")
-    codes = F.sort_array(F.transform("skills", lambda skill: code_of[skill]))
-    return tagged.select("id", codes.alias("codes"))
+def compare_neighbours(sets: DataFrame, bands: int, reach: int) -> DataFrame:
+    """The ``similarity`` of each set, ``one``, with each ``other`` within reach in some band."""
 
+    def minimum(number: int) -> Column:
+        return F.array_min(F.transform("codes", lambda code: F.hash(code, "band", F.lit(number))))
 
-def _neighbours_by_parts(sets: DataFrame, limit: int, floor: Fraction, longest: int) -> DataFrame:
-    """The best neighbours among the sets of ordinary length.
-
-    A part may be smaller than the true overlap. The neighbour is then found under the true overlap
-    as well, where it has fewer rivals, so the highest similarity reported for a pair is exact.
-    """
-    masks = [
-        [mask for mask in range(1, 2**size) if mask.bit_count() >= math.ceil(floor * size)]
-        for size in range(longest + 1)
-    ]
-    picked = [
-        F.when(F.bit_get("mask", F.lit(place)) == 1, F.get("codes", place))
-        for place in range(longest)
-    ]
-    parts = (
-        sets.where(F.col("size") <= longest)
-        .withColumn("mask", F.explode(F.get(literal(masks, "array<array<int>>"), F.col("size"))))
-        .withColumns({"part": F.concat_ws(",", *picked), "shared": F.bit_count("mask")})
+    banded = (
+        sets.repartition(shuffle_partitions(sets.sparkSession), "set_id")
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .withColumn("minima", F.array(*map(minimum, range(_MINIMA_PER_BAND))))
     )
-    same_part = Window.partitionBy("part")
-    smallest_first = same_part.orderBy("size", "set_id")
-    leading = F.when(F.col("place") <= limit + 1, F.struct("size", "ids"))
-    return (
-        parts.withColumn("place", F.row_number().over(smallest_first))
-        .withColumn("smallest", F.collect_list(leading).over(same_part))
-        .where((F.size("smallest") > 1) & (F.size("ids") <= limit))
-        .withColumn("other", F.explode("smallest"))
-        .select("set_id", "other.ids", _jaccard(F.col("shared"), "size", "other.size"))
-        .where(F.col("similarity") >= float(floor))
-    )
-
-
-def _neighbours_of_long_sets(sets: DataFrame, floor: Fraction, longest: int) -> DataFrame:
-    """Both directions of every similar pair whose larger set is long.
-
-    Sets that must share ``n`` skills have one in common even without their ``n - 1`` commonest, so
-    they meet only on a rare skill and on a size that can fit. A 64-bit sketch, whose differences
-    never exceed those of the sets, rules most meetings out before the sets are compared.
-    """
-    size, larger = F.col("size"), F.col("larger")
-    part, whole = floor.as_integer_ratio()
-    sketch = F.expr("aggregate(codes, 0L, (bits, code) -> bits ^ shiftleft(1L, code % 64))")
-
-    def by_rare_skill(rows: DataFrame, must_share: Column, name: str) -> DataFrame:
-        prefix = F.slice("codes", 1, size - F.ceil(must_share).cast("int") + 1)
-        described = F.struct("size", "set_id", "ids", "codes", "sketch").alias(name)
-        return rows.select("larger", described, F.explode(prefix).alias("code"))
-
-    sketched = sets.where(size >= math.ceil(floor * (longest + 1))).withColumn("sketch", sketch)
-    fitting = F.sequence(F.greatest(size, F.lit(longest + 1)), (size * whole / part).cast("int"))
-    meetings = lookup_join(
-        by_rare_skill(
-            sketched.withColumn("larger", F.explode(fitting)),
-            (size + larger) * part / (part + whole),
-            "one",
-        ),
-        by_rare_skill(
-            sketched.where(size > longest).withColumn("larger", size), size * part / whole, "other"
-        ),
-        ["larger", "code"],
-    )
-    differences = F.bit_count(F.col("one.sketch").bitwiseXOR(F.col("other.sketch")))
+    own, earlier = (F.floor((F.col("place") - back) / _STRETCH) for back in (0, reach))
+    ahead = Window.partitionBy("stretch").orderBy("place").rowsBetween(1, reach)
     shared = F.size(F.array_intersect("one.codes", "other.codes"))
-    both_ways = F.array(F.struct("one.set_id", "other.ids"), F.struct("other.set_id", "one.ids"))
+    similarity = shared / (F.size("one.codes") + F.size("other.codes") - shared)
     return (
-        meetings.where((F.col("one.size") < larger) | (F.col("one.set_id") < F.col("other.set_id")))
-        .where(differences * (whole + part) <= (F.col("one.size") + larger) * (whole - part))
-        .select(F.inline(both_ways), _jaccard(shared, "one.size", "other.size"))
-        .where(F.col("similarity") >= float(floor))
+        number_rows(banded, ["band", "minima", "set_id"], "place")
+        .select("place", F.struct("set_id", "ids", "codes").alias("one"))
+        .withColumn("stretch", F.explode(F.sequence(earlier, own)))
+        .withColumn("others", F.collect_list("one").over(ahead))
+        .where(F.col("stretch") == own)
+        .withColumn("other", F.explode("others"))
+        .select("one", "other", similarity.alias("similarity"))
     )
-
-
-def _jaccard(shared: Column, size: str, other_size: str) -> Column:
-    return (shared / (F.col(size) + F.col(other_size) - shared)).alias("similarity")

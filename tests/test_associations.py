@@ -9,7 +9,7 @@ import pytest
 
 from jobgauge.operators import dashboard
 from jobgauge.operators.linking import company_name_groups
-from jobgauge.operators.similarity import similar_postings
+from jobgauge.operators.similarity import compare_neighbours, similar_postings
 from jobgauge.queries import associations
 from tests.comparison import assert_same_rows
 from tests.tables import frame, read_rows, skill_sets, tagged_frames
@@ -54,29 +54,47 @@ def test_centrality_is_pagerank_on_the_whole_graph(spark, data_dir):
     assert_same_rows(associations.skill_centrality(spark, data_dir).collect(), expected)
 
 
-def assert_best_neighbours(result, sets, limit=5, floor=0.6):
+def assert_near_best_neighbours(result, sets, limit=5, floor=0.6):
+    """All rows are exact and in order, and sum to at least 95% of the best possible."""
     found = defaultdict(list)
     for row in sorted(result.collect()):
         found[row.posting_id].append(row)
-    assert found and found.keys() <= sets.keys()
-    for posting, own in sets.items():
-        scores = {key: len(own & other) / len(own | other) for key, other in sets.items()}
-        del scores[posting]
-        rows = found[posting]
-        best = sorted((score for score in scores.values() if score >= floor), reverse=True)
-        assert [row.similarity for row in rows] == best[:limit]
-        assert all(scores[row.similar_id] == row.similarity for row in rows)
-        assert [row.rank for row in rows] == list(range(1, len(rows) + 1))
+    for posting, rows in found.items():
+        for rank, row in enumerate(rows, 1):
+            own, other = sets[posting], sets[row.similar_id]
+            assert row.similar_id != posting and row.rank == rank
+            assert floor <= row.similarity == len(own & other) / len(own | other)
         order = [(-row.similarity, row.similar_id) for row in rows]
         assert order == sorted(set(order))
 
+    names = sorted(frozenset().union(*sets.values()))
+    holds = np.array([[name in own for name in names] for own in sets.values()], float)
+    sizes, possible = holds.sum(axis=1), 0.0
+    for place, own in enumerate(holds):
+        shared = holds @ own
+        scores = np.delete(shared / (sizes + sizes[place] - shared), place)
+        possible += np.sort(scores[scores >= floor])[-limit:].sum()
+    assert sum(row.similarity for rows in found.values() for row in rows) >= 0.95 * possible > 0
 
-def test_similar_postings_miss_nothing(spark, data_dir):
-    assert_best_neighbours(associations.similar_postings(spark, data_dir), skill_sets(data_dir))
 
+def test_similar_postings_come_near_brute_force(spark, data_dir):
+    found = associations.similar_postings(spark, data_dir)
+    assert_near_best_neighbours(found, skill_sets(data_dir))
 
-@pytest.mark.parametrize(("floor", "longest_filed"), [(Fraction(3, 5), 14), (Fraction(1, 2), 3)])
-def test_long_skill_lists_and_a_flood_of_equal_ones(spark, as_at_scale, floor, longest_filed):
+
+def test_similar_postings_of_a_larger_market(spark, sample_data):
+    test_similar_postings_come_near_brute_force(spark, str(sample_data / "sf0.1"))
+
+
+@pytest.mark.parametrize("count", [500, 2_000])
+def test_comparisons_grow_in_step_with_the_sets(spark, count):
+    codes = "concat(sequence(-20L, -1L), array(id)) AS codes"
+    sets = spark.range(count).selectExpr("id AS set_id", "array(id) AS ids", codes)
+    assert compare_neighbours(sets, bands=3, reach=2).count() == count * 3 * 2 - 3
+
+
+@pytest.mark.parametrize("floor", [Fraction(3, 5), Fraction(1, 2)])
+def test_long_skill_lists_and_a_flood_of_equal_ones(spark, as_at_scale, floor):
     chance = random.Random(2)
     names = [f"skill {number}" for number in range(70)]
     lists = [frozenset(names[:3])] * 60
@@ -85,8 +103,8 @@ def test_long_skill_lists_and_a_flood_of_equal_ones(spark, as_at_scale, floor, l
         lists += [base ^ set(chance.sample(names, chance.randint(0, size // 2))) for _ in range(9)]
         lists.append(frozenset(sorted(base)[: round(size * floor)]))
     sets = dict(enumerate(lists))
-    result = similar_postings(*tagged_frames(spark, sets), 3, floor, longest_filed)
-    assert_best_neighbours(result, sets, 3, float(floor))
+    result = similar_postings(*tagged_frames(spark, sets), 3, floor)
+    assert_near_best_neighbours(result, sets, 3, float(floor))
 
 
 def test_company_groups_agree_with_comparing_every_two_names(spark):
