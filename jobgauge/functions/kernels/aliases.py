@@ -1,6 +1,5 @@
 """Finding many aliases in a batch of texts with one pass over its words."""
 
-import re
 import sys
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Mapping, Sequence
@@ -38,16 +37,14 @@ def find_labels(
 
 
 def count_mentions(texts: pa.Array, aliases: Sequence[Alias]) -> pa.Array:
-    """For each text, the number and the non-overlapping hit count of every alias that hits it."""
-    cells = []
-    for number, (alias, rows) in enumerate(zip(aliases, _hit_rows(texts, Lexicon(texts), aliases))):
-        if alias.pattern and len(rows):
-            rows = rows.repeat(_times_hit(texts.take(rows), alias))
-        cells.append(rows * len(aliases) + number)
+    """For each text, the number of every alias that hits it, and a one-word alias's mentions."""
+    hit_rows = _hit_rows(texts, Lexicon(texts), aliases)
+    cells = [rows * len(aliases) + number for number, rows in enumerate(hit_rows)]
     distinct, mentions = np.unique(np.concatenate(cells), return_counts=True)
     rows, numbers = np.divmod(distinct, len(aliases))
-    hits = pa.StructArray.from_arrays([numbers, mentions], ["number", "mentions"])
-    return group_by_row(rows, hits, len(texts))
+    uncounted = np.array([alias.pattern is not None for alias in aliases])[numbers]
+    fields = {"number": pa.array(numbers), "mentions": pa.array(mentions, mask=uncounted)}
+    return group_by_row(rows, pa.StructArray.from_arrays(fields.values(), fields), len(texts))
 
 
 def merge_aliases(texts: pa.Array, replacements: Mapping[Alias, str]) -> Words:
@@ -109,16 +106,6 @@ def _opening_like(words: pa.Array, stems: Sequence[str]) -> np.ndarray:
     return np.flatnonzero(possible)
 
 
-def _times_hit(hit_texts: pa.Array, alias: Alias) -> np.ndarray:
-    """Counting needs look-around, which RE2 lacks, so it only picks the texts with a repeat."""
-    twice = f"(?i:{alias.pattern})(?s:.*)(?i:{alias.pattern})"
-    repeated = as_mask(pc.match_substring_regex(hit_texts, twice))
-    mention = re.compile(rf"(?<!\w)(?:{alias.source})(?!\w)", re.IGNORECASE)
-    times = np.ones(len(hit_texts), int)
-    times[repeated] = [len(mention.findall(hit)) for hit in hit_texts.filter(repeated).to_pylist()]
-    return times
-
-
 def _fold_case(words: pa.Array) -> pa.Array:
     """Going through upper case also unites letters that have two lower-case forms."""
     return pc.utf8_lower(pc.utf8_upper(words))

@@ -15,12 +15,14 @@ from pyspark.sql.types import ArrayType
 
 from jobgauge.functions.kernels.aliases import Alias, count_mentions, find_labels
 from jobgauge.functions.kernels.markup import ODD_SPACE
+from jobgauge.functions.literals import literal
 from jobgauge.functions.text import batch_function
 from jobgauge.schemas import LONG, TEXT, struct
 
 _LABELS = ArrayType(TEXT)
 _MENTIONS = ArrayType(struct(number=LONG, mentions=LONG))
 
+_MENTION = r"(?iu)(?<![\pL\pN_])(?:{})(?![\pL\pN_])"
 _MANDATORY_START = re.compile(r"(?:\w(?![?*{]))*")
 _ESCAPE = re.compile(r"\\.")
 _ESCAPE_OR_CLASS = re.compile(r"\\.|\[\^?\]?(?:\\.|[^\]])*\]")
@@ -49,7 +51,14 @@ def alias_mentions(text: Column, aliases: Sequence[str]) -> Column:
     def mentions_of(texts: pa.Array) -> pa.Array:
         return count_mentions(texts, prepared)
 
-    return batch_function(mentions_of, _MENTIONS, text)
+    # Counting the hits of a pattern needs look-around, which only the JVM's expressions have.
+    patterns = literal([_MENTION.format(widen_spaces(alias)) for alias in aliases], _LABELS)
+
+    def counted(hit: Column) -> Column:
+        matches = F.regexp_count(text, patterns[hit["number"]])
+        return hit.withField("mentions", F.coalesce(hit["mentions"], matches))
+
+    return F.transform(batch_function(mentions_of, _MENTIONS, text), counted)
 
 
 def whole_word_pattern(aliases: Sequence[str]) -> str:

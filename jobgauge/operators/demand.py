@@ -30,9 +30,13 @@ def skills_with_postings(
 
 
 def skill_counts_by_role(skills: DataFrame, postings: DataFrame) -> DataFrame:
-    """Tag rows per role and skill. Null is a group like any other."""
-    rows = skills_with_postings(skills, postings)
-    return rows.groupBy("search_query", "skill").agg(F.count("*").alias("postings"))
+    """Tag rows per role and skill. Null is a group like any other.
+
+    Rows are counted per posting first, so a posting brings at most one row per skill to the join.
+    """
+    counts = skills.groupBy(F.col("posting_id").alias("id"), "skill").count()
+    rows = counts.join(postings.select("id", "search_query"), "id")
+    return rows.groupBy("search_query", "skill").agg(F.sum("count").alias("postings"))
 
 
 def skill_counts_by_category(skills: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from jobgauge import schemas
 from jobgauge.functions.fields import is_identified, request_failure
 from jobgauge.operators.lifecycle import listing_spells
-from jobgauge.operators.skew import lookup_join
+from jobgauge.operators.skew import lookup_join, prefilter
 from jobgauge.schemas import DATE, INT, LONG, TEXT, struct
 from jobgauge.sources.feeds import FeedLike, stream_feed
 from jobgauge.sources.store import open_store
@@ -84,7 +84,8 @@ def fetch_backlog_stream(
         current = changed
         if tables.has_data("tallies"):
             urls = changed.select("url").distinct()
-            earlier = lookup_join(tables.read("tallies"), urls, ["url"], "left_semi")
+            likely = prefilter(tables.read("tallies"), changed, ["url"])
+            earlier = lookup_join(likely, urls, ["url"], "left_semi")
             same = [earlier[name].eqNullSafe(changed[name]) for name in tables.key("tallies")]
             current = changed.unionByName(earlier.join(changed, same, "left_anti"))
         commit_batch(tables, fetch_backlog=_backlog(current))
@@ -109,12 +110,10 @@ def new_advert_alerts_stream(
     def raise_alerts(batch: DataFrame) -> None:
         tables = TableSet(batch.sparkSession, output)
         stored = open_store(batch.sparkSession, location).postings("source_id")
-        alerts = (
-            batch.groupBy(*pair)
-            .agg(F.min_by(details, "sighting_id").alias("first"))
-            .join(tables.read("alerts"), pair, "left_anti")
-            .join(stored, "source_id", "left_anti")
-        )
+        first = F.min_by(details, "sighting_id").alias("first")
+        alerts = sighted = materialize(batch.groupBy(*pair).agg(first))
+        for known, keys in ((tables.read("alerts"), pair), (stored, ["source_id"])):
+            alerts = alerts.join(prefilter(known, sighted, ["source_id"]), keys, "left_anti")
         tables.commit(append={"alerts": alerts.select(*pair, "first.*")})
 
     TableSet(spark, output).create({"alerts": Table(_ALERTS)})

@@ -1,3 +1,4 @@
+import random
 import re
 
 import pyarrow as pa
@@ -6,8 +7,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from jobgauge.functions.kernels.aliases import count_mentions, find_labels
-from jobgauge.functions.matching import prepare_alias
+from jobgauge.functions.kernels.aliases import find_labels
+from jobgauge.functions.matching import alias_mentions, prepare_alias
 from jobgauge.vocabulary import DEFAULT_VOCABULARY, Skill, Vocabulary
 from tests.tables import frame
 from tests.test_text import evaluate
@@ -65,11 +66,16 @@ def test_every_standard_skill_is_found_by_its_name(spark):
 def test_matching_agrees_with_one_search_per_alias(texts):
     batch, prepared = pa.array(texts, pa.string()), [prepare_alias(alias) for alias in ALIASES]
     found = find_labels(batch, prepared, range(len(ALIASES)), ALIASES).to_pylist()
-    counted = count_mentions(batch, prepared).to_pylist()
-    for text, labels, hits in zip(texts, found, counted, strict=True):
+    assert found == [[alias for alias in ALIASES if mentions(alias, text)] for text in texts]
+
+
+def test_mentions_agree_with_one_count_per_alias(spark):
+    chance, pieces = random.Random(0), [*PIECES, *" " * 16, "\n", "\xa0"]
+    texts = [None, *("".join(chance.choices(pieces, k=size % 200)) for size in range(2_000))]
+    counted = evaluate(spark, lambda text: alias_mentions(text, ALIASES), dict.fromkeys(texts))
+    for text in texts:
         expected = {alias: count for alias in ALIASES if (count := mentions(alias, text))}
-        assert labels == list(expected)
-        assert {ALIASES[hit["number"]]: hit["mentions"] for hit in hits} == expected
+        assert {ALIASES[hit.number]: hit.mentions for hit in counted[text]} == expected
 
 
 @pytest.mark.parametrize("kind", [pa.string(), pa.large_string()])

@@ -62,6 +62,10 @@ def test_first_sightings_are_joined_without_a_second_shuffle(plan_of):
     assert plan_of("new_postings").count("Exchange") == 2
 
 
+def test_the_matrix_joins_tags_to_postings_once(plan_of):
+    assert plan_of("role_skill_matrix").count("SortMergeJoin") == 1
+
+
 def test_page_texts_cross_one_exchange(plan_of):
     plan = plan_of("usable_pages")
     assert re.findall(r"key=\[(.*)#\d+\], functions=\[partial_max_by", plan) == ["url"]
