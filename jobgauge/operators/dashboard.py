@@ -1,4 +1,4 @@
-"""The dashboard's figures, for all role options at once. They count distinct postings.
+"""The dashboard's figures, for all role options at once or for one. They count distinct postings.
 
 All figures derive from two aggregates, :func:`tag_reach` and :func:`posting_counts`, so a refresh
 of the whole dashboard shuffles the tags once.
@@ -16,7 +16,7 @@ from jobgauge.operators.roles import (
     filter_role,
     postings_per_option,
     under_each_option,
-    with_all_roles_row,
+    with_option_row,
 )
 from jobgauge.operators.skill_sets import count_of, fill_skill_grid, skill_rows
 
@@ -62,32 +62,28 @@ def posting_counts(postings: DataFrame, *keys: str) -> DataFrame:
     return postings.groupBy("search_query", *keys).agg(F.count("*").alias("postings"))
 
 
-def skill_demand(reach: DataFrame, limit: int = 20) -> DataFrame:
+def skill_demand(reach: DataFrame, limit: int = 20, role: str | None = None) -> DataFrame:
     """Each role option's most demanded pairs of skill and category."""
-    pairs = postings_per_option(reach.dropna(subset=["skill", "category"]), "skill", "category")
+    pairs = postings_per_option(reach.dropna(subset=BY_PAIR), *BY_PAIR, role=role)
     ranked = top_per_group(pairs, ["role"], most_postings_first("skill", "category"), limit)
     return ranked.select("role", "rank", "skill", "category", "postings")
 
 
-def category_reach(reach: DataFrame) -> DataFrame:
+def category_reach(reach: DataFrame, role: str | None = None) -> DataFrame:
     """Per role option, the postings with at least one tag in each category."""
-    return postings_per_option(reach.where(F.isnull("skill")), "category")
+    return postings_per_option(reach.where(F.isnull("skill")), "category", role=role)
 
 
-def category_share(reach: DataFrame) -> DataFrame:
+def category_share(reach: DataFrame, role: str | None = None) -> DataFrame:
     """Each category's reach and its ``share`` of the reach summed over the role option."""
     summed = F.sum("postings").over(Window.partitionBy("role"))
-    return category_reach(reach).withColumn("share", F.col("postings") / summed)
+    return category_reach(reach, role).withColumn("share", F.col("postings") / summed)
 
 
-def top_skill(reach: DataFrame) -> DataFrame:
-    """Per role option with tags, its number of distinct ``skills`` and its ``top_skill``."""
-    best = F.min_by("skill", F.struct(-F.col("postings"), "skill"))
-    return (
-        postings_per_option(_skill_reach(reach), "skill")
-        .groupBy("role")
-        .agg(F.count("*").alias("skills"), best.alias("top_skill"))
-    )
+def top_skill(postings: DataFrame, reach: DataFrame, role: str | None = None) -> DataFrame:
+    """Per role option, its number of distinct ``skills`` and its ``top_skill``, or else a dash."""
+    options = postings_per_option(posting_counts(postings), role=role)
+    return _with_top_skill(with_option_row(options, role).select("role").distinct(), reach, role)
 
 
 def top_skill_names(reach: DataFrame, limit: int = MATRIX_SKILLS) -> DataFrame:
@@ -129,10 +125,10 @@ def role_skill_matrix_wide(reach: DataFrame, limit: int = MATRIX_SKILLS) -> Data
     return rows.orderBy("role").select("role", role_label(F.col("role")), *cells).toDF(*headers)
 
 
-def top_companies(postings: DataFrame, limit: int = 10) -> DataFrame:
+def top_companies(postings: DataFrame, limit: int = 10, role: str | None = None) -> DataFrame:
     """Each role option's companies with most postings. Names are taken as they are."""
     counts = posting_counts(postings.where(F.isnotnull("company")), "company")
-    options = postings_per_option(counts, "company")
+    options = postings_per_option(counts, "company", role=role)
     ranked = top_per_group(options, ["role"], most_postings_first("company"), limit)
     return ranked.select("role", "rank", "company", "postings")
 
@@ -153,7 +149,7 @@ def cumulative_postings(postings: DataFrame, role: str | None = None) -> DataFra
 def trend_ready(postings: DataFrame) -> DataFrame:
     """Per role option, whether its trend spans more than one pull and so can be drawn."""
     plotted = F.when(F.isnotnull("search_query"), F.col("pulled_date"))
-    options = with_all_roles_row(under_each_option(posting_counts(postings, "pulled_date")))
+    options = with_option_row(under_each_option(posting_counts(postings, "pulled_date")))
     ready = F.coalesce(F.min(plotted) < F.max(plotted), F.lit(False))
     return options.groupBy("role").agg(ready.alias("trend_ready"))
 
@@ -177,16 +173,15 @@ def last_pull(postings: DataFrame) -> DataFrame:
     return postings.agg(F.max("pulled_date").alias("last_pull"))
 
 
-def kpis(postings: DataFrame, reach: DataFrame) -> DataFrame:
+def kpis(postings: DataFrame, reach: DataFrame, role: str | None = None) -> DataFrame:
     """Per role option: its postings, tagged or not, its companies, its skills and the top one."""
-    companies = postings_per_option(posting_counts(postings, "company"), "company")
-    return (
-        with_all_roles_row(companies)
+    companies = postings_per_option(posting_counts(postings, "company"), "company", role=role)
+    counts = (
+        with_option_row(companies, role)
         .groupBy("role")
         .agg(F.sum("postings").alias("postings"), F.count("company").alias("companies"))
-        .join(top_skill(reach), "role", "left")
-        .fillna({"postings": 0, "skills": 0, "top_skill": NO_TOP_SKILL})
     )
+    return _with_top_skill(counts.fillna({"postings": 0}), reach, role)
 
 
 def display_labels(figures: DataFrame) -> DataFrame:
@@ -214,6 +209,16 @@ def dashboard_cards(postings: DataFrame, reach: DataFrame) -> DataFrame:
     )
 
 
+def _with_top_skill(options: DataFrame, reach: DataFrame, role: str | None) -> DataFrame:
+    best = F.min_by("skill", F.struct(-F.col("postings"), "skill"))
+    tagged = (
+        postings_per_option(_skill_reach(reach), "skill", role=role)
+        .groupBy("role")
+        .agg(F.count("*").alias("skills"), best.alias("top_skill"))
+    )
+    return options.join(tagged, "role", "left").fillna({"skills": 0, "top_skill": NO_TOP_SKILL})
+
+
 def _skill_reach(reach: DataFrame) -> DataFrame:
     return reach.where(F.isnull("category")).drop("category")
 

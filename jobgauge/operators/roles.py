@@ -26,21 +26,31 @@ def under_each_option(rows: DataFrame) -> DataFrame:
     return rows.withColumn("role", F.explode(options))
 
 
-def postings_per_option(counts: DataFrame, *keys: Column | str) -> DataFrame:
-    """Turn ``postings`` per search query and keys into ``postings`` per role option and keys."""
-    return under_each_option(counts).groupBy("role", *keys).agg(F.sum("postings").alias("postings"))
+def postings_per_option(
+    counts: DataFrame, *keys: Column | str, role: str | None = None
+) -> DataFrame:
+    """Turn ``postings`` per search query and keys into ``postings`` per role option and keys.
+
+    With a ``role``, only that option is computed, and its filter reaches the scan.
+    """
+    if role is None:
+        options = under_each_option(counts)
+    else:
+        options = filter_role(counts, role).withColumn("role", F.lit(role))
+    return options.groupBy("role", *keys).agg(F.sum("postings").alias("postings"))
 
 
-def with_all_roles_row(rows: DataFrame) -> DataFrame:
-    """Add an otherwise null ``All roles`` row, so that the option survives an empty store."""
-    blank = literal_table(rows.sparkSession, [[ALL_ROLES]], struct(role=TEXT))
+def with_option_row(rows: DataFrame, role: str | None = None) -> DataFrame:
+    """Add an otherwise null row for the option, by default ``All roles``, so it is never absent."""
+    option = ALL_ROLES if role is None else role
+    blank = literal_table(rows.sparkSession, [[option]], struct(role=TEXT))
     return rows.unionByName(blank, allowMissingColumns=True)
 
 
 def role_options(postings: DataFrame) -> DataFrame:
     """The choices of the role filter in display order, with a short label and a heading each."""
     role = F.col("role")
-    choices = with_all_roles_row(postings.select(F.col("search_query").alias("role")).dropna())
+    choices = with_option_row(postings.select(F.col("search_query").alias("role")).dropna())
     return choices.distinct().select(
         role,
         (F.row_number().over(Window.orderBy(role != ALL_ROLES, role)) - 1).alias("position"),

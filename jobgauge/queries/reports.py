@@ -131,9 +131,11 @@ FROM role_choices
 """
 
 
-def skill_demand(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
+def skill_demand(
+    spark: SparkSession, data_dir: str, limit: int = 20, role: str | None = None
+) -> DataFrame:
     """The dashboard's bar chart: each role option's skills on most distinct postings."""
-    return dashboard.skill_demand(_reach(spark, data_dir, BY_PAIR), limit)
+    return dashboard.skill_demand(_reach(spark, data_dir, BY_PAIR), limit, role)
 
 
 SKILL_DEMAND_SQL = f"""
@@ -146,9 +148,9 @@ WHERE skill IS NOT NULL AND category IS NOT NULL QUALIFY rank <= 20
 """
 
 
-def category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_reach(spark: SparkSession, data_dir: str, role: str | None = None) -> DataFrame:
     """The distinct postings that each skill category reaches, per role option."""
-    return dashboard.category_reach(_reach(spark, data_dir, BY_CATEGORY))
+    return dashboard.category_reach(_reach(spark, data_dir, BY_CATEGORY), role)
 
 
 CATEGORY_REACH_SQL = f"""
@@ -159,9 +161,9 @@ WHERE job_skills.category IS NOT NULL GROUP BY ALL
 """
 
 
-def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_share(spark: SparkSession, data_dir: str, role: str | None = None) -> DataFrame:
     """Each skill category's reach and its share of the summed reach, per role option."""
-    return dashboard.category_share(_reach(spark, data_dir, BY_CATEGORY))
+    return dashboard.category_share(_reach(spark, data_dir, BY_CATEGORY), role)
 
 
 CATEGORY_SHARE_SQL = f"""
@@ -215,9 +217,11 @@ def role_skill_matrix_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.role_skill_matrix_wide(materialize(_reach(spark, data_dir)))
 
 
-def top_companies(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
+def top_companies(
+    spark: SparkSession, data_dir: str, limit: int = 10, role: str | None = None
+) -> DataFrame:
     """Who hires most within each role option, by number of postings."""
-    return dashboard.top_companies(read_postings(spark, data_dir), limit)
+    return dashboard.top_companies(read_postings(spark, data_dir), limit, role)
 
 
 TOP_COMPANIES_SQL = f"""
@@ -289,24 +293,26 @@ FROM job_postings
 """
 
 
-def top_skill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per role option with tags, the number of its skills and the one on most postings."""
-    return dashboard.top_skill(_reach(spark, data_dir))
+def top_skill(spark: SparkSession, data_dir: str, role: str | None = None) -> DataFrame:
+    """Per role option, the number of its skills and the one on most postings, or else a dash."""
+    return dashboard.top_skill(read_postings(spark, data_dir), _reach(spark, data_dir), role)
 
 
 TOP_SKILL_SQL = f"""
 WITH {OPTIONS_CTE}
-SELECT role, count(*) AS skills, first(skill ORDER BY postings DESC, skill) AS top_skill
-FROM (
+SELECT role, count(skill) AS skills,
+    coalesce(first(skill ORDER BY postings DESC, skill), '—') AS top_skill
+FROM role_choices LEFT JOIN (
     SELECT role, skill, count(DISTINCT id) AS postings
-    FROM job_skills JOIN by_option ON posting_id = id WHERE skill IS NOT NULL GROUP BY ALL)
+    FROM job_skills JOIN by_option ON posting_id = id WHERE skill IS NOT NULL GROUP BY ALL
+) USING (role)
 GROUP BY role
 """
 
 
-def kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpis(spark: SparkSession, data_dir: str, role: str | None = None) -> DataFrame:
     """Per role option: postings, companies, skills and the top skill."""
-    return dashboard.kpis(read_postings(spark, data_dir), _reach(spark, data_dir))
+    return dashboard.kpis(read_postings(spark, data_dir), _reach(spark, data_dir), role)
 
 
 KPIS_SQL = f"""

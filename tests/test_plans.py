@@ -1,17 +1,20 @@
 """Properties of the physical plans that matter on large data."""
 
 import re
+from functools import partial
 
 import pytest
 
+from jobgauge.operators.roles import ALL_ROLES
 from jobgauge.plans.enrichment import run_enrichment
 from jobgauge.plans.ingest import run_upsert
 from jobgauge.plans.maintenance import run_compaction
 from jobgauge.plans.reports import run_skill_report
 from jobgauge.queries import catalog
-from jobgauge.queries.inputs import scratch_store
+from jobgauge.queries.inputs import ROLE, scratch_store
 from jobgauge.sources.feeds import table_path
 from jobgauge.sources.store import open_store
+from tests.comparison import assert_same_rows
 from tests.plans import physical_plan
 
 
@@ -58,6 +61,20 @@ def test_the_role_filter_reaches_the_scan(plan_of):
     assert "EqualTo(search_query,entry level data analyst)" in plan_of("skills_with_postings")
 
 
+@pytest.mark.parametrize(
+    "name", ["skill_demand", "category_share", "top_companies", "top_skill", "kpis"]
+)
+def test_one_role_gets_its_own_figures_from_filtered_scans(spark, awkward_data, plan_of, name):
+    query = partial(catalog()[name].run, spark, awkward_data)
+    every_option = query().collect()
+    for role in (ALL_ROLES, ROLE):
+        wanted = [row for row in every_option if row.role == role]
+        assert wanted
+        assert_same_rows(query(role=role).collect(), wanted)
+    scans = re.findall(r"FileScan .*job_postings.*", plan_of(query(role=ROLE)))
+    assert scans and all(f"EqualTo(search_query,{ROLE})" in scan for scan in scans)
+
+
 def test_first_sightings_are_joined_without_a_second_shuffle(plan_of):
     assert plan_of("new_postings").count("Exchange") == 2
 
