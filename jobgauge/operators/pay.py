@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from jobgauge.functions.fields import known_pay
 from jobgauge.operators.dashboard import posting_counts
 from jobgauge.operators.ordering import running_total
-from jobgauge.operators.roles import postings_per_option, with_all_roles_row
+from jobgauge.operators.roles import postings_per_option, with_option_row
 from jobgauge.operators.skill_sets import skill_totals, tagged_postings
 
 QUARTILES = {"p25": 0.25, "median_pay": 0.5, "p75": 0.75}
@@ -23,7 +23,7 @@ def salary_by_role(postings: DataFrame) -> DataFrame:
     histogram = postings_per_option(counts, "pay").withColumn("paid", paid)
     cumulated = running_total(histogram, ["role"], ["pay"], "paid", "up_to_here")
     return (
-        with_all_roles_row(cumulated)
+        with_option_row(cumulated)
         .groupBy("role")
         .agg(
             F.sum("postings").alias("postings"),
