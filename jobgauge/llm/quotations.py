@@ -9,6 +9,7 @@ A passage that a third of all messages write or quote is no hot key: the join is
 and gives one row per quote. Threads are resolved by pointer jumping, in logarithmically many steps.
 """
 
+import string
 from collections.abc import Callable
 from functools import reduce
 
@@ -94,7 +95,7 @@ def _parse(messages: DataFrame) -> DataFrame:
 
         def joined(lines: Column) -> Column:
             kept = F.filter(lines, lambda line, i: F.coalesce(line, F.get(lines, i - 1)).isNotNull())
-            return F.btrim(F.array_join(kept, "\n", ""), F.lit(" \t\n"))
+            return F.btrim(F.array_join(kept, "\n", ""), F.lit(string.whitespace))
 
         return bind(F.transform("lines", shown), joined)
 
