@@ -16,8 +16,10 @@ from tests.tables import frame, read_rows, skill_sets, tagged_frames
 
 
 @pytest.fixture(params=["awkward", "sample"])
-def data_dir(request, awkward_data, sample_data):
-    return awkward_data if request.param == "awkward" else str(sample_data / "sf0.01")
+def data_dir(request, awkward_data):
+    if request.param == "awkward":
+        return awkward_data
+    return str(request.getfixturevalue("sample_data") / "sf0.01")
 
 
 def sets_by(data_dir, column):

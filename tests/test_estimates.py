@@ -14,8 +14,10 @@ from tests.tables import read_rows, skill_sets, tagged_frames
 
 
 @pytest.fixture(params=["awkward", "sample"])
-def data_dir(request, awkward_data, sample_data):
-    return awkward_data if request.param == "awkward" else str(sample_data / "sf0.1")
+def data_dir(request, awkward_data):
+    if request.param == "awkward":
+        return awkward_data
+    return str(request.getfixturevalue("sample_data") / "sf0.1")
 
 
 def exact(data_dir, sql):

@@ -24,9 +24,11 @@ from tests.tables import MONDAY, frame, read_rows, skill_sets, tagged_frames
 
 
 @pytest.fixture(params=["awkward", "sample"])
-def market(request, awkward_data, sample_data):
+def market(request, awkward_data):
     """A data folder, and whether its postings hold anything to learn."""
-    return (awkward_data, False) if request.param == "awkward" else (f"{sample_data}/sf0.1", True)
+    if request.param == "awkward":
+        return awkward_data, False
+    return str(request.getfixturevalue("sample_data") / "sf0.1"), True
 
 
 def split(data_dir, is_labelled):

@@ -3,6 +3,7 @@
 The awkward market runs with the settings that make it take the paths of large data.
 """
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -10,6 +11,7 @@ import pytest
 from jobgauge.queries import catalog
 from tests.comparison import assert_matches_sql
 from tests.conftest import AS_AT_SCALE
+from tests.plans import SLOW_OPERATORS, physical_plan, recorded_plans
 
 QUERIES = catalog()
 WITH_SQL = [name for name, query in QUERIES.items() if query.sql]
@@ -17,16 +19,24 @@ WITHOUT_SQL = [name for name, query in QUERIES.items() if not query.sql]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample_data, awkward_data, empty_data):
+def hidden_plans(spark):
+    """The plans of everything that the queries checkpoint or write on the way to their results."""
+    with recorded_plans(spark) as plans:
+        yield plans
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_data, empty_data, hidden_plans):
     """Runs the selected comparisons a few at a time, since one alone leaves most cores idle."""
     at_scale = spark.newSession()
     for setting, value in AS_AT_SCALE.items():
         at_scale.conf.set(setting, value)
     markets = {
-        "sample": (spark, str(sample_data / "sf0.001")),
         "awkward": (at_scale, awkward_data),
         "empty": (spark, empty_data),
     }
+    if "TEST_DATA_DIR" in os.environ:
+        markets["sample"] = spark, str(request.getfixturevalue("sample_data") / "sf0.001")
 
     def compare(market, name):
         session, data_dir = markets[market]
@@ -34,18 +44,31 @@ def comparisons(request, spark, sample_data, awkward_data, empty_data):
         assert_matches_sql(result, QUERIES[name].sql, data_dir)
         return result
 
-    selected = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    cases = [test.callspec.params for test in request.session.items if _compares(test)]
     pool = ThreadPoolExecutor(max_workers=4)
-    yield {test.nodeid: pool.submit(compare, **test.callspec.params) for test in selected}
+    yield {
+        (case["market"], case["name"]): pool.submit(compare, **case)
+        for case in cases
+        if case["market"] in markets
+    }
     pool.shutdown(cancel_futures=True)
 
 
+def _compares(test: pytest.Item) -> bool:
+    return test.originalname == test_a_query_matches_its_sql.__name__
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 @pytest.mark.parametrize("market", ["sample", "awkward", "empty"])
-def test_a_query_matches_its_sql(comparisons, request, capsys, market, name):
-    comparisons[request.node.nodeid].result().explain()
-    plan = capsys.readouterr().out
-    assert not any(node in plan for node in ("Cartesian", "NestedLoopJoin", "BatchEvalPython"))
+def test_a_query_matches_its_sql(comparisons, market, name):
+    if (market, name) not in comparisons:
+        pytest.skip("set TEST_DATA_DIR to run the cases on sample data")
+    plan = physical_plan(comparisons[market, name].result())
+    assert not any(operator in plan for operator in SLOW_OPERATORS)
+
+
+def test_no_slow_operator_hides_behind_a_checkpoint_or_a_write(comparisons, hidden_plans):
+    assert [plan for plan in hidden_plans if any(name in plan for name in SLOW_OPERATORS)] == []
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
