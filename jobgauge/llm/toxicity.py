@@ -35,6 +35,9 @@ EMPHASIS = r"[!?]"
 PUNCTUATION_RUN = r"[[:punct:]]{2}"
 DISGUISE = r"[A-Za-z][0-9@$*#!_.]+[A-Za-z]"
 
+# Rates count this many harmless words on top, so that one word does not decide a short text.
+PRIOR_WORDS = 100
+
 _ADDRESS_REACH = 5
 _BURST_WORDS = 100
 _STRONG_RATIO = 30.0
@@ -93,7 +96,7 @@ def dense_features(texts: pa.Array, lexicon: Lexicon) -> dict[str, np.ndarray]:
     """The features of each text by name. Each distinct spelling in the batch is examined once."""
     words = split_words(texts)
     plain = plain_form(words.distinct)
-    lengths = np.maximum(words.counts, 1)
+    lengths = words.counts + PRIOR_WORDS
 
     def places(flags: pa.Array | np.ndarray) -> np.ndarray:
         return np.flatnonzero(np.asarray(flags)[words.codes])
