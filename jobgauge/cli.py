@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +45,10 @@ COMMANDS = {
     "catch-up": refresh.run_catch_up,
     "report": print_skill_report,
     "dashboard": reports.run_dashboard,
+    "role-page": reports.run_role_dashboard,
+    "vacancies": reports.run_vacancy_publication,
+    "plan-fetches": reports.run_fetch_planning,
+    "monitor": reports.run_pull_monitor,
     "validate": ingest.run_validation,
     "upsert": ingest.run_upsert,
     "backfill-urls": ingest.run_url_backfill,
@@ -51,6 +56,7 @@ COMMANDS = {
     "skipped": enrichment.list_skipped_postings,
     "append-tags": tagging.run_skill_batches,
     "retag": tagging.run_retagging,
+    "repair-tags": tagging.run_tag_repair,
     "history": reports.run_change_history,
     "filter": reports.run_keyword_filter,
     "compact": maintenance.run_compaction,
@@ -84,6 +90,12 @@ _OPTIONS = {
     "postings": {"nargs": "+", "help": "existing Parquet postings to adopt"},
     "skills": {"nargs": "+", "help": "existing Parquet tags to adopt"},
     "top_skills": {"type": int, "help": "the length of the skill ranking"},
+    "role": {"help": "the search whose figures are shown"},
+    "delay": {"type": float, "help": "the seconds between two requests to one host"},
+    "baseline_weeks": {"type": int, "help": "how many earlier weeks a pull is compared with"},
+    "low": {"type": Fraction, "help": "a pull under this multiple of the usual size is low"},
+    "high": {"type": Fraction, "help": "a pull over this multiple of the usual size is high"},
+    "degraded": {"type": Fraction, "help": "the allowed rise in the share of incomplete adverts"},
     "table": {"help": "the name of the table"},
     "query": {"choices": catalog(), "metavar": "NAME", "help": "see the command 'queries'"},
     "data_dir": {"help": "a folder with one <table>.parquet per table"},

@@ -2,7 +2,7 @@
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobgauge.functions.fields import region_of, town_of
@@ -11,7 +11,7 @@ from jobgauge.functions.text import tidy, without_tags
 from jobgauge.session import MAX_KEYWORDS, collect_bounded
 
 
-def clean_titles_locations(postings: DataFrame) -> DataFrame:
+def clean_titles_locations(postings: DataFrame, *carried: Column | str) -> DataFrame:
     """Each posting's title and location without markup, case or odd spacing; town and region."""
     location = F.col("location")
     return postings.select(
@@ -20,6 +20,7 @@ def clean_titles_locations(postings: DataFrame) -> DataFrame:
         tidy(location).alias("clean_location"),
         town_of(location).alias("town"),
         region_of(location).alias("region"),
+        *carried,
     )
 
 

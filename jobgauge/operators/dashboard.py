@@ -5,8 +5,9 @@ of the whole dashboard shuffles the tags once.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobgauge.functions.fields import role_label
@@ -19,6 +20,7 @@ from jobgauge.operators.roles import (
     with_option_row,
 )
 from jobgauge.operators.skill_sets import count_of, fill_skill_grid, skill_rows
+from jobgauge.schemas import DOUBLE, INT, LONG, TEXT, struct
 
 NO_TOP_SKILL = "—"
 DATE_LABEL_FORMAT = "MMM dd, yyyy"
@@ -28,6 +30,8 @@ BY_SKILL = ("skill",)
 BY_CATEGORY = ("category",)
 BY_PAIR = ("skill", "category")
 
+_FIGURES = struct(panel=TEXT, name=TEXT, detail=TEXT, rank=INT, value=LONG, share=DOUBLE)
+
 
 def tag_reach(skills: DataFrame, postings: DataFrame, *grains: Sequence[str]) -> DataFrame:
     """Distinct ``postings`` per search query and ``skill``, ``category`` or both.
@@ -83,7 +87,7 @@ def category_share(reach: DataFrame, role: str | None = None) -> DataFrame:
 def top_skill(postings: DataFrame, reach: DataFrame, role: str | None = None) -> DataFrame:
     """Per role option, its number of distinct ``skills`` and its ``top_skill``, or else a dash."""
     options = postings_per_option(posting_counts(postings), role=role)
-    return _with_top_skill(with_option_row(options, role).select("role").distinct(), reach, role)
+    return _with_top_skill(options, reach, role)
 
 
 def top_skill_names(reach: DataFrame, limit: int = MATRIX_SKILLS) -> DataFrame:
@@ -176,12 +180,8 @@ def last_pull(postings: DataFrame) -> DataFrame:
 def kpis(postings: DataFrame, reach: DataFrame, role: str | None = None) -> DataFrame:
     """Per role option: its postings, tagged or not, its companies, its skills and the top one."""
     companies = postings_per_option(posting_counts(postings, "company"), "company", role=role)
-    counts = (
-        with_option_row(companies, role)
-        .groupBy("role")
-        .agg(F.sum("postings").alias("postings"), F.count("company").alias("companies"))
-    )
-    return _with_top_skill(counts.fillna({"postings": 0}), reach, role)
+    total = F.coalesce(F.sum("postings"), F.lit(0)).alias("postings")
+    return _with_top_skill(companies, reach, role, total, F.count("company").alias("companies"))
 
 
 def display_labels(figures: DataFrame) -> DataFrame:
@@ -209,14 +209,46 @@ def dashboard_cards(postings: DataFrame, reach: DataFrame) -> DataFrame:
     )
 
 
-def _with_top_skill(options: DataFrame, reach: DataFrame, role: str | None) -> DataFrame:
-    best = F.min_by("skill", F.struct(-F.col("postings"), "skill"))
-    tagged = (
-        postings_per_option(_skill_reach(reach), "skill", role=role)
-        .groupBy("role")
-        .agg(F.count("*").alias("skills"), best.alias("top_skill"))
-    )
-    return options.join(tagged, "role", "left").fillna({"skills": 0, "top_skill": NO_TOP_SKILL})
+def role_page(postings: DataFrame, reach: DataFrame, role: str, top_skills: int = 20) -> DataFrame:
+    """The figures of one role's page. The header and the matrix are the same for every role."""
+
+    def panel(title: str, rows: DataFrame, **fields: Column | str) -> DataFrame:
+        named = {"panel": F.lit(title), "value": "postings", **fields}
+        return rows.select(*named.values()).toDF(*named).to(_FIGURES)
+
+    def card(title: str, row: DataFrame, numbers: Sequence[str], text: str) -> DataFrame:
+        figures = [F.struct(F.lit(name), F.lit(None), F.col(name)) for name in numbers]
+        figures.append(F.struct(F.lit(text), F.col(text), F.lit(None)))
+        kind = struct(name=TEXT, detail=TEXT, value=LONG)
+        lines = row.select(F.inline(F.array(*[figure.cast(kind) for figure in figures])))
+        return panel(title, lines, name="name", detail="detail", value="value")
+
+    label = F.date_format("last_pull", DATE_LABEL_FORMAT)
+    header = corpus_totals(postings).withColumn("last_pull_label", label)
+    trend = cumulative_postings(postings, role)
+    drawn = trend.where(trend.agg(F.min("pulled_date") < F.max("pulled_date")).scalar())
+    demand, hiring = skill_demand(reach, top_skills, role), top_companies(postings, role=role)
+    panels = [
+        card("header", header, ["total_postings", "role_types"], "last_pull_label"),
+        card("kpi", kpis(postings, reach, role), ["postings", "companies", "skills"], "top_skill"),
+        panel("skills", demand, name="skill", detail="category", rank="rank"),
+        panel("matrix", role_skill_matrix(reach), name="role", detail="skill"),
+        panel("categories", category_share(reach, role), name="category", share="share"),
+        panel("companies", hiring, name="company", rank="rank"),
+        panel("trend", drawn, name="search_query", detail=F.col("pulled_date").cast("string")),
+    ]
+    return reduce(DataFrame.union, panels)
+
+
+def _with_top_skill(
+    counts: DataFrame, reach: DataFrame, role: str | None, *figures: Column
+) -> DataFrame:
+    """One row per option of ``counts``: the aggregate ``figures``, its skills and the top one."""
+    tagged = postings_per_option(_skill_reach(reach), "skill", role=role).toDF("role", "skill", "n")
+    best = F.min_by("skill", F.when(F.isnotnull("skill"), F.struct(-F.col("n"), "skill")))
+    shown = F.coalesce(best, F.lit(NO_TOP_SKILL)).alias("top_skill")
+    both = with_option_row(counts, role).unionByName(tagged, allowMissingColumns=True)
+    return both.groupBy("role").agg(*figures, F.count("skill").alias("skills"), shown)
 
 
 def _skill_reach(reach: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from jobgauge.functions.fields import best_text
 from jobgauge.operators.ordering import running_total
 from jobgauge.operators.skew import lookup_join
 from jobgauge.operators.tagging import tagged_ids
+from jobgauge.session import materialize
 from jobgauge.vocabulary import Vocabulary
 
 
@@ -88,3 +89,30 @@ def coverage_funnel(postings: DataFrame, skills: DataFrame) -> DataFrame:
 
 def _stored_ids(postings: DataFrame) -> DataFrame:
     return postings.select(F.col("id").alias("posting_id"))
+
+
+def judge_tags(skills: DataFrame, postings: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Every tag row with the ``outcome`` of a repair.
+
+    A row goes if it is ``incomplete``, an ``orphan``, or ``repeated`` after the earliest row of
+    its posting and skill. The others are ``kept``, or ``recategorised`` under the vocabulary.
+    """
+    pair = ["posting_id", "skill"]
+    rows = materialize(skills.withColumn("serial", F.monotonically_increasing_id()))
+    order = F.struct(F.isnull("extracted_date"), "extracted_date", F.isnull("category"), "category")
+    earliest = (
+        rows.groupBy(*pair)
+        .agg(F.min_by("serial", F.struct(order, "serial")).alias("earliest"))
+        .join(postings.select(F.col("id").alias("posting_id")), "posting_id", "left_semi")
+    )
+    current = F.coalesce(vocabulary.category_of(F.col("skill")), "category")
+    outcome = (
+        F.when(F.isnull("posting_id") | F.isnull("skill"), "incomplete")
+        .when(F.isnull("earliest"), "orphan")
+        .when(F.col("serial") != F.col("earliest"), "repeated")
+        .when(~current.eqNullSafe(F.col("category")), "recategorised")
+        .otherwise("kept")
+    )
+    category = F.when(F.col("outcome") == "recategorised", current).otherwise(F.col("category"))
+    judged = lookup_join(rows, earliest, pair, "left").withColumn("outcome", outcome)
+    return judged.withColumn("category", category).select(*skills.columns, "outcome")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from jobgauge.functions.fields import host_of, request_failure
 from jobgauge.functions.text import html_text
+from jobgauge.operators.ordering import running_total
 from jobgauge.operators.skew import lookup_join, prefilter
 from jobgauge.session import materialize
 
@@ -91,6 +92,34 @@ def enrichment_attempts(pending: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
 
 
+def fetch_schedule(pending: DataFrame, snapshots: DataFrame, delay: float) -> DataFrame:
+    """Each awaited URL without a usable page, with its ``slot`` in the queue of its host.
+
+    Untried pages come first, then those tried longest ago, then those that most postings wait for.
+    Slots are ``delay`` seconds apart. A URL without a host gets none.
+    """
+    wanted = materialize(
+        pending.groupBy("redirect_url").agg(F.count("*").alias("postings"))
+    ).withColumn("url", F.col("redirect_url"))
+    likely = snapshots_wanted_by(snapshots, wanted)
+    tried = likely.groupBy("url").agg(
+        F.count_distinct("fetch_id").alias("attempts"),
+        F.to_date(F.max("fetched_at")).alias("last_tried"),
+    )
+    queue = materialize(
+        wanted.join(usable_fetches(likely).select("url").distinct(), "url", "left_anti")
+        .join(tried, "url", "left")
+        .fillna({"attempts": 0})
+        .select("url", host_of(F.col("url")).alias("host"), "postings", "attempts", "last_tried")
+    )
+    has_host = F.coalesce("host", F.lit("")) != ""
+    order = [F.asc_nulls_first("last_tried"), F.desc("postings"), "url"]
+    reachable = queue.where(has_host).withColumn("one", F.lit(1))
+    slots = running_total(reachable, ["host"], order, "one", "slot").select(*queue.columns, "slot")
+    schedule = slots.unionByName(queue.where(~has_host), allowMissingColumns=True)
+    return schedule.withColumn("earliest_second", (F.col("slot") - 1) * float(delay))
+
+
 def enrich_summary(attempts: DataFrame) -> DataFrame:
     """One row with the numbers of postings attempted, enriched and skipped."""
     succeeded = F.col("outcome") == "enriched"

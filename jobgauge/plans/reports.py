@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterator
+from fractions import Fraction
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,10 @@ from jobgauge.operators import dashboard
 from jobgauge.operators.cleaning import flag_excluded
 from jobgauge.operators.demand import skill_report
 from jobgauge.operators.history import advert_change_history
-from jobgauge.operators.roles import role_options
+from jobgauge.operators.monitoring import ALERT_STATUSES, monitor_pulls
+from jobgauge.operators.pages import fetch_schedule
+from jobgauge.operators.roles import ALL_ROLES, role_options
+from jobgauge.operators.vacancies import vacancies
 from jobgauge.session import materialize
 from jobgauge.sources.feeds import FeedLike, read_feed
 from jobgauge.sources.store import load_report_frames, open_store
@@ -65,6 +69,57 @@ def run_dashboard(
     )
 
 
+def run_role_dashboard(
+    spark: SparkSession, location: str, role: str = ALL_ROLES, top_skills: int = 20
+) -> DataFrame:
+    """Every figure on the dashboard page of one role."""
+    postings, skills = load_report_frames(open_store(spark, location))
+    reach = materialize(dashboard.tag_reach(skills, postings))
+    return dashboard.role_page(postings, reach, role, top_skills)
+
+
+def run_vacancy_publication(
+    spark: SparkSession, keywords: FeedLike, location: str, output: str
+) -> TableSet:
+    """Publish the entry-level ``vacancies``, with reposts merged and employers unified."""
+    store = open_store(spark, location)
+    excluding = read_feed(spark, keywords, schemas.KEYWORDS)
+    merged = vacancies(store.skills(), store.postings(*schemas.ADVERT.names, "id"), excluding)
+    published = _publish(spark, output, vacancies=merged)
+    sizes = F.count("*"), F.coalesce(F.sum("postings"), F.lit(0))
+    written, members = published.read("vacancies").agg(*sizes).first()
+    read = store.postings("id").count()
+    counts = {"read": read, "excluded": read - members, "merged": members - written}
+    log.info("postings: %s; vacancies written: %d", counts, written)
+    return published
+
+
+def run_fetch_planning(
+    spark: SparkSession, snapshots: FeedLike, location: str, output: str, delay: float = 1.5
+) -> TableSet:
+    """Publish the fetcher's ``schedule``, and as ``unscheduled`` the URLs without a host."""
+    fetched = read_feed(spark, snapshots, schemas.SNAPSHOTS)
+    urls = fetch_schedule(open_store(spark, location).pending_pages(), fetched, delay)
+    has_slot = F.isnotnull("slot")
+    return _publish(spark, output, schedule=urls.where(has_slot), unscheduled=urls.where(~has_slot))
+
+
+def run_pull_monitor(
+    spark: SparkSession,
+    sightings: FeedLike,
+    output: str,
+    baseline_weeks: int = 4,
+    low: Fraction = Fraction(1, 2),
+    high: Fraction = Fraction(2),
+    degraded: Fraction = Fraction(1, 5),
+) -> TableSet:
+    """Publish the status of all weekly ``pulls``, and those that need a look as ``alerts``."""
+    seen = read_feed(spark, sightings, schemas.SIGHTINGS)
+    pulls = materialize(monitor_pulls(seen, baseline_weeks, low, high, degraded))
+    alerts = pulls.where(F.col("status").isin(*ALERT_STATUSES))
+    return _publish(spark, output, pulls=pulls, alerts=alerts)
+
+
 def run_change_history(spark: SparkSession, sightings: FeedLike, output: str) -> TableSet:
     """Publish the versions of every advert as the table ``history``."""
     seen = read_feed(spark, sightings, schemas.SIGHTINGS)

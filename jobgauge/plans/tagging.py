@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobgauge import schemas
-from jobgauge.operators.integrity import orphan_skills, vet_batches
+from jobgauge.operators.integrity import judge_tags, orphan_skills, vet_batches
 from jobgauge.operators.skew import lookup_join
 from jobgauge.operators.tagging import (
     best_description,
@@ -118,3 +118,24 @@ def run_retagging(
     )
     log.info("retagged: %s", written)
     return tag_changes(old_tags, store.skills(), store.postings("id"))
+
+
+def run_tag_repair(
+    spark: SparkSession, location: str, vocabulary: Vocabulary | None = None
+) -> DataFrame:
+    """Leave each posting each skill once, in its current category; return every row's outcome.
+
+    The rows that go are added to ``removed_tags`` in the same commit.
+    """
+    store = prepare_store(spark, location)
+    vocabulary = vocabulary or store.vocabulary()
+    judged = materialize(judge_tags(store.skills(), store.postings("id"), vocabulary))
+    counts = dict(judged.groupBy("outcome").count().collect())
+    if counts.keys() - {"kept"}:
+        stays = F.col("outcome").isin("kept", "recategorised")
+        store.commit(
+            replace={tables.SKILLS: judged.where(stays)},
+            append={tables.REMOVED_TAGS: judged.where(~stays)},
+        )
+    log.info("tag rows by outcome: %s", counts)
+    return judged

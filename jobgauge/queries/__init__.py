@@ -23,6 +23,7 @@ from jobgauge.queries import (
     sightings,
     streams,
     tagging,
+    upkeep,
 )
 
 _MODULES = (
@@ -34,6 +35,7 @@ _MODULES = (
     market,
     sightings,
     associations,
+    upkeep,
     streams,
     models,
 )

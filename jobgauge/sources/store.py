@@ -10,6 +10,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jobgauge import schemas
 from jobgauge.operators.postings import (
@@ -33,6 +34,7 @@ PAGE_TEXTS = "page_texts"
 SKILLS = "skills"
 VOCABULARY = "vocabulary"
 QUARANTINE = "quarantine"
+REMOVED_TAGS = "removed_tags"
 SKIPPED_PAGES = "skipped_pages"
 PAGE_SOURCES = "page_sources"
 TAG_SOURCES = "tag_sources"
@@ -64,6 +66,8 @@ TABLES = {
             body=TEXT,
         )
     ),
+    # The tag rows that repairs took out, and why.
+    REMOVED_TAGS: Table(StructType([*schemas.SKILLS, *struct(outcome=TEXT)])),
     # Why enrichment last passed a posting over.
     SKIPPED_PAGES: Table(struct(**_KEY_FIELDS, redirect_url=TEXT, outcome=TEXT), POSTING_KEY),
     # The fetch behind each streamed text, so that an earlier one can still replace it.

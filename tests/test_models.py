@@ -86,14 +86,14 @@ def test_a_rare_trait_changes_the_estimate(spark):
 
     rows = [paid(f"common{number % 1_200}", 50_000) for number in range(4_800)]
     rows += [paid("rare", 150_000)] * 3
-    rows += [{"title": title, "pulled_date": MONDAY + timedelta(99)} for title in ("common1", "rare")]
+    rows += [{"title": name, "pulled_date": MONDAY + timedelta(99)} for name in ("common1", "rare")]
     postings = frame(spark, "job_postings", [row | {"id": key} for key, row in enumerate(rows)])
     usual, rare = sorted(estimate_salary(frame(spark, "job_skills", []), postings)[0].collect())
     assert rare.estimated_pay > 1.05 * usual.estimated_pay
 
 
 def test_the_bound_on_roles_can_be_raised(spark):
-    rows = [{"search_query": str(key), "title": f"w{key}", "pulled_date": MONDAY} for key in range(501)]
+    rows = [{"search_query": str(n), "title": f"w{n}", "pulled_date": MONDAY} for n in range(501)]
     rows.append({"id": 1, "title": "w77", "pulled_date": MONDAY + timedelta(99)})
     postings = frame(spark, "job_postings", rows)
     with pytest.raises(ValueError, match="at most 500 roles"):

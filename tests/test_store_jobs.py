@@ -20,9 +20,10 @@ from jobgauge.plans.tagging import (
     append_skills,
     run_retagging,
     run_skill_batches,
+    run_tag_repair,
     run_tagging,
 )
-from jobgauge.sources.store import OUTDATED_POSTINGS, QUARANTINE, open_store
+from jobgauge.sources.store import OUTDATED_POSTINGS, QUARANTINE, REMOVED_TAGS, open_store
 from jobgauge.streaming.store_feeds import page_stream
 from jobgauge.vocabulary import Skill, Vocabulary
 from tests.comparison import rows_of
@@ -66,8 +67,8 @@ def test_migration_adds_columns_once_and_keeps_every_row(spark, stored, tmp_path
 @pytest.mark.parametrize("enrich", [run_enrichment, page_stream, None])
 def test_postings_that_share_an_id_keep_their_own_url_and_text(spark, tmp_path, location, enrich):
     legacy = str(tmp_path / "legacy")
-    old = frame(spark, "legacy_postings", [{"id": 1, "source_id": name} for name in ("old", "mute")])
-    old.write.parquet(legacy)
+    old = [{"id": 1, "source_id": name} for name in ("old", "mute")]
+    frame(spark, "legacy_postings", old).write.parquet(legacy)
     current = land(tmp_path, "job_postings", [{"id": 1, "source_id": "new"}])
     run_migration(spark, location, [legacy, current])
 
@@ -86,8 +87,8 @@ def test_postings_that_share_an_id_keep_their_own_url_and_text(spark, tmp_path,
         run_catch_up(spark, responses, snapshots, location)
 
     def contents():
-        postings = open_store(spark, location).postings()
-        return rows_of(postings.selectExpr("source_id", "redirect_url", "left(full_description, 3)"))
+        rows = open_store(spark, location).postings()
+        return rows_of(rows.selectExpr("source_id", "redirect_url", "left(full_description, 3)"))
 
     expected = [("mute", None, None), ("new", "to-new", "new"), ("old", "to-old", "old")]
     assert contents() == expected
@@ -119,7 +120,7 @@ def test_upsert_keeps_ids_and_texts_and_numbers_new_postings(spark, stored, tmp_
         assert stored("id", "source_id", "redirect_url", "full_description") == expected
 
 
-def test_the_last_id_is_found_without_reading_files_a_second_time(spark, stored, tmp_path, location):
+def test_the_last_id_is_found_without_reading_files_again(spark, stored, tmp_path, location):
     feed = land(tmp_path, "sightings", [{"sighting_id": 1, "source_id": "c"}])
     run_upsert(spark, feed, location)
     for table in ("job_postings", "job_skills"):
@@ -209,6 +210,16 @@ def test_a_posting_that_loses_its_tags_after_compaction_is_pending(
     assert stored("id") == [(5,), (9,)]
 
 
+def test_a_repair_removes_each_row_once_across_stops(spark, stored, location, stopping_at_commit):
+    append_skills(open_store(spark, location), frame(spark, "job_skills", [OLD_TAG, {}]))
+    for published in (False, True):
+        with stopping_at_commit(published=published):
+            run_tag_repair(spark, location)
+    assert rows_of(run_tag_repair(spark, location)) == [(*OLD_TAG.values(), "kept")]
+    removed = open_store(spark, location).read(REMOVED_TAGS)
+    assert rows_of(removed.select("outcome")) == [("incomplete",), ("repeated",)]
+
+
 def test_a_failed_response_is_quarantined_once(spark, tmp_path, location):
     # The cut body is made up for the test.
     rows = [response(1, [{}]), response(2, [], body="{"), response(3, [], status=None, body=None)]

@@ -256,17 +256,17 @@ def test_catching_up_equals_running_week_by_week(spark, awkward_data, tmp_path,
     assert contents(spark, at_once) == contents(spark, weekly)
 
 
-@pytest.mark.parametrize("broadcast_rows", [1_000_000, 60])
+@pytest.mark.parametrize("broadcast_rows", ["1000000", "60"])
 def test_a_later_run_shuffles_only_pending_texts(
     spark, tmp_path, location, configure, shuffled_bytes, broadcast_rows
 ):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_SETTING: str(broadcast_rows)})
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_SETTING: broadcast_rows})
     chance, text_bytes = random.Random(0), 20_000
 
     def run(day, numbers, size):
         texts = {number: f"SQL {chance.randbytes(size // 2).hex()}" for number in numbers}
         adverts = [advert(number, None, text, f"u{number}") for number, text in texts.items()]
-        pages = [fetch(number, day, f"u{number}", long_page(text)) for number, text in texts.items()]
+        pages = [fetch(key, day, f"u{key}", long_page(text)) for key, text in texts.items()]
         responses = land(tmp_path / str(day), "search_responses", [response(numbers[0], adverts)])
         before = shuffled_bytes()
         report = run_weekly_refresh(

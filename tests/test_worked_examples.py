@@ -103,7 +103,8 @@ def test_momentum_remembers_a_rank_below_ten_but_not_across_an_empty_month(check
 
 def test_cube_subtotals_count_a_posting_once(check):
     used = {"pulled_date": day(9), "search_query": "x"}
-    postings = [posting("AB", **used), posting("A", company="", **used), posting("C"), posting(**used)]
+    postings = [posting("AB", **used), posting("A", company="", **used)]
+    postings += [posting("C"), posting(**used)]
     expected = [
         (month, role, *cell)
         for month in (MONDAY, None)
@@ -296,3 +297,47 @@ def test_a_candidate_term_stands_within_two_words_in_five_postings(check):
     postings += [posting(description="rarer sql")] * 4
     postings += [posting(description="duck sql", full_description="duck")] * 5
     check("candidate_skill_terms", [("lang", 1, 5, 5, 1.0), ("duck", 2, 10, 5, 0.5)], postings)
+
+
+def test_a_role_without_postings_keeps_its_cards_header_and_matrix(check):
+    figures = [("kpi", name, None, 0) for name in ("postings", "companies", "skills")]
+    figures += [("kpi", "top_skill", "—", None)]
+    figures += [("header", "last_pull_label", "Jan 01, 2024", None)]
+    figures += [("header", name, None, 1) for name in ("total_postings", "role_types")]
+    figures += [("matrix", "x", "A", 1)]
+    expected = [(*labels, None, value, None) for *labels, value in figures]
+    check("role_dashboard", expected, [posting("A", search_query="x", pulled_date=MONDAY)])
+
+
+def test_an_excluded_posting_links_reposts_but_lends_them_nothing(check):
+    text, link = {"company": "c", "description": "d"}, {"redirect_url": "u", "location": "A, B"}
+    postings = [
+        posting("X", **link, **text, title="Senior clerk", pulled_date=day(0)),
+        posting("B", **link, **text, title="<b>Clerk</b>", **paid(20_000)),
+        posting("A", **text, title="<b>Clerk</b>", pulled_date=day(7), **paid(30_000)),
+        posting(**link, **paid(12)),
+    ]
+    expected = [(1, 3, None, "clerk", "c", "a", "b", day(7), day(7), 30_000.0, "A|B")]
+    check("publish_vacancies", expected, postings, excluded_keywords=[{"keyword": "senior"}])
+
+
+def test_untried_pages_are_fetched_first(check):
+    urls = ["http://h/tried"] * 3 + ["http://H/z"] * 2 + ["http://H/a", "h/no-scheme"]
+    failed = {"fetch_id": 1, "url": urls[0], "fetched_at": datetime(2024, 1, 1, 23), "status": 403}
+    expected = [
+        ("http://H/z", "h", 2, 0, None, 1, 0.0),
+        ("http://H/a", "h", 1, 0, None, 2, 1.5),
+        ("http://h/tried", "h", 3, 1, MONDAY, 3, 3.0),
+        ("h/no-scheme", None, 1, 0, None, None, None),
+    ]
+    postings = [posting(redirect_url=url) for url in urls]
+    check("plan_page_fetches", expected, postings, page_snapshots=[failed] * 2)
+
+
+def test_a_pull_of_exactly_half_or_twice_the_usual_size_is_fine(check):
+    sizes = {0: 4, 14: 2, 21: 6, 28: 1, 35: 7}
+    seen = [("a", at, {"search_query": "x"}) for at, size in sizes.items() for _ in range(size)]
+    weeks = [(0, 4, None, "first"), (7, 0, 4.0, "missed"), (14, 2, 4.0, "ok"), (21, 6, 3.0, "ok")]
+    weeks += [(28, 1, 4.0, "low"), (35, 7, 3.25, "high")]
+    expected = [("x", day(at), n, n, usual, usual and 1.0, state) for at, n, usual, state in weeks]
+    check("monitor_pulls", expected, sightings=sighted(*seen))
