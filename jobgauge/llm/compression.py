@@ -78,11 +78,8 @@ def saved_bytes(text: Column, dictionaries: Dictionaries) -> Column:
     """The size under a pair's bad dictionary less that under its good one, averaged over pairs."""
 
     def prepare() -> Kernel:
-        compressors = [
-            zstandard.ZstdCompressor(LEVEL, zstandard.ZstdCompressionDict(data), write_dict_id=False)
-            for pair in dictionaries
-            for data in pair
-        ]
+        loaded = [zstandard.ZstdCompressionDict(data) for pair in dictionaries for data in pair]
+        compressors = [zstandard.ZstdCompressor(LEVEL, one, write_dict_id=False) for one in loaded]
 
         def measure(texts: pa.Array) -> pa.Array:
             chunked = [_chunks(whole) for whole in texts.cast(pa.binary()).to_pylist()]

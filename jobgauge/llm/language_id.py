@@ -79,7 +79,7 @@ def identify_languages(
         model = LanguageModel((UNDETERMINED,), model.log_shares.sum(axis=0, keepdims=True))
     languages = model.languages
     evidence = materialize(_evidence(pages, model))
-    votes = F.array(*[F.sum(F.col("vote")[index]) for index in range(len(languages))]).alias("votes")
+    votes = F.array(*[F.sum(F.col("vote")[i]) for i in range(len(languages))]).alias("votes")
 
     # A declaration has at most three letters, which bounds the number of these rows.
     by_declaration = dict(evidence.groupBy("declared").agg(votes).collect())

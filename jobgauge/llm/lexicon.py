@@ -86,8 +86,8 @@ class TermCounts:
         sums = [F.sum(f"n{index}") for index in cells]
         totals = np.array([total or 0 for total in words.agg(*sums).first()]).reshape(2, FOLDS)
         stems = [
-            F.when(F.length("word") > size, F.concat(F.substring("word", 1, size), F.lit(STEM_MARK)))
-            for size in STEM_LENGTHS
+            F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit(STEM_MARK)))
+            for n in STEM_LENGTHS
         ]
         other, abusive = sum(sums[:FOLDS]), sum(sums[FOLDS:])
         balance = float((totals[1].sum() + 1) / (totals[0].sum() + 1))

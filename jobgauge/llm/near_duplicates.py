@@ -68,7 +68,8 @@ def group_near_duplicates(
     confirmed = _exact_test(estimated, shingle_words, threshold)
     groups = connect_within_groups(_with_texts(clusters, nodes, texts), confirmed, block_members)
 
-    rows = sketches.select("doc_id", "n_shingles", F.when(linkable, F.col("digest")).alias("digest"))
+    digest = F.when(linkable, F.col("digest")).alias("digest")
+    rows = sketches.select("doc_id", "n_shingles", digest)
     labelled = sized_join(rows, _smallest_ids(nodes, groups), ["digest"], "left", width=2)
     component = F.coalesce("smallest_id", "doc_id")
     kept = component.eqNullSafe(F.col("doc_id")).alias("kept")
@@ -82,7 +83,8 @@ def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
     Only such rows are shuffled to choose among them.
     """
     verdicts = group_near_duplicates(documents, **options).dropna(subset="doc_id")
-    per_id = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n"))
+    any_kept = F.bool_or("kept").alias("kept")
+    per_id = verdicts.groupBy("doc_id").agg(any_kept, F.count("*").alias("n"))
     special = materialize(per_id.where(~F.col("kept") | (F.col("n") > 1)).drop("n"))
     rows = documents.select("doc_id", F.struct("*").alias("row"))
     marked = sized_join(rows, special, ["doc_id"], "left")

@@ -142,5 +142,5 @@ def _held_out_from_quality() -> Column:
 
 
 def _decisions(scores: DataFrame, held_out: Column) -> DataFrame:
-    predicted = (F.col("score") >= DECISION_SCORE).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= DECISION_SCORE).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)

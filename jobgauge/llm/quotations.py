@@ -94,7 +94,7 @@ def _parse(messages: DataFrame) -> DataFrame:
             return F.when((line["level"] == level) & ~introduces, line["text"])
 
         def joined(lines: Column) -> Column:
-            kept = F.filter(lines, lambda line, i: F.coalesce(line, F.get(lines, i - 1)).isNotNull())
+            kept = F.filter(lines, lambda line, i: F.isnotnull(F.nvl(line, F.get(lines, i - 1))))
             return F.btrim(F.array_join(kept, "\n", ""), F.lit(string.whitespace))
 
         return bind(F.transform("lines", shown), joined)
@@ -186,11 +186,12 @@ def _threads(links: DataFrame) -> DataFrame:
 
     Both sides of each join come straight from storage, so Spark splits a much answered message.
     """
-    climbing = links.select("at", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth"))
+    climbing = links.select("at", "parent", F.lit(1).cast("long")).toDF("at", "root", "depth")
     settled = [climbing.limit(0)]
     while not climbing.isEmpty():
-        known = [part.withColumn("done", F.lit(part is not climbing)) for part in [*settled, climbing]]
-        above = reduce(DataFrame.union, known).toDF("root", "higher", "further", "done")
+        known = reduce(DataFrame.union, settled).withColumn("done", F.lit(True))
+        known = known.union(climbing.withColumn("done", F.lit(False)))
+        above = known.toDF("root", "higher", "further", "done")
         step = materialize(
             climbing.join(above, "root", "left").select(
                 "at",

@@ -59,7 +59,8 @@ class Calibration:
 
         One clear case of each label is added, so that the curve is sound for very few examples.
         """
-        ends = literal_table(scored.sparkSession, [(0, 0), (1, 1)], struct(raw=DOUBLE, label=DOUBLE))
+        schema = struct(raw=DOUBLE, label=DOUBLE)
+        ends = literal_table(scored.sparkSession, [(0, 0), (1, 1)], schema)
         cases = materialize(scored.select(F.round("raw", 9).alias("raw"), "label").union(ends))
         curve = IsotonicRegression(featuresCol="raw").fit(cases)
         return cls(tuple(zip(curve.boundaries.tolist(), curve.predictions.tolist())))

@@ -75,7 +75,8 @@ def test_the_prior_is_smoothed_level_by_level(spark, model):
 
 def test_likelihoods_do_not_depend_on_neighbouring_rows(spark, model):
     texts = [*ODD_TEXTS, *UNSEEN.values(), *reversed(ODD_TEXTS)]
-    rows = documents(spark, texts).select("text", model.log_likelihoods(F.col("text")).alias("logs"))
+    logs = model.log_likelihoods(F.col("text")).alias("logs")
+    rows = documents(spark, texts).select("text", logs)
     assert rows.distinct().count() == len(set(texts))
     assert rows.where(F.isnull("text")).first().logs == [0, 0, 0]
 

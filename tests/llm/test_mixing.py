@@ -52,7 +52,9 @@ def test_blocks_are_equal_and_fill_the_quotas_of_every_shard(corpus):
     spans, quotas, taken = mixture.spans.collect(), mixture.quotas.collect(), mixture.taken()
     sizes = dict(taken.select("doc_id", "size").collect())
     tokens = Counter(
-        (span.doc_id, span["copy"], span.start + step) for span in spans for step in range(span.length)
+        (span.doc_id, span["copy"], span.start + step)
+        for span in spans
+        for step in range(span.length)
     )
     assert set(tokens.values()) == {1}
     assert all(copy < 3 and 0 <= place < sizes[doc_id] for doc_id, copy, place in tokens)

@@ -66,7 +66,7 @@ def hard_texts():
     texts += [f"{passage} {prose(chance, chance.randint(2, 40))}" for _ in range(60)]
     numbered = [f"w{number}" for number in range(53)]
     texts += [" ".join(numbered), " ".join(numbered[:43]), " ".join(numbered[11:])]
-    texts += ["Two  Words", "two\nwords", "two words more", "ÉCOLE", "école", *ODD_TEXTS, *ODD_TEXTS]
+    texts += ["Two  Words", "two\nwords", "two words more", "ÉCOLE", "école", *ODD_TEXTS * 2]
     long_text = invented_words(chance, 20_000)
     texts += [" ".join(long_text), " ".join(edited(chance, long_text, 100))]
     chance.shuffle(texts)

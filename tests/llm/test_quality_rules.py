@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -91,4 +92,4 @@ def test_documents_are_judged_within_their_group_and_without_python(spark, execu
     assert [row.kept for row in found] == [True, True] + [kept for *_, kept in cases]
     assert [row.base_failed for row in found] == [row["text"] in failing for row in rows]
     assert all(row.base_failed == (row.distance is None) for row in found)
-    assert not any(node in plan for plan in executed_plans for node in ("Python", "Arrow", "Pandas"))
+    assert not re.search("Python|Arrow|Pandas", "".join(executed_plans))

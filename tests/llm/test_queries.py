@@ -27,7 +27,8 @@ def folder(sample_data):
 
 @pytest.fixture(scope="module")
 def texts(folder):
-    return [row["text"] for row in sorted(read_rows(folder, "documents"), key=lambda r: r["doc_id"])]
+    by_id = {row["doc_id"]: row["text"] for row in read_rows(folder, "documents")}
+    return [by_id[key] for key in range(len(by_id))]
 
 
 @pytest.fixture(scope="module")

@@ -1,6 +1,7 @@
 """All messages here are made up for the test."""
 
 import random
+import re
 
 from jobgauge.llm.quotations import link_quotations
 from jobgauge.session import materialize
@@ -28,7 +29,7 @@ def test_styles_of_quoting(spark, executed_plans):
         (opening, None, None, opening),
         (f"Yes.\n\nOn Monday, Kim wrote:\n{quoted(opening)}", 0, 1, "Yes."),
         (">AND WHO\r\n>has  the key?\r\nI do.", 0, 1, "I do."),
-        ("> The hall is free.\nIt is not.\n> Bring the maps.\nWhich?", 0, 1, "It is not.\n\nWhich?"),
+        ("> The hall is free.\nNot so.\n> Bring the maps.\nWhich?", 0, 1, "Not so.\n\nWhich?"),
         ("> Kim schrieb:\n> > And who has the key?\n> I do.\nThanks.", 2, 1, "Thanks."),
         (">> Thanks.\n> This message was lost.\nAgreed.", 4, 2, "Agreed."),
         ("> Nobody here said this.\nAs a poet wrote: 1 > 0", None, None, "As a poet wrote: 1 > 0"),
@@ -41,7 +42,7 @@ def test_styles_of_quoting(spark, executed_plans):
         assert [found[key].parent_id, found[key].quote_level, found[key].text] == expected
     thread = sorted((row.turn, key) for key, row in found.items() if row.conversation_id == 0)
     assert thread == list(enumerate([0, 1, 2, 3, 4, 5, 9]))
-    assert not any(node in plan for plan in executed_plans for node in ("Python", "Arrow", "Pandas"))
+    assert not re.search("Python|Arrow|Pandas", "".join(executed_plans))
 
 
 def test_a_forest_with_a_long_chain_and_a_hub_comes_back_whole(spark, as_at_scale):
