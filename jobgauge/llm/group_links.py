@@ -7,6 +7,9 @@ A group too large for one task is dealt to blocks, which all receive a few commo
 which their forests join. Whatever then remains outside the group's largest component is tested
 against the whole group, two blocks at a time. The components are therefore exactly those that
 testing every pair within every group would give, and no task holds more than two blocks.
+
+That last step is quadratic for a large group whose members are mostly unrelated. A caller that can
+divide such members more finely, without parting a pair that matters to it, passes ``regroup``.
 """
 
 from collections.abc import Callable, Iterator
@@ -24,12 +27,18 @@ from jobgauge.session import materialize
 # Given a member and several others, as row numbers, returns those that it is linked with.
 Partners = Callable[[int, np.ndarray], np.ndarray]
 PairTest = Callable[[pa.RecordBatch], Partners]
+Regroup = Callable[[DataFrame], DataFrame]
 
 # The members that all blocks of a group receive make up one in so many of a block.
 _COMMON_SHARE = 16
 
+# A group is regrouped if more blocks than this lie outside its largest component.
+_MOST_STRAY_BLOCKS = 2
+
 
-def connect_within_groups(members: DataFrame, test: PairTest, block_load: int) -> DataFrame:
+def connect_within_groups(
+    members: DataFrame, test: PairTest, block_load: int, regroup: Regroup | None = None
+) -> DataFrame:
     """The ``component`` of every ``node`` that passes the test with a member of one of its groups.
 
     Args:
@@ -37,13 +46,20 @@ def connect_within_groups(members: DataFrame, test: PairTest, block_load: int) -
             that the test reads. A node may be in several groups.
         test: Prepares a symmetric test for a batch of members.
         block_load: The load of one block.
+        regroup: Given a table of ``node``, returns those nodes as members of new groups.
     """
+    return connected_components(_edges(members, test, block_load, regroup))
+
+
+def _edges(
+    members: DataFrame, test: PairTest, block_load: int, regroup: Regroup | None = None
+) -> DataFrame:
     members = materialize(members)
     blocks = F.ceil(F.sum("load") / block_load).alias("blocks")
     crowded = materialize(members.groupBy("group").agg(blocks).where(F.col("blocks") > 1))
     unlabelled = members.withColumn("label", F.col("node"))
     if crowded.isEmpty():
-        return connected_components(_forests(unlabelled, F.array("group"), test))
+        return _forests(unlabelled, F.array("group"), test)
 
     dealt = sized_join(unlabelled, crowded, ["group"], "left").fillna({"blocks": 1})
     lot = F.pmod(F.xxhash64("node", "group"), F.col("blocks") * _COMMON_SHARE)
@@ -57,27 +73,34 @@ def connect_within_groups(members: DataFrame, test: PairTest, block_load: int) -
         .join(connected_components(edges), "node", "left")
         .select(*members.columns, F.coalesce("component", "node").alias("label"))
     )
-    return connected_components(edges.union(_link_strays(materialize(labelled), test, block_load)))
+    unsettled = materialize(_lay_out_strays(materialize(labelled), block_load))
+    diffuse = F.col("stray_blocks") > _MOST_STRAY_BLOCKS
+    if regroup and not unsettled.where(diffuse).isEmpty():
+        finer = regroup(unsettled.where(diffuse).select("node").distinct())
+        edges, unsettled = edges.union(_edges(finer, test, block_load)), unsettled.where(~diffuse)
+    return edges.union(_forests(unsettled, _stray_tiles(), test))
 
 
-def _link_strays(members: DataFrame, test: PairTest, block_load: int) -> DataFrame:
-    """Test the members outside each group's largest component against all of the group."""
+def _lay_out_strays(members: DataFrame, block_load: int) -> DataFrame:
+    """The members of groups with several components, and the blocks in and outside the largest."""
     loads = members.groupBy("group", "label").agg(F.sum("load").alias("load"))
     layout = loads.groupBy("group").agg(
         F.max_by("label", F.struct("load", "label")).alias("largest"),
         F.ceil(F.max("load") / block_load).alias("main_blocks"),
         F.ceil((F.sum("load") - F.max("load")) / block_load).alias("stray_blocks"),
     )
-    strays, mains = F.col("stray_blocks"), F.col("main_blocks")
-    unsettled = sized_join(members, materialize(layout.where(strays > 0)), ["group"])
+    return sized_join(members, materialize(layout.where(F.col("stray_blocks") > 0)), ["group"])
+
 
+def _stray_tiles() -> Column:
+    """A tile for each block outside the largest component and each other block of the group."""
+    strays, mains = F.col("stray_blocks"), F.col("main_blocks")
     is_stray, lot = F.col("label") != F.col("largest"), F.xxhash64("node")
     block = F.when(is_stray, F.pmod(lot, strays)).otherwise(strays + F.pmod(lot, mains))
     others = F.sequence(F.lit(0), F.when(is_stray, strays + mains).otherwise(strays) - 1)
-    tiles = F.transform(
+    return F.transform(
         others, lambda other: F.xxhash64("group", F.least(block, other), F.greatest(block, other))
     )
-    return _forests(unsettled, tiles, test)
 
 
 def _forests(members: DataFrame, tiles: Column, test: PairTest) -> DataFrame:

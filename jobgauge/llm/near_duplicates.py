@@ -5,14 +5,17 @@
 3. Candidates are compared by their packed signatures; those that may be similar form clusters.
 4. Only the texts of clustered nodes are fetched, once each, and links are confirmed on full sets.
 
-Buckets and clusters of any size are handled whole, by ``group_links``.
+Buckets and clusters of any size are handled whole, by ``group_links``. A passage that very many
+documents share fills a few buckets with unrelated nodes. Those nodes are filed anew under their
+rarest shingles, which parts no similar pair (Bayardo, Ma and Srikant, "Scaling up all pairs
+similarity search", 2007).
 """
 
 from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobgauge.llm.batches import Kernel, in_pieces, map_texts
@@ -62,11 +65,18 @@ def group_near_duplicates(
     sketches = materialize(sketches)
     linkable = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)
     nodes = materialize(_distinct_sets(sketches.where(linkable)))
+    least = Fraction(threshold).limit_denominator(10**6)
 
+    def by_rare_shingles(crowd: DataFrame) -> DataFrame:
+        entries = _rarest_shingles(_with_texts(crowd, nodes, texts), shingle_words, least)
+        return _shared_buckets(entries, nodes)
+
+    by_band = _shared_buckets(nodes.select("node", F.explode("bands").alias("group")), nodes)
     estimated = _estimate_test(minhash, threshold)
-    clusters = connect_within_groups(_band_buckets(nodes), estimated, block_members)
-    confirmed = _exact_test(estimated, shingle_words, threshold)
-    groups = connect_within_groups(_with_texts(clusters, nodes, texts), confirmed, block_members)
+    clusters = connect_within_groups(by_band, estimated, block_members, by_rare_shingles)
+    clustered = _with_texts(clusters.withColumnRenamed("component", "group"), nodes, texts)
+    confirmed = _exact_test(estimated, shingle_words, least)
+    groups = connect_within_groups(clustered, confirmed, block_members)
 
     digest = F.when(linkable, F.col("digest")).alias("digest")
     rows = sketches.select("doc_id", "n_shingles", digest)
@@ -102,9 +112,8 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     return sets.select(F.monotonically_increasing_id().alias("node"), "digest", "copies", "first.*")
 
 
-def _band_buckets(nodes: DataFrame) -> DataFrame:
+def _shared_buckets(entries: DataFrame, nodes: DataFrame) -> DataFrame:
     """The members of all buckets with several nodes. Of buckets with equal members, one is used."""
-    entries = nodes.select("node", F.explode("bands").alias("group"))
     shared = (
         entries.repartition("group")
         .groupBy("group")
@@ -121,12 +130,30 @@ def _band_buckets(nodes: DataFrame) -> DataFrame:
     return members.join(nodes.select("node", "signature", F.lit(1).alias("load")), "node")
 
 
-def _with_texts(clusters: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """The members of the clusters, each with one text that has its shingle set."""
+def _rarest_shingles(members: DataFrame, shingle_words: int, least: Fraction) -> DataFrame:
+    """File each node under so many of its rarest shingles that a similar set must share one."""
+
+    def listed(texts: pa.Array) -> pa.Array:
+        sets = shingle_sets(texts, shingle_words)
+        return pa.array([shingles.view(np.int64) for shingles in sets], pa.list_(pa.int64()))
+
+    shingles = map_texts(F.col("text"), lambda: listed, "array<long>").alias("shingles")
+    entries = members.select("node", shingles).select("node", F.explode("shingles").alias("group"))
+    entries = materialize(entries)
+    shared = materialize(entries.groupBy("group").count().where(F.col("count") > 1))
+    own = Window.partitionBy("node")
+    size, rarer = F.count("*").over(own), F.row_number().over(own.orderBy("count", "group")) - 1
+    needed = (size - rarer) * least.denominator >= size * least.numerator
+    ranked = sized_join(entries, shared, ["group"], "left").withColumn("needed", needed)
+    return materialize(ranked.where(F.col("needed") & F.isnotnull("count")).select("node", "group"))
+
+
+def _with_texts(chosen: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The chosen nodes, each with its signature and one text that has its shingle set."""
     keys = ["doc_id", "version"]
     load = F.ceil(F.col("n_shingles") / _SHINGLES_PER_MEMBER).alias("load")
-    members = clusters.join(nodes, "node").withColumnRenamed("component", "group")
-    members = materialize(members.select("group", "node", load, "signature", *keys))
+    members = chosen.join(nodes, "node").select(*chosen.columns, load, "signature", *keys)
+    members = materialize(members)
     return members.join(prefilter(texts, members, keys).dropDuplicates(keys), keys).drop(*keys)
 
 
@@ -155,8 +182,8 @@ def _estimate_test(minhash: MinHash, threshold: float) -> PairTest:
     return prepare
 
 
-def _exact_test(estimated: PairTest, shingle_words: int, threshold: float) -> PairTest:
-    part, whole = Fraction(threshold).limit_denominator(10**6).as_integer_ratio()
+def _exact_test(estimated: PairTest, shingle_words: int, least: Fraction) -> PairTest:
+    part, whole = least.as_integer_ratio()
 
     def prepare(members: pa.RecordBatch) -> Partners:
         likely = estimated(members)

@@ -1,10 +1,14 @@
 import random
+from fractions import Fraction
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from jobgauge.llm import near_duplicates
 from jobgauge.llm.group_links import connect_within_groups
 from jobgauge.llm.minhash import MinHash, shingle_sets
 from jobgauge.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
@@ -93,6 +97,30 @@ def test_crowded_buckets_lose_no_link(spark, hard_texts, as_at_scale):
     assert sorted(map(tuple, found.collect())) == brute_force(hard_texts, 4)
 
 
+def test_documents_that_share_a_passage_are_filed_by_their_rare_shingles(spark, monkeypatch):
+    chance = random.Random(1)
+    passage = prose(chance, 43)
+    own_parts = [invented_words(chance, 20) for _ in range(400)]
+    # The shortened copies lie exactly on the threshold, and just below it.
+    own_parts += [own[: 8 - number % 2] for number, own in enumerate(own_parts[:100])]
+    texts = [" ".join([passage, *own]) for own in own_parts]
+
+    refiling = Mock(wraps=near_duplicates._rarest_shingles)
+    monkeypatch.setattr(near_duplicates, "_rarest_shingles", refiling)
+    found = group_near_duplicates(documents(spark, texts), shingle_words=4, block_members=8)
+    assert sorted(map(tuple, found.collect())) == brute_force(texts, 4)
+    refiling.assert_called_once()
+
+
+def test_rare_shingles_keep_similar_sets_together_and_part_the_others(spark):
+    common = "c1 c2 c3 c4 c5 c6 c7"
+    texts = [f"{common} shared a b", f"{common} shared", f"{common} d e f", f"{common} g h i"]
+    members = documents(spark, texts).withColumnRenamed("doc_id", "node")
+    entries = near_duplicates._rarest_shingles(members, 1, Fraction(4, 5))
+    buckets = entries.groupBy("group").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    assert [row.nodes for row in buckets.where(F.size("nodes") > 1).collect()] == [[0, 1]]
+
+
 def test_a_large_group_with_few_links_is_searched_whole(spark):
     def neighbours_within_tens(batch):
         nodes = batch["node"].to_numpy()
