@@ -62,6 +62,7 @@ def page_lines(html: str) -> list[Line]:
     Character references are decoded and white space is collapsed. Lengths leave out white space.
     """
     reader = _LineReader()
+    # Some versions of the parser give up at a malformed marked section; this makes it a comment.
     reader.feed(html.replace("<![", "<!-["))
     reader.close()
     reader.end_line()
@@ -88,7 +89,7 @@ class _LineReader(HTMLParser):
         outer, values = self.places[-1], {name: value or "" for name, value in attrs}
         # Some sites wrap the whole page in a form, or in an element named after its sidebar.
         wrapped = tag == "main" or (tag == "article" and outer.furniture == "form")
-        furniture = "" if wrapped else outer.furniture or tag * _is_furniture(tag, values, outer)
+        furniture = outer.furniture or (tag if _is_furniture(tag, values, outer) else "")
         new_region = tag in REGIONS and not outer.in_article
         self.regions += new_region
         self.open_tags[tag] += 1
@@ -96,7 +97,7 @@ class _LineReader(HTMLParser):
             Place(
                 tag=tag,
                 block=tag if tag in BLOCKS else outer.block,
-                furniture=furniture,
+                furniture="" if wrapped else furniture,
                 linked=(outer.linked and tag not in PROSE) or (tag == "a" and "href" in values),
                 in_article=outer.in_article or tag == "article",
                 region=self.regions if new_region else outer.region,
@@ -134,7 +135,8 @@ def _is_furniture(tag: str, values: dict[str, str], outer: Place) -> bool:
         return True
     for name in f"{values.get('class', '')} {values.get('id', '')}".split():
         parts = {part.lower() for part in _NAME_PARTS.findall(name)}
-        page_header = "header" in parts and parts <= {"header", "page", "site", "top"}
-        if not parts & MODIFIERS and (parts & FURNITURE_WORDS or page_header > outer.in_article):
+        if parts & FURNITURE_WORDS and not parts & MODIFIERS:
+            return True
+        if parts - {"page", "site", "top"} == {"header"} and not outer.in_article:
             return True
     return bool(_INVISIBLE.search(values.get("style", "")))
