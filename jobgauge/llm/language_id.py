@@ -1,4 +1,4 @@
-"""The language of web pages, by Bayesian fusion of four kinds of evidence.
+"""The language of pages and other texts, by Bayesian fusion of four kinds of evidence.
 
     P(language | page) ~ P(text | language) P(declared | language) P(language | address)
 
@@ -46,6 +46,7 @@ DECLARATIONS = (
 )
 HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]{1,253})"
 DOMAIN = r"([^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]+))$"
+SUFFIX = r"\.([^.]+)$"
 
 _LEVELS = ("suffix", "domain", "host")
 
@@ -53,32 +54,42 @@ _LEVELS = ("suffix", "domain", "host")
 _TRUST = 0.8
 
 
+def describe_pages(pages: DataFrame) -> DataFrame:
+    """``page_id``, ``url``, the ``declared`` language and the main ``text`` of every page."""
+    claims = [F.nullif(F.regexp_extract("html", pattern, 1), F.lit("")) for pattern in DECLARATIONS]
+    text = main_text(F.col("html")).alias("text")
+    return pages.select("page_id", "url", F.coalesce(*claims).alias("declared"), text)
+
+
 def identify_languages(
-    pages: DataFrame,
+    items: DataFrame,
     model: LanguageModel,
+    ids: Sequence[str] = ("page_id",),
     smoothing: float = 10.0,
     country_suffixes: Mapping[str, Sequence[str]] = COUNTRY_SUFFIXES,
 ) -> DataFrame:
-    """The most probable language of every row of ``page_id, url, html``.
+    """The most probable language of every row.
 
     Args:
-        pages: The crawl.
+        items: The ``ids``, ``text``, ``declared`` and ``url``, as from :func:`describe_pages`. For
+            a text that is no page, the name of its source can stand in for the URL.
         model: The text likelihoods; only its languages can be found.
-        smoothing: How many pages the level above is worth at each level of the address.
-        country_suffixes: For each language, the suffixes that point to it before any page is seen.
+        ids: The columns that identify a row.
+        smoothing: How many rows the level above is worth at each level of the address.
+        country_suffixes: For each language, the suffixes that point to it before any row is seen.
 
     Returns:
-        ``page_id``, ``url``, ``host``, the ``declared`` language, ``text_lang`` from the text alone
+        The ``ids``, ``url``, ``host``, the ``declared`` language, ``text_lang`` from the text alone
         (null without text), the fused ``lang`` and its posterior ``probability``.
 
-    Evidence that is missing is left out: a page with null or empty HTML is judged by its address,
-    and with a null URL too by the whole crawl. Repeated rows each count. Ties go to the language
-    that sorts first. A model without languages gives ``und``; an empty crawl gives no rows.
+    Evidence that is missing is left out: a null or empty text is judged by declaration and address,
+    and without those by the whole crawl. Repeated rows each count. Ties go to the language that
+    sorts first. A model without languages gives ``und``; an empty table gives no rows.
     """
     if not model.languages:
         model = LanguageModel((UNDETERMINED,), model.log_shares.sum(axis=0, keepdims=True))
     languages = model.languages
-    evidence = materialize(_evidence(pages, model))
+    evidence = materialize(_evidence(items, model, ids))
     votes = F.array(*[F.sum(F.col("vote")[i]) for i in range(len(languages))]).alias("votes")
 
     # A declaration has at most three letters, which bounds the number of these rows.
@@ -103,7 +114,7 @@ def identify_languages(
     context = F.zip_with("prior", declared, lambda prior, chance: prior * chance)
     posterior = _normalized(F.zip_with(context, "likelihood", lambda prior, text: prior * text))
     return fused.withColumn("posterior", posterior).select(
-        "page_id",
+        "ids.*",
         "url",
         F.nullif("host", F.lit("")).alias("host"),
         "declared",
@@ -113,20 +124,19 @@ def identify_languages(
     )
 
 
-def _evidence(pages: DataFrame, model: LanguageModel) -> DataFrame:
-    """What each page says by itself. Its ``vote`` is the text's posterior, or 0 without text."""
+def _evidence(items: DataFrame, model: LanguageModel, ids: Sequence[str]) -> DataFrame:
+    """What each row says by itself. Its ``vote`` is the text's posterior, or 0 without text."""
     host = F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), HOST, 1)
-    claims = [F.nullif(F.regexp_extract("html", pattern, 1), F.lit("")) for pattern in DECLARATIONS]
-    read = pages.select(
-        "page_id",
+    read = items.select(
+        F.struct(*ids).alias("ids"),
         "url",
         F.btrim(host, F.lit(".")).alias("host"),
-        F.lower(F.coalesce(*claims)).alias("declared"),
-        model.log_likelihoods(main_text(F.col("html"))).alias("logs"),
+        F.regexp_substr(F.lower("declared"), F.lit("^[a-z]{2,3}(?![a-z])")).alias("declared"),
+        model.log_likelihoods(F.col("text")).alias("logs"),
     )
     likelihood = F.transform("logs", lambda value: F.exp(value))
     columns = {
-        "suffix": F.substring_index("host", ".", -1),
+        "suffix": F.regexp_extract("host", SUFFIX, 1),
         "domain": F.regexp_extract("host", DOMAIN, 1),
         "likelihood": likelihood,
         "vote": F.when(F.array_min("logs") < 0, _normalized(likelihood)).otherwise(F.col("logs")),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from jobgauge.llm.compression import fit_compression_classifier
 from jobgauge.llm.expressions import word_count
-from jobgauge.llm.language_id import identify_languages
+from jobgauge.llm.language_id import describe_pages, identify_languages
 from jobgauge.llm.language_model import LanguageModel
 from jobgauge.llm.main_text import extract_main_text
 from jobgauge.llm.mixing import Mixture, Source, mix_sources
@@ -96,10 +96,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decisions(scores, _held_out_from_quality())
 
 
-def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The language of every page, with text likelihoods learned from the documents."""
-    model = LanguageModel.fit(read_corpus(spark, data_dir, "documents"))
-    return identify_languages(read_corpus(spark, data_dir, "pages"), model)
+def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every page and every document, with likelihoods learned from the documents.
+
+    A document declares no language, and its source stands for its host.
+    """
+    documents = read_corpus(spark, data_dir, "documents")
+    plain = documents.select("doc_id", "text", F.col("source").alias("url"))
+    pages = describe_pages(read_corpus(spark, data_dir, "pages"))
+    both = plain.unionByName(pages, allowMissingColumns=True)
+    return identify_languages(both, LanguageModel.fit(documents), ["doc_id", "page_id"])
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from jobgauge.llm.language_id import identify_languages
+from jobgauge.llm.language_id import describe_pages, identify_languages
 from jobgauge.llm.language_model import LanguageModel
 from tests.llm.corpus import ODD_TEXTS, documents, table, with_clashing_columns
 
@@ -32,7 +32,8 @@ def page(url, text="", declared=None):
 
 def identified(spark, model, asked, others=()):
     rows = [row | {"page_id": number} for number, row in enumerate(asked)] + list(others)
-    found = identify_languages(with_clashing_columns(table(spark, "pages", rows)), model).collect()
+    described = describe_pages(with_clashing_columns(table(spark, "pages", rows)))
+    found = identify_languages(described.selectExpr("*", "1 AS lang", "2 AS vote"), model).collect()
     assert len(found) == len(rows)
     return sorted(row for row in found if row.page_id is not None)
 

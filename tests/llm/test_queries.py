@@ -51,7 +51,7 @@ def empty_corpus(spark, tmp_path_factory):
         queries.toxicity_scores,
         queries.nearest_embeddings,
         queries.quality_scores,
-        queries.page_languages,
+        queries.text_languages,
         queries.near_duplicate_groups,
         corpus_pipeline.run,
     ],
@@ -73,15 +73,23 @@ def test_near_duplicate_groups_equal_brute_force(spark, folder, texts):
     assert sorted(map(tuple, found)) == brute_force(texts, 4)
 
 
-def test_main_texts_and_languages_of_the_pages(spark, folder):
+def test_main_texts_are_the_articles(spark, folder):
     pages = {row["page_id"]: row["html"] for row in read_rows(folder, "pages")}
     articles = {key: re.search("(?s)<article>.*</article>", page)[0] for key, page in pages.items()}
     assert dict(queries.page_main_texts(spark, folder).select("page_id", "text").collect()) == {
         key: " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         for key, article in articles.items()
     }
-    found = queries.page_languages(spark, folder).collect()
+
+
+def test_languages_of_pages_and_of_documents_whose_label_is_hidden(spark, folder, tmp_path):
+    rows, pages = read_rows(folder, "documents"), read_rows(folder, "pages")
+    truth = {row["doc_id"]: row.pop("lang") for row in rows[::2]}
+    half_labelled = write_corpus(spark, tmp_path, documents=rows, pages=pages)
+    found = queries.text_languages(spark, half_labelled).collect()
+    assert len(found) == len(rows) + len(pages)
     assert sum(row.lang == row.text_lang == row.declared for row in found) >= 0.98 * len(pages)
+    assert sum(row.lang == truth.get(row.doc_id) for row in found) >= 0.96 * len(truth)
 
 
 def test_the_mixture_meets_its_targets(spark, folder, texts):
