@@ -34,15 +34,17 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int)
     chosen = known.where(draw % thinning == 0).orderBy(draw).limit(max_examples)
 
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    one_each = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "label")
     family = F.array_min(window_hashes(words_of(F.col("text")), 5))
-    lot = F.xxhash64(F.coalesce(family, F.xxhash64("text")))
     examples = (
-        one_each.agg(F.max("text").alias("text"))
-        .select(lot.alias("lot"), "label", "text")
-        .repartition(shuffle_partitions(documents.sparkSession), "lot")
-        .groupBy("lot", "label")
-        .agg(F.max("text").alias("text"))
+        texts.join(F.broadcast(chosen), "doc_id")
+        .groupBy(F.xxhash64(F.coalesce(family, F.xxhash64("text"))).alias("lot"), "label")
+        .agg(F.max(F.struct("text", "doc_id")).alias("member"))
+        .select("lot", "label", "member.*")
+        # An id may have several texts; one stands for it, so that the bound holds.
+        .repartition(shuffle_partitions(documents.sparkSession), "doc_id")
+        .groupBy("doc_id", "label")
+        .agg(F.max(F.struct("lot", "text")).alias("example"))
+        .select("label", "example.*")
     )
     return materialize(examples.withColumn("fold", F.pmod("lot", F.lit(FOLDS)).cast("int")))
 
