@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from jobgauge.llm.batches import Kernel, map_texts
 from jobgauge.llm.supervision import Calibration, TextClassifier, labelled_sample
-from jobgauge.operators.ordering import top_per_group
 from jobgauge.session import materialize
 
 CHUNK_BYTES = 1_024
@@ -111,8 +110,8 @@ def _training_chunks(examples: DataFrame, limit: int) -> list[list[bytes]]:
     chunks = examples.where(F.col("text") != "").select(
         "label", "lot", F.substring(data, start, CHUNK_BYTES).alias("chunk")
     )
-    chosen = sorted(top_per_group(chunks, ["label"], ["lot"], limit).collect())
-    return [[bytes(row.chunk) for row in chosen if row.label == label] for label in (0, 1)]
+    by_label = [chunks.where(F.col("label") == label).orderBy("lot") for label in (0, 1)]
+    return [[bytes(row.chunk) for row in ordered.take(limit)] for ordered in by_label]
 
 
 def _train(chunks: list[bytes], size: int) -> bytes:
