@@ -49,9 +49,10 @@ def judge_quality(
         ``doc_id``, the counts of :func:`text_statistics`, ``base_failed``, the robust ``distance``
         (null if the base rules failed) and ``kept``.
 
-    Null and empty texts fail the base rules. Null is a language and a source of its own, and a
-    document alone in its group is kept. Repeated rows are each counted and judged alike, whatever
-    their ids. An empty table gives an empty result.
+    Null and empty texts fail the base rules. Null is a language and a source of its own. A group
+    too small to have anything outside its ``support``, by default three documents or fewer, is
+    kept whole. Repeated rows are each counted and judged alike, whatever their ids. An empty table
+    gives an empty result.
     """
     group = F.struct(*group_by).alias("group")
     counted = materialize(text_statistics(documents, "doc_id", group))

@@ -156,3 +156,18 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, folder, marks):
     for piece in after["packing"]:
         packed[piece.doc_id] += piece.length
     assert packed == {row.doc_id: times * len(encode(row.text)) for row, times in copies.items()}
+
+
+@pytest.mark.parametrize("query", [queries.near_duplicate_groups, queries.source_mixture])
+def test_losing_all_shuffle_output_between_steps_changes_nothing(spark, folder, monkeypatch, query):
+    expected = query(spark, folder).collect()
+    environment, frame = spark._jsc.sc().env(), type(spark.range(0))
+    checkpoint = frame.checkpoint
+
+    def checkpoint_and_lose_the_executor(rows):
+        kept = checkpoint(rows)
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        return kept
+
+    monkeypatch.setattr(frame, "checkpoint", checkpoint_and_lose_the_executor)
+    assert_same_rows(query(spark, folder).collect(), expected)
