@@ -123,7 +123,8 @@ def mix_sources(
     planned = named.join(sources, F.col("name").eqNullSafe(F.col("source"))).drop("name")
     quotas = _shard_quotas(spark, votes, limits, house, blocks_per_shard).join(sources, "code")
     blocks = _cut_into_blocks(planned, block_tokens, seed)
-    spans = blocks.join(_select_blocks(quotas), ["code", "block"])
+    # The seats grow out of a few rows, so the optimizer would take them for small enough to copy.
+    spans = blocks.join(_select_blocks(quotas).hint("merge"), ["code", "block"])
     return Mixture(
         documents=planned.select("doc_id", "source", "size", "source_size", "target"),
         quotas=quotas.select("shard", "source", "blocks"),
@@ -193,7 +194,8 @@ def _select_blocks(quotas: DataFrame) -> DataFrame:
     """Fill each seat of a quota with a block; a stride coprime to the seats visits each once."""
     seat = F.explode(F.sequence(F.col("earlier") + 1, F.col("earlier") + F.col("blocks")))
     block = (F.col("seat").cast("decimal(19, 0)") * F.col("stride")) % F.col("seats")
-    return quotas.withColumn("seat", seat).select("shard", "code", block.cast("long").alias("block"))
+    seats = quotas.withColumn("seat", seat)
+    return seats.select("shard", "code", block.cast("long").alias("block"))
 
 
 def _cut_into_blocks(planned: DataFrame, block_tokens: int, seed: int) -> DataFrame:
