@@ -14,11 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobgauge.llm.batches import Kernel, map_texts
-from jobgauge.llm.page_lines import PROSE, Line, page_lines
+from jobgauge.llm.page_lines import PROSE, Line, Place, page_lines
 
 # On a page that marks an article, text outside it counts for this much.
 _OUTSIDE_ARTICLE = 0.05
 
+# Text that is not laid out like the text under the headline counts for this much.
+_AWAY_FROM_HEADLINE = 0.5
+
 # A line with this share of its text in links is part of a menu, unless it is a heading or prose.
 _MENU_LINK_SHARE = 0.7
 
@@ -67,16 +70,24 @@ def surge_and_dive(lengths: Sequence[float], window: int, surge_share: float) ->
 def _lay_out(lines: list[Line], window: int) -> tuple[list[str], list[float]]:
     """The texts and weights of the lines, with a blank window wherever the layout changes."""
     marked = any(line.place.in_article for line in lines)
+    headed = {line.place.path for line in lines if line.place.block == "h1"}
     texts, lengths, before = [], [], None
     for text, length, link_length, place in lines:
         is_prose = place.block in PROSE and (place.in_article or place.block != "p")
         if link_length >= _MENU_LINK_SHARE * length and not is_prose:
             continue
-        if before and place.region != before.region and place.path != before.path:
+        if before and not _continues(before, place):
             texts += [""] * window
             lengths += [0] * window
         weight = _OUTSIDE_ARTICLE if marked and not place.in_article else 1
+        weight *= 1 if place.path in headed else _AWAY_FROM_HEADLINE
         texts.append(text)
         lengths.append(max(length - link_length, 1) * weight)
         before = place
     return texts, lengths
+
+
+def _continues(before: Place, place: Place) -> bool:
+    """Whether text runs on: within a region, or as prose from one section into the next."""
+    same_layout = before.path == place.path and {before.block, place.block} <= PROSE
+    return before.region == place.region or same_layout

@@ -38,7 +38,11 @@ _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Place(NamedTuple):
-    """Where text stands: the innermost element, and what it inherits from those around it."""
+    """Where text stands: the innermost element, and what it inherits from those around it.
+
+    Every ``region`` has its own number. Regions with equal tags and classes all the way up, such
+    as the sections of one text, share a ``path``. An article is one region, whatever it contains.
+    """
 
     tag: str = ""
     block: str = ""
@@ -101,7 +105,7 @@ class _LineReader(HTMLParser):
                 linked=(outer.linked and tag not in PROSE) or (tag == "a" and "href" in values),
                 in_article=outer.in_article or tag == "article",
                 region=self.regions if new_region else outer.region,
-                path=hash((outer.path, tag, *attrs)) if tag in BLOCKS else outer.path,
+                path=hash((outer.path, tag, values.get("class"))) if new_region else outer.path,
             )
         )
 

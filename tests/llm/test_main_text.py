@@ -30,6 +30,20 @@ PAGES = {
         f"<div class='c'>{STORY}</div><div class='d'><p>Nice one!</p></div><div>All rights</div>",
         TEXT,
     ),
+    "followed by long unmarked comments": (
+        f"<div class='a'>{STORY}</div>" + f"<div class='b'>Kim<p>{CHATTER[:300]}</div>" * 9,
+        TEXT,
+    ),
+    "in sections": (
+        f"<div>Menu</div><section id='1'><h1>High water</h1><p>{FIRST}</section><section id='2'>"
+        f"<h2>Short.</h2><p>{SECOND}</section><section><p>Last.</section><div>Imprint</div>",
+        TEXT,
+    ),
+    "with its headline apart": (
+        f"<div class='a'><h1>High water</h1><p>{FIRST}</div>"
+        f"<div class='b'><p>Short.<p>{SECOND}<p>Last.</div><div>Imprint</div>",
+        TEXT,
+    ),
     "laid out in a table": (
         f"<table><tr><td class='l'>{MENU}Since 1999<td>{STORY}<td class='r'>Weather</table>",
         TEXT,
