@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # Elements without content.
@@ -18,8 +18,8 @@ BLOCKS = REGIONS | PROSE | set(
 
 # Elements, ARIA roles, and words in class names and ids that mark anything but an article.
 FURNITURE_TAGS = set(
-    "aside audio button canvas dialog footer form iframe menu nav noscript object script select "
-    "style svg template textarea title video".split()
+    "aside audio button canvas dialog footer form iframe menu nav noscript object select svg "
+    "template video".split()
 )
 FURNITURE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
@@ -33,6 +33,16 @@ FURNITURE_WORDS = set(
 # Class names with these words describe the layout or topic of content, as in "has-sidebar".
 MODIFIERS = set("category has no tag with without".split())
 
+# Markup that is never closed runs to the end of the page, so a scan takes linear time.
+_MARKUP = re.compile(
+    r"""<(script|style|textarea|title)(?=[\s>]).*?(?:</\1[^>]*+>?|\Z)
+    | <!--.*?(?:-->|\Z)
+    | <[!?][^>]*+>?
+    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?""",
+    re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_OVERLONG_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -65,32 +75,38 @@ def page_lines(html: str) -> list[Line]:
 
     Character references are decoded and white space is collapsed. Lengths leave out white space.
     """
-    reader = _LineReader()
-    # Some versions of the parser give up at a malformed marked section; this makes it a comment.
-    reader.feed(html.replace("<![", "<!-["))
-    reader.close()
+    reader, position = _LineReader(), 0
+    for markup in _MARKUP.finditer(html):
+        reader.add(html[position : markup.start()])
+        position = markup.end()
+        end, tag, rest = markup.group("end", "tag", "rest")
+        if tag and not end:
+            values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(rest)}
+            reader.enter(tag.lower(), values)
+        if tag and (end or rest == "/" or rest.endswith((" /", '"/'))):
+            reader.leave(tag.lower())
+    reader.add(html[position:])
     reader.end_line()
     return reader.lines
 
 
-class _LineReader(HTMLParser):
+class _LineReader:
     def __init__(self) -> None:
-        super().__init__()
         self.lines: list[Line] = []
         self.places = [Place()]
         self.open_tags: Counter[str] = Counter()
         self.fragments: list[tuple[str, Place]] = []
         self.regions = 0
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def enter(self, tag: str, values: dict[str, str]) -> None:
         if tag in BLOCKS:
             self.end_line()
             unclosed = self.places[-1].block
             if unclosed == "p" or (unclosed == tag and tag in ("dd", "dt", "li", "td", "th")):
-                self.handle_endtag(unclosed)
+                self.leave(unclosed)
         if tag in VOID:
             return
-        outer, values = self.places[-1], {name: value or "" for name, value in attrs}
+        outer = self.places[-1]
         # Some sites wrap the whole page in a form, or in an element named after its sidebar.
         wrapped = tag == "main" or (tag == "article" and outer.furniture == "form")
         furniture = outer.furniture or (tag if _is_furniture(tag, values, outer) else "")
@@ -109,7 +125,7 @@ class _LineReader(HTMLParser):
             )
         )
 
-    def handle_endtag(self, tag: str) -> None:
+    def leave(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_line()
         closed = None
@@ -117,9 +133,10 @@ class _LineReader(HTMLParser):
             closed = self.places.pop().tag
             self.open_tags[closed] -= 1
 
-    def handle_data(self, data: str) -> None:
-        if not self.places[-1].furniture:
-            self.fragments.append((data, self.places[-1]))
+    def add(self, data: str) -> None:
+        if data and not self.places[-1].furniture:
+            decoded = unescape(_OVERLONG_NUMBER.sub("\N{REPLACEMENT CHARACTER}", data))
+            self.fragments.append((decoded, self.places[-1]))
 
     def end_line(self) -> None:
         if words := "".join([data for data, _ in self.fragments]).split():

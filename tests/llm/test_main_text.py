@@ -65,6 +65,10 @@ PAGES = {
         "unbroken &lt; <b> café 😀 1 < 2",
     ),
     "broken": ("</div></p><![bad]><p>Still <i>here<script>never closed", "Still here"),
+    "endless tag": ("<p>Before" + '<a b=" <a ' * 100_000, "Before"),
+    "endless comment": ("<p>Before" + "<!-- >" * 100_000, "Before"),
+    "odd attributes": ("<P title='a > b' Class = 'story'><svg/>Kept<p CLASS=ad>Sale", "Kept"),
+    "impossible characters": (f"&#{'9' * 10_000};&#xD800;", "\ufffd\ufffd"),
     "very long": (f"<div><p><b>{FIRST}" * 5_000, " ".join([FIRST] * 5_000)),
     "only furniture": (f"<nav>{MENU}</nav><script>go()</script>", ""),
     "empty": ("", ""),
