@@ -41,10 +41,10 @@ def token_count(text: Column, ranks_file: str | None = None) -> Column:
     ranks = read_ranks(ranks_file)
 
     def prepare() -> Kernel:
-        encode = encoding_of(ranks).encode_to_numpy
+        encode = encoding_of(ranks).encode_ordinary
 
         def count(whole: str) -> int:
-            return sum(len(encode(part, disallowed_special=())) for part in _segments(whole))
+            return sum(len(encode(part)) for part in _segments(whole))
 
         return lambda texts: pa.array(map(count, texts.to_pylist()), pa.int64())
 
