@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from jobgauge.llm.expressions import bind
 from jobgauge.operators.ordering import SLICE, in_slices, running_total
-from jobgauge.operators.skew import prefilter
+from jobgauge.operators.skew import prefilter, sized_join
 from jobgauge.session import materialize
 
 QUOTE_MARKS = r"^[ \t]*>[ \t>]*"
@@ -47,7 +47,7 @@ def link_quotations(messages: DataFrame, min_share: float = 0.25) -> DataFrame:
     the earliest, and ties in time go by id. Of the rows that share an id, the earliest is the
     message; a null id is one id like any other. An empty table gives an empty result.
     """
-    parsed = materialize(_parse(messages))
+    parsed = _one_per_id(materialize(_parse(messages)))
     quoting = parsed.where(F.size("quotes") > 0)
     links = materialize(_trace(quoting, _written(parsed, _paragraphs), _paragraphs, min_share))
 
@@ -89,7 +89,7 @@ def _parse(messages: DataFrame) -> DataFrame:
         """The lines of one level. Those of other levels leave one paragraph break."""
 
         def shown(line: Column) -> Column:
-            introduces = (level < F.array_max("levels")) & line["text"].contains(":")
+            introduces = (level < F.element_at("levels", -1)) & line["text"].contains(":")
             introduces &= line["text"].rlike(ATTRIBUTION)
             return F.when((line["level"] == level) & ~introduces, line["text"])
 
@@ -102,11 +102,10 @@ def _parse(messages: DataFrame) -> DataFrame:
     def quote(level: Column) -> Column:
         return F.struct(level.alias("level"), text_at(level).alias("text"))
 
-    first = F.min(F.struct("sent_at", "text", "role")).alias("first")
-    body = F.replace(F.coalesce("first.text", F.lit("")), F.lit("\r\n"), F.lit("\n"))
-    lined = messages.groupBy("message_id").agg(first).select(
-        F.struct("first.sent_at", "message_id").alias("at"),
-        "first.role",
+    body = F.replace(F.coalesce("text", F.lit("")), F.lit("\r\n"), F.lit("\n"))
+    lined = messages.select(
+        F.struct("sent_at", "message_id").alias("at"),
+        "role",
         F.transform(F.split(body, "\n"), read_line).alias("lines"),
     )
     levels = F.sort_array(F.array_distinct("lines.level"))
@@ -116,20 +115,35 @@ def _parse(messages: DataFrame) -> DataFrame:
         "role",
         text_at(F.lit(0)).alias("text"),
         F.filter(quotes, lambda found: found["text"] != "").alias("quotes"),
+        F.monotonically_increasing_id().alias("serial"),
     )
 
 
-def _paragraphs(text: Column) -> Column:
-    """Paragraphs in lower case with single spaces, so that wrapping lines anew changes nothing."""
+def _one_per_id(parsed: DataFrame) -> DataFrame:
+    """The earliest row of each message. It is chosen on short columns, so no text is shuffled."""
+    identified = parsed.withColumn("identity", F.struct("at.message_id"))
+    order = F.struct("at", F.xxhash64("role", "text", "quotes"), "serial")
+    choices = F.count("*").alias("rows"), F.min_by("serial", order).alias("earliest")
+    repeated = materialize(identified.groupBy("identity").agg(*choices).where(F.col("rows") > 1))
+    if repeated.isEmpty():
+        return parsed
+    marked = sized_join(identified, repeated, ["identity"], "left", width=4)
+    is_earliest = F.coalesce("earliest", "serial") == F.col("serial")
+    return materialize(marked.where(is_earliest).select(*parsed.columns))
 
-    def normalised(paragraph: Column) -> Column:
-        return F.trim(F.regexp_replace(paragraph, r"[\s\xa0]{2,}|[\t-\r\xa0]", " "))
 
-    return F.array_remove(F.transform(F.split(F.lower(text), r"\n[ \t]*\n"), normalised), "")
+def _paragraphs(text: Column) -> Column:
+    """Paragraphs in lower case without white space, so that wrapping them anew changes nothing."""
+    bare = F.lower(text)
+    for blank in " \t\r\xa0":
+        bare = F.replace(bare, F.lit(blank))
+    paragraphs = F.transform(F.split(bare, "\n\n"), lambda lines: F.replace(lines, F.lit("\n")))
+    return F.array_remove(paragraphs, "")
 
 
 def _sentences(text: Column) -> Column:
-    return F.flatten(F.transform(_paragraphs(text), lambda part: F.split(part, r"(?<=[.!?]) ")))
+    split = F.transform(_paragraphs(text), lambda paragraph: F.split(paragraph, "[.!?]+"))
+    return F.array_remove(F.flatten(split), "")
 
 
 def _written(parsed: DataFrame, units: Units) -> DataFrame:
