@@ -21,7 +21,6 @@ class Alias(NamedTuple):
     syntax, or ``None`` where the stem is the whole alias.
     """
 
-    source: str
     stem: str
     pattern: str | None
 

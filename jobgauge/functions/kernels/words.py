@@ -1,6 +1,5 @@
 """Cutting a batch of texts into words, and counting words within the batch."""
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -55,11 +54,9 @@ class Lexicon:
         return f"(?:^|{self._separator})(?i:{pattern})(?:$|{self._separator})"
 
 
-def word_lists(texts: pa.Array, among: Sequence[str] | None) -> pa.Array:
-    """The words of each text in order; with ``among``, only the words on that list."""
-    lexicon = Lexicon(texts)
-    wanted = among is None or as_mask(pc.is_in(lexicon.spellings, pa.array(among, texts.type)))
-    rows, codes, spellings = lexicon.words(wanted)
+def word_lists(texts: pa.Array) -> pa.Array:
+    """The words of each text in order."""
+    rows, codes, spellings = Lexicon(texts).words()
     return group_by_row(rows, spellings.take(codes), len(texts))
 
 

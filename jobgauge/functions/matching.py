@@ -82,10 +82,10 @@ def prepare_alias(alias: str) -> Alias:
     """Check an alias and find the letters with which each of its hits must begin."""
     stem = "" if "|" in alias else _MANDATORY_START.match(alias)[0]
     if stem and stem == alias:
-        return Alias(alias, stem, None)
+        return Alias(stem, None)
     body = widen_spaces(alias)
     try:
         pc.match_substring_regex(pa.array([""]), body)
     except pa.ArrowInvalid as error:
         raise ValueError(f"alias {alias!r} is not a supported regular expression") from error
-    return Alias(alias, stem, body)
+    return Alias(stem, body)

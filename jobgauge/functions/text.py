@@ -48,13 +48,9 @@ def html_text(html: Column) -> Column:
     return batch_function(strip_html, TEXT, html)
 
 
-def words(text: Column, among: Sequence[str] | None = None) -> Column:
-    """The lower-cased runs of letters, numbers and underscores, or only those ``among`` a list."""
-
-    def words_of(texts: pa.Array) -> pa.Array:
-        return word_lists(texts, among)
-
-    return batch_function(words_of, ArrayType(TEXT), text)
+def words(text: Column) -> Column:
+    """The lower-cased runs of letters, numbers and underscores."""
+    return batch_function(word_lists, ArrayType(TEXT), text)
 
 
 def without_tags(text: Column) -> Column:

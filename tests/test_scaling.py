@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from jobgauge.operators.components import connected_components
 from jobgauge.operators.ordering import number_rows, running_total
-from jobgauge.operators.skew import HOT_KEY_SETTING, find_hot_keys, lookup_join
+from jobgauge.operators.skew import (
+    BROADCAST_SETTING,
+    HOT_KEY_SETTING,
+    find_hot_keys,
+    lookup_join,
+    prefilter,
+    restriction_to,
+)
 from jobgauge.queries import catalog
 from jobgauge.session import collect_bounded, shared_folder
 from tests.comparison import assert_matches_sql, rows_of
@@ -37,6 +44,15 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, as_at_scale, configure):
     assert sum(sizes) == 30_000 and max(sizes) < 30_000 / 5
 
 
+@pytest.mark.parametrize(("words", "most_passing"), [(0, 10_000), (100, 1_800), (5_000, 1_010)])
+def test_a_prefilter_of_any_size_loses_no_row(spark, configure, words, most_passing):
+    configure({BROADCAST_SETTING: str(words)})
+    rows, wanted = spark.range(10_000), spark.range(1_000).selectExpr("int(id * 10) AS id")
+    passing = set(rows_of(prefilter(rows, wanted, ["id"])))
+    assert set(rows_of(wanted)) <= passing and len(passing) <= most_passing
+    assert rows_of(restriction_to(wanted)(rows)) == rows_of(wanted)
+
+
 def test_rows_are_numbered_across_slices(spark, as_at_scale):
     values = spark.range(1_000).select(F.xxhash64("id").alias("value"))
     numbered = sorted(number_rows(values, ["value"], "number").collect())
