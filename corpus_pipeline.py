@@ -31,9 +31,10 @@ def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, and one of the rows that share an id.
+    """Keep one row of each group of near copies: that with the smallest id.
 
-    Rows without words or without an id are copies of nothing, and stay.
+    Rows without words or without an id are copies of nothing, and stay. So do unlike texts that
+    share an id. Rows equal in id and text count as one.
     """
     return drop_near_duplicates(docs.select(COLUMNS), shingle_words=5, threshold=0.8)
 

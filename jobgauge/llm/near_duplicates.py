@@ -15,7 +15,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobgauge.llm.batches import Kernel, in_pieces, map_texts
@@ -55,11 +55,47 @@ def group_near_duplicates(
     id: it is kept, with a null component. Rows that share an id are each grouped by their own
     text. An empty table gives an empty result.
     """
+    rows = _with_leaders(documents, shingle_words, threshold, minhash, block_members)
+    kept = F.col("leader_id").eqNullSafe(F.col("doc_id")).alias("kept")
+    return rows.select("doc_id", "n_shingles", F.col("leader_id").alias("component_id"), kept)
+
+
+def drop_near_duplicates(
+    documents: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    minhash: MinHash = MinHash(),
+    block_members: int = 4_096,
+) -> DataFrame:
+    """One row, with all its columns, of each group that :func:`group_near_duplicates` finds.
+
+    The smallest id stays, and a hash of the text decides among near copies that share it. Rows
+    that share an id but are no near copies all stay, as do rows without an id. Of the rows equal
+    in id and text, also an empty or null text, one stays; only those are shuffled to choose it.
+    """
+    keys = ["doc_id", "version"]
+    led = _with_leaders(documents, shingle_words, threshold, minhash, block_members)
+    leads = (F.col("doc_id") == F.col("leader_id")) & (F.col("version") == F.col("leader_version"))
+    verdicts = led.dropna(subset="doc_id").groupBy(*keys, leads.alias("kept")).count()
+    special = materialize(verdicts.where(~F.col("kept") | (F.col("count") > 1)).drop("count"))
+    rows = documents.select("doc_id", _version(), F.struct("*").alias("row"))
+    marked = sized_join(rows, special, keys, "left")
+    staying = marked.where(F.isnull("kept")).select("row")
+    if not special.where("kept").isEmpty():
+        greatest = F.max_by("row", F.to_json("row")).alias("row")
+        staying = staying.union(marked.where("kept").groupBy(*keys).agg(greatest).select("row"))
+    return staying.select("row.*")
+
+
+def _with_leaders(
+    documents: DataFrame, shingle_words: int, threshold: float, minhash: MinHash, block_members: int
+) -> DataFrame:
+    """Each row's id, ``version`` and ``n_shingles``, and the least id and version of its group."""
 
     def sketcher() -> Kernel:
         return lambda texts: minhash.sketch(shingle_sets(texts, shingle_words))
 
-    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("version"))
+    texts = documents.select("doc_id", "text", _version())
     sketch = map_texts(F.col("text"), sketcher, SKETCH).alias("sketch")
     sketches = texts.select("doc_id", "version", sketch).select("doc_id", "version", "sketch.*")
     sketches = materialize(sketches)
@@ -79,35 +115,25 @@ def group_near_duplicates(
     groups = connect_within_groups(clustered, confirmed, block_members)
 
     digest = F.when(linkable, F.col("digest")).alias("digest")
-    rows = sketches.select("doc_id", "n_shingles", digest)
-    labelled = sized_join(rows, _smallest_ids(nodes, groups), ["digest"], "left", width=2)
-    component = F.coalesce("smallest_id", "doc_id")
-    kept = component.eqNullSafe(F.col("doc_id")).alias("kept")
-    return labelled.select("doc_id", "n_shingles", component.alias("component_id"), kept)
-
+    rows = sketches.select("doc_id", "version", "n_shingles", digest)
+    return sized_join(rows, _leaders(nodes, groups), ["digest"], "left", width=2).select(
+        "doc_id",
+        "version",
+        "n_shingles",
+        F.coalesce("leader_id", "doc_id").alias("leader_id"),
+        F.coalesce("leader_version", "version").alias("leader_version"),
+    )
 
-def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
-    """The rows, with all their columns, that :func:`group_near_duplicates` keeps.
 
-    Of the rows that share an id, the one with the greatest text stays if any of them is kept.
-    Only such rows are shuffled to choose among them.
-    """
-    verdicts = group_near_duplicates(documents, **options).dropna(subset="doc_id")
-    any_kept = F.bool_or("kept").alias("kept")
-    per_id = verdicts.groupBy("doc_id").agg(any_kept, F.count("*").alias("n"))
-    special = materialize(per_id.where(~F.col("kept") | (F.col("n") > 1)).drop("n"))
-    rows = documents.select("doc_id", F.struct("*").alias("row"))
-    marked = sized_join(rows, special, ["doc_id"], "left")
-    staying = marked.where(F.isnull("kept")).select("row")
-    if not special.where("kept").isEmpty():
-        greatest = F.max_by("row", F.struct("row.text")).alias("row")
-        staying = staying.union(marked.where("kept").groupBy("doc_id").agg(greatest).select("row"))
-    return staying.select("row.*")
+def _version() -> Column:
+    """Tells apart the texts that share an id."""
+    return F.xxhash64("text").alias("version")
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     """One ``node`` per shingle set, with the sketch of its first document."""
-    first = F.min_by(F.struct(*sketches.drop("digest").columns), "doc_id").alias("first")
+    sketch = F.struct(*sketches.drop("digest").columns)
+    first = F.min_by(sketch, F.struct("doc_id", "version")).alias("first")
     sets = sketches.groupBy("digest").agg(first, F.count("*").alias("copies"))
     return sets.select(F.monotonically_increasing_id().alias("node"), "digest", "copies", "first.*")
 
@@ -157,15 +183,18 @@ def _with_texts(chosen: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFr
     return members.join(prefilter(texts, members, keys).dropDuplicates(keys), keys).drop(*keys)
 
 
-def _smallest_ids(nodes: DataFrame, groups: DataFrame) -> DataFrame:
-    """The smallest id in the group of each ``digest`` whose group has several documents."""
+def _leaders(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """The first document in the group of each ``digest`` whose group has several documents."""
     grouped = nodes.join(groups, "node", "left").where(
         F.isnotnull("component") | (F.col("copies") > 1)
     )
     group = F.coalesce("component", "node").alias("group")
-    grouped = materialize(grouped.select("digest", "doc_id", group))
-    smallest = materialize(grouped.groupBy("group").agg(F.min("doc_id").alias("smallest_id")))
-    return materialize(sized_join(grouped, smallest, ["group"]).select("digest", "smallest_id"))
+    grouped = materialize(grouped.select("digest", "doc_id", "version", group))
+    first = F.min(F.struct("doc_id", "version")).alias("first")
+    leaders = grouped.groupBy("group").agg(first).select("group", "first.*")
+    leaders = materialize(leaders.toDF("group", "leader_id", "leader_version"))
+    led = sized_join(grouped.select("digest", "group"), leaders, ["group"])
+    return materialize(led.drop("group"))
 
 
 def _estimate_test(minhash: MinHash, threshold: float) -> PairTest:

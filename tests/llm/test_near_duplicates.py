@@ -143,3 +143,14 @@ def test_null_and_repeated_ids(spark):
     staying = drop_near_duplicates(with_clashing_columns(corpus))
     assert staying.columns == with_clashing_columns(corpus).columns
     assert rows_of(staying.select("doc_id", "text")) == [(1, "same"), (2, "unlike"), (None, "same")]
+
+
+def test_a_shared_id_costs_no_text_and_spares_no_copy(spark):
+    chance = random.Random(7)
+    copied, unique, other, twin = (f"{first} {prose(chance, 200)}" for first in "zabc")
+    rows = [(1, copied), (5, copied), (5, unique), (5, unique), (5, other)]
+    rows += [(8, twin), (8, twin.upper()), (8, f"{twin} more"), (9, twin)]
+    given = spark.createDataFrame(rows, "doc_id long, text string")
+    *left, (last_id, last_text) = sorted(drop_near_duplicates(given).collect())
+    assert left == [(1, copied), (5, unique), (5, other)]
+    assert last_id == 8 and last_text.lower().startswith(twin)
