@@ -4,7 +4,10 @@ Documents are dealt by hash to shards of bounded size, and each shard is packed
 decreasing over all permitted lengths at once: an item joins the open sequence, of whatever length,
 that it fills best. If none has room, it opens the length with the least cost per token. In the end
 every sequence shrinks to the cheapest length that holds it (Kang and Park, "Algorithms for the
-variable sized bin packing problem", 2003). Only ids and sizes are shuffled, never texts.
+variable sized bin packing problem", 2003).
+
+``pack_documents`` gives the layout and shuffles only ids and sizes. ``pack_tokens`` gives the
+sequences themselves and shuffles every token once.
 """
 
 import math
@@ -14,14 +17,20 @@ from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobgauge.llm.expressions import bind
 from jobgauge.session import materialize
 
 PIECES = (
     "sequence_id long, capacity long, offset long, doc_id long, copy long, start long, length long"
 )
+SEQUENCES = (
+    "sequence_id long, capacity long, tokens array<int>, "
+    "doc_ids array<long>, starts array<int>, lengths array<int>"
+)
 
 
 def attention_costs(
@@ -61,8 +70,7 @@ def pack_documents(
     size are each packed, and numbered by ``copy`` from 0; a null id is an id like any other. Ties
     in size are placed in order of id, so the result does not depend on partitioning.
     """
-    if not costs or min(costs) < 1:
-        raise ValueError("expected at least one sequence length, and only positive ones")
+    prices, longest = dict(costs), _longest(costs)
     sized = materialize(documents.select(F.col("doc_id").cast("long"), size.alias("size")))
     sized = sized.where(F.col("size") > 0)
     shards = max(1, math.ceil(sized.count() / documents_per_shard))
@@ -76,7 +84,6 @@ def pack_documents(
         .withColumn("lane", F.explode(lanes))
         .withColumn("shard", (home + F.col("lane")) % shards)
     )
-    prices, longest = dict(costs), max(costs)
 
     def pack_shard(key: tuple, rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("doc_id", "ascending"), ("size", "ascending")])
@@ -102,6 +109,76 @@ def pack_documents(
     return dealt.groupBy("shard").applyInArrow(pack_shard, PIECES)
 
 
+def pack_tokens(
+    documents: DataFrame,
+    tokens: Column,
+    pad_token: int,
+    costs: Mapping[int, float] = DEFAULT_COSTS,
+    tokens_per_shard: int = 8_000_000,
+) -> DataFrame:
+    """Pack the documents into sequences that a trainer can read as they are.
+
+    Args:
+        documents: Rows with a ``doc_id``.
+        tokens: A row's array of tokens, such as ``tokens.token_ids(F.col("text"))``.
+        pad_token: Fills each sequence up to its capacity.
+        costs: The permitted sequence lengths, and what one sequence of each costs.
+        tokens_per_shard: About how many tokens one task packs together. A long document is cut
+            first, so its pieces are dealt to many shards.
+
+    Returns:
+        One row per sequence: ``sequence_id``, ``capacity`` and as many ``tokens``. Its pieces
+        follow each other, and ``doc_ids``, ``starts`` and ``lengths`` say where each comes from.
+
+    Null and empty arrays have no piece, so an empty table gives no sequence. Repeated rows are each
+    packed, and a null id is an id like any other. Ties in size are placed in the order of reading:
+    a retried task gives the same rows, but input that is partitioned anew may be packed otherwise.
+    """
+    prices, longest = dict(costs), _longest(costs)
+
+    def cut(whole: Column) -> Column:
+        def piece(start: Column) -> Column:
+            part = F.slice(whole, start + 1, longest)
+            return F.struct(start.alias("start"), part.alias("tokens"))
+
+        starts = F.sequence(F.lit(0), F.size(whole) - 1, F.lit(longest))
+        return F.when(F.size(whole) > 0, F.transform(starts, piece))
+
+    listed = bind(tokens.cast("array<int>"), cut).alias("pieces")
+    pieces = materialize(
+        documents.select(F.col("doc_id").cast("long"), listed)
+        .select("doc_id", F.inline("pieces"))
+        .withColumn("serial", F.monotonically_increasing_id())
+    )
+    (total,) = pieces.agg(F.sum(F.size("tokens"))).first()
+    shards = math.ceil((total or 1) / tokens_per_shard)
+
+    def fill_shard(key: tuple, rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("serial")
+        lengths = pc.list_value_length(rows["tokens"]).to_numpy()
+        bins, offsets, capacities = best_fit(lengths.tolist(), prices)
+        order = np.lexsort([offsets, bins])
+        placed = rows.take(order)
+        firsts = np.searchsorted(bins[order], np.arange(len(capacities) + 1))
+        first_tokens = np.cumsum([0, *lengths[order]])[firsts]
+        in_order = placed["tokens"].combine_chunks().flatten()
+        return pa.table(
+            {
+                "sequence_id": (key[0].as_py() << 32) + np.arange(len(capacities)),
+                "capacity": capacities,
+                "tokens": pa.ListArray.from_arrays(first_tokens, in_order),
+                "doc_ids": pa.ListArray.from_arrays(firsts, placed["doc_id"].combine_chunks()),
+                "starts": pa.ListArray.from_arrays(firsts, placed["start"].combine_chunks()),
+                "lengths": pa.ListArray.from_arrays(firsts, lengths[order]),
+            }
+        )
+
+    dealt = pieces.withColumn("shard", F.pmod(F.xxhash64("serial"), F.lit(shards)))
+    filled = dealt.groupBy("shard").applyInArrow(fill_shard, SEQUENCES)
+    padding = F.array_repeat(F.lit(pad_token), (F.col("capacity") - F.size("tokens")).cast("int"))
+    return filled.withColumn("tokens", F.concat("tokens", padding))
+
+
 def best_fit(
     sizes: Sequence[int], costs: Mapping[int, float]
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -134,3 +211,9 @@ def best_fit(
             insort(rooms, room - size)
         bins_with_room[room - size].append(chosen)
     return bins, offsets, np.array([min(holding(tokens), key=costs.get) for tokens in filled])
+
+
+def _longest(costs: Mapping[int, float]) -> int:
+    if not costs or min(costs) < 1:
+        raise ValueError("expected at least one sequence length, and only positive ones")
+    return max(costs)

@@ -1,9 +1,10 @@
-"""Token counts under a published byte-level BPE vocabulary."""
+"""Tokens and token counts under a published byte-level BPE vocabulary."""
 
 import base64
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import pyarrow as pa
@@ -51,6 +52,21 @@ def token_count(text: Column, ranks_file: str | None = None) -> Column:
     return map_texts(text, prepare, "long")
 
 
+def token_ids(text: Column, ranks_file: str | None = None) -> Column:
+    """The tokens that :func:`token_count` counts, as an array; an empty one for null."""
+    ranks = read_ranks(ranks_file)
+
+    def prepare() -> Kernel:
+        encode = encoding_of(ranks).encode_ordinary
+
+        def tokens(whole: str) -> list[int]:
+            return list(chain.from_iterable(map(encode, _segments(whole))))
+
+        return lambda texts: pa.array(map(tokens, texts.to_pylist()), pa.list_(pa.int32()))
+
+    return map_texts(text, prepare, "array<int>")
+
+
 def _segments(text: str) -> Iterator[str]:
     start = 0
     while len(text) - start > _SEGMENT_CHARS:

@@ -1,13 +1,14 @@
 import random
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from jobgauge.llm.packing import attention_costs, best_fit, pack_documents
-from jobgauge.llm.tokens import encoding_of, read_ranks, token_count
+from jobgauge.llm.packing import attention_costs, best_fit, pack_documents, pack_tokens
+from jobgauge.llm.tokens import encoding_of, read_ranks, token_count, token_ids
 from tests.comparison import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
@@ -39,6 +40,18 @@ def assert_sound(pieces, rows):
     assert restored == Counter(row for row in rows if row[1])
 
 
+def unpacked(sequences, costs):
+    """The id, start and tokens of every piece, from sequences that are padded with -1."""
+    assert len({row.sequence_id for row in sequences}) == len(sequences)
+    for row in sequences:
+        used = sum(row.lengths)
+        assert row.capacity == min(length for length in costs if length >= used)
+        assert row.tokens[used:] == [-1] * (row.capacity - used)
+        ends = accumulate(row.lengths)
+        for doc_id, start, length, end in zip(row.doc_ids, row.starts, row.lengths, ends):
+            yield doc_id, start, tuple(row.tokens[end - length : end])
+
+
 @given(st.lists(st.integers(1, 32), min_size=1, max_size=60))
 def test_one_shard_fills_bins_as_a_scan_of_all_bins_would(sizes):
     rooms, unplaced = [], sum(sizes)
@@ -90,3 +103,31 @@ def test_token_counts_equal_those_of_the_whole_text(spark):
     *ordinary, unbroken = [count for _, count in sorted(counted.collect())]
     assert ordinary == [len(encode(text or "")) for text in texts[:-1]]
     assert unbroken == 200 * len(encode("x" * 1_000))
+
+
+def test_filled_sequences_hold_every_token_once(spark):
+    chance = random.Random(2)
+    rows = [(key, chance.choices(range(999), k=chance.randint(1, 70))) for key in range(200)]
+    rows += [(200, [7] * 9)] * 150 + [(None, [1, 2]), (201, []), (202, None)]
+    rows += [(203, list(range(10_000))), (203, [5])]
+    table = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, ids array<long>"))
+    sequences = pack_tokens(table, F.col("ids"), -1, COSTS, tokens_per_shard=4_000).collect()
+    assert Counter(unpacked(sequences, COSTS)) == Counter(
+        (key, start, tuple(ids[start : start + 32]))
+        for key, ids in rows
+        for start in range(0, len(ids or []), 32)
+    )
+    for heavy in (200, 203):
+        assert len({row.sequence_id >> 32 for row in sequences if heavy in row.doc_ids}) == 5
+    assert pack_tokens(table.limit(0), F.col("ids"), -1).collect() == []
+
+
+def test_filled_sequences_decode_to_the_texts(spark):
+    texts = [prose(random.Random(3), 9_000), *ODD_TEXTS]
+    costs = attention_costs([256, 1_024])
+    sequences = pack_tokens(documents(spark, texts), token_ids(F.col("text")), -1, costs).collect()
+    restored = defaultdict(list)
+    for doc_id, _, tokens in sorted(unpacked(sequences, costs)):
+        restored[doc_id] += tokens
+    decode = encoding_of(read_ranks()).decode
+    assert [decode(restored[key]) for key in range(len(texts))] == [text or "" for text in texts]
