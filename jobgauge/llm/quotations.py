@@ -1,16 +1,17 @@
 """Rebuilding conversations from what messages quote, in DataFrame operations alone.
 
-Lines that begin with ``>`` are quoted, as many levels deep as they have marks. The paragraphs of
-every level are normalised and hashed, and each is joined to the latest earlier message that wrote
-it in its own words. A message answers the one to which most of its shallowest traceable level
-leads. Quotes that were trimmed to part of a paragraph are traced again sentence by sentence.
-
-A passage that a third of all messages write or quote is no hot key: the join is a sort in slices,
-and gives one row per quote. Threads are resolved by pointer jumping, in logarithmically many steps.
+Lines that begin with ``>`` are quoted, as many levels deep as they have marks. Quoted paragraphs
+are normalised and hashed, and each is joined to the latest earlier message that wrote it in its own
+words. A message answers the one to which most of its shallowest traceable level leads. The first
+level settles most messages; only for the others are the deeper levels traced, and single sentences
+too, in case a quote was trimmed to part of a paragraph.
+
+The join is a sort that gives one row per quote. A passage that very many messages write or quote is
+sorted in slices, and so is a very large conversation. Threads are resolved by pointer jumping, in
+logarithmically many steps.
 """
 
 import string
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from jobgauge.llm.expressions import bind
 from jobgauge.operators.ordering import SLICE, in_slices, running_total
-from jobgauge.operators.skew import prefilter, sized_join
+from jobgauge.operators.skew import find_hot_keys, is_hot, prefilter, sized_join
 from jobgauge.session import materialize
 
 QUOTE_MARKS = r"^[ \t]*>[ \t>]*"
@@ -26,7 +27,7 @@ QUOTE_MARKS = r"^[ \t]*>[ \t>]*"
 # The end of a line such as "On Monday, Kim wrote:" in English, German, French or Spanish.
 ATTRIBUTION = r"(?iu)(?:wrote|writes|schrieb[^:]{0,100}|a écrit|escribió)\s?:\s*$"
 
-Units = Callable[[Column], Column]
+_PARAGRAPH, _SENTENCE = _GRAINS = range(2)
 
 
 def link_quotations(messages: DataFrame, min_share: float = 0.25) -> DataFrame:
@@ -49,27 +50,27 @@ def link_quotations(messages: DataFrame, min_share: float = 0.25) -> DataFrame:
     """
     parsed = _one_per_id(materialize(_parse(messages)))
     quoting = parsed.where(F.size("quotes") > 0)
-    links = materialize(_trace(quoting, _written(parsed, _paragraphs), _paragraphs, min_share))
+    shallowest = _quoted(quoting.withColumn("quotes", F.slice("quotes", 1, 1)), _PARAGRAPH)
+    traced = _trace(shallowest, _written(parsed, _PARAGRAPH), min_share)
 
-    shallowest = quoting.withColumn("quote_level", F.col("quotes")[0]["level"])
-    keys = ["at", "quote_level"]
-    unsure = materialize(shallowest.select(*keys).join(links, keys, "left_anti").select("at"))
+    unsure = traced.where(F.isnull("parent")).select("at")
     if not unsure.isEmpty():
-        trimmed = materialize(prefilter(quoting, unsure, ["at"]).join(unsure, "at"))
-        sentences = prefilter(_written(parsed, _sentences), _quoted(trimmed, _sentences), ["key"])
-        links = links.unionByName(_trace(trimmed, sentences, _sentences, min_share))
-        links = materialize(_best_link(links))
-
-    placed = parsed.select("at").join(_threads(links), "at", "left")
-    placed = placed.withColumns({"root": F.coalesce("root", "at"), "one": F.lit(1)})
-    turns = running_total(placed.fillna({"depth": 0}), ["root"], ["depth", "at"], "one", "turns")
-    return parsed.join(turns, "at").join(links, "at", "left").select(
-        F.col("root.message_id").alias("conversation_id"),
-        (F.col("turns") - 1).alias("turn"),
+        rest = materialize(prefilter(quoting, unsure, ["at"]).drop("text").join(unsure, "at"))
+        quoted = reduce(DataFrame.union, [_quoted(rest, grain) for grain in _GRAINS])
+        written = reduce(DataFrame.union, [_written(parsed, grain) for grain in _GRAINS])
+        traced = traced.union(_trace(quoted, prefilter(written, quoted, ["key"]), min_share))
+
+    links = traced.dropna(subset="parent")
+    answers = links.select("at", F.col("parent.message_id").alias("parent_id"), "quote_level")
+    replies = _number_turns(_threads(links)).join(answers, "at")
+    opening = F.when(F.isnull("turn"), F.col("at.message_id")).otherwise(F.col("root_id"))
+    return parsed.join(replies, "at", "left").select(
+        opening.alias("conversation_id"),
+        F.coalesce("turn", F.lit(0)).alias("turn"),
         "at.message_id",
-        F.col("parent.message_id").alias("parent_id"),
+        "parent_id",
         "quote_level",
-        "depth",
+        F.coalesce("depth", F.lit(0)).alias("depth"),
         "role",
         "text",
     )
@@ -141,70 +142,105 @@ def _paragraphs(text: Column) -> Column:
     return F.array_remove(paragraphs, "")
 
 
-def _sentences(text: Column) -> Column:
+def _passages(text: Column, grain: int) -> Column:
+    if grain == _PARAGRAPH:
+        return _paragraphs(text)
     split = F.transform(_paragraphs(text), lambda paragraph: F.split(paragraph, "[.!?]+"))
     return F.array_remove(F.flatten(split), "")
 
 
-def _written(parsed: DataFrame, units: Units) -> DataFrame:
-    keys = F.array_distinct(F.transform(units(F.col("text")), lambda unit: F.xxhash64(unit)))
-    return parsed.select("at", F.explode_outer(keys).alias("key")).dropna(subset="key")
+def _written(parsed: DataFrame, grain: int) -> DataFrame:
+    """The ``key`` of each passage of a message's own words."""
+    keys = F.transform(_passages(F.col("text"), grain), lambda one: F.xxhash64(F.lit(grain), one))
+    listed = parsed.select("at", F.explode_outer(F.array_distinct(keys)).alias("key"))
+    return listed.dropna(subset="key")
+
 
+def _quoted(parsed: DataFrame, grain: int) -> DataFrame:
+    """Each quoted passage's ``key``, and its ``share`` of the characters of its level.
 
-def _quoted(parsed: DataFrame, units: Units) -> DataFrame:
-    """Each quoted unit's ``key``, and its ``share`` of the characters of its level."""
-    levels = parsed.select("at", F.inline("quotes")).withColumn("units", units(F.col("text")))
-    total = F.length(F.concat_ws("", "units")).alias("total")
-    passages = levels.select("at", "level", total, "units").withColumn("unit", F.explode("units"))
-    return passages.select(
+    A level without passages gives one row that leads nowhere.
+    """
+    levels = parsed.select("at", F.inline("quotes"))
+    levels = levels.select("at", "level", _passages(F.col("text"), grain).alias("passages"))
+    measured = levels.withColumn("total", F.length(F.concat_ws("", "passages")))
+    return measured.withColumn("passage", F.explode_outer("passages")).select(
         "at",
         F.col("level").alias("quote_level"),
-        F.xxhash64("unit").alias("key"),
-        (F.length("unit") / F.col("total")).alias("share"),
+        F.lit(grain).alias("grain"),
+        F.xxhash64(F.lit(grain), "passage").alias("key"),
+        F.try_divide(F.length("passage"), "total").alias("share"),
     )
 
 
-def _trace(quoting: DataFrame, written: DataFrame, units: Units, min_share: float) -> DataFrame:
-    """The ``parent`` of each quoting message whose quotes lead to one."""
-    originals = written.withColumn("author", F.col("at"))
-    events = _quoted(quoting, units).unionByName(originals, allowMissingColumns=True)
-    # Nulls sort first, so a message's quotes come before its own words and never lead to itself.
-    sliced = in_slices(materialize(events), ["key", "at", "author"])
-
-    last_written = F.max(F.when(F.isnotnull("author"), F.struct("key", "author")))
-    earlier_slices = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    per_slice = sliced.groupBy(SLICE).agg(last_written.alias("last"))
-    carried = per_slice.select(SLICE, F.max("last").over(earlier_slices).alias("carried"))
+def _trace(quoted: DataFrame, written: DataFrame, min_share: float) -> DataFrame:
+    """One row per quoting message, with a null ``parent`` if its quotes lead to none.
 
-    in_slice = F.max("author").over(Window.partitionBy(SLICE, "key").orderBy("at", "author"))
-    before_slice = F.when(F.col("carried.key") == F.col("key"), F.col("carried.author"))
+    The link of the shallowest level wins, then the largest share, then the latest message.
+    """
+    originals = written.withColumn("own", F.lit(True))
+    events = quoted.withColumn("own", F.lit(False)).unionByName(originals, allowMissingColumns=True)
     votes = (
-        sliced.join(F.broadcast(carried), SLICE)
-        .withColumn("parent", F.coalesce(in_slice, before_slice))
-        .where(F.isnull("author") & F.isnotnull("parent"))
-        .groupBy("at", "quote_level", "parent")
+        _with_last_author(materialize(events))
+        .where(~F.col("own"))
+        .repartition("at")
+        .groupBy("at", "quote_level", "grain", "author")
         .agg(F.round(F.sum("share"), 9).alias("share"))
+        .withColumn("parent", F.when(F.col("share") >= min_share, F.col("author")))
     )
-    return _best_link(votes.where(F.col("share") >= min_share))
+    merit = F.struct(F.isnotnull("parent"), -F.col("quote_level"), "share", "parent")
+    best = F.max_by(F.struct("quote_level", "parent"), merit).alias("best")
+    return materialize(votes.groupBy("at").agg(best).select("at", "best.*"))
+
+
+def _with_last_author(events: DataFrame) -> DataFrame:
+    """Add the ``author`` who last had the row's passage among their ``own`` words."""
+    # A message's quotes sort before its own words, so they never lead to itself.
+    order, wrote = ["at", "own"], F.when(F.col("own"), F.col("at"))
+
+    def last_within(*keys: str) -> Column:
+        return F.max(wrote).over(Window.partitionBy(*keys).orderBy(*order))
+
+    hot = find_hot_keys(events, ["key"])
+    ordinary = events.where(~is_hot(hot, ["key"])).withColumn("author", last_within("key"))
+    if not hot:
+        return ordinary
+
+    sliced = in_slices(events.where(is_hot(hot, ["key"])), ["key", *order])
+    last_written = F.max(F.when(F.col("own"), F.struct("key", "at")))
+    earlier_slices = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    per_slice = sliced.groupBy(SLICE).agg(last_written.alias("last"))
+    carried = per_slice.select(SLICE, F.max("last").over(earlier_slices).alias("carried"))
+    before_slice = F.when(F.col("carried.key") == F.col("key"), F.col("carried.at"))
+    author = F.coalesce(last_within(SLICE, "key"), before_slice)
+    return ordinary.union(sliced.join(F.broadcast(carried), SLICE).select(*events.columns, author))
 
 
-def _best_link(links: DataFrame) -> DataFrame:
-    """Per message, the link of the shallowest level, then the largest share, then the latest."""
-    merit = F.struct(-F.col("quote_level"), "share", "parent")
-    best = F.max_by(F.struct("quote_level", "parent", "share"), merit).alias("best")
-    return links.groupBy("at").agg(best).select("at", "best.*")
+def _number_turns(replies: DataFrame) -> DataFrame:
+    """The ``root_id`` of every reply, and its ``turn`` from 1 by depth and then by time."""
+    order = ["depth", "at"]
+    columns = "at", "depth", F.col("root.message_id").alias("root_id"), F.col("turn").cast("long")
+    hot = find_hot_keys(replies, ["root"])
+    turn = F.row_number().over(Window.partitionBy("root").orderBy(*order))
+    ordinary = replies.where(~is_hot(hot, ["root"])).withColumn("turn", turn).select(*columns)
+    if not hot:
+        return ordinary
+    crowded = replies.where(is_hot(hot, ["root"])).withColumn("one", F.lit(1))
+    return ordinary.union(running_total(crowded, ["root"], order, "one", "turn").select(*columns))
 
 
 def _threads(links: DataFrame) -> DataFrame:
     """The ``root`` and ``depth`` of every reply. Each step doubles how far back a reply sees.
 
-    Both sides of each join come straight from storage, so Spark splits a much answered message.
+    No side of a join is an aggregate, so Spark splits a much answered message. A settled reply is
+    shuffled again only if another has climbed up to it.
     """
     climbing = links.select("at", "parent", F.lit(1).cast("long")).toDF("at", "root", "depth")
     settled = [climbing.limit(0)]
     while not climbing.isEmpty():
-        known = reduce(DataFrame.union, settled).withColumn("done", F.lit(True))
-        known = known.union(climbing.withColumn("done", F.lit(False)))
+        reached = climbing.select(F.col("root").alias("at"))
+        known = prefilter(reduce(DataFrame.union, settled), reached, ["at"])
+        known = known.select("*", F.lit(True)).union(climbing.select("*", F.lit(False)))
         above = known.toDF("root", "higher", "further", "done")
         step = materialize(
             climbing.join(above, "root", "left").select(

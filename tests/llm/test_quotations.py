@@ -71,11 +71,30 @@ def test_a_common_passage_leads_to_its_latest_earlier_author(spark, as_at_scale)
     assert parents == {key: key - key % 60 if key % 60 else None for key in range(180)}
 
 
+def test_history_below_a_traceable_quote_is_not_shuffled(spark, shuffled_bytes):
+    chance = random.Random(1)
+    texts = [prose(chance, 8) for _ in range(200)]
+
+    def shuffled_with(paragraphs):
+        rows = [(key, 0, text) for key, text in enumerate(texts)]
+        for key, text in enumerate(texts):
+            history = quoted("\n\n".join(prose(chance, 4) for _ in range(paragraphs)))
+            rows.append((200 + key, 1, "Noted.\n" + quoted(f"{text}\n{history}")))
+        before = shuffled_bytes()
+        found = linked(spark, rows)
+        assert [found[200 + key].parent_id for key in range(200)] == list(range(200))
+        return shuffled_bytes() - before
+
+    assert shuffled_with(paragraphs=100) < 1.1 * shuffled_with(paragraphs=1)
+
+
 def test_odd_rows(spark):
     rows = [(key, 1, text) for key, text in enumerate(ODD_TEXTS)]
     rows += [(10, 2, f"> {ODD_TEXTS[-1]}\nlong")] * 2 + [(10, 3, "a later version")]
     rows += [(None, None, "no id"), (11, 0, "> no id\nreply"), (12, 5, ">" * 5_000 + " deep")]
+    rows += [(13, 6, "> \xa0\n>> reply\nunder a blank level")]
     found = linked(spark, rows)
+    assert (found[13].parent_id, found[13].quote_level) == (11, 2)
     assert [found[key].text for key in range(3)] == ["", "", ""]
     assert (found[10].parent_id, found[10].text) == (len(ODD_TEXTS) - 1, "long")
     assert [(found[key].conversation_id, found[key].turn) for key in (None, 11, 12)] == [
