@@ -6,9 +6,9 @@ words. A message answers the one to which most of its shallowest traceable level
 level settles most messages; only for the others are the deeper levels traced, and single sentences
 too, in case a quote was trimmed to part of a paragraph.
 
-The join is a sort that gives one row per quote. A passage that very many messages write or quote is
-sorted in slices, and so is a very large conversation. Threads are resolved by pointer jumping, in
-logarithmically many steps.
+A passage that a third of all messages write or quote is no hot key: the join is a sort in slices,
+and gives one row per quote. Threads are resolved by pointer jumping, in logarithmically many steps,
+and a very large conversation is numbered in slices too.
 """
 
 import string
@@ -196,24 +196,17 @@ def _trace(quoted: DataFrame, written: DataFrame, min_share: float) -> DataFrame
 def _with_last_author(events: DataFrame) -> DataFrame:
     """Add the ``author`` who last had the row's passage among their ``own`` words."""
     # A message's quotes sort before its own words, so they never lead to itself.
-    order, wrote = ["at", "own"], F.when(F.col("own"), F.col("at"))
-
-    def last_within(*keys: str) -> Column:
-        return F.max(wrote).over(Window.partitionBy(*keys).orderBy(*order))
-
-    hot = find_hot_keys(events, ["key"])
-    ordinary = events.where(~is_hot(hot, ["key"])).withColumn("author", last_within("key"))
-    if not hot:
-        return ordinary
-
-    sliced = in_slices(events.where(is_hot(hot, ["key"])), ["key", *order])
+    sliced = in_slices(events, ["key", "at", "own"])
     last_written = F.max(F.when(F.col("own"), F.struct("key", "at")))
     earlier_slices = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     per_slice = sliced.groupBy(SLICE).agg(last_written.alias("last"))
     carried = per_slice.select(SLICE, F.max("last").over(earlier_slices).alias("carried"))
+
+    so_far = Window.partitionBy(SLICE, "key").orderBy("at", "own")
+    in_slice = F.max(F.when(F.col("own"), F.col("at"))).over(so_far)
     before_slice = F.when(F.col("carried.key") == F.col("key"), F.col("carried.at"))
-    author = F.coalesce(last_within(SLICE, "key"), before_slice)
-    return ordinary.union(sliced.join(F.broadcast(carried), SLICE).select(*events.columns, author))
+    author = F.coalesce(in_slice, before_slice).alias("author")
+    return sliced.join(F.broadcast(carried), SLICE).select(*events.columns, author)
 
 
 def _number_turns(replies: DataFrame) -> DataFrame:
