market_cube: count employers before shuffling the cells

Symptom: market_cube shuffled 58 MB for 20 MB of input.
Evidence: Two exchanges carried a company name for every month, role, skill and subtotal: 337,156 rows (12 MB) and 1,081,555 rows (37 MB), from 78,666 tagged postings.
Fix: Shuffle each tagged posting once by company, expand it there and hand on counts. Companies that would fill over a quarter of a task are split and counted by name; the broadcast list of them has under four rows per task.
Effect: at 1 GB of input CPU 241 -> 292 s, shuffle 0.53 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.03 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 176 -> 129 MB; at 6 GB of input CPU 899 -> 529 s, shuffle 2.62 -> 1.00 GB, spill 1.21 -> 0.00 GB, read 0.11 -> 0.16 GB, longest task 50 -> 7 s, peak JVM execution memory of a task 872 -> 168 MB; with hot keys, at 1 GB of input CPU 186 -> 289 s, shuffle 0.39 -> 0.18 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.03 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 156 -> 118 MB.

@@ -1,12 +1,13 @@
 """How demand and hiring move over time."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobgauge.functions.fields import pull_month, pull_week
 from jobgauge.operators.dashboard import last_pull
 from jobgauge.operators.demand import most_postings_first
 from jobgauge.operators.ordering import top_per_group
+from jobgauge.operators.skew import shuffle_partitions
 from jobgauge.operators.skill_sets import (
     each_skill_and_null,
     fill_skill_grid,
@@ -15,6 +16,9 @@ from jobgauge.operators.skill_sets import (
 )
 from jobgauge.session import materialize
 
+# Shards go to tasks by hash, so they must be much smaller than a task to load the tasks evenly.
+_SHARDS_PER_TASK = 32
+
 
 def weekly_skill_shares(skills: DataFrame, postings: DataFrame) -> DataFrame:
     """Each skill's postings and ``share`` of the tagged postings, in every week that has any."""
@@ -121,18 +125,48 @@ def company_hiring_momentum(postings: DataFrame, limit: int = 10) -> DataFrame:
 def market_cube(skills: DataFrame, postings: DataFrame) -> DataFrame:
     """Exact posting and employer counts by month, role and skill; a null dimension means all.
 
-    Only the aggregate per company is cubed. Postings add up over months and roles, and each has a
-    row without a skill for the subtotals over skills.
+    Postings are brought together by company before they are repeated for each skill and subtotal.
+    A company counts at its first posting in a cell, so tasks hand on counts and not company names.
+    Only the few companies that are split over tasks have to be counted by name.
     """
     placed = postings.dropna(subset=["pulled_date", "search_query"])
-    cells = (
-        tagged_postings(skills, placed, pull_month(), "search_query", "company")
+    tagged = tagged_postings(skills, placed, pull_month(), "search_query", "company")
+    in_time = Window.partitionBy("company", "shard", "skill", "search_query").orderBy("month")
+    rows = (
+        _partition_by_company(tagged, placed)
         .withColumn("skill", each_skill_and_null())
-        .groupBy("month", "search_query", "skill", "company")
-        .agg(F.count("*").alias("postings"))
+        .withColumn("search_query", _value_and_null("search_query"))
+        .withColumn("previous_month", F.lag("month").over(in_time))
+        .withColumn("month", _value_and_null("month"))
+    )
+    is_first = F.isnull("previous_month") | (F.col("previous_month") < F.col("month"))
+    whole = F.count(F.when(F.isnull("shard") & is_first, F.col("company")))
+    split = F.count_distinct(F.when(F.isnotnull("shard"), F.col("company")))
+    return rows.groupBy("month", "search_query", "skill").agg(
+        F.count("*").alias("postings"), (whole + split).alias("companies")
     )
-    for dimension in ("month", "search_query"):
-        cells = cells.withColumn(dimension, F.explode(F.array(dimension, F.lit(None))))
-    return cells.groupBy("month", "search_query", "skill").agg(
-        F.sum("postings").alias("postings"), F.count_distinct("company").alias("companies")
+
+
+def _value_and_null(dimension: str) -> Column:
+    """One row with the dimension's value, and one with null for the subtotal over it."""
+    return F.explode(F.array(dimension, F.lit(None)))
+
+
+def _partition_by_company(rows: DataFrame, postings: DataFrame) -> DataFrame:
+    """Shuffle ``rows`` by ``company`` and ``shard``, which is null unless the company is split.
+
+    A company is split if its share of ``postings`` would fill over a quarter of a task, so the
+    broadcast list of them has under four rows per task. All shuffle partitions are kept: adaptive
+    execution would merge them by their bytes, unaware that the rows multiply afterwards.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    key = F.hash("company").alias("company_hash")
+    tasks_filled = tasks * F.col("count") / postings.agg(F.count("*")).scalar()
+    sizes = postings.groupBy(key).count().withColumn("tasks_filled", tasks_filled)
+    shards = F.ceil(F.col("tasks_filled") * _SHARDS_PER_TASK)
+    return (
+        rows.select("*", key)
+        .join(F.broadcast(sizes.where(F.col("tasks_filled") > 0.25)), "company_hash", "left")
+        .select(*rows.columns, F.pmod(F.xxhash64("id"), shards).alias("shard"))
+        .repartition(tasks, "company", "shard")
     )
