@@ -1,6 +1,6 @@
 """One clean row per entry-level vacancy, from postings that repeat and misspell it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobgauge.functions.fields import known_pay
@@ -16,44 +16,96 @@ def vacancies(skills: DataFrame, postings: DataFrame, keywords: DataFrame) -> Da
 
     An excluded posting still links its reposts. The member with the smallest id gives role, title,
     place and employer; the last with known pay gives the pay; skills come from all members.
+
+    Titles, places and skills are shuffled by id. They move again only for the postings that have
+    reposts, or whose company is not spelt the canonical way.
     """
     groups, employers = in_parallel(
         postings.sparkSession,
         lambda: repost_groups(postings),
         lambda: company_name_groups(postings),
     )
+    names = materialize(employers.select("company", F.col("canonical").alias("employer")))
     wanted = flag_excluded(postings, keywords).where(~F.col("excluded"))
     carried = "search_query", "company", "pulled_date", known_pay().alias("pay")
     described = clean_titles_locations(wanted, *carried).drop("clean_location")
-    members = materialize(described.join(groups.select("id", "group_id"), "id"))
+    by_id = _one_row_per_id(described, groups, _respelt_ids(postings, names))
+    members = materialize(by_id.join(stored_skill_sets(skills), "id", "left"))
+
+    alone = members.where(~F.col("reposted")).drop("reposted")
+    merged = _merge_reposts(members.where("reposted"))
+    respelt = alone.where("respelt").drop("respelt")
+    unnamed = materialize(merged.unionByName(respelt).select("*", "first.company"))
+    named = lookup_join(unnamed, names, ["company"], "left")
+    as_posted = alone.where(~F.col("respelt")).withColumn("employer", F.col("first.company"))
+    return _published(named).union(_published(as_posted))
+
+
+def _respelt_ids(postings: DataFrame, names: DataFrame) -> DataFrame:
+    """The ids of the postings whose company has another canonical name, or none."""
+    canonical = names.where(F.col("company") == F.col("employer"))
+    companies = postings.select("id", "company").dropna()
+    return materialize(lookup_join(companies, canonical, ["company"], "left_anti").select("id"))
 
+
+def _one_row_per_id(described: DataFrame, groups: DataFrame, respelt: DataFrame) -> DataFrame:
+    """Each id as a vacancy of its own, marked if it is ``reposted`` or its company ``respelt``.
+
+    Both marks come through one join. Its rows lie together by id, so grouping needs no shuffle.
+    """
+    marks = groups.select("id", "group_id", "group_size").unionByName(
+        respelt.withColumn("respelt", F.lit(True)), allowMissingColumns=True
+    )
     facts = F.struct("search_query", "clean_title", "company", "town", "region")
+    return (
+        described.join(marks, "id")
+        .groupBy("id")
+        .agg(
+            F.max("group_id").alias("group_id"),
+            (F.max("group_size") > 1).alias("reposted"),
+            (F.count("respelt") > 0).alias("respelt"),
+            F.count("group_id").alias("postings"),
+            F.min_by(facts, "id").alias("first"),
+            F.min("pulled_date").alias("first_pulled"),
+            F.max("pulled_date").alias("last_pulled"),
+            _last_known_pay(),
+        )
+    )
+
+
+def _merge_reposts(members: DataFrame) -> DataFrame:
+    """One row for each group, under the smallest ``id`` of its members."""
     merged = members.groupBy("group_id").agg(
-        F.min("id").alias("vacancy_id"),
-        F.count("*").alias("postings"),
-        F.min_by(facts, "id").alias("first"),
-        F.min("pulled_date").alias("first_pulled"),
-        F.max("pulled_date").alias("last_pulled"),
-        F.max_by("pay", F.when(F.isnotnull("pay"), F.col("id"))).alias("pay"),
+        F.min("id").alias("id"),
+        F.sum("postings").alias("postings"),
+        F.min_by("first", "id").alias("first"),
+        F.min("first_pulled").alias("first_pulled"),
+        F.max("last_pulled").alias("last_pulled"),
+        _last_known_pay(),
     )
     asked_for = (
-        members.join(stored_skill_sets(skills), "id")
-        .select("group_id", F.explode("skills").alias("skill"))
+        members.select("group_id", F.explode("skills").alias("skill"))
         .groupBy("group_id")
-        .agg(F.array_join(F.sort_array(F.collect_set("skill")), "|").alias("skills"))
+        .agg(F.sort_array(F.collect_set("skill")).alias("skills"))
     )
-    tagged = merged.join(asked_for, "group_id", "left").select("*", "first.*").drop("first")
-    names = employers.select("company", F.col("canonical").alias("employer"))
-    return lookup_join(materialize(tagged), names, ["company"], "left").select(
-        "vacancy_id",
+    return merged.join(asked_for, "group_id", "left")
+
+
+def _last_known_pay() -> Column:
+    return F.max_by("pay", F.when(F.isnotnull("pay"), F.col("id"))).alias("pay")
+
+
+def _published(rows: DataFrame) -> DataFrame:
+    return rows.select(
+        F.col("id").alias("vacancy_id"),
         "postings",
-        "search_query",
-        "clean_title",
+        "first.search_query",
+        "first.clean_title",
         "employer",
-        "town",
-        "region",
+        "first.town",
+        "first.region",
         "first_pulled",
         "last_pulled",
         "pay",
-        F.coalesce("skills", F.lit("")).alias("skills"),
+        F.concat_ws("|", "skills").alias("skills"),
     )

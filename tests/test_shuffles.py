@@ -3,12 +3,14 @@
 All postings, employers and sightings here are made up for the tests.
 """
 
+import random
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from jobgauge.operators import trends
+from jobgauge.operators.vacancies import vacancies
 from tests.comparison import assert_same_rows
 from tests.tables import MONDAY, frame
 
@@ -19,6 +21,11 @@ def tags(spark, *pairs):
     return frame(spark, "job_skills", [{"posting_id": key, "skill": name} for key, name in pairs])
 
 
+def noise(seed: int, length: int) -> str:
+    """A text that a shuffle cannot compress."""
+    return random.Random(seed).randbytes(length // 2).hex()
+
+
 def test_the_cube_does_not_shuffle_a_company_for_each_of_its_cells(spark, shuffled_bytes):
     postings = spark.range(20_000, numPartitions=2).select(
         "id",
@@ -61,3 +68,40 @@ def test_the_cube_is_the_same_whichever_companies_are_split(spark, configure, ta
                 cells.setdefault((*cell, skill), []).append(company)
     expected = [(*cell, len(names), len(set(names) - {None})) for cell, names in cells.items()]
     assert_same_rows(trends.market_cube(tags(spark, *pairs), postings).collect(), expected)
+
+
+def test_a_posting_without_reposts_has_its_title_shuffled_once(spark, configure, shuffled_bytes):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [{"id": key, "title": noise(key, 2_000), "company": "Acme"} for key in range(500)]
+    postings, keywords = frame(spark, "job_postings", rows), frame(spark, "excluded_keywords", [])
+    before = shuffled_bytes()
+    assert len(vacancies(tags(spark, (1, "A")), postings, keywords).collect()) == 500
+    assert shuffled_bytes() - before < 1.5 * 500 * 2_000
+
+
+def test_vacancies_from_null_and_repeated_ids_and_nameless_companies(spark, as_at_scale):
+    link = {"redirect_url": "u", "location": "A, B"}
+    rows = [
+        {"id": None, "company": "Acme", **link},
+        *[{"id": 1, "company": "Acme"}] * 2,
+        *[{"id": 2, "company": "ACME Inc", "pulled_date": MONDAY}] * 2,
+        {"id": 3, "company": "Other", "title": "Clerk"},
+        {"id": 3, "company": "acme", "title": "Senior clerk", "pulled_date": MONDAY},
+        {"id": 4, "company": " ., "},
+        {"id": 5, "company": ""},
+        {"id": 6},
+        {"id": 7, "company": "Acme Ltd", "salary_min": 20_000, "salary_max": 30_000, **link},
+        *[{"id": 8, "company": "Other", "pulled_date": FEBRUARY, **link}] * 2,
+    ]
+    skills = tags(spark, (1, "B"), (1, ""), (1, "B"), (2, None), (None, "X"), (7, "C"), (8, "A"))
+    keywords = frame(spark, "excluded_keywords", [{"keyword": "senior"}])
+    # A wanted posting counts once for each stored row that has its id.
+    expected = [
+        (1, 4, None, None, "Acme", None, None, None, None, None, "|B"),
+        (2, 4, None, None, "Acme", None, None, MONDAY, MONDAY, None, ""),
+        (3, 2, None, "clerk", "Other", None, None, None, None, None, ""),
+        *[(key, 1, *[None] * 8, "") for key in (4, 5, 6)],
+        (7, 5, None, None, "Acme", "a", "b", FEBRUARY, FEBRUARY, 25_000.0, "A|C"),
+    ]
+    found = vacancies(skills, frame(spark, "job_postings", rows), keywords)
+    assert_same_rows(found.collect(), expected)
