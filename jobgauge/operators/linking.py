@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from jobgauge.functions.fields import company_stem
 from jobgauge.operators.components import connected_components
-from jobgauge.operators.skew import lookup_join
+from jobgauge.operators.skew import find_hot_keys, is_hot, lookup_join
 from jobgauge.session import materialize
 
 # Postings that agree in all columns of one of these are the same vacancy.
@@ -26,12 +26,7 @@ def repost_groups(postings: DataFrame) -> DataFrame:
     digests = F.array(*[_digest(columns) for columns in REPOST_KEYS])
     keyed = materialize(postings.select("id", "pulled_date", digests.alias("digests")))
     links = keyed.select(F.col("id").alias("a"), F.explode("digests").alias("digest")).dropna()
-    shared = (
-        links.groupBy("digest")
-        .agg(F.min("a").alias("b"), F.count("*").alias("postings"))
-        .where(F.col("postings") > 1)
-    )
-    members = connected_components(lookup_join(links, shared, ["digest"])).toDF("id", "component")
+    members = connected_components(_link_to_first(links)).toDF("id", "component")
     groups = (
         members.join(keyed, "id")
         .groupBy("component")
@@ -77,6 +72,19 @@ def _digest(columns: tuple[str, ...]) -> Column:
     return F.unhex(F.sha2(F.concat(*framed), 256))
 
 
+def _link_to_first(links: DataFrame) -> DataFrame:
+    """Give each posting ``a`` the smallest id ``b`` that has the same ``digest``.
+
+    Digests do not compress and are mostly unique, so they are shuffled once, for a window. Rows of
+    a hot digest would crowd one task: they stay put, and one row per hot digest is broadcast.
+    """
+    hot = is_hot(find_hot_keys(links, ["digest"]), ["digest"])
+    ordinary = links.where(~hot).withColumn("b", F.min("a").over(Window.partitionBy("digest")))
+    crowded = links.where(hot)
+    firsts = crowded.groupBy("digest").agg(F.min("a").alias("b"))
+    return ordinary.unionByName(crowded.join(F.broadcast(firsts), "digest"))
+
+
 def _handle(text: Column) -> Column:
     """The text, or its SHA-256 if that is shorter, so a page pasted in as a name stays cheap."""
     return F.when(F.octet_length(text) < _DIGEST_CHARS, text).otherwise(F.sha2(text, 256))

@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobgauge.operators import trends
+from jobgauge.operators.linking import repost_groups
+from jobgauge.operators.skew import HOT_KEY_SETTING
 from jobgauge.operators.vacancies import vacancies
 from tests.comparison import assert_same_rows
 from tests.tables import MONDAY, frame
@@ -105,3 +107,24 @@ def test_vacancies_from_null_and_repeated_ids_and_nameless_companies(spark, as_a
     ]
     found = vacancies(skills, frame(spark, "job_postings", rows), keywords)
     assert_same_rows(found.collect(), expected)
+
+
+def test_repost_digests_are_shuffled_once(spark, configure, executed_plans):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [{"id": key, "redirect_url": "u", "location": "Remote"} for key in range(3)]
+    repost_groups(frame(spark, "job_postings", rows))
+    assert "".join(executed_plans).count("Exchange hashpartitioning(digest") == 1
+
+
+@pytest.mark.parametrize("hot_key_rows", ["1", "12", "25000"])
+def test_repost_groups_are_the_same_whichever_digests_are_hot(spark, configure, hot_key_rows):
+    configure({HOT_KEY_SETTING: hot_key_rows})
+    page = {"redirect_url": "careers", "location": "Remote"}
+    text = {"company": "c", "title": "t", "description": "d"}
+    rows = [{"id": key, **page} for key in (None, *range(10, 40))]
+    rows += [{"id": 40, **page, **text}, {"id": 5, "pulled_date": MONDAY, **text}]
+    rows += [{"id": 1, "redirect_url": "own", "location": "Remote"}] * 2
+    rows += [{"id": key, "redirect_url": "", "location": "Remote"} for key in (2, 3)]
+    expected = [(key, 5, 32, MONDAY) for key in (5, *range(10, 41))]
+    expected += [(key, key, 1, None) for key in (None, 1, 1, 2, 3)]
+    assert_same_rows(repost_groups(frame(spark, "job_postings", rows)).collect(), expected)
