@@ -108,12 +108,14 @@ class TableSet:
             state["tables"][name]["parts"].append(path)
             self._publish(state)
 
-    def stage(self, name: str, rows: DataFrame) -> DataFrame:
+    def stage(self, name: str, rows: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
         """Write rows that the next commit will append, and return them as written.
 
         Other tables of the same commit can then be derived without computing the rows again.
+        The ``carried`` columns are written and returned too, but are no part of the table.
         """
-        table = self._definition(name)
+        schema, key = self._definition(name)
+        table = Table(StructType([*schema, *(rows.schema[column] for column in carried)]), key)
         part = self._write_part(name, table, rows)
         self._staged.append((name, part))
         return self._scan(table.schema, [self._locate(folder) for folder in part.folders])

@@ -1,9 +1,9 @@
 """Streams that keep exact distinct counts per week current as sightings land.
 
 Late rows must count, so no watermark could ever expire deduplication state. What has been counted
-is kept in a Parquet table instead. A batch removes its own repeats before the shuffle, looks up
-only the weeks that it touches, and adds what is new to the totals, all in one commit. It makes no
-difference how rows are cut into batches, and a replayed batch adds nothing.
+is kept in a Parquet table instead. A batch removes its own repeats, looks up only the weeks that it
+touches, and adds what is new to the totals, all in one commit. It makes no difference how rows are
+cut into batches, and a replayed batch adds nothing.
 """
 
 from collections.abc import Callable
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from jobgauge import schemas
 from jobgauge.functions.fields import is_identified, pull_week
 from jobgauge.functions.literals import literal_table
+from jobgauge.operators.skew import find_hot_keys, is_hot, shuffle_partitions
 from jobgauge.session import distinct_days, materialize
 from jobgauge.sources.feeds import FeedLike, stream_feed
 from jobgauge.sources.table_set import Table, TableSet
@@ -23,6 +24,9 @@ from jobgauge.vocabulary import DEFAULT_VOCABULARY, Vocabulary
 
 PERIOD_WEEKS = 4
 
+# A batch gets one more task, and so one more file, for every so many facts.
+_FACTS_PER_TASK = 100_000
+
 
 def skill_demand_stream(
     spark: SparkSession, sightings: FeedLike, output: str, vocabulary: Vocabulary | None = None
@@ -36,7 +40,7 @@ def skill_demand_stream(
         .select("week", F.explode("skills").alias("skill"), "source_id")
     )
 
-    def gains(new: DataFrame, _: DataFrame) -> DataFrame:
+    def gains(new: DataFrame) -> DataFrame:
         category = vocabulary.category_of(F.col("skill")).alias("category")
         return new.groupBy("week", "skill").agg(category, F.count("*").alias("adverts"))
 
@@ -61,56 +65,92 @@ def active_adverts_stream(spark: SparkSession, sightings: FeedLike, output: str)
     def total(kind: str) -> Column:
         return F.sum(F.when(F.col("kind") == kind, F.col("count")).otherwise(0)).alias(kind)
 
-    def gains(new: DataFrame, known: DataFrame) -> DataFrame:
-        now = _distinct_per_period(known.unionByName(new))
-        before = _distinct_per_period(known).withColumn("count", -F.col("count"))
-        return now.union(before).groupBy(*key).agg(*map(total, counted))
+    def gains(new: DataFrame) -> DataFrame:
+        return _distinct_per_period(new).groupBy(*key).agg(*map(total, counted))
+
+    return _keep_counts(values, gains, output, "active_adverts", key, PERIOD_WEEKS - 1, _new_weeks)
+
+
+def _new_weeks(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """The batch's distinct facts that are not ``known``, found in one shuffle by value.
+
+    ``since`` is the number of weeks from the value's previous week, and ``until`` to its next known
+    one, both at most a period. A repeat has 0 for the first, and a known fact for the second.
+    """
+    value = ["value", "kind", "search_query"]
+    # Without its repeats a very common advert or employer has only one row per week.
+    hot = is_hot(find_hot_keys(batch, value), value)
+    thinned = batch.where(~hot).union(batch.where(hot).distinct())
+    marked = known.withColumn("known_week", F.col("week"))
+    facts = thinned.unionByName(marked, allowMissingColumns=True)
+
+    # A task sorts its facts twice, by value and then by week, so it gets half the usual share.
+    needed = 1 + batch.unionByName(known).count() // _FACTS_PER_TASK
+    tasks = min(needed, 2 * shuffle_partitions(batch.sparkSession))
+
+    latest_first = Window.partitionBy(*value).orderBy(F.desc("week"))
+    since = _weeks_between(F.lead("week").over(latest_first), F.col("week"))
+    until = _weeks_between(F.col("week"), F.min("known_week").over(latest_first))
+    return (
+        facts.repartition(tasks, *value)
+        .select(*batch.columns, since.alias("since"), until.alias("until"))
+        .where((F.col("since") > 0) & (F.col("until") > 0))
+    )
 
-    return _keep_counts(values, gains, output, "active_adverts", key, PERIOD_WEEKS - 1)
 
+def _weeks_between(earlier: Column, later: Column) -> Column:
+    """The distance in weeks, but a whole period if it is longer or one of the two is null."""
+    return F.least((F.datediff(later, earlier) / 7).cast("int"), F.lit(PERIOD_WEEKS))
 
-def _distinct_per_period(weekly: DataFrame) -> DataFrame:
-    """Counts that add up to each period's distinct values, from values that are distinct by week.
 
-    A value counts in a week only for the periods that began after its previous week.
+def _distinct_per_period(new: DataFrame) -> DataFrame:
+    """Counts that add up to the distinct values which each period gains from :func:`_new_weeks`.
+
+    A value counts in a week only for the periods that began after its previous week and that end
+    before its next known one.
     """
-    in_time = Window.partitionBy("value", "kind", "search_query").orderBy("week")
-    weeks_since = (F.datediff("week", F.lag("week").over(in_time)) / 7).cast("int")
     return (
-        weekly.withColumn("periods", F.least(weeks_since, F.lit(PERIOD_WEEKS)))
-        .groupBy("week", "periods", "search_query", "kind")
+        new.groupBy("week", "since", "until", "search_query", "kind")
         .count()
-        .withColumn("back", F.explode(F.sequence(F.lit(0), F.col("periods") - 1)))
+        .withColumn("back", F.explode(F.sequence(F.lit(0), F.col("since") - 1)))
+        .where(F.col("back") + F.col("until") >= PERIOD_WEEKS)
         .withColumn("period_start", F.date_sub("week", 7 * F.col("back")))
     )
 
 
 def _keep_counts(
     facts: DataFrame,
-    gains: Callable[[DataFrame, DataFrame], DataFrame],
+    gains: Callable[[DataFrame], DataFrame],
     output: str,
     name: str,
     key: list[str],
     nearby_weeks: int = 0,
+    find_new: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Keep the table ``name`` from a stream of facts that each belong to a ``week``.
 
-    ``gains`` turns a batch's new facts into additions to the counts. It also gets the facts known
-    before, for the batch's weeks and ``nearby_weeks`` on either side.
+    ``gains`` turns a batch's new facts into additions to the counts. ``find_new`` may take over
+    removing repeated and known facts, and add columns for ``gains``. It gets the batch and the
+    facts known before, for the batch's weeks and ``nearby_weeks`` on either side.
     """
     ledger = f"{name}_facts"
 
+    def unseen(rows: DataFrame, known: DataFrame) -> DataFrame:
+        return find_new(rows, known) if find_new else rows.join(known, facts.columns, "left_anti")
+
     def update(batch: DataFrame) -> None:
         tables = TableSet(batch.sparkSession, output)
-        new, known = batch.distinct(), tables.read(ledger)
+        new = batch if find_new else batch.distinct()
+        known = tables.read(ledger)
         if tables.has_data(ledger):
             new = materialize(new)
             steps = [timedelta(weeks=step) for step in range(-nearby_weeks, nearby_weeks + 1)]
             weeks = {week + step for week in distinct_days(new, "week") for step in steps}
             known = known.where(F.col("week").isin(weeks))
-            new = new.join(known, facts.columns, "left_anti")
+        new = unseen(new, known)
+        carried = [column for column in new.columns if column not in facts.columns]
         # Sorted files let later batches skip the weeks that they do not touch.
-        added = gains(tables.stage(ledger, new.sortWithinPartitions("week")), known)
+        added = gains(tables.stage(ledger, new.sortWithinPartitions("week"), carried))
         sums = [F.sum(column).alias(column) for column in added.columns if column not in key]
         totals = tables.read(name).unionByName(added).groupBy(*key).agg(*sums)
         tables.commit(replace={name: totals})
@@ -118,7 +158,7 @@ def _keep_counts(
     spark = facts.sparkSession
     nothing = literal_table(spark, [], facts.schema)
     TableSet(spark, output).create(
-        {ledger: Table(facts.schema), name: Table(gains(nothing, nothing).schema)}
+        {ledger: Table(facts.schema), name: Table(gains(unseen(nothing, nothing)).schema)}
     )
     drain(facts, checkpoint_of(output, name), update)
     return TableSet(spark, output).read(name)

@@ -4,7 +4,7 @@ All postings, employers and sightings here are made up for the tests.
 """
 
 import random
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,8 +13,11 @@ from jobgauge.operators import trends
 from jobgauge.operators.linking import repost_groups
 from jobgauge.operators.skew import HOT_KEY_SETTING
 from jobgauge.operators.vacancies import vacancies
-from tests.comparison import assert_same_rows
-from tests.tables import MONDAY, frame
+from jobgauge.queries.streams import STREAM_ACTIVE_ADVERTS_SQL
+from jobgauge.sources.table_set import TableSet
+from jobgauge.streaming.weekly_counts import active_adverts_stream
+from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.tables import MONDAY, frame, land, write_data_folder
 
 FEBRUARY = date(2024, 2, 1)
 
@@ -128,3 +131,36 @@ def test_repost_groups_are_the_same_whichever_digests_are_hot(spark, configure,
     expected = [(key, 5, 32, MONDAY) for key in (5, *range(10, 41))]
     expected += [(key, key, 1, None) for key in (None, 1, 1, 2, 3)]
     assert_same_rows(repost_groups(frame(spark, "job_postings", rows)).collect(), expected)
+
+
+def test_a_batch_shuffles_its_own_and_the_known_values_once(spark, tmp_path, shuffled_bytes):
+    seen = {"pulled_date": MONDAY, "search_query": "x"}
+    for so_far in (500, 1_000):
+        rows = [{"company": noise(key, 2_000), **seen} for key in range(so_far - 500, so_far)]
+        feed, before = land(tmp_path, "sightings", rows), shuffled_bytes()
+        periods = active_adverts_stream(spark, feed, str(tmp_path / "output")).collect()
+        assert [period.companies for period in periods] == [so_far] * 4
+        assert shuffled_bytes() - before < 1.5 * so_far * 2_000
+
+
+@pytest.mark.parametrize("hot_key_rows", ["5", "25000"])
+def test_active_adverts_from_null_repeated_and_late_rows(spark, configure, tmp_path, hot_key_rows):
+    configure({HOT_KEY_SETTING: hot_key_rows})
+    data_dir, output = write_data_folder(tmp_path / "data"), str(tmp_path / "output")
+    dated = f"SELECT * FROM ({STREAM_ACTIVE_ADVERTS_SQL}) WHERE period_start IS NOT NULL"
+    choices = {
+        "sighting_id": [None, *range(40)],
+        "source_id": [None, "None", "", *map(str, range(20))],
+        "company": [None, "", *["agency"] * 8, *map(str, range(20))],
+        "pulled_date": [None, *(MONDAY + timedelta(days) for days in range(0, 100, 5))],
+        "search_query": [None, "", "x", "x"],
+    }
+    pick = random.Random(0).choice
+    for size in (100, 0, 100, 100):
+        rows = [{name: pick(values) for name, values in choices.items()} for _ in range(size)]
+        feed = land(tmp_path / "data", "sightings", rows + rows[:10])
+        assert_matches_sql(active_adverts_stream(spark, feed, output), dated, data_dir)
+
+    ledger = TableSet(spark, output).read("active_adverts_facts")
+    assert ledger.columns == ["week", "search_query", "kind", "value"]
+    assert ledger.count() == ledger.distinct().count()
